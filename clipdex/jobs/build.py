@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipdex.operators.archive import Archive
+from clipdex.operators.archive import Archive, sorted_lists
 from clipdex.operators.line_reports import type_distribution
 from clipdex.operators.postings import (
     document_lists,
@@ -129,15 +129,21 @@ def open_index(spark: SparkSession, path: str) -> Archive:
     return Archive.load(_lines_of_one(spark, path, path))
 
 
-def open_index_with_stats(spark: SparkSession, path: str) -> tuple[Archive, Archive]:
-    """Load both folders of a build with statistics, refusing them unless they agree."""
+def read_index_with_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Each type's line from both folders of a build with statistics, provided that they agree."""
     path = full_path(spark, path)
     index = open_index(spark, path).stored()
     stats = load_stats(_lines_of_one(spark, path + STATS_SUFFIX, path)).stored()
     differing = reconcile(stats, index).count()
     if differing:
         raise BuildError(f"{path} and its statistics disagree on {differing} types")
-    return index, stats
+    figures = stats.lists.select(
+        "object_type",
+        F.size("document_ids").cast("bigint").alias("stats_document_count"),
+        "avg_confidence",
+        "total_instances",
+    )
+    return sorted_lists(index.lists).select("object_type", "documents").join(figures, "object_type")
 
 
 def _lines_of_one(spark: SparkSession, path: str, name: str) -> DataFrame:

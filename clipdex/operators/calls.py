@@ -173,6 +173,17 @@ def answer_sessions(calls: DataFrame, prompt_lines: DataFrame, archive: Archive)
     )
 
 
+def answer_script(script: DataFrame, index_file: str, archive: Archive) -> DataFrame:
+    """Answer rows of (``prompt_id``, ``raw_line``) as one session on one index file."""
+    call = script.sparkSession.range(1).select(
+        F.col("id").alias("call_id"),
+        F.lit(index_file).alias("index_file"),
+        F.lit(PROMPT).alias("verb"),
+    )
+    requests = session_requests(call, script.withColumn("call_id", F.lit(0)))
+    return answer_requests(requests, archive).select("prompt_id", "verb", "answer_count", "answer")
+
+
 def searched_terms(calls: DataFrame, prompt_lines: DataFrame, archive: Archive) -> DataFrame:
     """Per ``index_file`` and ``term``, the ``requests`` naming it, and if that ``is_miss``."""
     of_calls = call_requests(calls, archive)

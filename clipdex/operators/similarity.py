@@ -10,7 +10,7 @@ other. Listing the similar pairs is therefore out of the question, and three cas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.operators.joins import Lookup, join_lookup
@@ -24,6 +24,12 @@ _NARROW = 8
 _DOCUMENT = ("feed", "document_id")
 
 
+def type_set_fingerprint() -> Column:
+    """An aggregate of 128 bits that identifies a group's distinct types without gathering them."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "object_type"))) for seed in "ab")
+    return F.concat_ws(":", *halves)
+
+
 def similar_documents(
     postings: DataFrame, min_similarity: float = 0.5, limit: int = 3
 ) -> DataFrame:
@@ -32,12 +38,10 @@ def similar_documents(
     ``min_similarity`` must be positive. Ties go to the smallest id.
     """
     postings = checkpoint(postings)
-    # Two independent 64-bit sums identify a set of types without gathering it in one row.
-    fingerprint = F.struct(
-        *(F.bit_xor(F.xxhash64(F.lit(seed), "object_type")).alias(seed) for seed in "ab")
-    )
     documents = checkpoint(
-        postings.groupBy(*_DOCUMENT).agg(F.count("*").alias("size"), fingerprint.alias("type_set"))
+        postings.groupBy(*_DOCUMENT).agg(
+            F.count("*").alias("size"), type_set_fingerprint().alias("type_set")
+        )
     )
     equal_set = ["feed", "size", "type_set"]
     leaders = Lookup(top_per_group(documents, equal_set, ["document_id"], limit + 1).drop("place"))
