@@ -16,19 +16,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
+from clipdex.functions.evaluation import let
+
 _MARK = " "
 _STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+)"'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
+# The last element of the list that a line is parsed in. Its key is unmarked, so no line has it.
+_END = '{"end":true}'
+_NOT_JSON = "?"
+
 
 def mark(line: Column) -> Column:
-    """Mark a line of JSON. Valid lines stay valid and invalid ones invalid."""
+    """Mark a line of JSON. The result is valid to Spark exactly if the line is strictly valid."""
     without_nulls = F.when(
         line.contains("null"), F.regexp_replace(line, _STRING_PATTERN + r"|null(?!\s*:)", '"$1"')
     ).otherwise(line)
     # A space after a closing quote is harmless, so only escaped quotes have to be restored.
     spaced = F.replace(without_nulls, F.lit('"'), F.lit('"' + _MARK))
-    return F.replace(spaced, F.lit('\\"' + _MARK), F.lit('\\"'))
+    return (
+        F.when(_has_loose_infinity(line), _NOT_JSON)
+        .when(line.contains("\\"), F.replace(spaced, F.lit('\\"' + _MARK), F.lit('\\"')))
+        .otherwise(spaced)
+    )
 
 
 def marked_struct(**fields: DataType) -> StructType:
@@ -37,7 +47,7 @@ def marked_struct(**fields: DataType) -> StructType:
 
 
 def field(value: Column, name: str) -> Column:
-    """One field of a value parsed with a :func:`marked_struct` schema."""
+    """One field of a value, or of each value of an array, with a :func:`marked_struct` schema."""
     return value.getField(_MARK + name)
 
 
@@ -47,30 +57,14 @@ def parse(marked: Column, schema: DataType) -> Column:
 
 
 def parse_exactly(marked: Column, schema: StructType) -> Column:
-    """The object that the text holds, or null unless it is exactly one that fits the schema.
-
-    The text is parsed as the first element of a list. The second element carries an unmarked
-    key, which the text cannot forge, so it is in its place only if the text ended cleanly.
-    """
+    """The object that the text holds, or null unless it is exactly one that fits the schema."""
     element = StructType([*schema.fields, StructField("end", BooleanType())])
-    envelope = StructType().add("values", ArrayType(element)).add("error", StringType())
-    return _first_of_two(parse(_enclose(marked), envelope), lambda last: last["end"])
+    return _parse_up_to_end(marked, element, lambda last: last["end"])
 
 
 def is_valid(marked: Column) -> Column:
     """Whether the text is exactly one JSON value. NaN, Infinity and -Infinity are numbers."""
-    envelope = StructType().add("values", ArrayType(StringType())).add("error", StringType())
-    value = _first_of_two(parse(_enclose(marked), envelope), lambda last: last == '{"end":true}')
-    return value.isNotNull()
-
-
-def has_loose_infinity(line: Column) -> Column:
-    """Whether the line spells a number +Infinity, +INF or -INF, which only Spark accepts."""
-
-    def mentions_one(text: Column) -> Column:
-        return text.contains("+I") | text.contains("-INF")
-
-    return mentions_one(line) & mentions_one(F.regexp_replace(line, _STRING_PATTERN, ""))
+    return _parse_up_to_end(marked, StringType(), lambda last: last == _END).isNotNull()
 
 
 def is_string(value: Column) -> Column:
@@ -108,14 +102,21 @@ def last_values(entries: Column) -> Column:
     return F.when(repeats, F.array_compact(last_of_each)).otherwise(F.map_values(entries))
 
 
-def _enclose(marked: Column) -> Column:
-    return F.concat(F.lit('{"values":['), marked, F.lit(',{"end":true}]}'))
+def _has_loose_infinity(line: Column) -> Column:
+    """Whether the line spells a number +Infinity, +INF or -INF, which only Spark accepts."""
+    outside_strings = F.regexp_replace(line, _STRING_PATTERN, "")
+    return line.contains("I") & outside_strings.rlike(r"\+I|-INF")
+
 
+def _parse_up_to_end(
+    marked: Column, element: DataType, is_end: Callable[[Column], Column]
+) -> Column:
+    """Parse the text as the first of two list elements; null unless the second is the end."""
 
-def _first_of_two(envelope: Column, is_end: Callable[[Column], Column]) -> Column:
     def first(parsed: Column) -> Column:
         values = parsed["values"]
         return F.when(parsed["error"].isNull() & is_end(F.get(values, 1)), F.get(values, 0))
 
-    # Passing the envelope through a lambda parses it once, however often it is inspected.
-    return F.get(F.transform(F.array(envelope), first), 0)
+    enclosed = F.concat(F.lit('{"values":['), marked, F.lit(f",{_END}]}}"))
+    envelope = StructType().add("values", ArrayType(element)).add("error", StringType())
+    return let(parse(enclosed, envelope), first)

@@ -13,11 +13,12 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from clipdex.functions import strict_json
 from clipdex.functions.confidence import reaches
-from clipdex.functions.text import DECIMAL_PATTERN, strip
+from clipdex.functions.evaluation import let
+from clipdex.functions.text import DECIMAL_PATTERN, WHITE_SPACE, strip
 
 BLANK = "blank"
 MALFORMED = "malformed"
@@ -35,16 +36,15 @@ _CATEGORY_COUNTERS = ("other", "person", "vehicle")
 # How Spark prints the JSON values, other than strings, that name no object type.
 _EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
-_NUMERIC_STRING = rf"(?i)\A[+-]?(?:{DECIMAL_PATTERN}|inf|infinity|nan)\z"
+_PADDING = f"[{WHITE_SPACE}]*+"
+_NUMERIC_STRING = rf"\A{_PADDING}[+-]?(?:{DECIMAL_PATTERN}|(?i:inf|infinity|nan)){_PADDING}\z"
 
 _TEXT = StringType()
 _TEXT_MAP = MapType(_TEXT, _TEXT)
-_OBJECT = strict_json.marked_struct(type=_TEXT, confidence=_TEXT)
-_RECORD = strict_json.marked_struct(meta=_TEXT_MAP, types=MapType(_TEXT, _OBJECT))
 _RECORD_AS_TEXT = strict_json.marked_struct(meta=_TEXT, types=_TEXT)
 
 
-def parse_lines(lines: DataFrame, column: str = "raw_line") -> DataFrame:
+def parse_lines(lines: DataFrame, column: str = "raw_line", scored: bool = True) -> DataFrame:
     """Classify every line and add what its record says, without a shuffle or a Python worker.
 
     ``line_class`` is the first that applies: ``blank``; ``malformed`` (not exactly one JSON
@@ -54,13 +54,16 @@ def parse_lines(lines: DataFrame, column: str = "raw_line") -> DataFrame:
     The last two classes are records and also get ``document_id``, ``candidate_count`` (keys that
     could be the id) and the parallel arrays ``object_types`` and ``confidences``, whose elements
     are null where the value is unusable. For other lines these columns are null.
+
+    Unless ``scored``, confidences are not read, which is faster, and every record is ``good``.
     """
-    parsed = lines.withColumn("_text", strip(column))
-    for name, step in _parse_steps().items():
-        parsed = parsed.withColumn(name, step)
     # The generator keeps later filters from being pushed down with their own copy of the parse.
-    parsed = parsed.select(*lines.columns, F.inline(F.array(_structure())))
-    return parsed.withColumns(_values()).select(*lines.columns, *_results())
+    return (
+        lines.withColumn("_stripped", _stripped(F.col(column)))
+        .withColumn("_marked", _marked())
+        .select(*lines.columns, F.inline(F.array(_reading(scored))))
+        .select(*lines.columns, *_results())
+    )
 
 
 def object_pairs(records: DataFrame, *keep: str) -> DataFrame:
@@ -72,11 +75,11 @@ def object_pairs(records: DataFrame, *keep: str) -> DataFrame:
 
 def scored_objects(records: DataFrame, min_confidence: float, *keep: str) -> DataFrame:
     """The typed objects of good lines that reach the threshold, with the confidence as read."""
-    objects = F.arrays_zip(
-        F.col("object_types").alias("object_type"), F.col("confidences").alias("confidence")
-    )
+    objects = F.posexplode_outer("object_types").alias("place", "object_type")
     return (
-        records.select(*keep, "document_id", F.inline(F.when(F.col("line_class") == GOOD, objects)))
+        records.where(F.col("line_class") == GOOD)
+        .select(*keep, objects, "document_id", "confidences")
+        .withColumn("confidence", F.get("confidences", F.col("place")))
         .where(F.col("object_type").isNotNull() & reaches(F.col("confidence"), min_confidence))
         .select(*keep, "object_type", "document_id", "confidence")
     )
@@ -89,95 +92,111 @@ def scored_pairs(records: DataFrame, min_confidence: float, *keep: str) -> DataF
     )
 
 
-# The expressions below take longer to build than a micro-batch takes to parse, hence the caches.
+def _stripped(line: Column) -> Column:
+    """Stripping walks through the whole line, so it is spared those that plainly need none."""
+    return F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip(line))
 
 
-@cache
-def _parse_steps() -> dict[str, Column]:
-    """Nearly every line is settled by one typed parse; only the rest is read again, loosely."""
-    text, unsettled = F.col("_text"), F.col("_record").isNull()
-    return {
-        "_text": strict_json.mark(text),
-        "_record": strict_json.parse_exactly(text, _RECORD),
-        "_loose": F.when(unsettled, strict_json.parse(text, _RECORD_AS_TEXT)),
-        "_loose_types": F.when(unsettled, strict_json.parse(_loose_field("types"), _TEXT_MAP)),
-    }
+# The expressions below take longer to build than a micro-batch takes to parse, hence the caches.
 
 
 @cache
-def _structure() -> Column:
-    """A line's ``_meta_keys`` and ``_objects``, or the ``_fault`` that it has instead.
-
-    A line that fails the typed parse is broken JSON, has the wrong shape, or is sound after all
-    because a repeated key overrides the value that did not fit.
-    """
-    text, record = F.col("_text"), F.col("_record")
-    typed = _content(
-        strict_json.field(record, "meta"),
-        strict_json.last_values(strict_json.field(record, "types")),
-    )
-    object_texts = strict_json.last_values(F.col("_loose_types"))
-    well_shaped = (
-        strict_json.is_object(text)
-        & strict_json.is_object(_loose_field("meta"))
-        & strict_json.is_object(_loose_field("types"))
-        & F.forall(object_texts, strict_json.is_object)
-    )
-    overridden = _content(
-        strict_json.parse(_loose_field("meta"), _TEXT_MAP),
-        F.transform(object_texts, lambda entry: strict_json.parse(entry, _OBJECT)),
-    )
-    return (
-        F.when(text.isNull() | (text == ""), _fault(BLANK))
-        .when(strict_json.has_loose_infinity(text), _fault(MALFORMED))
-        .when(record.isNotNull(), typed)
-        .when(~strict_json.is_valid(text), _fault(MALFORMED))
-        .when(~well_shaped, _fault(WRONG_SHAPE))
-        .otherwise(overridden)
-    )
+def _marked() -> Column:
+    return strict_json.mark(F.col("_stripped"))
 
 
 @cache
-def _values() -> dict[str, Column]:
-    keys = F.transform("_meta_keys", strict_json.unmark)
-    return {
-        "_candidates": F.filter(keys, _names_document),
-        "object_types": F.transform("_objects", _object_type),
-        "confidences": F.transform("_objects", _confidence),
-    }
+def _reading(scored: bool) -> Column:
+    """What a line says. One typed parse settles nearly all; only the rest is read again."""
+    text = F.col("_marked")
+    fields = ("type", "confidence") if scored else ("type",)
+    detected = strict_json.marked_struct(**dict.fromkeys(fields, _TEXT))
+    schema = strict_json.marked_struct(meta=_TEXT_MAP, types=MapType(_TEXT, detected))
+
+    def parts(record: Column) -> Column:
+        objects = strict_json.last_values(strict_json.field(record, "types"))
+        return (
+            F.when(record.isNotNull(), _parts(strict_json.field(record, "meta"), objects))
+            .when(~strict_json.is_valid(text), _fault(MALFORMED))
+            .when(~strict_json.is_object(text), _fault(WRONG_SHAPE))
+            .otherwise(_parts_of_misfit(text, detected))
+        )
+
+    of_line = F.when(text != "", let(strict_json.parse_exactly(text, schema), parts))
+    return let(of_line.otherwise(_fault(BLANK)), _scored_values if scored else _plain_values)
 
 
 @cache
 def _results() -> tuple[Column, ...]:
-    fault = F.col("_fault")
-    record_class = F.when(F.exists("confidences", F.isnull), BAD_CONFIDENCE).otherwise(GOOD)
-    document_id = F.coalesce(F.get("_candidates", 0), F.lit(UNKNOWN_DOCUMENT))
+    candidates = F.col("_candidates")
+    document_id = F.coalesce(F.get(candidates, 0), F.lit(UNKNOWN_DOCUMENT))
     return (
-        F.coalesce(fault, record_class).alias("line_class"),
-        F.when(fault.isNull(), document_id).alias("document_id"),
-        F.array_size(F.array_distinct("_candidates")).alias("candidate_count"),
+        F.col("line_class"),
+        F.when(candidates.isNotNull(), document_id).alias("document_id"),
+        F.array_size(F.array_distinct(candidates)).alias("candidate_count"),
         F.col("object_types"),
         F.col("confidences"),
     )
 
 
-def _loose_field(name: str) -> Column:
-    return F.coalesce(strict_json.field(F.col("_loose"), name), F.lit("{}"))
+def _parts_of_misfit(text: Column, detected: StructType) -> Column:
+    """Read a JSON object that does not fit the schema, one level at a time.
+
+    It has the wrong shape, unless a repeated key overrides each value that did not fit.
+    """
+
+    def parts(record: Column) -> Column:
+        meta, types = (
+            F.coalesce(strict_json.field(record, name), F.lit("{}")) for name in ("meta", "types")
+        )
+
+        def of_entries(entries: Column) -> Column:
+            objects = F.transform(entries, lambda entry: strict_json.parse(entry, detected))
+            fits = F.forall(F.concat(F.array(meta, types), entries), strict_json.is_object)
+            sound = _parts(strict_json.parse(meta, _TEXT_MAP), objects)
+            return F.when(fits, sound).otherwise(_fault(WRONG_SHAPE))
+
+        return let(let(strict_json.parse(types, _TEXT_MAP), strict_json.last_values), of_entries)
+
+    return let(strict_json.parse(text, _RECORD_AS_TEXT), parts)
+
+
+def _parts(meta: Column, objects: Column) -> Column:
+    return F.struct(
+        F.lit(None).alias("fault"),
+        F.coalesce(F.map_keys(meta), F.array()).alias("meta_keys"),
+        F.coalesce(objects, F.array()).alias("objects"),
+    )
 
 
 def _fault(line_class: str) -> Column:
     return F.struct(
-        F.lit(line_class).alias("_fault"),
-        F.lit(None).alias("_meta_keys"),
-        F.lit(None).alias("_objects"),
+        F.lit(line_class).alias("fault"),
+        F.lit(None).alias("meta_keys"),
+        F.lit(None).alias("objects"),
     )
 
 
-def _content(meta: Column, objects: Column) -> Column:
+def _plain_values(parts: Column) -> Column:
+    return _values(parts, F.lit(GOOD), F.lit(None).cast("array<double>"))
+
+
+def _scored_values(parts: Column) -> Column:
+    def values(confidences: Column) -> Column:
+        record_class = F.when(F.exists(confidences, F.isnull), BAD_CONFIDENCE).otherwise(GOOD)
+        return _values(parts, record_class, confidences)
+
+    return let(F.transform(strict_json.field(parts["objects"], "confidence"), _confidence), values)
+
+
+def _values(parts: Column, record_class: Column, confidences: Column) -> Column:
+    keys = F.transform(parts["meta_keys"], strict_json.unmark)
+    types = strict_json.field(parts["objects"], "type")
     return F.struct(
-        F.lit(None).alias("_fault"),
-        F.coalesce(F.map_keys(meta), F.array()).alias("_meta_keys"),
-        F.coalesce(objects, F.array()).alias("_objects"),
+        F.coalesce(parts["fault"], record_class).alias("line_class"),
+        F.filter(keys, _names_document).alias("_candidates"),
+        F.transform(types, _object_type).alias("object_types"),
+        confidences.alias("confidences"),
     )
 
 
@@ -185,24 +204,24 @@ def _names_document(key: Column) -> Column:
     return (key != _OBJECT_COUNTER) & ~F.lower(key).isin(*_CATEGORY_COUNTERS)
 
 
-def _object_type(detected: Column) -> Column:
-    value = strict_json.field(detected, "type")
+def _object_type(value: Column) -> Column:
     return F.when(
         strict_json.is_string(value), F.when(F.octet_length(value) > 1, strict_json.unmark(value))
     ).when(~value.isin(*_EMPTY_VALUES), _without_quotes(value))
 
 
-def _confidence(detected: Column) -> Column:
-    value = strict_json.field(detected, "confidence")
-    spelled = strip(value)
+def _confidence(value: Column) -> Column:
+    number = value.try_cast("double")
     # The only spellings that match the pattern but not Spark's cast are NaN with a sign.
-    spelled_number = F.coalesce(spelled.try_cast("double"), F.lit(float("nan")))
-    return (
+    spelled_number = F.coalesce(number, strip(value).try_cast("double"), F.lit(float("nan")))
+    other_value = (
         F.when(value.isNull() | (value == "false"), 0.0)
         .when(value == "true", 1.0)
-        .when(strict_json.is_string(value), F.when(spelled.rlike(_NUMERIC_STRING), spelled_number))
         .otherwise(_without_quotes(value).try_cast("double"))
     )
+    return F.when(
+        strict_json.is_string(value), F.when(value.rlike(_NUMERIC_STRING), spelled_number)
+    ).otherwise(F.coalesce(number, other_value))
 
 
 def _without_quotes(value: Column) -> Column:
