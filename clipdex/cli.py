@@ -1,21 +1,34 @@
-"""Build an index of detected objects, search one, or run a named query."""
+"""Build an index of detected objects, keep one current, search one, or run a named query."""
 
 from __future__ import annotations
 
 import argparse
-import importlib
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clipdex.jobs.build import BuildError, build, open_index
+from clipdex.jobs.build import BuildError, build, build_table, open_index
 from clipdex.operators import calls, search
-from clipdex.operators.archive import Archive, document_frequency
+from clipdex.operators.archive import document_frequency
+from clipdex.plans.catalog import named_queries, purpose
+from clipdex.sources.filesystem import exists
 from clipdex.sources.text_files import read_lines
+from clipdex.streaming.base import read_arriving_lines
+from clipdex.streaming.indexing import PostingStream
+
+# How to read postings from what each of the commands build, build-table and watch writes.
+_POSTING_READERS = {
+    "text": lambda spark, path: open_index(spark, path).postings(),
+    "table": lambda spark, path: spark.read.parquet(path),
+    "watched": lambda spark, path: PostingStream(spark, path).postings.read(),
+}
+
+
+class UsageError(Exception):
+    """A command names something that is not there, or its options do not fit together."""
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -26,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("clipdex").config("spark.ui.enabled", False).getOrCreate()
     try:
         options.run(spark, options)
-    except (BuildError, AnalysisException) as error:
+    except (UsageError, BuildError, AnalysisException) as error:
         print(f"clipdex: {error}", file=sys.stderr)
         return 1
     return 0
@@ -37,18 +50,30 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("-q", "--quiet", action="store_true", help="report only problems")
     commands = parser.add_subparsers(required=True)
 
-    builder = commands.add_parser("build", help="index files of JSON lines")
-    builder.set_defaults(run=_build)
-    builder.add_argument("input", help="file, folder or glob of JSON lines")
-    builder.add_argument("output", help="index folder; earlier content is replaced")
-    builder.add_argument("--with-stats", action="store_true", help="also write means and counts")
-    builder.add_argument("-c", "--confidence", default="0", help="threshold for --with-stats")
-    builder.add_argument("--strict", action="store_true", help="abort on an unusable record")
-    builder.add_argument("--safe-only", action="store_true", help="set unsafe postings aside")
-
-    searcher = commands.add_parser("search", help="search an index; the first option given decides")
-    searcher.set_defaults(run=_search)
+    def command(name: str, run) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    text_builder = command("build", _build)
+    text_builder.add_argument("--with-stats", action="store_true", help="add means and counts")
+    text_builder.add_argument("-c", "--confidence", default="0", help="threshold for --with-stats")
+    text_builder.add_argument("--safe-only", action="store_true", help="set unsafe postings aside")
+    table_builder = command("build-table", _build_table)
+    table_builder.add_argument("-c", "--confidence", help="index only objects that reach this")
+    for builder in (text_builder, table_builder):
+        builder.add_argument("input", help="file, folder or glob of JSON lines")
+        builder.add_argument("output", help="index folder; earlier content is replaced")
+        builder.add_argument("--strict", action="store_true", help="abort on an unusable record")
+
+    watcher = command("watch", _watch)
+    watcher.add_argument("inbox", help="folder in which files of JSON lines arrive")
+    watcher.add_argument("output", help="folder for the postings and the stream's progress")
+    watcher.add_argument("--every", help="keep running at intervals such as '1 minute'")
+
+    searcher = command("search", _search)
     searcher.add_argument("index", help="index file or folder")
+    searcher.add_argument("--format", choices=_POSTING_READERS, default="text")
     searcher.add_argument("--stats", action="store_true", help="rank the types by their documents")
     searcher.add_argument("-s", "--search", metavar="TYPE", help="documents with this type")
     for flag, name in (("--and", "all"), ("--or", "any"), ("--not", "none")):
@@ -56,17 +81,21 @@ def _parser() -> argparse.ArgumentParser:
             flag, dest=name, nargs="+", default=[], metavar="TYPE", help=f"with {name} of these"
         )
     searcher.add_argument("--script", help="file of commands such as 'not person,vehicle door'")
-    searcher.add_argument("--output", help="new Parquet folder for the result, instead of printing")
 
-    runner = commands.add_parser("query", help="run a named query over a folder of input tables")
-    runner.set_defaults(run=_query)
-    runner.add_argument("query", type=_named_query, help="such as search.batch_search")
+    queries = named_queries()
+    runner = command("query", _query)
+    runner.formatter_class = argparse.RawDescriptionHelpFormatter
+    runner.epilog = "\n".join(f"{name}: {purpose(query)}" for name, query in queries.items())
+    runner.add_argument("query", choices=queries, metavar="query", help="one of the names below")
     runner.add_argument("data_dir", help="folder that holds <table>.parquet")
-    runner.add_argument("--output", help="new Parquet folder for the result, instead of printing")
+
+    for reader in (searcher, runner):
+        reader.add_argument("--output", help="write the result to this new Parquet folder")
     return parser
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index files of JSON lines as tab-separated lists."""
     build(
         spark,
         options.input,
@@ -78,32 +107,47 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _build_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index files of JSON lines as a Parquet table, which has no limit on a type's documents."""
+    build_table(spark, options.input, options.output, options.confidence, strict=options.strict)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the files that have arrived since the last run to a posting table."""
+    arrivals = read_arriving_lines(spark, options.inbox)
+    PostingStream(spark, options.output).start(arrivals, options.every).awaitTermination()
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(_answer(spark, open_index(spark, options.index), options), options.output)
+    """Search an index. Of --stats, --search, --and, --or and --script, the first listed decides."""
+    if not exists(spark, options.index):
+        raise UsageError(f"the index {options.index} does not exist")
+    if options.format != "text" and (options.stats or options.script):
+        raise UsageError("--stats and --script need a text index")
+    if options.none and (options.search or options.all):
+        raise UsageError("--not goes with --or, or alone")
+    _deliver(_answer(spark, options), options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(options.query(spark, options.data_dir), options.output)
+    """Run a named query over a folder of input tables."""
+    _deliver(named_queries()[options.query](spark, options.data_dir), options.output)
 
 
-def _answer(spark: SparkSession, index: Archive, options: argparse.Namespace) -> DataFrame:
+def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.stats:
-        return document_frequency(index).orderBy("place")
-    if options.search or options.all:
-        wanted = [options.search] if options.search else options.all
-        return search.search_and(index.postings(), wanted).orderBy("document_id")
-    if options.any or options.none or not options.script:
-        return search.search_not(index.postings(), options.any, options.none).orderBy("document_id")
-    script = read_lines(spark, options.script).select(F.col("line_id").alias("prompt_id"), "raw_line")
-    return calls.answer_script(script, options.index, index).orderBy("prompt_id").drop("prompt_id")
-
-
-def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"clipdex.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+        return document_frequency(open_index(spark, options.index)).orderBy("place")
+
+    wanted = [options.search] if options.search else options.all
+    if options.script and not (wanted or options.any or options.none):
+        script = read_lines(spark, options.script).withColumnRenamed("line_id", "prompt_id")
+        answers = calls.answer_script(script, options.index, open_index(spark, options.index))
+        return answers.orderBy("prompt_id").drop("prompt_id")
+
+    postings = _POSTING_READERS[options.format](spark, options.index)
+    if wanted:
+        return search.search_and(postings, wanted).orderBy("document_id")
+    return search.search_not(postings, options.any, options.none).orderBy("document_id")
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -65,5 +65,8 @@ def parse_count(field: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     content = F.substr(field, F.lit(2), F.length(field) - 2)
-    unescaped = F.regexp_replace(content, r"(?s)\\(.)", "$1")
-    return F.when(field.startswith('"') & field.endswith('"'), unescaped).otherwise(field)
+    return (
+        F.when(~field.startswith('"') | ~field.endswith('"'), field)
+        .when(field.contains("\\"), F.regexp_replace(content, r"(?s)\\(.)", "$1"))
+        .otherwise(content)
+    )

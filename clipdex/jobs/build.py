@@ -1,4 +1,4 @@
-"""The index build: from files of JSON lines to a folder of tab-separated posting lists."""
+"""The index builds: from files of JSON lines to tab-separated lists or to a posting table."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clipdex.operators.archive import Archive, sorted_lists
 from clipdex.operators.line_reports import type_distribution
 from clipdex.operators.postings import (
+    POSTING,
     document_lists,
     lists_with_stats,
     preview,
@@ -20,9 +21,9 @@ from clipdex.operators.postings import (
     unsafe_postings,
 )
 from clipdex.operators.stats_files import load_stats, reconcile
-from clipdex.operators.tally import PLAIN_REJECTS, SCORED_REJECTS, Tally
-from clipdex.sources.filesystem import full_path, glob
-from clipdex.sources.tables import spread, store
+from clipdex.operators.tally import SCORED_REJECTS, Tally
+from clipdex.sources.filesystem import exists, full_path, reaches_into
+from clipdex.sources.tables import clustered, spread, store
 from clipdex.sources.text_files import read_lines, write_index, write_quoted_index, write_stats
 from clipdex.sources.workspace import checkpoint
 
@@ -50,7 +51,8 @@ class Build:
 
     def summary(self) -> str:
         """A preview of the index, the input's totals and its commonest types, as text."""
-        shown = preview(self.index.withColumn("documents", F.left("documents", F.lit(_PREVIEW_WIDTH))))
+        beginning = F.left("documents", F.lit(_PREVIEW_WIDTH))
+        shown = preview(self.index.withColumn("documents", beginning))
         totals = self.tally.report().first().asDict()
         commonest = type_distribution(self.tally.postings())
         return "\n".join(
@@ -96,11 +98,8 @@ def build(
     if threshold and not with_stats:
         _log.warning("the confidence threshold applies only to the build with statistics")
 
-    tally = Tally.of(spread(read_lines(spark, input_path), "line_id"), threshold).stored()
-    rejected = tally.rejected(SCORED_REJECTS if with_stats else PLAIN_REJECTS)
-    if strict:
-        _abort_on_first(rejected)
-    quarantine = store(rejected, output_path + QUARANTINE_SUFFIX)
+    tally = _tally_files(spark, input_path, threshold if with_stats else None)
+    quarantine = _set_aside(tally, output_path, strict)
     progress("wrote the quarantine")
 
     postings = tally.scored_postings() if with_stats else tally.postings()
@@ -124,6 +123,36 @@ def build(
     return finished
 
 
+def build_table(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    min_confidence: float | str | None = None,
+    *,
+    strict: bool = False,
+) -> DataFrame:
+    """Index JSON lines into a Parquet table with one row per type and document, and return it.
+
+    This is the form for large inputs. A text index has one line per type, which Spark cannot make
+    longer than 2 GB; the table has no such limit, carries every value intact, and lets a search
+    skip the row groups of other types.
+
+    Rows have their ``instances``. With a ``min_confidence``, only objects that reach it count, and
+    rows also have their ``confidence_sum``. Unusable lines are treated as in :func:`build`.
+    """
+    threshold = None if min_confidence is None else _as_threshold(min_confidence)
+    output_path = full_path(spark, output_path)
+    _check_paths(spark, input_path, output_path)
+
+    tally = _tally_files(spark, input_path, threshold)
+    _set_aside(tally, output_path, strict)
+    if threshold is None:
+        postings = tally.postings().select(*POSTING, "instances")
+    else:
+        postings = tally.scored_postings()
+    return store(clustered(postings, POSTING), output_path)
+
+
 def open_index(spark: SparkSession, path: str) -> Archive:
     """Load an index file, or all part files of an index folder, as one index named ``path``."""
     return Archive.load(_lines_of_one(spark, path, path))
@@ -161,15 +190,20 @@ def _as_threshold(value: float | str) -> float:
 
 
 def _check_paths(spark: SparkSession, input_path: str, output_path: str) -> None:
-    if not glob(spark, input_path):
+    if not exists(spark, input_path):
         raise BuildError(f"no input at {input_path}")
-    source = full_path(spark, input_path) + "/"
     for suffix in ("", STATS_SUFFIX, QUARANTINE_SUFFIX, UNSAFE_SUFFIX):
-        if source.startswith(f"{output_path.rstrip('/')}{suffix}/"):
+        if reaches_into(spark, input_path, output_path + suffix):
             raise BuildError(f"writing {output_path}{suffix} would replace the input")
 
 
-def _abort_on_first(rejected: DataFrame) -> None:
-    line = rejected.orderBy("line_id").first()
-    if line:
+def _tally_files(spark: SparkSession, input_path: str, threshold: float | None) -> Tally:
+    return Tally.of(spread(read_lines(spark, input_path), "line_id"), threshold).stored()
+
+
+def _set_aside(tally: Tally, output_path: str, strict: bool) -> DataFrame:
+    """Write the rejected lines to the quarantine or, if ``strict``, abort on the first of them."""
+    rejected = tally.rejected(SCORED_REJECTS)
+    if strict and (line := rejected.orderBy("line_id").first()):
         raise BuildError(f"{line.file_name} has a line of class {line.line_class}: {line.raw_line}")
+    return store(rejected, output_path + QUARANTINE_SUFFIX)

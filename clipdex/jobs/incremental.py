@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from clipdex.operators.records import UNKNOWN_DOCUMENT
 from clipdex.operators.tally import PLAIN_REJECTS, QUARANTINE_SCHEMA, SCORED_REJECTS, Tally
 from clipdex.sources.batch_table import BatchTable, by_key, latest
 
+_log = logging.getLogger(__name__)
+
 
 class IncrementalIndex:
     """Scored postings of uploaded files, each file counted once however often it is offered.
@@ -29,17 +34,25 @@ class IncrementalIndex:
             "object_type string, document_id string, instances bigint, confidence_sum double,"
             " file_count bigint, last_landed_at timestamp_ntz",
             by_key(
-                POSTING, instances=F.sum, confidence_sum=F.sum, file_count=F.sum, last_landed_at=F.max
+                POSTING,
+                instances=F.sum,
+                confidence_sum=F.sum,
+                file_count=F.sum,
+                last_landed_at=F.max,
             ),
         )
 
-    def merge(self, lines: DataFrame) -> bool:
-        """Take in the lines of some whole files. Returns whether any of the files was new."""
+    def merge(self, lines: DataFrame, progress: Callable[[str], None] = _log.info) -> bool:
+        """Take in the lines of some whole files. Returns whether any of the files was new.
+
+        ``progress`` is told of each finished step.
+        """
         last = self.postings.last_batch()
+        offered = lines.select("file_name").distinct()
         new_files = Lookup(
-            lines.select("file_name").distinct().join(self.merged_files.read(last), "file_name", "anti")
+            offered.join(self.merged_files.read(last), "file_name", "anti"), count=F.count("*")
         )
-        if new_files.rows.isEmpty():
+        if not new_files.figures["count"]:
             return False
 
         new_lines = new_files.join_to(lines, ["file_name"], "semi")
@@ -56,7 +69,9 @@ class IncrementalIndex:
         )
         self.quarantine.commit(last + 1, tally.rejected(SCORED_REJECTS))
         self.merged_files.commit(last + 1, new_files.rows)
+        progress("recorded the files")
         self.postings.commit(last + 1, additions)
+        progress("merged the postings")
         return True
 
 

@@ -22,7 +22,7 @@ def build_feeds(lines: DataFrame, output_dir: str) -> DataFrame:
     Aborted builds touch neither and are listed in ``aborted`` with file, line and reason. All
     feeds share one pass over the lines, so the job does not slow down with their number.
     """
-    tally = Tally.of(lines, by=["feed"]).stored()
+    tally = Tally.of(lines, min_confidence=0.0, by=["feed"]).stored()
     feeds = tally.rows.select("feed").distinct()
     builds = _by_mode(plain=feeds, stats=feeds)
     rejected = _by_mode(

@@ -11,39 +11,40 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipdex.learning.labels import is_before, split_labels
+from clipdex.learning.labels import is_before, labels, split_labels
 from clipdex.learning.logistic import fit_probability
 from clipdex.operators.detections import once, rated
-from clipdex.operators.joins import join_lookup
+from clipdex.operators.joins import Lookup, join_lookup
 from clipdex.operators.postings import POSTING
 from clipdex.sources.workspace import checkpoint
 
+_PLACE = ("feed", *POSTING)
+
 # The groups of detections whose size and mean confidence describe a detection's surroundings.
 _SURROUNDINGS = {
-    "posting": POSTING,
-    "feed_type": ("feed", "object_type"),
     "feed": ("feed",),
     "type": ("object_type",),
+    "feed_type": ("feed", "object_type"),
+    "posting": POSTING,
 }
 
 
 def score_detections(detections: DataFrame, reviews: DataFrame, held_out_from: str) -> DataFrame:
     """Every rated detection's ``probability``, learned from the verdicts before the date.
 
-    The rows keep ``confidence`` and ``test_label`` for :func:`held_out_errors`.
+    The rows keep ``confidence`` for :func:`held_out_errors`.
     """
-    distinct = checkpoint(once(rated(detections), "feed", *POSTING, "confidence", "seen_at"))
-    described = distinct.join(split_labels(reviews, held_out_from), "detection_id", "left")
-    for name, keys in _SURROUNDINGS.items():
-        summary = distinct.groupBy(*keys).agg(
-            F.count("*").alias(f"{name}_size"), F.avg("confidence").alias(f"{name}_confidence")
+    distinct = checkpoint(once(rated(detections), *_PLACE, "confidence", "seen_at"))
+    surroundings = Lookup(_surroundings(distinct))
+    training_labels = labels(reviews.where(is_before(held_out_from)))
+    examples = surroundings.join_to(
+        checkpoint(distinct.join(training_labels, "detection_id")), _PLACE
+    )
+    probability = fit_probability(examples, _features(), F.col("label"), F.col("confidence"))
+    return checkpoint(
+        surroundings.join_to(distinct, _PLACE).select(
+            "detection_id", probability.alias("probability"), "confidence"
         )
-        described = join_lookup(described, summary, keys)
-    described = checkpoint(described)
-
-    probability = fit_probability(described, _features(), F.col("train_label"), F.col("confidence"))
-    return described.select(
-        "detection_id", probability.alias("probability"), "confidence", "test_label"
     )
 
 
@@ -57,7 +58,10 @@ def held_out_errors(scored: DataFrame, reviews: DataFrame, held_out_from: str) -
     )
     truth = F.col("test_label").cast("double")
     guesses = {"model": "probability", "constant": "earlier_share", "confidence": "confidence"}
-    return scored.withColumn("earlier_share", earlier_share.scalar()).agg(
+    tested = scored.join(
+        split_labels(reviews, held_out_from).where(truth.isNotNull()), "detection_id"
+    )
+    return tested.withColumn("earlier_share", earlier_share.scalar()).agg(
         F.count(truth).alias("test_detections"),
         *(
             F.avg((F.col(guess) - truth) ** 2).alias(f"{name}_error")
@@ -66,6 +70,23 @@ def held_out_errors(scored: DataFrame, reviews: DataFrame, held_out_from: str) -
     )
 
 
+def _surroundings(detections: DataFrame) -> DataFrame:
+    """The figures of all groups around each feed's postings, from one pass over the detections."""
+    places = checkpoint(
+        detections.groupBy(*_PLACE).agg(
+            F.count("*").alias("instances"), F.sum("confidence").alias("confidence_sum")
+        )
+    )
+    described = places.select(*_PLACE)
+    for name, keys in _SURROUNDINGS.items():
+        size = F.sum("instances")
+        summary = places.groupBy(*keys).agg(
+            size.alias(f"{name}_size"), (F.sum("confidence_sum") / size).alias(f"{name}_confidence")
+        )
+        described = join_lookup(described, summary, keys)
+    return described
+
+
 def _features() -> list[Column]:
     confidence = F.col("confidence")
     is_alone = (F.col("posting_size") == 1).cast("double")

@@ -20,6 +20,10 @@ _MIN_STRENGTH = 0.05
 
 _SCORE_DECIMALS = 9
 
+# The two ways to suggest: by the rules, and by popularity alone for comparison.
+MODEL = "model"
+BASELINE = "baseline"
+
 
 def hold_out_last_types(detections: DataFrame, min_types: int = 3) -> tuple[DataFrame, DataFrame]:
     """The postings to learn from, and for each document with enough types the one found last."""
@@ -57,8 +61,9 @@ def candidates(postings: DataFrame, limit: int) -> DataFrame:
         .agg(F.sequence(F.lit(1), F.count("*") + limit).alias("ranks"))
         .select("document_id", F.explode_outer("ranks").alias("popularity"))
     )
+    popular = join_lookup(ranks_needed, ranks, ["popularity"])
     return (
-        scores.unionByName(join_lookup(ranks_needed, ranks, ["popularity"]), allowMissingColumns=True)
+        scores.unionByName(popular, allowMissingColumns=True)
         .unionByName(postings.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
         .groupBy(*POSTING)
         .agg(
@@ -71,26 +76,31 @@ def candidates(postings: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def suggest(scored_candidates: DataFrame, limit: int) -> DataFrame:
-    """Each document's best :func:`candidates`."""
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "object_type"]
-    return top_per_group(scored_candidates, ["document_id"], order, limit).select(
-        "document_id", "place", "object_type"
+def suggest(postings: DataFrame, limit: int) -> DataFrame:
+    """Each document's best :func:`candidates` by either ``method``, the model and the baseline."""
+    methods = F.when(F.col("popularity").isNull(), F.lit([MODEL])).otherwise(
+        F.lit([MODEL, BASELINE])
+    )
+    order = [
+        F.when(F.col("method") == MODEL, F.col("score")).desc_nulls_last(),
+        F.asc_nulls_last("popularity"),
+        "object_type",
+    ]
+    by_method = candidates(postings, limit).withColumn("method", F.explode(methods))
+    return top_per_group(by_method, ["document_id", "method"], order, limit).select(
+        "method", "document_id", "place", "object_type"
     )
 
 
-def recovery(scored_candidates: DataFrame, hidden: DataFrame, limit: int) -> DataFrame:
-    """One row: the share of hidden types that the rules, and popularity alone, suggest."""
-    popular = scored_candidates.where(F.col("popularity").isNotNull())
-    methods = {
-        "model_share": suggest(scored_candidates, limit),
-        "baseline_share": top_per_group(popular, ["document_id"], ["popularity"], limit),
-    }
-    for name, suggested in methods.items():
-        hidden = hidden.join(suggested.select(*POSTING, F.lit(1).alias(name)), list(POSTING), "left")
-    return hidden.agg(
-        F.count("*").alias("hidden_types"),
-        *(F.avg(F.zeroifnull(name)).alias(name) for name in methods),
+def recovery(suggestions: DataFrame, hidden: DataFrame) -> DataFrame:
+    """One row: the number of hidden types, and the share of them that each method suggests."""
+    hidden_types = F.count_distinct("document_id")
+    shares = (
+        F.try_divide(F.count_if(F.col("method") == method), hidden_types).alias(f"{method}_share")
+        for method in (MODEL, BASELINE)
+    )
+    return hidden.join(suggestions, list(POSTING), "left").agg(
+        hidden_types.alias("hidden_types"), *shares
     )
 
 

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipdex.functions.evaluation import pinned
 from clipdex.functions.text import words
 from clipdex.operators.joins import Lookup, join_lookup
 from clipdex.operators.ordering import top_per_group
@@ -30,14 +31,13 @@ _SIMILARITY_DECIMALS = 9
 
 def word_vectors(texts: DataFrame, text: str, window: int = 4) -> DataFrame:
     """Rows of (``word``, ``neighbour``, ``weight``); no word's vector is longer than 1."""
-    meetings = checkpoint(_meetings(texts, text, window))
-    totals = Lookup(meetings.groupBy("word").agg(F.sum("meetings").alias("total")))
-    pairs = meetings.where(F.col("meetings") >= _MIN_MEETINGS)
+    sequences = texts.select(pinned(words(text)).alias("sequence"))
+    totals = Lookup(_neighbour_totals(sequences, window), everything=F.sum("total"))
+    pairs = checkpoint(_meetings(sequences, window).where(F.col("meetings") >= _MIN_MEETINGS))
     for role in ("word", "neighbour"):
         pairs = totals.join_to(pairs, [role], names=[role, f"{role}_total"])
 
-    everything = totals.rows.agg(F.sum("total")).scalar()
-    by_chance = F.col("word_total") / everything * F.col("neighbour_total")
+    by_chance = F.col("word_total") / totals.figures["everything"] * F.col("neighbour_total")
     informative = checkpoint(
         pairs.select(
             "word", "neighbour", F.log(F.col("meetings") / by_chance).alias("information")
@@ -56,8 +56,9 @@ def widen_queries(queries: DataFrame, vectors: DataFrame, limit: int = 5) -> Dat
     query_words = word_postings(queries, "query_text", "query_id")
     asked = join_lookup(vectors, query_words.select("word").distinct(), ["word"], "semi")
     cosine = F.round(F.sum(F.col("weight") * F.col("related_weight")), _SIMILARITY_DECIMALS)
+    others = vectors.toDF("related_word", "neighbour", "related_weight")
     similar = (
-        join_lookup(vectors.toDF("related_word", "neighbour", "related_weight"), asked, ["neighbour"])
+        join_lookup(others, asked, ["neighbour"])
         .where(F.col("word") != F.col("related_word"))
         .groupBy("word", "related_word")
         .agg(cosine.alias("similarity"))
@@ -68,21 +69,36 @@ def widen_queries(queries: DataFrame, vectors: DataFrame, limit: int = 5) -> Dat
     )
 
 
-def _meetings(texts: DataFrame, text: str, window: int) -> DataFrame:
-    """How often each word has each neighbour within ``window`` places on either side."""
-    sequence = F.col("sequence")
+def _neighbour_totals(sequences: DataFrame, window: int) -> DataFrame:
+    """The ``total`` number of neighbours that each word has, over all its occurrences."""
+    before, after = F.col("index"), F.col("length") - F.col("index") - 1
+    neighbours = F.least(before, F.lit(window)) + F.least(after, F.lit(window))
+    return (
+        sequences.withColumn("length", F.size("sequence"))
+        .select("length", F.posexplode("sequence").alias("index", "word"))
+        .groupBy("word")
+        .agg(F.sum(neighbours).alias("total"))
+    )
 
-    def with_neighbours(word, index):
-        start = F.greatest(index - window, F.lit(0))
-        around = F.concat(
-            F.slice(sequence, start + 1, index - start), F.slice(sequence, index + 2, window)
-        )
-        return F.struct(word.alias("word"), around.alias("around"))
 
+def _meetings(sequences: DataFrame, window: int) -> DataFrame:
+    """How often each word has each neighbour within ``window`` places on either side.
+
+    Meeting is mutual, so a pair is counted in one order only and mirrored after the shuffle.
+    """
+    distance = F.col("distance")
+    pair_count = F.greatest(F.size("sequence") - distance, F.lit(0))
+    pairs = F.arrays_zip(
+        F.slice("sequence", 1, pair_count), F.slice("sequence", distance + 1, pair_count)
+    )
+    low, high = F.col("low"), F.col("high")
     return (
-        texts.select(words(text).alias("sequence"))
-        .select(F.inline(F.transform(sequence, with_neighbours)))
-        .select("word", F.explode("around").alias("neighbour"))
-        .groupBy("word", "neighbour")
-        .agg(F.count("*").alias("meetings"))
+        sequences.withColumn("distance", F.explode(F.lit(list(range(1, window + 1)))))
+        .select(F.inline(pairs).alias("one", "other"))
+        .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+        .agg(F.count("*").alias("pairs"))
+        .withColumn("meetings", F.col("pairs") * F.when(low == high, 2).otherwise(1))
+        .withColumn("word", F.explode(F.array_distinct(F.array(low, high))))
+        .withColumn("neighbour", F.when(F.col("word") == low, high).otherwise(low))
+        .select("word", "neighbour", "meetings")
     )

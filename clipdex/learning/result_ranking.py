@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clipdex.learning.labels import split_labels
 from clipdex.learning.logistic import fit_probability
 from clipdex.operators.detections import once, placed
-from clipdex.operators.joins import join_lookup
+from clipdex.operators.joins import Lookup, join_lookup
 from clipdex.operators.matching import as_holdings, asked_for, clause_terms, match
 from clipdex.operators.ordering import number_rows
 from clipdex.operators.postings import POSTING
@@ -79,7 +79,7 @@ def rank_hits(queries: DataFrame, scored_postings: DataFrame) -> DataFrame:
 
     A query that wants no type in particular scores a document by its likeliest posting.
     """
-    terms = clause_terms(type_clauses(queries, "query_id"))
+    terms = Lookup(clause_terms(type_clauses(queries, "query_id")))
     holdings = (
         asked_for(as_holdings(scored_postings), terms)
         .groupBy("term", "document_id")
@@ -100,11 +100,12 @@ def held_out_auc(scored_postings: DataFrame) -> DataFrame:
 
     Scores are counted in a thousand steps, so each method's ordered pass is over that many rows.
     """
+    is_real = F.col("test_label")
     steps = (
-        scored_postings.where(F.col("test_label").isNotNull())
+        scored_postings.where(is_real.isNotNull())
         .unpivot("test_label", ["predicted", "best_confidence"], "method", "score")
         .groupBy("method", F.round("score", _AUC_DECIMALS).alias("step"))
-        .agg(F.count_if("test_label").alias("real"), F.count_if(~F.col("test_label")).alias("unreal"))
+        .agg(F.count_if(is_real).alias("real"), F.count_if(~is_real).alias("unreal"))
     )
     real, unreal = F.col("real").cast("double"), F.col("unreal").cast("double")
     beaten = F.sum(unreal).over(Window.partitionBy("method").orderBy("step")) - unreal / 2

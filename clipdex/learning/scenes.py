@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipdex.operators.joins import Lookup, join_lookup
+from clipdex.operators.joins import Lookup
 from clipdex.operators.similarity import type_set_fingerprint
 from clipdex.sources.workspace import checkpoint, save_step
 
@@ -73,19 +73,20 @@ def _measure(postings: DataFrame, assigned: DataFrame, scenes: int) -> DataFrame
     """Add each document's ``squared_distance`` from its scene's mean, and the ``nearest`` scene."""
     names = [f"scene_{number}" for number in range(scenes)]
     scene, weight = F.col("scene"), F.col("weight")
-    members = join_lookup(postings, assigned, ["document_id"])
+    documents = Lookup(assigned, **{name: F.count_if(scene == n) for n, name in enumerate(names)})
+    members = documents.join_to(postings, ["document_id"])
     in_scene = [F.when(scene == number, weight).otherwise(0.0) for number in range(scenes)]
     sums = Lookup(
         members.where(scene.isNotNull())
         .groupBy("object_type")
-        .agg(*(F.sum(value).alias(name) for name, value in zip(names, in_scene)))
+        .agg(*(F.sum(value).alias(name) for name, value in zip(names, in_scene))),
+        **{name: F.sum(F.col(name) ** 2) for name in names},
     )
-    sizes = dict(assigned.groupBy("scene").count().collect())
-    squared_lengths = sums.rows.agg(*(F.sum(F.col(name) ** 2) for name in names)).first()
+    sizes, squared_lengths = documents.figures, sums.figures
 
-    # With x a unit vector and the mean being sum / n: |x - mean|^2 = 1 - 2 x.sum / n + |sum|^2 / n^2.
-    offsets = F.lit([1 + squared_lengths[n] / sizes[n] ** 2 for n in range(scenes)])
-    slopes = F.lit([2 / sizes[n] for n in range(scenes)])
+    # For a unit vector x and mean = sum / n: |x - mean|^2 = 1 - 2 x.sum / n + |sum|^2 / n^2.
+    offsets = F.lit([1 + squared_lengths[name] / sizes[name] ** 2 for name in names])
+    slopes = F.lit([2 / sizes[name] for name in names])
     distances = F.transform(
         F.array(*(F.zeroifnull(name) for name in names)),
         lambda overlap, n: F.abs(F.round(offsets[n] - slopes[n] * weight * overlap, _DECIMALS)),

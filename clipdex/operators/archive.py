@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipdex.functions.evaluation import pinned
 from clipdex.functions.formats import split_ids
 from clipdex.functions.text import strip
 from clipdex.operators.joins import join_lookup
@@ -143,9 +144,9 @@ def audit(lines: DataFrame) -> DataFrame:
         )
     )
     accepted = F.col("object_type").isNotNull()
-    repeated = per_type.where(accepted & (F.col("lines") > 1)).select(*FILE_AND_TYPE, "last_line_id")
+    repeated = per_type.where(accepted & (F.col("lines") > 1))
     links_of_repeated = (
-        join_lookup(split, repeated, FILE_AND_TYPE)
+        join_lookup(split, repeated.select(*FILE_AND_TYPE, "last_line_id"), FILE_AND_TYPE)
         .withColumn("document_id", F.explode("ids"))
         .groupBy(*FILE_AND_TYPE, "document_id")
         .agg(F.every(F.col("line_id") < F.col("last_line_id")).alias("is_lost"))
@@ -170,8 +171,7 @@ def audit(lines: DataFrame) -> DataFrame:
 def _split_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``is_blank`` and, if it has two fields, ``object_type`` and ``documents``."""
     fields = F.col("fields")
-    # The generator keeps filters from being pushed down with their own copy of the split.
-    split = F.explode(F.array(F.split(strip("raw_line"), "\t", 3)))
+    split = pinned(F.split(strip("raw_line"), "\t", 3))
     return lines.select("index_file", "line_id", split.alias("fields")).select(
         "index_file",
         "line_id",

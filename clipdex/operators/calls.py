@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.functions.text import split_on_white_space
-from clipdex.operators.archive import Archive, file_totals
+from clipdex.operators.archive import Archive
 from clipdex.operators.joins import Lookup, join_lookup
+from clipdex.operators.matching import as_holdings, asked_for, clause_terms, match
 from clipdex.operators.ordering import join_sorted
-from clipdex.operators.search import SEARCH_VERBS, batch_search, term_list
+from clipdex.operators.search import SEARCH_VERBS, term_list, type_clauses
 from clipdex.sources.workspace import checkpoint
 
 MISSING_FILE = "missing_file"
@@ -118,25 +119,39 @@ def session_requests(requests_of_calls: DataFrame, prompt_lines: DataFrame) -> D
 
 
 def request_hits(requests: DataFrame, archive: Archive, *by: str) -> DataFrame:
-    """The documents that each search request finds in its own file."""
-    return batch_search(requests, archive.postings(), by=by, scope=["index_file"])
+    """The documents that each search request, identified by ``by``, finds in its own file.
+
+    Lists are picked while they are still whole, so only those that someone asks for are unpacked.
+    """
+    scope = ["index_file"]
+    terms = Lookup(clause_terms(type_clauses(requests, *by, *scope)))
+    holdings = (
+        asked_for(as_holdings(archive.lists), terms, scope)
+        .select(*scope, "term", F.explode("document_ids").alias("document_id"))
+        .distinct()
+    )
+    return match(terms, holdings, [*by, "document_id"], scope=scope).drop("matched")
 
 
 def answer_requests(requests: DataFrame, archive: Archive) -> DataFrame:
     """Add ``answer_count`` and ``answer``; both are null for verbs that ask nothing.
 
     A search is answered with its sorted hits, ``list`` with the sorted types, and ``stats`` with
-    the number of documents and each type's share of them. Equal requests are answered once.
+    the number of documents and each type's share of them. Equal requests are answered once. The
+    archive is read several times, so it should be :meth:`Archive.stored`.
     """
-    archive = archive.stored()
     question = F.unhex(F.md5(F.to_json(F.struct(*_REQUEST))))
     requests = checkpoint(requests.withColumn("question", question))
     questions = requests.select("question", *_REQUEST).distinct()
     hits = request_hits(questions, archive, "question")
+    about_files = questions.where(F.col("verb").isin("list", "stats"))
+    lists = join_lookup(
+        archive.lists, about_files.select("index_file", "verb", "question"), ["index_file"]
+    )
     answers = (
         join_sorted(hits, ["question"], "document_id", ",")
-        .unionByName(_list_answers(questions, archive))
-        .unionByName(_stats_answers(questions, archive))
+        .unionByName(_list_answers(lists.where(F.col("verb") == "list")))
+        .unionByName(_stats_answers(lists.where(F.col("verb") == "stats")))
     )
     is_answered = F.col("verb").isin(*_ANSWERED_VERBS)
     return (
@@ -153,6 +168,7 @@ def answer_requests(requests: DataFrame, archive: Archive) -> DataFrame:
 
 def answer_calls(calls: DataFrame, archive: Archive) -> DataFrame:
     """Every call with its ``call_mode``, its file's ``type_count`` and its answer."""
+    archive = archive.stored()
     type_counts = archive.lists.groupBy("index_file").agg(F.count("*").alias("type_count"))
     answered = answer_requests(call_requests(calls, archive), archive)
     type_count = F.when(F.col("verb") != MISSING_FILE, F.coalesce("type_count", F.lit(0)))
@@ -168,7 +184,7 @@ def answer_calls(calls: DataFrame, archive: Archive) -> DataFrame:
 def answer_sessions(calls: DataFrame, prompt_lines: DataFrame, archive: Archive) -> DataFrame:
     """Every command that was typed at a prompt, with its answer."""
     requests = session_requests(call_requests(calls, archive), prompt_lines)
-    return answer_requests(requests, archive).select(
+    return answer_requests(requests, archive.stored()).select(
         "prompt_id", "call_id", "verb", "answer_count", "answer"
     )
 
@@ -181,7 +197,8 @@ def answer_script(script: DataFrame, index_file: str, archive: Archive) -> DataF
         F.lit(PROMPT).alias("verb"),
     )
     requests = session_requests(call, script.withColumn("call_id", F.lit(0)))
-    return answer_requests(requests, archive).select("prompt_id", "verb", "answer_count", "answer")
+    answered = answer_requests(requests, archive.stored())
+    return answered.select("prompt_id", "verb", "answer_count", "answer")
 
 
 def searched_terms(calls: DataFrame, prompt_lines: DataFrame, archive: Archive) -> DataFrame:
@@ -211,27 +228,19 @@ def search_demand(searched: DataFrame) -> DataFrame:
     )
 
 
-def _asked_about(questions: DataFrame, verb: str, archive: Archive) -> tuple[DataFrame, Archive]:
-    """The one question per file that has this verb, and the part of the archive they concern."""
-    asked = Lookup(questions.where(F.col("verb") == verb).select("index_file", "question"))
-    lists = asked.join_to(archive.lists, ["index_file"])
-    return asked.rows, Archive(asked.rows.select("index_file"), lists)
-
+def _list_answers(lists: DataFrame) -> DataFrame:
+    return join_sorted(lists, ["question"], "object_type", ", ")
 
-def _list_answers(questions: DataFrame, archive: Archive) -> DataFrame:
-    _, concerned = _asked_about(questions, "list", archive)
-    return join_sorted(concerned.lists, ["question"], "object_type", ", ")
 
-
-def _stats_answers(questions: DataFrame, archive: Archive) -> DataFrame:
-    asked, concerned = _asked_about(questions, "stats", archive)
+def _stats_answers(lists: DataFrame) -> DataFrame:
     count = F.size("document_ids")
-    entries = concerned.lists.withColumns(
+    entries = lists.withColumns(
         {"entry": F.concat_ws(": ", "object_type", count), "rarity": -count}
     )
-    texts = join_sorted(entries, ["index_file"], "entry", "; ", order=["rarity", "first_line_id"])
-    return (
-        texts.join(file_totals(concerned), "index_file")
-        .join(asked, "index_file")
-        .select("question", F.col("total_documents").alias("value_count"), "joined")
+    texts = join_sorted(entries, ["question"], "entry", "; ", order=["rarity", "first_line_id"])
+    document_counts = (
+        lists.select("question", F.explode_outer("document_ids").alias("document_id"))
+        .groupBy("question")
+        .agg(F.count_distinct("document_id").alias("value_count"))
     )
+    return texts.drop("value_count").join(document_counts, "question")

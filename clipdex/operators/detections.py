@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipdex.functions.confidence import as_indexed, reaches
 from clipdex.functions.times import MICROS_PER_SECOND, epoch_micros, slot_start
-from clipdex.operators.joins import join_lookup
+from clipdex.operators.joins import Lookup, join_lookup
 from clipdex.operators.matching import as_holdings, asked_for, clause_terms, match
 from clipdex.operators.ordering import top_per_group
 from clipdex.operators.postings import POSTING
@@ -67,7 +67,7 @@ def threshold_search(queries: DataFrame, detections: DataFrame) -> DataFrame:
 
     One pass serves all thresholds, because only a posting's best confidence matters.
     """
-    terms = threshold_terms(queries)
+    terms = Lookup(threshold_terms(queries))
     holdings = (
         asked_for(as_holdings(placed(detections).where(~F.isnan("confidence"))), terms)
         .groupBy("term", "document_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipdex.operators.joins import Lookup, join_lookup, rows_per_salt
+from clipdex.operators.joins import Lookup, join_lookup, rows_per_salt, shuffle_partitions
 from clipdex.sources.workspace import checkpoint, save_step
 
 # A walk's plan is cut after this many moves, which keeps planning time and recovery short.
@@ -18,26 +18,26 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     Returns ``node``, ``target``, ``hops`` and ``has_ended``, which is false if the chain runs into
     a cycle. Every pass doubles the distance covered, so a chain of n takes log2(n) passes.
     """
-    state = save_step(
-        pointers.toDF("node", "target").withColumns(
-            {"hops": F.lit(1).cast("bigint"), "has_ended": F.lit(False)}
-        )
-    )
-    pending = state.count()
-    while pending:
-        ahead = state.toDF("target", "next_target", "next_hops", "next_has_ended")
-        advanced = join_lookup(state.where(~F.col("has_ended")), ahead, ["target"], "left").select(
+    is_open = ~F.col("has_ended")
+
+    def saved(paths: DataFrame) -> Lookup:
+        return Lookup(paths, save_step, open_paths=F.count_if(is_open))
+
+    first_hops = {"hops": F.lit(1).cast("bigint"), "has_ended": F.lit(False)}
+    paths = saved(pointers.toDF("node", "target").withColumns(first_hops))
+    onward = ["target", "next_target", "next_hops", "next_has_ended"]
+    while open_before := paths.figures["open_paths"]:
+        extended = paths.join_to(paths.rows.where(is_open), ["target"], "left", onward).select(
             "node",
             F.coalesce("next_target", "target"),
             F.col("hops") + F.zeroifnull("next_hops"),
             F.coalesce("next_has_ended", F.lit(True)),
         )
-        state = save_step(state.where("has_ended").union(advanced))
-        before, pending = pending, state.where(~F.col("has_ended")).count()
+        paths = saved(paths.rows.where("has_ended").union(extended))
         # An open chain always has a node about to end, so a pass without one leaves only cycles.
-        if pending == before:
+        if paths.figures["open_paths"] == open_before:
             break
-    return state
+    return paths.rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def walk_from_type(
         masses = start.withColumn("mass", F.lit(1.0 if moves % 2 else 1 - damping))
         for move in range(2, moves, 2):
             at_documents = _sum_masses(_pass_on(masses, routes["object_type"], damping))
-            restart = start.withColumn("mass", F.lit(1 - damping))
-            masses = _sum_masses(_pass_on(at_documents, routes["document_id"], damping).union(restart))
+            at_types = _pass_on(at_documents, routes["document_id"], damping)
+            masses = _sum_masses(at_types.union(start.withColumn("mass", F.lit(1 - damping))))
             if move % _MOVES_PER_CHECKPOINT == 0:
                 masses = checkpoint(masses)
         arrivals = _pass_on(masses, routes["object_type"], damping, "source")
@@ -134,7 +134,7 @@ def _routes(edges: DataFrame, source: str, target: str) -> DataFrame:
             F.col(target).alias("node"),
             F.col(f"{target}_degree").alias("degree"),
         )
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source", "salt")
+        .repartition(shuffle_partitions(spark), "source", "salt")
         .persist()
     )
 

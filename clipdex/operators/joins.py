@@ -8,7 +8,7 @@ the only place where the library asks for a broadcast.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from clipdex.sources.workspace import checkpoint
 ROWS_PER_SALT_SETTING = "spark.clipdex.rowsPerSalt"
 _DEFAULT_ROWS_PER_SALT = 1_000_000
 
+# Key sizes are estimated from as many rows as let a key that fills one salt show up this often.
+_SIGHTINGS_PER_SALT = 10_000
+
 _FIELD_BYTES = 8
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -28,14 +31,26 @@ class Lookup:
     """The smaller side of one or more joins, computed once and measured on the way.
 
     It is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both sides are shuffled, with the heaviest keys salted.
+    Otherwise both sides are shuffled, with the heaviest keys salted. Finding those keys reads the
+    other side's key columns an extra time, so that side should be stored or cheap to compute.
+
+    Any further aggregates are taken in the same pass and kept, by name, in ``figures``.
     """
 
-    def __init__(self, rows: DataFrame):
-        size = Observation()
+    def __init__(
+        self,
+        rows: DataFrame,
+        save: Callable[[DataFrame], DataFrame] = checkpoint,
+        **aggregates: Column,
+    ):
         row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-        self.rows = checkpoint(rows.observe(size, F.sum(row_bytes).alias("bytes")))
-        self.is_small = (size.get["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
+        aggregates["bytes"] = F.zeroifnull(F.sum(row_bytes))
+        observation = Observation()
+        self.rows = save(
+            rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+        )
+        self.figures = observation.get
+        self.is_small = self.figures["bytes"] <= _broadcast_limit(rows.sparkSession)
 
     def join_to(
         self,
@@ -49,12 +64,13 @@ class Lookup:
         ``names`` renames the lookup's columns for this join. A stream of facts cannot be counted
         in advance, so it is never salted.
         """
+        keys = list(keys)
         rows = self.rows.toDF(*names) if names else self.rows
         if self.is_small:
-            return facts.join(F.broadcast(rows), list(keys), how)
+            return facts.join(F.broadcast(rows), keys, how)
         if facts.isStreaming:
-            return facts.join(rows, list(keys), how)
-        return _salted_join(facts, rows, list(keys), how)
+            return _shuffled_join(facts, rows, keys, how)
+        return _salted_join(facts, rows, keys, how)
 
 
 def join_lookup(
@@ -69,11 +85,21 @@ def rows_per_salt(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _shuffled_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spark's size estimates ignore ``explode``; left to them, it may broadcast a large side."""
+    return facts.join(lookup.hint("merge"), keys, how)
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread the facts of each heavy key over several salts and repeat its lookup rows for each."""
     heavy = _heavy_keys(facts, lookup, keys)
     if heavy.isEmpty():
-        return facts.join(lookup, keys, how)
+        return _shuffled_join(facts, lookup, keys, how)
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(F.broadcast(heavy), keys, "left").select(*rows.columns, salt)
@@ -81,25 +107,36 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     salts = F.coalesce("_salts", F.lit(1))
     spread_facts = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt"))
     repeated_lookup = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return spread_facts.join(repeated_lookup, [*keys, "_salt"], how).drop("_salt")
+    return _shuffled_join(spread_facts, repeated_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def _heavy_keys(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that yield too many rows for one task, with the number of ``_salts`` each needs.
 
-    There is at most one row per shuffle partition. That bounds the broadcast and leaves out
+    The sizes are estimates. They decide only which task joins a row; every row is joined.
+
+    There is at most one key per shuffle partition. That bounds the broadcast and leaves out
     nothing that matters: a key further down yields less than a partition's fair share.
     """
     spark = facts.sparkSession
-    joined_rows = F.col("_facts").cast("double") * F.coalesce("_partners", F.lit(1))
+    share = min(1.0, _SIGHTINGS_PER_SALT / rows_per_salt(spark))
+
+    def sightings(rows: DataFrame, is_fact: bool) -> DataFrame:
+        return rows.select(*keys, F.lit(is_fact).alias("_is_fact")).sample(share, seed=0)
+
+    fact_count, partner_count = (
+        F.greatest(F.count_if(is_counted) / share, F.lit(1.0))
+        for is_counted in (F.col("_is_fact"), ~F.col("_is_fact"))
+    )
+    salts = F.ceil(fact_count * F.least(partner_count / rows_per_salt(spark), F.lit(1.0)))
     return checkpoint(
-        facts.groupBy(*keys)
-        .agg(F.count("*").alias("_facts"))
-        .join(lookup.groupBy(*keys).agg(F.count("*").alias("_partners")), keys, "left")
-        .select(*keys, F.least(F.ceil(joined_rows / rows_per_salt(spark)), "_facts").alias("_salts"))
+        sightings(facts, True)
+        .union(sightings(lookup, False))
+        .groupBy(*keys)
+        .agg(salts.alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
-        .limit(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .limit(shuffle_partitions(spark))
     )
 
 
@@ -111,7 +148,8 @@ def _bytes(value: Column, kind: DataType) -> Column:
     elif isinstance(kind, StructType):
         content = sum(_bytes(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, fixed, lambda size, item: size + _bytes(item, kind.elementType))
+        item_kind = kind.elementType
+        content = F.aggregate(value, fixed, lambda size, item: size + _bytes(item, item_kind))
     else:
         return fixed
     return F.coalesce(fixed + content, fixed)

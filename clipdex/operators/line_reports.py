@@ -91,7 +91,8 @@ def threshold_sweep(records: DataFrame, thresholds: Sequence[float]) -> DataFram
     )
     kept = [
         F.struct(
-            F.sum(step).alias("total_instances"), F.count_if(F.col(step) > 0).alias("document_count")
+            F.sum(step).alias("total_instances"),
+            F.count_if(F.col(step) > 0).alias("document_count"),
         )
         for step in steps
     ]
@@ -107,7 +108,7 @@ def run_differences(records: DataFrame) -> DataFrame:
     """The types that each document gained or lost between its first and last detector run."""
     # Records without objects stay as a null type, because they too show that a run took place.
     spans = checkpoint(
-        records.select("document_id", "detector_run", F.explode_outer("object_types").alias("object_type"))
+        records.withColumn("object_type", F.explode_outer("object_types"))
         .where(F.col("document_id") != UNKNOWN_DOCUMENT)
         .groupBy(*POSTING)
         .agg(F.min("detector_run").alias("first_run"), F.max("detector_run").alias("last_run"))

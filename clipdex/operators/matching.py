@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipdex.operators.joins import join_lookup
+from clipdex.operators.joins import Lookup
+from clipdex.sources.workspace import checkpoint
 
 # No object type and no word is empty, so the empty string is free to stand for "anything".
 ANY_TERM = ""
@@ -45,14 +46,15 @@ def as_holdings(postings: DataFrame) -> DataFrame:
     return postings.withColumn("term", both).drop("object_type")
 
 
-def asked_for(holdings: DataFrame, terms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def asked_for(holdings: DataFrame, terms: Lookup, scope: Sequence[str] = ()) -> DataFrame:
     """Only the holdings that some clause names, so that the others are never shuffled."""
     keys = [*scope, "term"]
-    return join_lookup(holdings, terms.select(*keys).distinct(), keys, "semi")
+    named = terms if terms.is_small else Lookup(terms.rows.select(*keys).distinct())
+    return named.join_to(holdings, keys, "semi")
 
 
 def match(
-    terms: DataFrame,
+    terms: Lookup,
     holdings: DataFrame,
     by: Sequence[str],
     *aggregates: Column,
@@ -65,7 +67,9 @@ def match(
     sides must share, and a holding counts only where ``condition`` is true. Each result has the
     number of wanted terms ``matched`` and the ``aggregates`` over its joined rows.
     """
-    joined = join_lookup(holdings, terms, [*scope, "term"])
+    if not terms.is_small:
+        holdings = checkpoint(holdings)
+    joined = terms.join_to(holdings, [*scope, "term"])
     if condition is not None:
         joined = joined.where(condition)
     return (

@@ -120,9 +120,15 @@ def join_sorted(
             *totals,
         )
     )
-    filled = F.collect_list(F.when(F.col("value_count") > 0, F.struct("_slice", "_piece")))
+    piece = F.when(F.col("value_count") > 0, F.col("_piece"))
     return pieces.groupBy(*keys).agg(
         F.sum("value_count").alias("value_count"),
-        F.array_join(F.sort_array(filled)["_piece"], separator).alias("joined"),
+        join_pieces(F.col("_slice"), piece, separator).alias("joined"),
         *totals,
     )
+
+
+def join_pieces(place: Column, piece: Column, separator: str) -> Column:
+    """An aggregate that joins a group's few finished texts by ``place``, leaving out nulls."""
+    pieces = F.collect_list(F.struct(place.alias("place"), piece.alias("piece")))
+    return F.array_join(F.sort_array(pieces)["piece"], separator)

@@ -54,7 +54,7 @@ def overlapping_sets(
     at_most = F.least(F.col("met") + F.greatest("skipped_a", "skipped_b"), F.col("size_b"))
     candidates = _meet(sharable, deferred, min_jaccard, min_larger_size).where(is_enough(at_most))
     return (
-        _count_deferred(candidates, deferred, crowded)
+        _count_deferred(checkpoint(candidates), deferred, crowded)
         .where(is_enough(F.col("shared")))
         .withColumn("jaccard", _jaccard(F.col("shared")))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.functions.formats import is_unsafe_id, is_unsafe_type
+from clipdex.operators.joins import join_lookup
 from clipdex.operators.ordering import cut_into_chunks, join_sorted
 
 POSTING = ("object_type", "document_id")
@@ -56,6 +57,13 @@ def preview(index: DataFrame, rows: int = 20) -> DataFrame:
     return index.orderBy("object_type").limit(rows)
 
 
+def first_lists(postings: DataFrame, rows: int = 20) -> DataFrame:
+    """The :func:`preview` of an index that has not been built: only its own lists are made."""
+    first_types = preview(postings.select("object_type").distinct(), rows)
+    shown = join_lookup(postings, first_types, ["object_type"], "semi")
+    return document_lists(shown).orderBy("object_type")
+
+
 def unsafe_postings(postings: DataFrame) -> DataFrame:
     """The distinct postings that a text index may not carry intact, and which half is at fault."""
     return (
@@ -81,11 +89,12 @@ def extend_lists(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Both sides may repeat postings. A null document keeps a type that has none.
     """
-    sides = [
-        rows.select(*POSTING, F.lit(is_new).alias("added_count"))
-        for is_new, rows in enumerate((old, new))
-    ]
-    merged = sides[0].union(sides[1]).groupBy(*POSTING).agg(F.min("added_count").alias("added_count"))
+    merged = (
+        old.select(*POSTING, F.lit(False).alias("is_new"))
+        .union(new.select(*POSTING, F.lit(True)))
+        .groupBy(*POSTING)
+        .agg(F.every("is_new").cast("int").alias("added_count"))
+    )
     return document_lists(merged, sums=["added_count"]).select(
         "object_type",
         (F.col("document_count") - F.col("added_count")).alias("old_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.operators.detections import once, placed
+from clipdex.operators.joins import Lookup
 from clipdex.operators.matching import ANY_TERM, as_holdings, asked_for, clause_terms, match
 from clipdex.operators.ordering import top_per_group
 from clipdex.operators.postings import POSTING
@@ -45,7 +46,8 @@ def rank_texts(
     )
     holdings = checkpoint(_asked_for_or_any(counts, terms))
     holders, occurrences = F.col("holders"), F.col("occurrences")
-    rarity = F.log(1 + (_of_all_documents(holdings, F.count("*")) - holders + 0.5) / (holders + 0.5))
+    text_count = _of_all_documents(holdings, F.count("*"))
+    rarity = F.log(1 + (text_count - holders + 0.5) / (holders + 0.5))
     relative_length = F.col("text_length") / _of_all_documents(holdings, F.avg("text_length"))
     saturated = (_K1 + 1) * occurrences / (occurrences + _K1 * (1 - _B + _B * relative_length))
     return _best_hits(terms, holdings, text_id, rarity * saturated, limit)
@@ -53,7 +55,8 @@ def rank_texts(
 
 def _asked_for_or_any(holdings: DataFrame, terms: DataFrame) -> DataFrame:
     """Also keeps ANY_TERM, whose rows describe the collection as a whole."""
-    return asked_for(holdings, terms.select(F.explode(F.array("term", F.lit(ANY_TERM))).alias("term")))
+    kept = terms.select(F.explode(F.array("term", F.lit(ANY_TERM))).alias("term"))
+    return asked_for(holdings, Lookup(kept))
 
 
 def _of_all_documents(holdings: DataFrame, aggregate: Column) -> Column:
@@ -66,7 +69,7 @@ def _best_hits(
     """Score hits by the summed weight of their wanted terms, which may use a term's ``holders``."""
     holders = holdings.groupBy("term").agg(F.count("*").alias("holders"))
     score = F.sum(F.when(F.col("is_wanted"), weight).otherwise(0.0)).alias("score")
-    hits = match(terms.join(holders, "term"), holdings, ["query_id", document], score)
+    hits = match(Lookup(terms.join(holders, "term")), holdings, ["query_id", document], score)
     order = [F.round("score", _SCORE_DECIMALS).desc(), document]
     return top_per_group(hits, ["query_id"], order, limit).select(
         "query_id", "place", document, "score"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipdex.operators.joins import join_lookup
+from clipdex.operators.joins import Lookup, join_lookup
 from clipdex.operators.matching import as_holdings, asked_for, clause_terms, match
 from clipdex.operators.ordering import cut_into_chunks, number_rows, top_per_group
 from clipdex.operators.postings import POSTING
@@ -33,11 +33,12 @@ def search_or(postings: DataFrame, object_types: Sequence[str]) -> DataFrame:
 
 def search_and(postings: DataFrame, object_types: Sequence[str]) -> DataFrame:
     """The documents that hold all of the types; none for an empty list."""
+    holds_each = [F.bool_or(_is_one_of([wanted])) for wanted in dict.fromkeys(object_types)]
     return (
         postings.where(_is_one_of(object_types))
         .groupBy("document_id")
-        .agg(F.count_distinct("object_type").alias("matched"))
-        .where(F.col("matched") == len(set(object_types)))
+        .agg(F.array_min(F.array(F.lit(True), *holds_each)).alias("holds_all"))
+        .where("holds_all")
         .select("document_id")
     )
 
@@ -91,18 +92,12 @@ def type_clauses(queries: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def batch_search(
-    queries: DataFrame,
-    postings: DataFrame,
-    by: Sequence[str] = ("query_id",),
-    scope: Sequence[str] = (),
+    queries: DataFrame, postings: DataFrame, by: Sequence[str] = ("query_id",)
 ) -> DataFrame:
-    """The columns ``by``, which identify a query, with each ``document_id`` that it matches.
-
-    With ``scope``, a query sees only the postings that share those columns with it.
-    """
-    terms = clause_terms(type_clauses(queries, *by, *scope))
-    holdings = asked_for(as_holdings(postings.select(*scope, *POSTING)), terms, scope).distinct()
-    return match(terms, holdings, [*by, "document_id"], scope=scope).drop("matched")
+    """The columns ``by``, which identify a query, with each ``document_id`` that it matches."""
+    terms = Lookup(clause_terms(type_clauses(queries, *by)))
+    holdings = asked_for(as_holdings(postings.select(*POSTING)), terms).distinct()
+    return match(terms, holdings, [*by, "document_id"]).drop("matched")
 
 
 def watch_search(queries: DataFrame, postings: DataFrame) -> DataFrame:
@@ -138,17 +133,17 @@ def result_pages(queries: DataFrame, postings: DataFrame, page_size: int = 100)
 def facets(queries: DataFrame, postings: DataFrame, limit: int = 5) -> DataFrame:
     """The types most common among each query's hits, other than those it asked for."""
     postings = checkpoint(postings.select(*POSTING).distinct())
-    hits = checkpoint(batch_search(queries, postings))
+    hits = Lookup(batch_search(queries, postings))
     asked = queries.select("query_id", F.explode("include_types").alias("object_type"))
     counts = (
-        join_lookup(postings, hits, ["document_id"])
+        hits.join_to(postings, ["document_id"])
         .groupBy("query_id", "object_type")
         .agg(F.count("*").alias("document_count"))
         .join(asked, ["query_id", "object_type"], "anti")
     )
     return (
         top_per_group(counts, ["query_id"], [F.desc("document_count"), "object_type"], limit)
-        .join(hits.groupBy("query_id").agg(F.count("*").alias("hit_count")), "query_id")
+        .join(hits.rows.groupBy("query_id").agg(F.count("*").alias("hit_count")), "query_id")
         .select("query_id", "place", "object_type", "document_count", "hit_count")
     )
 

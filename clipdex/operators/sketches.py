@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from clipdex.functions.text import words
 from clipdex.operators.detections import once, placed, rated
-from clipdex.operators.joins import Lookup, join_lookup
-from clipdex.operators.matching import ANY_TERM, asked_for, clause_terms
+from clipdex.operators.joins import Lookup
+from clipdex.operators.matching import ANY_TERM, clause_terms
 from clipdex.operators.ordering import top_per_group
 from clipdex.operators.overlap import overlapping_sets
 from clipdex.operators.search import type_clauses
@@ -53,11 +53,12 @@ def estimate_hits(queries: DataFrame, sketches: DataFrame) -> DataFrame:
     def union(sketch: Column | str) -> Column:
         return F.theta_union_agg(sketch, _LOG_SLOTS)
 
-    terms = clause_terms(type_clauses(queries, "query_id"))
-    by_term = sketches.toDF("term", "sketch").union(sketches.select(F.lit(ANY_TERM), union("sketch")))
+    terms = Lookup(clause_terms(type_clauses(queries, "query_id")))
+    of_all_documents = sketches.select(F.lit(ANY_TERM), union("sketch"))
+    by_term = sketches.toDF("term", "sketch").union(of_all_documents)
     wanted = F.when(F.col("is_wanted") | (F.col("term") == ANY_TERM), F.col("sketch"))
     combined = (
-        join_lookup(terms, asked_for(by_term, terms), ["term"])
+        terms.join_to(by_term, ["term"])
         .groupBy("query_id", "needed")
         .agg(
             F.count(wanted).alias("known"),
@@ -68,7 +69,8 @@ def estimate_hits(queries: DataFrame, sketches: DataFrame) -> DataFrame:
         )
         .where(F.col("known") >= F.col("needed"))
     )
-    hits = F.when(F.col("needed") > 1, F.col("all")).otherwise(F.theta_difference("any", "excluded"))
+    is_and = F.col("needed") > 1
+    hits = F.when(is_and, F.col("all")).otherwise(F.theta_difference("any", "excluded"))
     estimates = combined.select("query_id", F.theta_sketch_estimate(hits).alias("approx_hits"))
     return queries.select("query_id").join(estimates, "query_id", "left").fillna({"approx_hits": 0})
 

@@ -3,26 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.functions.text import fold_spelling
 from clipdex.operators.archive import Archive
-from clipdex.operators.joins import Lookup, join_lookup
+from clipdex.operators.joins import Lookup, join_lookup, shuffle_partitions
 from clipdex.operators.ordering import top_per_group
 from clipdex.sources.workspace import checkpoint
 
 MAX_EDITS = 2
 _SEGMENTS = 6
 
-# By how much two edits can change a text's length, and move the part that lies between them.
-_GROWTH_AND_SHIFT = [
-    (growth, shift)
+
+class _Damage(NamedTuple):
+    """The two segments of a type that edits may have touched, and what the edits did to the rest.
+
+    The text between the segments has moved by ``shift``, and the text after them by ``growth``.
+    """
+
+    first: int
+    second: int
+    shift: int = 0
+    growth: int = 0
+
+
+_SEGMENT_PAIRS = list(combinations(range(_SEGMENTS), 2))
+_NO_DAMAGE = [_Damage(*pair) for pair in _SEGMENT_PAIRS]
+
+# Two edits lie within neighbouring segments, or else one each in two segments further apart.
+_DAMAGE_BY_TWO_EDITS = [
+    _Damage(first, first + 1, 0, growth)
+    for first in range(_SEGMENTS - 1)
     for growth in range(-MAX_EDITS, MAX_EDITS + 1)
-    for shift in range(-MAX_EDITS, MAX_EDITS + 1)
-    if abs(shift) + abs(growth - shift) <= MAX_EDITS
+] + [
+    _Damage(first, second, shift, shift + change)
+    for first, second in _SEGMENT_PAIRS
+    if second > first + 1
+    for shift, change in product((-1, 0, 1), repeat=2)
 ]
 
 
@@ -58,63 +79,65 @@ def spelling_variants(postings: DataFrame) -> DataFrame:
 def suggest_types(misses: DataFrame, archive: Archive, limit: int = 3) -> DataFrame:
     """For each (``index_file``, ``term``), the file's closest types within two edits, in any case.
 
-    Terms are not compared with every type. A type is cut into six segments, of which two edits
-    can touch at most two, so a close term contains the other four at nearly the same places. Both
-    sides list these remainders, and only pairs that share one have their distance computed.
+    The same terms and types recur in many files, so each spelling is compared only once.
     """
+    misses = checkpoint(misses.select("index_file", "term", F.lower("term").alias("typed")))
     types = archive.lists.select(
         "index_file",
         F.col("object_type").alias("suggestion"),
+        F.lower("object_type").alias("known"),
         F.size("document_ids").alias("document_count"),
     ).where(F.col("document_count") > 0)
-    distance = F.levenshtein(F.lower("term"), F.lower("suggestion"))
-    close = (
-        join_lookup(
-            _with_remainders(types, "suggestion", [(0, 0)]),
-            _with_remainders(misses.select("index_file", "term"), "term", _GROWTH_AND_SHIFT),
-            ["index_file", "remainder"],
-        )
-        .drop("remainder")
-        .distinct()
-        .withColumn("distance", distance)
-        .where(F.col("distance") <= MAX_EDITS)
-    )
+    close = close_spellings(misses.select("typed"), types.select("known"))
+    candidates = join_lookup(misses, close, ["typed"]).join(types, ["index_file", "known"])
     order = ["distance", F.desc("document_count"), "suggestion"]
-    return top_per_group(close, ["index_file", "term"], order, limit).select(
+    return top_per_group(candidates, ["index_file", "term"], order, limit).select(
         "index_file", "term", "place", "suggestion", "distance"
     )
 
 
-def _with_remainders(rows: DataFrame, column: str, moves: Sequence[tuple[int, int]]) -> DataFrame:
-    """One row per ``remainder``: a hash of what is left of a type without two of its segments.
+def close_spellings(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Every pair of a ``typed`` and a ``known`` text within two edits, with its ``distance``.
 
-    For each (growth, shift), the text is read as an edited type that was ``growth`` shorter.
+    A known text is cut into six segments, of which two edits can touch at most two, so a close
+    text contains the other four at nearly the same places. Both sides list these remainders, and
+    only pairs that share one have their distance computed.
     """
-    text, growth, shift = F.col("_text"), F.col("_move")[0], F.col("_move")[1]
-    first, second = F.col("_dropped")[0], F.col("_dropped")[1]
-    type_length = F.col("_length") - growth
+    return (
+        _with_remainders(known, "known", _NO_DAMAGE)
+        .join(_with_remainders(typed, "typed", _DAMAGE_BY_TWO_EDITS).hint("merge"), "remainder")
+        .select("typed", "known")
+        .distinct()
+        .withColumn("distance", F.levenshtein("typed", "known"))
+        .where(F.col("distance") <= MAX_EDITS)
+    )
+
+
+def _with_remainders(texts: DataFrame, column: str, damages: Sequence[_Damage]) -> DataFrame:
+    """Each distinct text with every ``remainder``: a hash of what a damage leaves untouched."""
+    first, second, shift, growth = (F.col("_damage")[n] for n in range(len(_Damage._fields)))
+    original_length = F.col("_length") - growth
 
     def bound(segment: Column) -> Column:
-        return F.call_function("div", segment * type_length, F.lit(_SEGMENTS)).cast("int")
+        return F.call_function("div", segment * original_length, F.lit(_SEGMENTS)).cast("int")
 
     def part(start: Column, end: Column, moved: Column | int) -> Column:
-        return F.substr(text, start + moved + 1, end - start)
+        return F.substr(column, start + moved + 1, end - start)
 
     remainder = F.xxhash64(
-        type_length,
-        "_dropped",
+        original_length,
+        first,
+        second,
         part(F.lit(0), bound(first), 0),
         part(bound(first + 1), bound(second), shift),
-        part(bound(second + 1), type_length, growth),
+        part(bound(second + 1), original_length, growth),
     )
+    # A fixed number of tasks, because Spark would merge the short texts into one before they grow.
     return (
-        rows.withColumn("_text", F.lower(column))
-        .withColumn("_length", F.length(text))
-        .withColumn("_move", F.explode(_pairs(moves)))
-        .withColumn("_dropped", F.explode(_pairs(list(combinations(range(_SEGMENTS), 2)))))
-        .select(*rows.columns, remainder.alias("remainder"))
+        texts.distinct()
+        .repartition(shuffle_partitions(texts.sparkSession), column)
+        .withColumn("_length", F.length(column))
+        .withColumn("_damage", F.explode(F.lit([list(damage) for damage in damages])))
+        .select(column, remainder.alias("remainder"))
+        .distinct()
     )
-
-
-def _pairs(pairs: Sequence[tuple[int, int]]) -> Column:
-    return F.lit([list(pair) for pair in pairs])

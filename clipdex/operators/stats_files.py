@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipdex.functions.evaluation import pinned
 from clipdex.functions.formats import STATS_COLUMNS, csv_fields, parse_count, parse_mean, split_ids
 from clipdex.operators.archive import FILE_AND_TYPE, Archive
 from clipdex.operators.joins import join_lookup
@@ -17,10 +18,8 @@ def load_stats(lines: DataFrame) -> Archive:
     The lists also carry ``avg_confidence`` and ``total_instances``.
     """
     fields = {name: F.get("fields", place) for place, name in enumerate(STATS_COLUMNS)}
-    # The generator keeps filters from being pushed down with their own copy of the parse.
-    parsed = F.explode(F.array(csv_fields(F.col("raw_line"))))
     lists = (
-        lines.select("index_file", "line_id", parsed.alias("fields"))
+        lines.select("index_file", "line_id", pinned(csv_fields(F.col("raw_line"))).alias("fields"))
         .where(F.size("fields") == len(STATS_COLUMNS))
         .select(
             "index_file",

@@ -33,29 +33,37 @@ class Tally:
     by: tuple[str, ...]
 
     @classmethod
-    def of(cls, lines: DataFrame, min_confidence: float = 0.0, by: Sequence[str] = ()) -> Tally:
-        """Tally ``raw_line``, with ``file_name`` and ``line_id``, apart for each value of ``by``."""
+    def of(
+        cls, lines: DataFrame, min_confidence: float | None = None, by: Sequence[str] = ()
+    ) -> Tally:
+        """Tally ``raw_line``, with ``file_name`` and ``line_id``, apart for each value of ``by``.
+
+        Without a ``min_confidence``, confidences are not read and no object counts as scored.
+        """
         is_rejected = F.col("line_class").isin(*SCORED_REJECTS)
-        objects = F.arrays_zip("object_types", "confidences")
         # A line is counted on its first row. A rejected line gets a first row without an object,
         # so that its text stays out of the postings' rows.
-        entries = F.when(is_rejected, F.concat(F.array(F.lit(None)), objects)).otherwise(objects)
-        is_first = F.coalesce("_place", F.lit(0)) == 0
-        object_type, confidence = F.col("_object.object_types"), F.col("_object.confidences")
-        is_scored = (F.col("line_class") == GOOD) & reaches(confidence, min_confidence)
+        types = F.col("object_types")
+        entries = F.when(is_rejected, F.array_prepend(types, F.lit(None))).otherwise(types)
+        is_first = F.zeroifnull("_place") == 0
+        confidence = F.get("confidences", F.col("_place"))
+        is_scored = (
+            (F.col("line_class") == GOOD)
+            & F.col("object_type").isNotNull()
+            & reaches(confidence, F.lit(min_confidence))
+        )
         rows = (
-            parse_lines(lines)
-            .select("*", F.posexplode_outer(entries).alias("_place", "_object"))
+            parse_lines(lines, scored=min_confidence is not None)
+            .select("*", F.posexplode_outer(entries).alias("_place", "object_type"))
             .groupBy(
                 *by,
-                object_type.alias("object_type"),
-                "document_id",
+                *POSTING,
                 F.when(is_first & is_rejected, F.struct(*QUARANTINE_COLUMNS)).alias("rejected"),
             )
             .agg(
                 F.count_if(is_first).alias("lines"),
-                F.count(object_type).alias("instances"),
-                F.count(F.when(is_scored, object_type)).alias("scored_instances"),
+                F.count("object_type").alias("instances"),
+                F.count_if(is_scored).alias("scored_instances"),
                 F.sum(F.when(is_scored, as_indexed(confidence))).alias("confidence_sum"),
             )
         )

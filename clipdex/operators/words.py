@@ -6,26 +6,42 @@ finished, without a shuffle of single occurrences.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipdex.functions.evaluation import let
 from clipdex.functions.text import words
 from clipdex.operators.joins import Lookup, join_lookup
 from clipdex.operators.matching import ANY_TERM, clause_terms, match
-from clipdex.operators.ordering import join_sorted, top_per_group
+from clipdex.operators.ordering import join_pieces, top_per_group
 from clipdex.sources.workspace import checkpoint
 
+# A block of the stored word index spans 2**20 consecutive text ids, so it takes at most 8 MB.
+_BLOCK_BITS = 20
+
 
 def word_counts(texts: DataFrame, text: str, *keep: str) -> DataFrame:
     """One row per text and distinct ``word``, with its ``occurrences``.
 
     ``text_length`` is the text's number of words, and ``is_first`` marks one row of each text.
     """
-    ordered = texts.select(*keep, F.sort_array(words(text)).alias("_items"))
-    return _runs(ordered, keep, lambda item: item, lambda run: F.size(run).cast("bigint")).select(
-        *keep, "word", F.col("_summary").alias("occurrences"), "text_length", "is_first"
+    # Sorted and each followed by a space, the repeats of a word form one run: "a a a " and "b ".
+    # Unlike a lambda over the array, this stays in generated code.
+    spaced = F.concat(F.array_join("_words", " "), F.lit(" "))
+    runs = F.regexp_extract_all(spaced, F.lit(r"([^ ]++ )\1*+"), 0)
+    word = F.substring_index("_run", " ", 1)
+    occurrences = F.octet_length("_run") / (F.octet_length(word) + 1)
+    return (
+        texts.select(*keep, F.sort_array(words(text)).alias("_words"))
+        .withColumn("text_length", F.size("_words"))
+        .select(*keep, "text_length", F.posexplode(runs).alias("_place", "_run"))
+        .select(
+            *keep,
+            word.alias("word"),
+            occurrences.cast("bigint").alias("occurrences"),
+            "text_length",
+            (F.col("_place") == 0).alias("is_first"),
+        )
     )
 
 
@@ -34,9 +50,8 @@ def word_positions(texts: DataFrame, text: str, *keep: str) -> DataFrame:
     numbered = F.transform(
         words(text), lambda word, index: F.struct(word.alias("word"), (index + 1).alias("position"))
     )
-    ordered = texts.select(*keep, F.sort_array(numbered).alias("_items"))
-    return _runs(ordered, keep, lambda item: item["word"], lambda run: run["position"]).select(
-        *keep, "word", F.col("_summary").alias("positions")
+    return texts.select(*keep, F.sort_array(numbered).alias("_numbered")).select(
+        *keep, F.inline(_positions_by_word(F.col("_numbered")))
     )
 
 
@@ -45,10 +60,25 @@ def word_postings(texts: DataFrame, text: str, *keep: str) -> DataFrame:
     return texts.select(F.explode(F.array_distinct(words(text))).alias("word"), *keep)
 
 
-def word_lists(postings: DataFrame, text_id: str) -> DataFrame:
-    """Per word, the ``document_count`` and the ascending, comma-joined ids."""
-    return join_sorted(postings, ["word"], text_id, ",").withColumnsRenamed(
-        {"value_count": "document_count", "joined": "documents"}
+def word_blocks(texts: DataFrame, text: str, text_id: str) -> DataFrame:
+    """The word index as rows of ``word``, ``block`` and the ascending ``ids`` of its texts.
+
+    ``text_id`` must be a unique integer. A block is a fixed range of ids, which spreads a stop
+    word over many bounded rows and lets each task gather its ids before the shuffle.
+    """
+    return (
+        word_postings(texts, text, text_id)
+        .groupBy("word", F.shiftright(text_id, _BLOCK_BITS).alias("block"))
+        .agg(F.sort_array(F.collect_list(text_id)).alias("ids"))
+    )
+
+
+def word_lists(blocks: DataFrame) -> DataFrame:
+    """Per word, the ``document_count`` and all ids of its :func:`word_blocks`, joined by commas."""
+    pieces = blocks.withColumn("piece", F.array_join(F.col("ids").cast("array<string>"), ","))
+    return pieces.groupBy("word").agg(
+        F.sum(F.size("ids")).alias("document_count"),
+        join_pieces(F.col("block"), F.col("piece"), ",").alias("documents"),
     )
 
 
@@ -70,7 +100,7 @@ def word_statistics(texts: DataFrame, text: str) -> DataFrame:
 
 
 def word_clauses(queries: DataFrame) -> DataFrame:
-    """Clauses that want any word of ``query_text``, if it has one, and none of ``excluded_text``."""
+    """Clauses that want any word of ``query_text``, if any, and none of ``excluded_text``."""
     return queries.select(
         "query_id",
         F.array_distinct(words("query_text")).alias("wanted"),
@@ -80,7 +110,7 @@ def word_clauses(queries: DataFrame) -> DataFrame:
 
 def boolean_search(queries: DataFrame, texts: DataFrame, text: str, text_id: str) -> DataFrame:
     """The texts that match each query, with their ``matched_words`` and whether it ``has_all``."""
-    terms = clause_terms(word_clauses(queries).withColumn("wanted_count", F.size("wanted")))
+    terms = Lookup(clause_terms(word_clauses(queries).withColumn("wanted_count", F.size("wanted"))))
     held = F.col("held")
     holdings = texts.select(text_id, F.array_distinct(words(text)).alias("held")).select(
         text_id, F.explode(F.when(F.size(held) > 0, F.array_append(held, ANY_TERM))).alias("term")
@@ -102,7 +132,7 @@ def all_words_search(queries: DataFrame, texts: DataFrame, text: str, *by: str)
         .where(F.col("needed") > 0)
     )
     holdings = word_postings(texts, text, *by).withColumnRenamed("word", "term")
-    return match(clause_terms(clauses), holdings, ["query_id", *by]).drop("matched")
+    return match(Lookup(clause_terms(clauses)), holdings, ["query_id", *by]).drop("matched")
 
 
 def phrase_search(queries: DataFrame, positions: DataFrame, text_id: str) -> DataFrame:
@@ -160,33 +190,20 @@ def completions(queries: DataFrame, postings: DataFrame, limit: int = 10) -> Dat
     return join_lookup(typed, best, ["typed"]).select("query_id", "place", "word", "text_count")
 
 
-def _runs(
-    ordered: DataFrame,
-    keep: tuple[str, ...],
-    word_of: Callable[[Column], Column],
-    summarize: Callable[[Column], Column],
-) -> DataFrame:
-    """One row per run of equal words in the sorted array ``_items``, with the run's summary."""
-    items, starts = F.col("_items"), F.col("_starts")
-    run_starts = F.array_compact(
-        F.transform(
-            items,
-            lambda item, index: F.when(
-                ~word_of(item).eqNullSafe(word_of(F.get(items, index - 1))), index
-            ),
-        )
-    )
+def _positions_by_word(numbered: Column) -> Column:
+    """Turn a sorted array of (``word``, ``position``) into one of (``word``, ``positions``)."""
+
+    def index_if_first(item: Column, index: Column) -> Column:
+        return F.when(~item["word"].eqNullSafe(F.get(numbered, index - 1)["word"]), index)
 
     def run(start: Column, next_start: Column) -> Column:
-        length = F.coalesce(next_start, F.size(items)) - start
+        length = F.coalesce(next_start, F.size(numbered)) - start
         return F.struct(
-            word_of(items[start]).alias("word"),
-            summarize(F.slice(items, start + 1, length)).alias("_summary"),
+            numbered[start]["word"].alias("word"),
+            F.slice(numbered, start + 1, length)["position"].alias("positions"),
         )
 
-    runs = F.zip_with(starts, F.slice(starts, 2, F.size(starts)), run)
-    return (
-        ordered.withColumns({"_starts": run_starts, "text_length": F.size(items)})
-        .select(*keep, "text_length", F.posexplode(runs).alias("_place", "_run"))
-        .select(*keep, "_run.*", "text_length", (F.col("_place") == 0).alias("is_first"))
+    return let(
+        F.array_compact(F.transform(numbered, index_if_first)),
+        lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), run),
     )

@@ -42,7 +42,9 @@ def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.confidence_quantiles(read_table(spark, data_dir, "detections"))
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+def approx_frequent_words(
+    spark: SparkSession, data_dir: str, min_share: float = 0.001
+) -> DataFrame:
     """The words whose lists would dominate a word index of ``documents``."""
     return sketches.frequent_words(read_table(spark, data_dir, "documents"), "text", min_share)
 

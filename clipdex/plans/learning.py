@@ -34,7 +34,8 @@ def learned_type_thresholds(
     """Store a threshold per type that gives 90% precision, and the postings that pass it."""
     output_dir = output_dir or new_folder(spark, "learned-index")
     detections, reviews = _detections_and_reviews(spark, data_dir)
-    thresholds = store(calibration.learn_thresholds(detections, reviews), f"{output_dir}/thresholds")
+    learned = calibration.learn_thresholds(detections, reviews)
+    thresholds = store(learned, f"{output_dir}/thresholds")
     passing = calibration.passing_postings(detections, thresholds).sortWithinPartitions(*POSTING)
     sizes = (
         store(passing, f"{output_dir}/postings")
@@ -80,9 +81,9 @@ def missing_type_suggestions(
 ) -> DataFrame:
     """Types that each document probably also shows, learned with its last-found type held out."""
     visible, hidden = missing_types.hold_out_last_types(read_table(spark, data_dir, "detections"))
-    candidates = checkpoint(missing_types.candidates(visible, limit))
-    _report(missing_types.recovery(candidates, hidden, limit), output_dir, "missing-types")
-    return missing_types.suggest(candidates, limit)
+    suggestions = checkpoint(missing_types.suggest(visible, limit))
+    _report(missing_types.recovery(suggestions, hidden), output_dir, "missing-types")
+    return suggestions.where(F.col("method") == missing_types.MODEL).drop("method")
 
 
 def related_words(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
@@ -92,7 +93,10 @@ def related_words(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFra
 
 
 def _detections_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "detections"), read_table(spark, data_dir, "detection_reviews")
+    return (
+        read_table(spark, data_dir, "detections"),
+        read_table(spark, data_dir, "detection_reviews"),
+    )
 
 
 def _report(figures: DataFrame, output_dir: str | None, model: str) -> None:

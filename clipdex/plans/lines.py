@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipdex.jobs import maintenance, strict_feeds
-from clipdex.operators import line_reports, postings, records
+from clipdex.operators import line_reports, postings, records, search
 from clipdex.operators.tally import QUARANTINE_COLUMNS, SCORED_REJECTS, Tally
-from clipdex.sources.tables import read_table, store
+from clipdex.sources.tables import clustered, read_table, store
 from clipdex.sources.workspace import checkpoint, new_folder
 
 
@@ -16,7 +18,7 @@ def line_classes(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Classify every line, and quarantine the valid JSON that a build cannot use."""
     is_rejected = F.col("line_class").isin(*SCORED_REJECTS)
     rejected = F.when(is_rejected, F.struct(*QUARANTINE_COLUMNS)).alias("rejected")
-    classes = checkpoint(parsed_lines(spark, data_dir).select("line_id", "line_class", rejected))
+    classes = checkpoint(_scored_records(spark, data_dir).select("line_id", "line_class", rejected))
     quarantine = classes.where(is_rejected).select("rejected.*")
     store(quarantine, output_dir or new_folder(spark, "quarantine"))
     return classes.drop("rejected")
@@ -24,23 +26,22 @@ def line_classes(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def record_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's document id, the number of keys it was chosen from, and its objects."""
+    object_count = F.size("object_types").alias("object_count")
     return (
-        parsed_lines(spark, data_dir)
+        _plain_records(spark, data_dir)
         .where(F.col("document_id").isNotNull())
-        .select(
-            "line_id", "document_id", "candidate_count", F.size("object_types").alias("object_count")
-        )
+        .select("line_id", "document_id", "candidate_count", object_count)
     )
 
 
 def object_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per typed object, with its line and document."""
-    return records.object_pairs(parsed_lines(spark, data_dir), "line_id")
+    return records.object_pairs(_plain_records(spark, data_dir), "line_id")
 
 
 def scored_pairs(spark: SparkSession, data_dir: str, min_confidence: float = 0.0) -> DataFrame:
     """One row per typed object of a good line whose confidence reaches the threshold."""
-    return records.scored_pairs(parsed_lines(spark, data_dir), min_confidence, "line_id")
+    return records.scored_pairs(_scored_records(spark, data_dir), min_confidence, "line_id")
 
 
 def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,23 +57,36 @@ def type_distribution(spark: SparkSession, data_dir: str, limit: int = 20) -> Da
 
 def index_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """The first rows of the plain index, in full, without writing it."""
-    index = postings.document_lists(_distinct_postings(spark, data_dir))
-    return postings.preview(index.select("object_type", "documents"), rows)
+    index = postings.first_lists(checkpoint(_distinct_postings(spark, data_dir)), rows)
+    return index.select("object_type", "documents")
 
 
 def build_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each feed on its own, plain and with statistics, aborting on unusable records."""
-    return strict_feeds.build_feeds(_lines(spark, data_dir), output_dir or new_folder(spark, "feeds"))
+    output_dir = output_dir or new_folder(spark, "feeds")
+    return strict_feeds.build_feeds(_lines(spark, data_dir), output_dir)
 
 
 def posting_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "object_postings"
 ) -> DataFrame:
     """Store the index without loss as a table that SQL can read by ``name``."""
-    tallied = Tally.of(_lines(spark, data_dir)).postings()
+    tallied = Tally.of(_lines(spark, data_dir), min_confidence=0.0).postings()
     return maintenance.publish_table(tallied, name, output_dir or new_folder(spark, name))
 
 
+def search_stored_postings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    object_types: Sequence[str] = ("person", "vehicle"),
+) -> DataFrame:
+    """Store the postings by type, then answer an AND search from those types' row groups alone."""
+    by_type = clustered(_distinct_postings(spark, data_dir), postings.POSTING)
+    stored = store(by_type, output_dir or new_folder(spark, "postings"))
+    return search.search_and(stored, object_types)
+
+
 def chunked_index_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, chunk_size: int = 500
 ) -> DataFrame:
@@ -89,29 +103,32 @@ def unsafe_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, the lines that are dropped, lack a document id or were sent twice."""
-    return line_reports.feed_health(parsed_lines(spark, data_dir))
+    return line_reports.feed_health(_scored_records(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each type would keep at the thresholds 0.0, 0.1, ... 1.0."""
     thresholds = [tenths / 10 for tenths in range(11)]
-    sweep = line_reports.threshold_sweep(parsed_lines(spark, data_dir), thresholds)
+    sweep = line_reports.threshold_sweep(_scored_records(spark, data_dir), thresholds)
     return sweep.withColumnRenamed("step", "tenths")
 
 
 def index_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings gained and lost by processing clips again with a newer detector."""
-    return line_reports.run_differences(parsed_lines(spark, data_dir))
+    return line_reports.run_differences(_plain_records(spark, data_dir))
 
 
-def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines with their class and, for records, their document and objects."""
+def _scored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.parse_lines(_lines(spark, data_dir))
 
 
+def _plain_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.parse_lines(_lines(spark, data_dir), scored=False)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "detection_lines")
 
 
 def _distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.object_pairs(parsed_lines(spark, data_dir)).distinct()
+    return records.object_pairs(_plain_records(spark, data_dir)).distinct()

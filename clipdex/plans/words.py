@@ -16,10 +16,10 @@ from clipdex.sources.workspace import new_folder
 def build_word_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the (word, document) table of ``documents``, and list each word's documents from it."""
-    postings = words.word_postings(read_table(spark, data_dir, "documents"), "text", "doc_id")
-    stored = store(clustered(postings, ["word", "doc_id"]), output_dir or new_folder(spark, "words"))
-    return words.word_lists(stored, "doc_id")
+    """Store the word index of ``documents`` in blocks, and list each word's documents from it."""
+    blocks = words.word_blocks(read_table(spark, data_dir, "documents"), "text", "doc_id")
+    path = output_dir or new_folder(spark, "words")
+    return words.word_lists(store(blocks.sortWithinPartitions("word", "block"), path))
 
 
 def word_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def word_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes with any wanted and no unwanted word of each query, and whether they have all."""
-    return words.boolean_search(_queries(spark, data_dir), _notes(spark, data_dir), "body", "note_id")
+    notes = _notes(spark, data_dir)
+    return words.boolean_search(_queries(spark, data_dir), notes, "body", "note_id")
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,9 @@ def objects_and_words_search(
         (F.col("object_type") == object_type) & reaches(F.col("confidence"), min_confidence)
     )
     sightings = (
-        detections.once(seen, "document_id").groupBy("document_id").agg(F.count("*").alias("sightings"))
+        detections.once(seen, "document_id")
+        .groupBy("document_id")
+        .agg(F.count("*").alias("sightings"))
     )
     # Joining first spares the notes of all other clips from being split into words.
     notes = join_lookup(_notes(spark, data_dir), sightings, ["document_id"])

@@ -88,14 +88,17 @@ class BatchTable:
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced. Delete them once no running reader needs them."""
         live = set(self._live_folders(None))
-        every = (self._folder(kind, n) for kind in (_SNAPSHOT, _CHANGES) for n in self._batches(kind))
+        kinds = (_SNAPSHOT, _CHANGES)
+        every = (self._folder(kind, batch) for kind in kinds for batch in self._batches(kind))
         return [folder for folder in every if folder not in live]
 
     def _live_folders(self, as_of: int | None) -> list[str]:
         snapshots = self._batches(_SNAPSHOT, as_of)[-1:]
         base = max(snapshots, default=NO_BATCH)
-        return [self._folder(_SNAPSHOT, batch) for batch in snapshots] + [
-            self._folder(_CHANGES, batch) for batch in self._batches(_CHANGES, as_of) if batch > base
+        later = [batch for batch in self._batches(_CHANGES, as_of) if batch > base]
+        return [
+            *(self._folder(_SNAPSHOT, batch) for batch in snapshots),
+            *(self._folder(_CHANGES, batch) for batch in later),
         ]
 
     def _batches(self, kind: str, as_of: int | None = None) -> list[int]:

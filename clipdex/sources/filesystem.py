@@ -11,6 +11,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path or a glob pattern."""
+    system, path = _resolve(spark, pattern)
+    return bool(system.globStatus(path))
+
+
+def reaches_into(spark: SparkSession, pattern: str, folder: str) -> bool:
+    """Whether a path or a glob pattern leads to an existing folder, or through it."""
+    folder = full_path(spark, folder)
+    depth = len(folder.rstrip("/").split("/"))
+    beginning = "/".join(full_path(spark, pattern).split("/")[:depth])
+    return folder in glob(spark, beginning + "/")
+
+
 def full_path(spark: SparkSession, location: str) -> str:
     """The location with its scheme and without a trailing slash, as :func:`glob` spells it."""
     system, path = _resolve(spark, location)

@@ -39,19 +39,28 @@ SCHEMAS = {
 }
 
 # Tables whose rows cost far more to parse than to shuffle, with their unique key.
-_COSTLY_ROWS = {"detection_lines": "line_id", "clip_notes": "note_id", "documents": "doc_id"}
+_COSTLY_ROWS = {
+    "detection_lines": "line_id",
+    "stats_lines": "line_id",
+    "clip_notes": "note_id",
+    "documents": "doc_id",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spread(rows, _COSTLY_ROWS[name]) if name in _COSTLY_ROWS else rows
+    if name not in _COSTLY_ROWS:
+        return rows
+    # Spark cuts a small table into one split per core, but a split without a row group is empty.
+    return spread(rows, _COSTLY_ROWS[name], splits_per_core=2)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str, splits_per_core: int = 1) -> DataFrame:
     """Deal a scan with too few splits out to all cores. Larger scans are left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < 2 * cores else rows
+    has_enough_splits = rows.rdd.getNumPartitions() >= splits_per_core * cores
+    return rows if has_enough_splits else rows.repartition(cores, key)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -25,7 +25,8 @@ class PostingStream(StreamJob):
         self.postings = BatchTable(
             spark,
             f"{folder}/postings",
-            "object_type string, document_id string, instances bigint, first_landed_at timestamp_ntz",
+            "object_type string, document_id string, instances bigint,"
+            " first_landed_at timestamp_ntz",
             by_key(POSTING, instances=F.sum, first_landed_at=F.min),
         )
 
@@ -49,7 +50,8 @@ class TypeStatsStream(StreamJob):
         self.totals = BatchTable(
             spark,
             f"{folder}/totals",
-            "object_type string, document_count bigint, total_instances bigint, avg_confidence double",
+            "object_type string, document_count bigint, total_instances bigint,"
+            " avg_confidence double",
             by_key(
                 ["object_type"], document_count=F.sum, total_instances=latest, avg_confidence=latest
             ),
@@ -89,6 +91,8 @@ class WordIndexStream(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(word_counts(rows, "body", "note_id", "noted_at")) as counts:
-            additions = counts.withColumns({"note_count": F.lit(1), "first_noted_at": F.col("noted_at")})
+            additions = counts.withColumns(
+                {"note_count": F.lit(1), "first_noted_at": F.col("noted_at")}
+            )
             self.postings.commit(batch, counts.sortWithinPartitions("word", "note_id"))
             self.vocabulary.commit(batch, self.vocabulary.merge(additions))

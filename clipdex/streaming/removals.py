@@ -60,15 +60,15 @@ class RemovalStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         rows = checkpoint(rows)
         is_removal = F.col("removed_at").isNotNull()
-        is_erased = is_removal & (F.col("seen_at").isNull() | (F.col("seen_at") <= F.col("removed_at")))
+        seen_at = F.col("seen_at")
+        is_erased = is_removal & (seen_at.isNull() | (seen_at <= F.col("removed_at")))
 
         requested = Lookup(self.removals.merge(rows.where(is_removal)))
         self.removals.commit(batch, requested.rows)
 
         arrived = rows.where(~is_removal).select(*_SIGHTING, F.lit(1).alias("instances"))
-        in_force = join_lookup(
-            self.removals.read(batch), arrived.select("document_id").distinct(), ["document_id"], "semi"
-        )
+        documents = arrived.select("document_id").distinct()
+        in_force = join_lookup(self.removals.read(batch), documents, ["document_id"], "semi")
         added = join_lookup(arrived, in_force, ["document_id"], "left").where(~is_erased)
 
         concerned = requested.join_to(self.sightings.read(batch - 1), ["document_id"], "semi")

@@ -27,7 +27,9 @@ class AlertStream(StreamJob):
         standing = queries.where(F.lower("verb") != "not")
         self.terms = Lookup(threshold_terms(standing).withColumnRenamed("term", "object_type"))
         self.alerts = BatchTable(
-            spark, f"{folder}/alerts", "query_id bigint, document_id string, matched_at timestamp_ntz"
+            spark,
+            f"{folder}/alerts",
+            "query_id bigint, document_id string, matched_at timestamp_ntz",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ class HourlyTypeStream(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         corrections = rows.groupBy(*_HOUR_AND_TYPE).agg(
-            F.count("detection_id").alias("instances"), F.count("document_id").alias("document_count")
+            F.count("detection_id").alias("instances"),
+            F.count("document_id").alias("document_count"),
         )
         self.hours.commit(batch, corrections)
 
