@@ -158,6 +158,11 @@ def open_index(spark: SparkSession, path: str) -> Archive:
     return Archive.load(_lines_of_one(spark, path, path))
 
 
+def open_archive(spark: SparkSession, path: str) -> Archive:
+    """Load every file of a folder or glob as an index of its own, named by the file's URI."""
+    return Archive.load(read_lines(spark, path, file_column="index_file"))
+
+
 def read_index_with_stats(spark: SparkSession, path: str) -> DataFrame:
     """Each type's line from both folders of a build with statistics, provided that they agree."""
     path = full_path(spark, path)

@@ -110,11 +110,11 @@ def learn_thresholds(
 
 def passing_postings(detections: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The distinct postings with a detection that reaches its type's threshold."""
+    best = rated(detections).groupBy(*POSTING).agg(F.max("confidence").alias("confidence"))
     return (
-        join_lookup(rated(detections), thresholds, ["object_type"])
+        join_lookup(best, thresholds, ["object_type"])
         .where(F.col("confidence") >= F.col("threshold"))
         .select(*POSTING)
-        .distinct()
     )
 
 

@@ -19,6 +19,7 @@ _DOUBT = 5
 _MIN_STRENGTH = 0.05
 
 _SCORE_DECIMALS = 9
+_RANKS_PER_PAGE = 1000
 
 # The two ways to suggest: by the rules, and by popularity alone for comparison.
 MODEL = "model"
@@ -55,13 +56,7 @@ def candidates(postings: DataFrame, limit: int) -> DataFrame:
     ranks = number_rows(sizes, [], [F.desc("count"), "object_type"]).select(
         "object_type", F.col("place").alias("popularity")
     )
-    # A document with k types lacks at least ``limit`` of the k + limit most widespread ones.
-    ranks_needed = (
-        postings.groupBy("document_id")
-        .agg(F.sequence(F.lit(1), F.count("*") + limit).alias("ranks"))
-        .select("document_id", F.explode_outer("ranks").alias("popularity"))
-    )
-    popular = join_lookup(ranks_needed, ranks, ["popularity"])
+    popular = join_lookup(_ranks_to_try(postings, limit), ranks, ["popularity"])
     return (
         scores.unionByName(popular, allowMissingColumns=True)
         .unionByName(postings.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
@@ -104,6 +99,23 @@ def recovery(suggestions: DataFrame, hidden: DataFrame) -> DataFrame:
     )
 
 
+def _ranks_to_try(postings: DataFrame, limit: int) -> DataFrame:
+    """Each ``popularity`` from 1 to k + ``limit`` for a document with k types.
+
+    It lacks at least ``limit`` of these. The ranks of a very wide document are listed in pages,
+    which go to different tasks.
+    """
+    page_end = F.least(F.col("page_start") + _RANKS_PER_PAGE - 1, "last_rank")
+    page_starts = F.sequence(F.lit(1), "last_rank", F.lit(_RANKS_PER_PAGE))
+    return (
+        postings.groupBy("document_id")
+        .agg((F.count("*") + limit).alias("last_rank"))
+        .withColumn("page_start", F.explode(page_starts))
+        .repartition("document_id", "page_start")
+        .select("document_id", F.explode(F.sequence("page_start", page_end)).alias("popularity"))
+    )
+
+
 def _rules(postings: DataFrame) -> DataFrame:
     """Rows of (``cue``, suggested ``object_type``, ``strength``)."""
     directions = [

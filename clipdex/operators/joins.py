@@ -65,7 +65,8 @@ class Lookup:
         in advance, so it is never salted.
         """
         keys = list(keys)
-        rows = self.rows.toDF(*names) if names else self.rows
+        # A checkpoint's columns pass for those of its source until they are named anew.
+        rows = self.rows.toDF(*names or self.rows.columns)
         if self.is_small:
             return facts.join(F.broadcast(rows), keys, how)
         if facts.isStreaming:
@@ -105,7 +106,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         return rows.join(F.broadcast(heavy), keys, "left").select(*rows.columns, salt)
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread_facts = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt"))
+    # The partition tells identical rows apart and, unlike a random number, is the same on a retry.
+    fact_hash = F.xxhash64(*facts.columns, F.spark_partition_id())
+    spread_facts = with_salt(facts, F.pmod(fact_hash, salts).alias("_salt"))
     repeated_lookup = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return _shuffled_join(spread_facts, repeated_lookup, [*keys, "_salt"], how).drop("_salt")
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipdex.operators.joins import join_lookup
 from clipdex.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -33,45 +34,28 @@ def running_totals(
 
     Keys must not be null, and ``order`` must have no ties within a group.
     """
-    group = list(keys) or ["_all_rows"]
-    # The checkpoint fixes the sampled slice bounds, which both readers below have to agree on.
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_all_rows": F.lit(True)}
-        )
-    )
-    all_slices = Window.partitionBy(*group)
-    earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*group, "_slice")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            *group,
-            "_slice",
-            *(F.sum(amount).over(earlier_slices).alias(f"_before_{amount}") for amount in amounts),
-            *(F.sum(amount).over(all_slices).alias(f"total_{amount}") for amount in amounts),
-        )
-    )
     so_far = (
-        Window.partitionBy(*group, "_slice")
-        .orderBy(*order)
+        Window.partitionBy(*keys, "_slice")
+        .orderBy("_serial")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
     def running(amount: str) -> Column:
-        before = F.coalesce(f"_before_{amount}", F.lit(0))
-        return (before + F.sum(amount).over(so_far)).alias(f"running_{amount}")
+        return (F.col(f"_before_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}")
 
-    return sliced.join(offsets, [*group, "_slice"]).select(
+    return _in_slices(rows, keys, order, amounts).select(
         *rows.columns, *map(running, amounts), *(f"total_{amount}" for amount in amounts)
     )
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add each row's ``place`` in its group, from 1, and the ``group_size``."""
-    numbered = running_totals(rows.withColumn("row", F.lit(1)), keys, order, ["row"])
-    return numbered.select(
-        *rows.columns, F.col("running_row").alias("place"), F.col("total_row").alias("group_size")
+    """Add each row's ``place`` in its group, from 1, and the ``group_size``.
+
+    Keys must not be null, and ``order`` must have no ties within a group.
+    """
+    place = F.col("_before_rows") + F.col("_serial") - F.col("_first_serial") + 1
+    return _in_slices(rows.withColumn("rows", F.lit(1)), keys, order, ["rows"]).select(
+        *rows.columns, place.alias("place"), F.col("total_rows").alias("group_size")
     )
 
 
@@ -132,3 +116,41 @@ def join_pieces(place: Column, piece: Column, separator: str) -> Column:
     """An aggregate that joins a group's few finished texts by ``place``, leaving out nulls."""
     pieces = F.collect_list(F.struct(place.alias("place"), piece.alias("piece")))
     return F.array_join(F.sort_array(pieces)["piece"], separator)
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]
+) -> DataFrame:
+    """Sort the rows in slices and tell each row where its slice stands within its group.
+
+    ``_serial`` counts up through a ``_slice``, where the row's group begins at ``_first_serial``.
+    ``_before_<amount>`` sums the group's earlier slices, and ``total_<amount>`` all of them.
+    """
+    # The checkpoint fixes the sampled slice bounds, which both readers below have to agree on.
+    sliced = checkpoint(
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    # A window here has one row per slice, so at most as many as there are shuffle partitions.
+    all_slices = Window.partitionBy(*keys or ["_all_rows"])
+    earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(
+            F.min("_serial").alias("_first_serial"),
+            F.min(F.lit(True)).alias("_all_rows"),
+            *(F.sum(amount).alias(amount) for amount in amounts),
+        )
+        .select(
+            *keys,
+            "_slice",
+            "_first_serial",
+            *(F.sum(amount).over(all_slices).alias(f"total_{amount}") for amount in amounts),
+            *(
+                F.zeroifnull(F.sum(amount).over(earlier_slices)).alias(f"_before_{amount}")
+                for amount in amounts
+            ),
+        )
+    )
+    return join_lookup(sliced, offsets, [*keys, "_slice"])

@@ -104,6 +104,8 @@ def frequent_words(texts: DataFrame, text: str, min_share: float = 0.001) -> Dat
             F.call_function("approx_top_k_accumulate", "word", F.lit(tracked)).alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Without a grouping, a task that gets no summary would merge nothing, on which Spark fails.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"),
             F.sum("total").alias("total"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import combinations, product
 from typing import NamedTuple
@@ -132,12 +133,13 @@ def _with_remainders(texts: DataFrame, column: str, damages: Sequence[_Damage])
         part(bound(first + 1), bound(second), shift),
         part(bound(second + 1), original_length, growth),
     )
+    all_damages = F.from_json(F.lit(json.dumps(damages)), "array<array<int>>")
     # A fixed number of tasks, because Spark would merge the short texts into one before they grow.
     return (
         texts.distinct()
         .repartition(shuffle_partitions(texts.sparkSession), column)
         .withColumn("_length", F.length(column))
-        .withColumn("_damage", F.explode(F.lit([list(damage) for damage in damages])))
+        .withColumn("_damage", F.explode(all_damages))
         .select(column, remainder.alias("remainder"))
         .distinct()
     )

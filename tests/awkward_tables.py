@@ -30,7 +30,16 @@ ODD_TYPES = [
 ]
 PARTS = [f"part_{number}" for number in range(40)]
 CLIPS = [f"clip-{number}" for number in range(60)]
-ODD_IDS = ["", "unknown", " clip-1", "a,b", 'the "best"', "#1", "\N{BICYCLE}", "\N{FULLWIDTH TILDE}"]
+ODD_IDS = [
+    "",
+    "unknown",
+    " clip-1",
+    "a,b",
+    'the "best"',
+    "#1",
+    "\N{BICYCLE}",
+    "\N{FULLWIDTH TILDE}",
+]
 CONFIDENCES = [None, math.nan, math.inf, -0.1, 0.0, 0.3, 0.49999999999, 0.5, 0.9, 1.0, 1.5, 1e39]
 WORDS = ["ba", "ba", "bo", "Spark", "SPARK,", "sparks", "tor-bane", "t123", "ЗУРМАК", "映車門", "d'a"]
 
@@ -91,7 +100,8 @@ def _detection_lines(random: Random) -> list:
         feed = random.choice(["clean", "clean", "sloppy", "broken", "silent"])
         scores = [*CONFIDENCES[1:], " 0.7 ", True] + ([None, "high"] if feed == "sloppy" else [])
         kinds = [_type(random) for _ in range(6)] + [None, "", 0, "sign\tpost", "two\nlines"]
-        objects = [(random.choice(kinds), random.choice(scores)) for _ in range(random.randint(0, 4))]
+        count = random.randint(0, 4)
+        objects = [(random.choice(kinds), random.choice(scores)) for _ in range(count)]
         line = record(_document(random), *objects)
         if feed == "silent":
             line = random.choice(BROKEN_LINES)
@@ -108,7 +118,9 @@ def _detections(random: Random) -> list:
     links = [(_document(random), _type(random)) for _ in range(600)]
     links += [(None, "person"), ("clip-1", None), ("clip-1", "")]
     links += [(f"wide-{n}", part) for n in range(7) for part in random.sample(PARTS, 33)]
-    links += [(f"medium-{n}", part) for n in range(12) for part in random.sample(PARTS[:11], 5 + n // 2)]
+    links += [
+        (f"medium-{n}", part) for n in range(12) for part in random.sample(PARTS[:11], 5 + n // 2)
+    ]
     links += [(f"twin-{n}", part) for n in range(6) for part in PARTS[:10]]
     random.shuffle(links)
     rows = []
@@ -204,7 +216,8 @@ def _document_changes(random: Random) -> list:
     changes += [("clip-59", "rename", "loop-0"), ("clip-0", "remove", None), ("", "remove", None)]
     for _ in range(50):
         kind = random.choice(["rename", "rename", "rename", "remove", "REMOVE"])
-        changes.append((_document(random), kind, random.choice([None, "chain-3", _document(random)])))
+        document = _document(random)
+        changes.append((document, kind, random.choice([None, "chain-3", _document(random)])))
     rows = [
         (change_id, *change, at(600 * random.randint(0, 8)), at(random.randint(0, 40) * 7200))
         for change_id, change in enumerate(changes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -14,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +46,8 @@ def start_session(scratch: Path) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
@@ -109,6 +113,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=_sort_key)
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that comes out of the busiest task."""
+    sizes = Counter(result.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def text_lines(folder: Path | str) -> list[str]:
     """The sorted lines of the part files in a folder."""
     texts = (part.read_text(encoding="utf-8") for part in Path(folder).glob("part-*"))

@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from clipdex.cli import main
-from clipdex.jobs.build import BuildError, build, open_index, read_index_with_stats
+from clipdex.jobs.build import BuildError, build, build_table, open_index, read_index_with_stats
 from clipdex.sources.text_files import read_lines
 from tests.support import assert_rows, record, settings, text_lines
 
@@ -16,7 +16,8 @@ BAD_CONFIDENCE = record("d4", ("cat", "high"))
 def source(tmp_path):
     folder = tmp_path / "input"
     folder.mkdir()
-    plain = [record("d2", ("car", 0.5), ("door", 1)), "", "WARN dropped frame", "[1]", BAD_CONFIDENCE]
+    unusable = ["", "WARN dropped frame", "[1]", BAD_CONFIDENCE]
+    plain = [record("d2", ("car", 0.5), ("door", 1)), *unusable]
     (folder / "a.jsonl").write_text("\n".join(plain) + "\n")
     packed = [record("d1", ("car", 1), ("car", 0.75)), record("d3", ("dog", 0.25))]
     (folder / "b.jsonl.gz").write_bytes(gzip.compress("\r\n".join(packed).encode()))
@@ -33,7 +34,8 @@ def test_plain_build_ignores_confidences_and_reports_its_figures(spark, source,
     built = build(spark, source, output, 0.9, progress=steps.append)
     assert text_lines(output) == ["car\td1,d2", "cat\td4", "dog\td3", "door\td2"]
     assert_rows(built.quarantine.select("line_class", "raw_line"), [("wrong_shape", "[1]")])
-    for figure in ("car (2): d1,d2", "input_lines: 7", "total_pairs: 6", "unique_documents: 4", "car: 3"):
+    totals = ("input_lines: 7", "total_pairs: 6", "unique_documents: 4")
+    for figure in ("car (2): d1,d2", *totals, "car: 3"):
         assert figure in steps[-1]
 
 
@@ -70,7 +72,9 @@ def test_refused_builds_write_nothing(spark, tmp_path, source, output):
         "must be a number, not 'high'": lambda: build(spark, source, output, "high"),
         "must be a number, not 'nan'": lambda: build(spark, source, output, "nan"),
         "would replace the input": lambda: build(spark, source, str(tmp_path)),
-        r"a\.jsonl has a line of class wrong_shape": lambda: build(spark, source, output, strict=True),
+        r"a\.jsonl has a line of class wrong_shape": lambda: build(
+            spark, source, output, strict=True
+        ),
     }
     for message, attempt in refusals.items():
         with pytest.raises(BuildError, match=message):
@@ -78,6 +82,23 @@ def test_refused_builds_write_nothing(spark, tmp_path, source, output):
     assert [path.name for path in tmp_path.iterdir()] == ["input"]
 
 
+def test_a_glob_that_reaches_into_the_output_is_refused(spark, tmp_path, source):
+    for pattern in (f"{tmp_path}/*/a.jsonl", f"{tmp_path}/in*", source):
+        with pytest.raises(BuildError, match="would replace the input"):
+            build(spark, pattern, source)
+    assert (tmp_path / "input" / "a.jsonl").exists()
+
+
+def test_table_build_counts_instances_and_replaces_earlier_output(spark, source, output):
+    plain = [("car", "d1", 2), ("car", "d2", 1), ("cat", "d4", 1), ("dog", "d3", 1)]
+    assert_rows(build_table(spark, source, output), [*plain, ("door", "d2", 1)])
+    assert_rows(spark.read.parquet(f"{output}_quarantine").select("raw_line"), [("[1]",)])
+
+    build_table(spark, source, output, 0.75)
+    assert_rows(spark.read.parquet(output), [("car", "d1", 2, 1.75), ("door", "d2", 1, 1.0)])
+    assert spark.read.parquet(f"{output}_quarantine").count() == 2
+
+
 def test_unsafe_values_never_damage_the_safe_postings_around_them(spark, tmp_path, output):
     safe = {("door", "d1"), ("door", "d9"), ("box, large", "\N{BICYCLE} x")}
     unsafe = {(" door", "d2"), ("door", "d\t3"), ("x\ndoor", "d4"), ("door", "a,b"), ("#7", "")}
@@ -101,7 +122,8 @@ def test_line_ids_rise_through_a_file_that_is_read_in_splits(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(map(str, range(length))))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         rows = sorted(read_lines(spark, str(tmp_path)).collect())
-    assert [int(row.raw_line) for row in rows if row.file_name.endswith("long")] == list(range(3000))
+    in_order = [int(row.raw_line) for row in rows if row.file_name.endswith("long")]
+    assert in_order == list(range(3000))
 
 
 def test_command_line_builds_and_searches(spark, tmp_path, source, output, capsys):
@@ -121,11 +143,25 @@ def test_command_line_builds_and_searches(spark, tmp_path, source, output, capsy
     assert printed("--script", str(script)) == answers
 
 
+@pytest.mark.parametrize(("command", "form"), [("build-table", "table"), ("watch", "watched")])
+def test_command_line_searches_posting_tables(spark, source, output, capsys, command, form):
+    assert main([command, source, output]) == 0
+    assert main(["search", output, "--format", form, "--or", "car", "dog", "--not", "door"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["document_id", "d1", "d3"]
+
+
+def test_command_line_refuses_options_that_it_would_have_to_ignore(spark, source, capsys):
+    assert main(["search", source, "--and", "car", "--not", "door"]) == 1
+    assert "--not goes with --or" in capsys.readouterr().err
+    assert main(["search", source, "--format", "table", "--stats"]) == 1
+    assert "need a text index" in capsys.readouterr().err
+
+
 def test_command_line_reports_a_missing_index(spark, output, capsys):
     assert main(["search", output, "--stats"]) == 1
     assert "does not exist" in capsys.readouterr().err
 
 
 def test_command_line_runs_a_named_query(spark, empty_dir, output):
-    assert main(["query", "lines.build_report", empty_dir, "--output", output]) == 0
+    assert main(["query", "build_report", empty_dir, "--output", output]) == 0
     assert_rows(spark.read.parquet(output), [(0, 0, 0, 0)])

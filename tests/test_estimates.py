@@ -13,7 +13,8 @@ from tests.support import frame, rows_of, run_sql, sample_folder
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, awkward_dir, empty_dir):
-    return {"sample": sample_folder("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": sample_folder("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def exact(data_dir, uses, sql):
@@ -27,7 +28,8 @@ def test_document_frequency(spark, data_dir):
         "SELECT object_type, count(DISTINCT landed_at::DATE), count(DISTINCT document_id)"
         " FROM placed_detections GROUP BY ALL",
     )
-    found = {row[0]: row[1:] for row in rows_of(estimates.approx_document_frequency(spark, data_dir))}
+    estimated = rows_of(estimates.approx_document_frequency(spark, data_dir))
+    found = {row[0]: row[1:] for row in estimated}
     assert len(found) == len(truth)
     for kind, days, documents in truth:
         assert found[kind] == (days, pytest.approx(documents, rel=0.03))
@@ -67,7 +69,8 @@ def test_confidence_quantiles(spark, data_dir):
         "SELECT object_type, list(confidence ORDER BY confidence) FROM placed_detections"
         " WHERE confidence BETWEEN 0 AND 1 GROUP BY ALL",
     )
-    found = {row[0]: row[1:] for row in rows_of(estimates.approx_confidence_quantiles(spark, data_dir))}
+    estimated = rows_of(estimates.approx_confidence_quantiles(spark, data_dir))
+    found = {row[0]: row[1:] for row in estimated}
     assert len(found) == len(truth)
     for kind, values in truth:
         count, *quantiles = found[kind]
@@ -78,10 +81,9 @@ def test_confidence_quantiles(spark, data_dir):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_frequent_words(spark, data_dir):
-    counts = dict(
-        exact(data_dir, "document_words", "SELECT word, sum(occurrences) FROM document_words GROUP BY ALL")
-    )
+def test_frequent_words(spark, as_if_large, data_dir):
+    sql = "SELECT word, sum(occurrences) FROM document_words GROUP BY ALL"
+    counts = dict(exact(data_dir, "document_words", sql))
     total = sum(counts.values())
     found = dict(rows_of(estimates.approx_frequent_words(spark, data_dir)))
     assert {word for word, count in counts.items() if count >= 0.001 * total} <= set(found)
@@ -97,7 +99,8 @@ def test_related_types(spark, data_dir):
         "SELECT type_a, type_b, jaccard FROM type_pairs WHERE least(size_a, size_b) >= 5",
     )
     truth = {(a, b): jaccard for a, b, jaccard in pairs}
-    found = {(a, b): value for a, b, value in rows_of(estimates.approx_related_types(spark, data_dir))}
+    estimated = rows_of(estimates.approx_related_types(spark, data_dir))
+    found = {(a, b): value for a, b, value in estimated}
     assert {pair for pair, jaccard in truth.items() if jaccard >= 0.3} <= set(found)
     for pair, estimate in found.items():
         assert truth[pair] >= 0.15 and abs(estimate - truth[pair]) <= 0.07
@@ -106,16 +109,16 @@ def test_related_types(spark, data_dir):
 def test_estimates_hold_for_lists_far_longer_than_a_sketch(spark):
     spans = {"a": (0, 200_000), "b": (100_000, 300_000), "c": (280_000, 400_000)}
     one, two, three = (
-        spark.range(*span).select(F.lit(kind).alias("object_type"), F.hex("id").alias("document_id"))
-        for kind, span in spans.items()
+        spark.range(*span).select(F.lit(kind), F.hex("id")) for kind, span in spans.items()
     )
-    postings = one.union(two).union(three)
+    postings = one.union(two).union(three).toDF("object_type", "document_id")
     queries = [
         (1, None, "and", ["a", "b"], None, None),
         (2, None, "or", ["a", "c"], None, None),
         (3, None, "not", None, ["b"], None),
         (4, None, "and", ["a", "c"], None, None),
     ]
-    hits = sketches.estimate_hits(frame(spark, "saved_queries", queries), sketches.type_sketches(postings))
-    assert dict(rows_of(hits)) == pytest.approx({1: 100_000, 2: 320_000, 3: 200_000, 4: 0}, rel=0.04)
+    per_type = sketches.type_sketches(postings)
+    hits = dict(rows_of(sketches.estimate_hits(frame(spark, "saved_queries", queries), per_type)))
+    assert hits == pytest.approx({1: 100_000, 2: 320_000, 3: 200_000, 4: 0}, rel=0.04)
     assert rows_of(sketches.related_types(postings)) == [("a", "b", pytest.approx(1 / 3, abs=0.07))]

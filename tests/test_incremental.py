@@ -79,13 +79,16 @@ def test_a_newer_run_replaces_a_document_and_an_older_one_changes_nothing(spark,
     batches = [
         [line(1, "d", "car", "dog"), line(1, "emptied", "car"), line(1, "unknown", "car")],
         [line(2, "d", "car", "cat"), line(2, "emptied"), line(3, "unknown", "dog")],
-        [line(1, "d", "cow"), line(2, "d", "car"), line(1, "emptied", "cow"), line(2, "unknown", "dog")],
+        [
+            line(1, "d", "cow"),
+            line(2, "d", "car"),
+            line(1, "emptied", "cow"),
+            line(2, "unknown", "dog"),
+        ],
     ]
     index = LatestRunIndex(spark, str(tmp_path))
     for number, rows in enumerate(batches):
         assert index.apply(number, lines(spark, *rows))
     assert not index.apply(1, lines(spark, *batches[1]))
-    assert_rows(
-        index.postings.read(),
-        [("car", "d", 2, 2), ("cat", "d", 1, 2), ("car", "unknown", 1, 1), ("dog", "unknown", 2, 3)],
-    )
+    never_replaced = [("car", "unknown", 1, 1), ("dog", "unknown", 2, 3)]
+    assert_rows(index.postings.read(), [("car", "d", 2, 2), ("cat", "d", 1, 2), *never_replaced])

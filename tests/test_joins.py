@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clipdex.operators.joins import Lookup, join_lookup
-from tests.support import assert_rows, frame, rows_of, settings
+from clipdex.operators.joins import ROWS_PER_SALT_SETTING, Lookup, join_lookup
+from clipdex.sources.workspace import checkpoint
+from tests.support import assert_rows, frame, largest_task_share, rows_of, settings
 
 
 @pytest.fixture
@@ -24,11 +25,42 @@ def test_salted_join_equals_the_plain_join(as_if_large, facts, lookup, how):
 
 
 def test_salting_spreads_a_hot_key_over_the_partitions(as_if_large, facts, lookup):
-    joined = join_lookup(facts, lookup, ["key"]).withColumn("task", F.spark_partition_id())
-    sizes = [size for _, size in rows_of(joined.groupBy("task").count())]
+    assert largest_task_share(join_lookup(facts, lookup, ["key"])) < 1 / 3
+
+
+def test_salting_spreads_identical_rows_too(spark, as_if_large, lookup):
+    copies = spark.range(0, 400, numPartitions=100).select(F.lit("hot").alias("key"))
+    joined = join_lookup(checkpoint(copies), lookup, ["key"])
+    assert joined.count() == 800
+    assert largest_task_share(joined) < 1 / 3
+
+
+def test_a_key_with_few_facts_but_many_partners_is_salted(spark, as_if_large, facts):
+    partners = frame(spark, "key string, label int", [("hot", label) for label in range(300)])
+    with settings(spark, {ROWS_PER_SALT_SETTING: "500"}):
+        assert largest_task_share(join_lookup(facts, partners, ["key"])) < 1 / 3
+
+
+def test_a_hot_key_is_found_from_estimated_sizes_and_no_row_is_lost(spark, as_if_large, lookup):
+    key = F.when(F.col("id") >= 1000, "hot").otherwise("a").alias("key")
+    with settings(spark, {ROWS_PER_SALT_SETTING: "20000"}):
+        joined = join_lookup(spark.range(1_000_000).select(key, "id"), lookup, ["key"], "semi")
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1_000_000
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_a_side_that_spark_underestimates_is_not_broadcast(spark, capsys):
+    grown = spark.range(1).select(F.explode(F.sequence("id", F.lit(5000))).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
+        join_lookup(grown, grown, ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_further_figures_are_taken_while_measuring(lookup):
+    assert Lookup(lookup, labels=F.sum("label")).figures["labels"] == 10
+
+
 def test_the_measured_size_decides_on_a_broadcast(spark):
     def holding(text_length):
         return Lookup(frame(spark, "key int, ids array<string>", [(1, ["x" * text_length] * 10)]))

@@ -5,7 +5,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from clipdex.learning import correctness, result_ranking, scenes
 from clipdex.learning.labels import is_before
@@ -51,7 +50,7 @@ def test_later_verdicts_and_row_order_do_not_affect_the_correctness_model(spark,
     reviews = read_table(spark, awkward_dir, "detection_reviews")
 
     def scored(*tables):
-        return correctness.score_detections(*tables, HELD_OUT_FROM).select("detection_id", "probability")
+        return correctness.score_detections(*tables, HELD_OUT_FROM)
 
     assert_rows(
         scored(detections.repartition(5), reviews.where(is_before(HELD_OUT_FROM))),
@@ -73,10 +72,14 @@ def test_learned_ranking_orders_held_out_postings_better_than_confidence(spark,
 
 def test_verdicts_on_a_clip_outweigh_its_confidence(spark):
     clips = [("rejected", 0.9), ("unseen", 0.6), ("confirmed", 0.5), ("unrated", None)]
-    detections = [(n, "f", clip, "car", score, at(0), at(0)) for n, (clip, score) in enumerate(clips)]
+    detections = [
+        (n, "f", clip, "car", score, at(0), at(0)) for n, (clip, score) in enumerate(clips)
+    ]
     reviews = [(1, 0, False, at(0)), (2, 2, True, at(0))]
     scored = result_ranking.score_postings(
-        frame(spark, "detections", detections), frame(spark, "detection_reviews", reviews), "2020-01-01"
+        frame(spark, "detections", detections),
+        frame(spark, "detection_reviews", reviews),
+        "2020-01-01",
     )
     queries = frame(spark, "saved_queries", [(1, None, "search", ["car"], None, None)])
     assert_rows(
@@ -95,7 +98,9 @@ def test_scenes_are_tight_and_their_distances_true(spark, awkward_dir, tables):
     assert len(set(zip(sets, groups))) == len(set(sets))
 
     vocabulary = sorted(frozenset.union(*sets))
-    vectors = np.array([[(kind in kinds) / len(kinds) ** 0.5 for kind in vocabulary] for kinds in sets])
+    vectors = np.array(
+        [[(kind in kinds) / len(kinds) ** 0.5 for kind in vocabulary] for kinds in sets]
+    )
     means = [vectors[np.equal(groups, group)].mean(axis=0) for group in range(10)]
     to_means = np.array([((vectors - mean) ** 2).sum(axis=1) for mean in means])
     to_own = to_means[groups, range(len(documents))]
@@ -119,10 +124,12 @@ def test_suggestions_recover_hidden_types(spark, awkward_dir, tmp_path, tables):
     popular = sorted(sizes, key=lambda kind: (-sizes[kind], kind))
 
     suggested = defaultdict(set)
-    for document, _, kind in rows_of(learning.missing_type_suggestions(spark, data_dir, str(tmp_path))):
+    suggestions = learning.missing_type_suggestions(spark, data_dir, str(tmp_path))
+    for document, _, kind in rows_of(suggestions):
         assert kind in sizes and kind not in visible[document]
         suggested[document].add(kind)
-    assert {document: len(kinds) for document, kinds in suggested.items()} == dict.fromkeys(visible, 5)
+    counts = {document: len(kinds) for document, kinds in suggested.items()}
+    assert counts == dict.fromkeys(visible, 5)
 
     model = np.mean([kind in suggested[document] for document, kind in hidden.items()])
     baseline = np.mean(
@@ -136,12 +143,15 @@ def test_suggestions_recover_hidden_types(spark, awkward_dir, tmp_path, tables):
 def test_words_used_in_the_same_places_are_related(spark):
     random = Random(6)
     topics = {("dog", "hound"): "bark leash fur paw", ("boat", "ship"): "sail mast port wave"}
+    topics |= {("x" * n,): f"y{n} z{n}" for n in range(1, 5)}
     notes = [None, "", "?!"] + [
-        " the ".join([random.choice(context.split()), random.choice(names), random.choice(context.split())])
-        for names, context in [*topics.items(), *((("x" * n,), f"y{n} z{n}") for n in range(1, 5))] * 60
+        " the ".join(map(random.choice, (context.split(), names, context.split())))
+        for names, context in [*topics.items()] * 60
     ]
-    vectors = word_vectors(frame(spark, "body string", [(note,) for note in notes]), "body", window=2)
-    queries = frame(spark, "word_queries", [(1, "DOG, ship", None), (2, "qqq", None), (3, None, None)])
+    texts = frame(spark, "body string", [(note,) for note in notes])
+    vectors = word_vectors(texts, "body", window=2)
+    typed = [(1, "DOG, ship", None), (2, "qqq", None), (3, None, None)]
+    queries = frame(spark, "word_queries", typed)
     assert_rows(
         widen_queries(queries, vectors, limit=1).drop("similarity"),
         [(1, "dog", 1, "hound"), (1, "ship", 1, "boat")],

@@ -6,10 +6,12 @@ from random import Random
 import pytest
 
 from clipdex.operators.ordering import cut_into_chunks, join_sorted, number_rows, running_totals
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, largest_task_share
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+SCHEMA = "key string, value string, amount int"
+
 # UTF-16 would put the last two the other way round.
 GROUPS = {
     "hot": ["", *sorted(f"d{number}" for number in range(300))],
@@ -22,7 +24,7 @@ GROUPS = {
 def rows(spark):
     pairs = [(key, value, len(value)) for key, values in GROUPS.items() for value in values]
     Random(0).shuffle(pairs)
-    return frame(spark, "key string, value string, amount int", pairs)
+    return frame(spark, SCHEMA, pairs)
 
 
 def test_running_totals_continue_across_slices(rows):
@@ -40,6 +42,11 @@ def test_numbering_without_keys_covers_all_rows(rows):
     assert_rows(number_rows(rows.drop("amount"), [], ["key", "value"]), expected)
 
 
+def test_a_dominant_group_is_numbered_by_many_tasks(rows):
+    numbered = number_rows(rows, ["key"], ["value"])
+    assert largest_task_share(numbered.where("key = 'hot'")) < 1 / 3
+
+
 def test_only_the_last_chunk_is_short(rows):
     expected = [
         (key, start // 7, len(values), values[start : start + 7])
@@ -50,7 +57,7 @@ def test_only_the_last_chunk_is_short(rows):
 
 
 def test_joined_text_keeps_empty_values_and_skips_nulls(spark, rows):
-    nulls = frame(spark, "key string, value string, amount int", [("hot", None, 0), ("none", None, 0)])
+    nulls = frame(spark, SCHEMA, [("hot", None, 0), ("none", None, 0)])
     expected = [
         (key, len(values), ",".join(values), sum(map(len, values)))
         for key, values in {**GROUPS, "none": []}.items()

@@ -46,12 +46,15 @@ def test_a_search_drops_other_types_before_the_first_shuffle(plan_of):
     assert "IN (person,vehicle)" in below_the_shuffles
 
 
+def test_a_search_of_stored_postings_filters_in_the_scan_and_shuffles_once(plan_of):
+    assert "In(object_type, [person,vehicle])" in plan_of(lines.search_stored_postings, "formatted")
+    assert plan_of(lines.search_stored_postings).count("Exchange") == 1
+
+
 def test_word_lookup_reaches_the_parquet_scan(plan_of):
     assert "EqualTo(word,spark)" in plan_of(words.word_lookup, "formatted")
 
 
 def test_top_rows_are_limited_before_the_shuffle(plan_of):
-    limits = [
-        step for step in plan_of(detections.top_documents_per_type).splitlines() if "GroupLimit" in step
-    ]
-    assert any(step.endswith("Partial") for step in limits)
+    steps = plan_of(detections.top_documents_per_type).splitlines()
+    assert any("GroupLimit" in step and step.endswith("Partial") for step in steps)

@@ -94,7 +94,8 @@ def test_document_id_is_the_first_key_that_is_no_counter(spark):
 
 def test_only_usable_types_make_pairs(spark):
     unusable = ["null", "false", "0", "-0", "0.0", "-0.0", "0e5", '""', "[]", "{ }"]
-    usable = {'"0"': "0", '" "': " ", '"false"': "false", "true": "true", "-5": "-5", "9" * 45: "9" * 45}
+    usable = {'"0"': "0", '" "': " ", '"false"': "false"}
+    usable |= {bare: bare for bare in ("true", "-5", "9" * 45)}
     lines = [with_object(f'"type": {value}') for value in [*unusable, *usable]] + [with_object("")]
     assert_rows(object_pairs(parsed(spark, lines)), [(text, "d") for text in usable.values()])
 
@@ -140,8 +141,18 @@ def test_mutated_lines_are_read_as_the_json_module_reads_them(spark):
     assert classes >= {"malformed", "wrong_shape", "bad_confidence", "good"}
 
 
+def test_skipping_confidences_changes_only_the_class_bad_confidence(spark):
+    random = Random(8)
+    lines = [(_mutated(random, _random_record(random)),) for _ in range(2000)]
+    rows = frame(spark, "raw_line string", lines)
+    scored = parse_lines(rows).replace("bad_confidence", "good", "line_class")
+    plain = parse_lines(rows, scored=False)
+    assert_rows(plain.drop("confidences"), scored.drop("confidences").collect())
+
+
 def _random_record(random):
-    values = ['"a"', '"a\\"b"', '"\\\\"', '"null"', '"{}"', '"1e3"', "0.5", "0", "NaN", "null", "true"]
+    values = ['"a"', '"a\\"b"', '"\\\\"', '"null"', '"{}"', '"1e3"']
+    values += ["0.5", "0", "NaN", "null", "true"]
 
     def json_object(keys, value):
         if random.random() < 0.06:

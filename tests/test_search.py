@@ -4,11 +4,13 @@ from random import Random
 
 import pytest
 
+from clipdex.jobs.build import open_archive
 from clipdex.operators import search
 from clipdex.operators.archive import Archive, sorted_lists
+from clipdex.operators.calls import answer_calls
 from clipdex.operators.packing import number_documents, pack, unpack
-from clipdex.operators.spelling import suggest_types
-from tests.support import assert_rows, frame
+from clipdex.operators.spelling import close_spellings, suggest_types
+from tests.support import assert_rows, at, frame, rows_of
 
 POSTINGS = "object_type string, document_id string"
 
@@ -33,7 +35,8 @@ EXAMPLES = [
 
 
 def archive_of(spark, *lines):
-    return Archive.load(frame(spark, "index_lines", [(n, "f", line) for n, line in enumerate(lines)]))
+    rows = [(line_id, "f", line) for line_id, line in enumerate(lines)]
+    return Archive.load(frame(spark, "index_lines", rows))
 
 
 @pytest.fixture
@@ -90,7 +93,8 @@ def test_suggestions_are_all_the_types_within_two_edits(spark):
 
     def names(count, shortest):
         letters = "aAb\N{BICYCLE}"
-        return {"".join(random.choices(letters, k=random.randint(shortest, 9))) for _ in range(count)}
+        lengths = (random.randint(shortest, 9) for _ in range(count))
+        return {"".join(random.choices(letters, k=length)) for length in lengths}
 
     types, terms = names(300, 1), names(120, 0)
     archive = archive_of(spark, *(f"{name}\td" for name in types))
@@ -102,10 +106,46 @@ def test_suggestions_are_all_the_types_within_two_edits(spark):
     )
 
 
+def test_two_edits_anywhere_in_a_long_type_are_found(spark):
+    def edited(text):
+        cuts = [(text[:place], text[place:]) for place in range(len(text) + 1)]
+        changes = (("", 1), ("?", 1), ("?", 0))
+        return {head + new + tail[dropped:] for head, tail in cuts for new, dropped in changes}
+
+    known = "large_yellow_fork"
+    typed = {twice for once in edited(known) for twice in edited(once)}
+    close = close_spellings(
+        frame(spark, "typed string", [(text,) for text in [*typed, f"???{known}"]]),
+        frame(spark, "known string", [(known,), (known,)]),
+    )
+    assert_rows(close, [(text, known, edit_distance(text, known)) for text in typed])
+
+
+def test_calls_are_answered_from_the_files_that_they_name(spark, tmp_path):
+    (tmp_path / "north.tsv").write_text("car\tgone\ncar\td2,d1\ndog\td2\n")
+    (tmp_path / "south.tsv").write_text("car\td9\n")
+    archive = open_archive(spark, f"{tmp_path}/*.tsv")
+    north, south = (file for (file,) in rows_of(archive.files))
+    logged = [
+        (1, north, at(0), False, "car", None, None),
+        (2, north, at(0), True, "car", None, None),
+        (3, south, at(0), False, None, ["car", "dog"], None),
+        (4, "west.tsv", at(0), True, None, None, None),
+    ]
+    expected = [
+        (1, "search", 2, 2, "d1,d2"),
+        (2, "stats", 2, 2, "car: 2; dog: 1"),
+        (3, "and", 1, 0, ""),
+        (4, "missing_file", None, None, None),
+    ]
+    assert_rows(answer_calls(frame(spark, "search_calls", logged), archive), expected)
+
+
 def edit_distance(one, other):
     costs = list(range(len(other) + 1))
     for done, letter in enumerate(one, 1):
         above, costs = costs, [done]
         for place, partner in enumerate(other):
-            costs.append(min(above[place] + (letter != partner), above[place + 1] + 1, costs[-1] + 1))
+            replaced = above[place] + (letter != partner)
+            costs.append(min(replaced, above[place + 1] + 1, costs[-1] + 1))
     return costs[-1]

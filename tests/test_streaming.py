@@ -65,10 +65,12 @@ def detection(detection_id, document, kind, seen=0, landed=0, confidence=1.0):
 
 def test_postings_add_up_and_wrong_shapes_are_quarantined_once(spark, inboxes):
     job = PostingStream(spark, inboxes.output)
-    run(job, inboxes.deliver("detection_lines", line(1, 50, record("d", ("car", 1))), line(2, 50, "{")))
+    early = [line(1, 50, record("d", ("car", 1))), line(2, 50, "{")]
+    run(job, inboxes.deliver("detection_lines", *early))
     assert_rows(job.postings.read(), [("car", "d", 1, at(50))])
 
-    late = [line(3, 10, record("d", ("car", "high"), ("dog", 1))), line(4, 60, "[]"), line(5, 60, None)]
+    unusable = [line(4, 60, "[]"), line(5, 60, None)]
+    late = [line(3, 10, record("d", ("car", "high"), ("dog", 1))), *unusable]
     run_with_crash(job, inboxes.deliver("detection_lines", *late))
     assert_rows(job.postings.read(), [("car", "d", 2, at(10)), ("dog", "d", 1, at(10))])
     assert_rows(job.quarantine.read(), [(4, "file", "wrong_shape", "[]")])
@@ -109,7 +111,8 @@ def test_late_detections_correct_their_hour_and_copies_do_not(spark, inboxes):
     copied, a_week = detection(1, "d", "car", 3599), 7 * 86400
     run(job, inboxes.deliver("detections", copied, copied, detection(2, "d", "car", a_week)))
     late = [detection(3, "d", "car"), detection(4, "e", "car"), detection(5, "d", "car", 3600)]
-    run_with_crash(job, inboxes.deliver("detections", copied, *late, detection(6, "d", "car", None)))
+    untimed = detection(6, "d", "car", None)
+    run_with_crash(job, inboxes.deliver("detections", copied, *late, untimed))
     assert_rows(
         job.hours.read(), [(at(0), "car", 3, 2), (at(3600), "car", 1, 1), (at(a_week), "car", 1, 1)]
     )
@@ -146,10 +149,13 @@ def test_each_alert_is_raised_once_when_the_last_term_arrives(spark, inboxes):
 
 
 def test_calls_are_answered_once_and_missing_files_are_reported(spark, inboxes):
-    index = frame(spark, "index_lines", [(1, "a", "car\td1,d2"), (2, "a", "dog\td2"), (3, "b", "car\td9")])
-    job = CallStream(spark, inboxes.output, Archive.load(index))
+    index = [(1, "a", "car\td1,d2"), (2, "a", "dog\td2"), (3, "b", "car\td9")]
+    job = CallStream(spark, inboxes.output, Archive.load(frame(spark, "index_lines", index)))
     run(job, inboxes.deliver("search_calls", (1, "a", at(0), False, "", ["car", "dog"], None)))
-    later = [(n, file, at(0), stats, "car", None, None) for n, file, stats in ((2, "b", False), (3, "c", False), (4, "a", True))]
+    later = [
+        (call_id, file, at(0), stats, "car", None, None)
+        for call_id, file, stats in ((2, "b", False), (3, "c", False), (4, "a", True))
+    ]
     run_with_crash(job, inboxes.deliver("search_calls", *later))
     assert_rows(job.hits.read(), [(1, "d2", "and"), (2, "d9", "search")])
     assert_rows(job.errors.read(), [(3, "c")])
@@ -157,13 +163,15 @@ def test_calls_are_answered_once_and_missing_files_are_reported(spark, inboxes):
 
 def test_removals_erase_detections_that_come_before_or_after_them(spark, inboxes):
     def arriving(detections, *removals):
-        changes = [(0, document, "remove", None, at(moment), at(0)) for document, moment in removals]
+        changes = [(0, clip, "remove", None, at(moment), at(0)) for clip, moment in removals]
         return detections_and_removals(
-            inboxes.deliver("detections", *detections), inboxes.deliver("document_changes", *changes)
+            inboxes.deliver("detections", *detections),
+            inboxes.deliver("document_changes", *changes),
         )
 
     job = RemovalStream(spark, inboxes.output)
-    early = [detection(1, "d", "car", 10), detection(2, "d", "car", 11), detection(3, "d", "dog", None)]
+    untimed = detection(3, "d", "dog", None)
+    early = [detection(1, "d", "car", 10), detection(2, "d", "car", 11), untimed]
     run(job, arriving(early, ("e", 10)))
     assert_rows(job.postings.read(), [("car", "d", 2), ("dog", "d", 1)])
 

@@ -31,7 +31,10 @@ def subfolders(folder):
 
 def test_strict_builds_publish_only_completed_feeds(spark, tmp_path):
     def run(*feeds_and_lines):
-        rows = [(n, feed, f"{feed}.jsonl", 1, at(0), line) for n, (feed, line) in enumerate(feeds_and_lines)]
+        rows = [
+            (line_id, feed, f"{feed}.jsonl", 1, at(0), line)
+            for line_id, (feed, line) in enumerate(feeds_and_lines)
+        ]
         build_feeds(frame(spark, "detection_lines", rows), str(tmp_path))
 
     run(("broken", record("old", ("car", 1))), ("quiet", record("old", ("car", 1))))
