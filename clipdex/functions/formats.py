@@ -37,9 +37,13 @@ def index_line(*fields: Column) -> Column:
 
     The format has no escapes. Characters that would damage other postings become U+FFFD: TABs
     and line breaks, and leading white space, without which ' door' would overwrite 'door'.
+
+    Readers drop a byte order mark that starts a file. A space, which loading strips, shields it.
     """
     line = F.concat_ws("\t", *(F.regexp_replace(field, "[\t\r\n]", _STAND_IN) for field in fields))
-    return F.regexp_replace(line, rf"\A[{WHITE_SPACE}]", _STAND_IN).alias("line")
+    line = F.regexp_replace(line, rf"\A[{WHITE_SPACE}]", _STAND_IN)
+    shield = F.when(fields[0].startswith("\N{BYTE ORDER MARK}"), " ").otherwise("")
+    return F.concat(shield, line).alias("line")
 
 
 def csv_fields(line: Column) -> Column:

@@ -1,8 +1,12 @@
 """Column expressions that make ``from_json`` strict and keep the kind of loosely typed values.
 
 Left alone, ``from_json`` ignores text after the first value, cannot tell ``null`` from an absent
-field, and reads both ``0`` and ``"0"`` into the same string. Detection records depend on all
-three distinctions, so a line is *marked* before it is parsed:
+field, and reads both ``0`` and ``"0"`` into the same string. There are two remedies here.
+
+:func:`parse_enclosed` is the quick one: a single parse, which :func:`sole_object` accepts only if
+the text was exactly one object that fits the schema and has no nulls.
+
+:func:`mark` is the thorough one. It rewrites any text so that parsing loses nothing:
 
 * every JSON string, keys included, gains one leading space, which no other value starts with;
 * ``null`` becomes the empty string, which is unusable wherever null is, but not absent.
@@ -10,61 +14,62 @@ three distinctions, so a line is *marked* before it is parsed:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from clipdex.functions.evaluation import let
 
 _MARK = " "
-_STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
-# The last element of the list that a line is parsed in. Its key is unmarked, so no line has it.
-_END = '{"end":true}'
-_NOT_JSON = "?"
 
+def parse_enclosed(text: Column, schema: DataType) -> Column:
+    """Parse the text as the start of a list of ``values`` that ends in null.
 
-def mark(line: Column) -> Column:
-    """Mark a line of JSON. The result is valid to Spark exactly if the line is strictly valid."""
-    without_nulls = F.when(
-        line.contains("null"), F.regexp_replace(line, _STRING_PATTERN + r"|null(?!\s*:)", '"$1"')
-    ).otherwise(line)
-    # A space after a closing quote is harmless, so only escaped quotes have to be restored.
-    spaced = F.replace(without_nulls, F.lit('"'), F.lit('"' + _MARK))
-    return (
-        F.when(_has_loose_infinity(line), _NOT_JSON)
-        .when(line.contains("\\"), F.replace(spaced, F.lit('\\"' + _MARK), F.lit('\\"')))
-        .otherwise(spaced)
-    )
+    For a text without nulls of its own, the list shows where the text's first value ended.
+    """
+    enclosed = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+    envelope = StructType().add("values", ArrayType(schema)).add("error", StringType())
+    return F.from_json(enclosed, envelope, _OPTIONS)
+
+
+def sole_object(parsed: Column, text: Column) -> tuple[Column, Column]:
+    """The first value of :func:`parse_enclosed`, and whether it is certain to be the whole text."""
+    # A text could close the list and open another of the same name, perhaps spelled with escapes.
+    may_reopen_list = text.contains("]") & (text.contains('"values"') | text.contains("\\"))
+    is_doubtful = text.contains("null") | may_reopen_list | _has_loose_infinity(text)
+    return F.get(parsed["values"], 0), _holds_one_value(parsed) & ~is_doubtful
 
 
-def marked_struct(**fields: DataType) -> StructType:
-    """The schema of a marked object with these fields."""
-    return StructType([StructField(_MARK + name, kind) for name, kind in fields.items()])
+def mark(text: Column) -> Column:
+    """Mark a text; null unless it is exactly one JSON value. NaN and Infinity are numbers."""
+    without_nulls = F.regexp_replace(text, rf'"{_STRING_CONTENT}"|null(?!\s*:)', '"$1"')
+    # A space after a closing quote is harmless, so only escaped quotes have to be restored.
+    spaced = F.replace(without_nulls, F.lit('"'), F.lit('"' + _MARK))
 
+    def if_valid(marked: Column) -> Column:
+        is_one_value = let(parse_enclosed(marked, StringType()), _holds_one_value)
+        return F.when(is_one_value & ~_has_loose_infinity(marked), marked)
 
-def field(value: Column, name: str) -> Column:
-    """One field of a value, or of each value of an array, with a :func:`marked_struct` schema."""
-    return value.getField(_MARK + name)
+    return let(F.replace(spaced, F.lit('\\"' + _MARK), F.lit('\\"')), if_valid)
 
 
-def parse(marked: Column, schema: DataType) -> Column:
-    """Parse marked text that is already known to be valid JSON."""
+def fields(marked: Column, *names: str) -> Column:
+    """The named fields of a marked object, each as marked text. Read them with :func:`field`."""
+    schema = StructType([StructField(_MARK + name, StringType()) for name in names])
     return F.from_json(marked, schema, _OPTIONS)
 
 
-def parse_exactly(marked: Column, schema: StructType) -> Column:
-    """The object that the text holds, or null unless it is exactly one that fits the schema."""
-    element = StructType([*schema.fields, StructField("end", BooleanType())])
-    return _parse_up_to_end(marked, element, lambda last: last["end"])
+def field(parsed: Column, name: str) -> Column:
+    """One of the :func:`fields` of an object, or of each object of an array."""
+    return parsed.getField(_MARK + name)
 
 
-def is_valid(marked: Column) -> Column:
-    """Whether the text is exactly one JSON value. NaN, Infinity and -Infinity are numbers."""
-    return _parse_up_to_end(marked, StringType(), lambda last: last == _END).isNotNull()
+def entries(marked: Column) -> Column:
+    """All entries of a marked object in written order, repeated keys included."""
+    return F.from_json(marked, MapType(StringType(), StringType()), _OPTIONS)
 
 
 def is_string(value: Column) -> Column:
@@ -77,17 +82,28 @@ def is_object(value: Column) -> Column:
     return value.startswith("{")
 
 
-def unmark(string: Column) -> Column:
-    """The original content of a marked string or key."""
-    return F.substr(string, F.lit(len(_MARK) + 1))
+def unmark(value: Column) -> Column:
+    """The content of a marked string or key, or the JSON text of any other value."""
+    return (
+        F.when(is_string(value), F.substr(value, F.lit(len(_MARK) + 1)))
+        # Spark prints the bare numbers NaN and Infinity in quotes.
+        .when(value.startswith('"'), F.btrim(value, F.lit('"')))
+        .otherwise(F.regexp_replace(value, f'"{_MARK}?{_STRING_CONTENT}"', '"$1"'))
+    )
+
 
+def repeats_a_key(parsed_map: Column) -> Column:
+    """Whether a parsed map has some key more than once; false for null."""
+    keys = F.map_keys(parsed_map)
+    return keys.isNotNull() & (F.size(keys) > 1) & (F.size(F.array_distinct(keys)) < F.size(keys))
 
-def last_values(entries: Column) -> Column:
+
+def last_values(parsed_map: Column) -> Column:
     """The values of a parsed map, in no fixed order, keeping the last of a repeated key."""
-    keys = F.map_keys(entries)
+    keys = F.map_keys(parsed_map)
     by_key = F.sort_array(
         F.transform(
-            F.map_entries(entries),
+            F.map_entries(parsed_map),
             lambda entry, place: F.struct(
                 entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value")
             ),
@@ -98,25 +114,17 @@ def last_values(entries: Column) -> Column:
         F.slice(F.sort_array(keys), 2, F.size(keys)),
         lambda entry, next_key: F.when(~entry["key"].eqNullSafe(next_key), entry["value"]),
     )
-    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(repeats, F.array_compact(last_of_each)).otherwise(F.map_values(entries))
-
-
-def _has_loose_infinity(line: Column) -> Column:
-    """Whether the line spells a number +Infinity, +INF or -INF, which only Spark accepts."""
-    outside_strings = F.regexp_replace(line, _STRING_PATTERN, "")
-    return line.contains("I") & outside_strings.rlike(r"\+I|-INF")
+    return F.when(repeats_a_key(parsed_map), F.array_compact(last_of_each)).otherwise(
+        F.map_values(parsed_map)
+    )
 
 
-def _parse_up_to_end(
-    marked: Column, element: DataType, is_end: Callable[[Column], Column]
-) -> Column:
-    """Parse the text as the first of two list elements; null unless the second is the end."""
+def _holds_one_value(parsed: Column) -> Column:
+    values = parsed["values"]
+    return parsed["error"].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull()
 
-    def first(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["error"].isNull() & is_end(F.get(values, 1)), F.get(values, 0))
 
-    enclosed = F.concat(F.lit('{"values":['), marked, F.lit(f",{_END}]}}"))
-    envelope = StructType().add("values", ArrayType(element)).add("error", StringType())
-    return let(parse(enclosed, envelope), first)
+def _has_loose_infinity(text: Column) -> Column:
+    """Whether the text spells a number +Infinity, +INF or -INF, which only Spark accepts."""
+    outside_strings = F.regexp_replace(text, f'"{_STRING_CONTENT}"', "")
+    return text.contains("I") & outside_strings.rlike(r"\+I|-INF")

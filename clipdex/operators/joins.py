@@ -66,7 +66,7 @@ class Lookup:
         """
         keys = list(keys)
         # A checkpoint's columns pass for those of its source until they are named anew.
-        rows = self.rows.toDF(*names or self.rows.columns)
+        rows = self.rows.toDF(*(names or self.rows.columns))
         if self.is_small:
             return facts.join(F.broadcast(rows), keys, how)
         if facts.isStreaming:

@@ -7,17 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipdex.functions.record_rules import BAD_CONFIDENCE, BLANK, GOOD, MALFORMED, WRONG_SHAPE
 from clipdex.operators.joins import join_lookup
 from clipdex.operators.postings import POSTING
-from clipdex.operators.records import (
-    BAD_CONFIDENCE,
-    BLANK,
-    GOOD,
-    MALFORMED,
-    UNKNOWN_DOCUMENT,
-    WRONG_SHAPE,
-    scored_objects,
-)
+from clipdex.operators.records import UNKNOWN_DOCUMENT, scored_objects
 from clipdex.sources.workspace import checkpoint
 
 

@@ -63,11 +63,15 @@ def match(
 ) -> DataFrame:
     """One row per clause and matching document, which the columns ``by`` identify together.
 
-    ``holdings`` has one row per term and document. ``scope`` names further columns that both
-    sides must share, and a holding counts only where ``condition`` is true. Each result has the
-    number of wanted terms ``matched`` and the ``aggregates`` over its joined rows.
+    ``holdings`` has one row per document and term :func:`asked_for`. ``scope`` names further
+    columns that both sides must share, and a holding counts only where ``condition`` is true. Each
+    result has the number of wanted terms ``matched`` and the ``aggregates`` over its joined rows.
     """
-    if not terms.is_small:
+    if terms.is_small:
+        # A document meets each term row at most once, so even the widest fits one task. Bringing
+        # it together before the join saves shuffling the far more numerous joined rows.
+        holdings = holdings.repartition(*(column for column in by if column in holdings.columns))
+    else:
         holdings = checkpoint(holdings)
     joined = terms.join_to(holdings, [*scope, "term"])
     if condition is not None:

@@ -131,15 +131,16 @@ def _in_slices(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        .withColumn("_all_rows", F.lit(True))
     )
     # A window here has one row per slice, so at most as many as there are shuffle partitions.
-    all_slices = Window.partitionBy(*keys or ["_all_rows"])
+    group = list(keys) or ["_all_rows"]
+    all_slices = Window.partitionBy(*group)
     earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.groupBy(*group, "_slice")
         .agg(
             F.min("_serial").alias("_first_serial"),
-            F.min(F.lit(True)).alias("_all_rows"),
             *(F.sum(amount).alias(amount) for amount in amounts),
         )
         .select(

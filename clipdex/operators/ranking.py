@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipdex.operators.detections import once, placed
+from clipdex.operators.detections import placed
 from clipdex.operators.joins import Lookup
 from clipdex.operators.matching import ANY_TERM, as_holdings, asked_for, clause_terms, match
 from clipdex.operators.ordering import top_per_group
-from clipdex.operators.postings import POSTING
 from clipdex.operators.search import type_clauses
 from clipdex.operators.words import word_clauses, word_counts
 from clipdex.sources.workspace import checkpoint
@@ -25,10 +24,12 @@ _SCORE_DECIMALS = 6
 def rank_documents(queries: DataFrame, detections: DataFrame, limit: int = 10) -> DataFrame:
     """Each saved query's best hits by tf-idf: many objects of rare wanted types come first."""
     terms = clause_terms(type_clauses(queries, "query_id"))
+    # Only the detections of named types are counted, so only they have to be told from copies.
+    counted = F.when(F.col("term") != ANY_TERM, F.col("detection_id"))
     holdings = checkpoint(
-        _asked_for_or_any(as_holdings(once(placed(detections), *POSTING)), terms)
+        _asked_for_or_any(as_holdings(placed(detections)), terms)
         .groupBy("term", "document_id")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.count_distinct(counted).alias("occurrences"))
     )
     documents = _of_all_documents(holdings, F.count("*"))
     weight = (1 + F.log("occurrences")) * F.log(documents / F.col("holders"))

@@ -13,36 +13,13 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
 
-from clipdex.functions import strict_json
 from clipdex.functions.confidence import reaches
-from clipdex.functions.evaluation import let
-from clipdex.functions.text import DECIMAL_PATTERN, WHITE_SPACE, strip
-
-BLANK = "blank"
-MALFORMED = "malformed"
-WRONG_SHAPE = "wrong_shape"
-BAD_CONFIDENCE = "bad_confidence"
-GOOD = "good"
+from clipdex.functions.record_rules import GOOD, careful_reading, first_parse, ordinary_reading
+from clipdex.functions.text import strip
 
 UNKNOWN_DOCUMENT = "unknown"
 
-# Keys of ``meta`` that hold counters instead of naming the document: the first as written here,
-# the others in any case.
-_OBJECT_COUNTER = "types"
-_CATEGORY_COUNTERS = ("other", "person", "vehicle")
-
-# How Spark prints the JSON values, other than strings, that name no object type.
-_EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
-
-_PADDING = f"[{WHITE_SPACE}]*+"
-_NUMERIC_STRING = rf"\A{_PADDING}[+-]?(?:{DECIMAL_PATTERN}|(?i:inf|infinity|nan)){_PADDING}\z"
-
-_TEXT = StringType()
-_TEXT_MAP = MapType(_TEXT, _TEXT)
-_RECORD_AS_TEXT = strict_json.marked_struct(meta=_TEXT, types=_TEXT)
-
 
 def parse_lines(lines: DataFrame, column: str = "raw_line", scored: bool = True) -> DataFrame:
     """Classify every line and add what its record says, without a shuffle or a Python worker.
@@ -57,12 +34,23 @@ def parse_lines(lines: DataFrame, column: str = "raw_line", scored: bool = True)
 
     Unless ``scored``, confidences are not read, which is faster, and every record is ``good``.
     """
-    # The generator keeps later filters from being pushed down with their own copy of the parse.
+    parsed, reading = _parse_and_reading(scored)
+    candidates = F.col("candidates")
+    document_id = F.coalesce(F.get(candidates, 0), F.lit(UNKNOWN_DOCUMENT))
     return (
-        lines.withColumn("_stripped", _stripped(F.col(column)))
-        .withColumn("_marked", _marked())
-        .select(*lines.columns, F.inline(F.array(_reading(scored))))
-        .select(*lines.columns, *_results())
+        lines.withColumn("_line", _stripped(F.col(column)))
+        .withColumn("_parsed", parsed)
+        .withColumn("_reading", reading)
+        # A generator keeps later filters from being pushed down with their own copy of the parse.
+        .select(*lines.columns, F.inline(F.array("_reading")))
+        .select(
+            *lines.columns,
+            "line_class",
+            F.when(candidates.isNotNull(), document_id).alias("document_id"),
+            F.array_size(F.array_distinct(candidates)).alias("candidate_count"),
+            "object_types",
+            "confidences",
+        )
     )
 
 
@@ -97,133 +85,9 @@ def _stripped(line: Column) -> Column:
     return F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip(line))
 
 
-# The expressions below take longer to build than a micro-batch takes to parse, hence the caches.
-
-
-@cache
-def _marked() -> Column:
-    return strict_json.mark(F.col("_stripped"))
-
-
-@cache
-def _reading(scored: bool) -> Column:
-    """What a line says. One typed parse settles nearly all; only the rest is read again."""
-    text = F.col("_marked")
-    fields = ("type", "confidence") if scored else ("type",)
-    detected = strict_json.marked_struct(**dict.fromkeys(fields, _TEXT))
-    schema = strict_json.marked_struct(meta=_TEXT_MAP, types=MapType(_TEXT, detected))
-
-    def parts(record: Column) -> Column:
-        objects = strict_json.last_values(strict_json.field(record, "types"))
-        return (
-            F.when(record.isNotNull(), _parts(strict_json.field(record, "meta"), objects))
-            .when(~strict_json.is_valid(text), _fault(MALFORMED))
-            .when(~strict_json.is_object(text), _fault(WRONG_SHAPE))
-            .otherwise(_parts_of_misfit(text, detected))
-        )
-
-    of_line = F.when(text != "", let(strict_json.parse_exactly(text, schema), parts))
-    return let(of_line.otherwise(_fault(BLANK)), _scored_values if scored else _plain_values)
-
-
 @cache
-def _results() -> tuple[Column, ...]:
-    candidates = F.col("_candidates")
-    document_id = F.coalesce(F.get(candidates, 0), F.lit(UNKNOWN_DOCUMENT))
-    return (
-        F.col("line_class"),
-        F.when(candidates.isNotNull(), document_id).alias("document_id"),
-        F.array_size(F.array_distinct(candidates)).alias("candidate_count"),
-        F.col("object_types"),
-        F.col("confidences"),
-    )
-
-
-def _parts_of_misfit(text: Column, detected: StructType) -> Column:
-    """Read a JSON object that does not fit the schema, one level at a time.
-
-    It has the wrong shape, unless a repeated key overrides each value that did not fit.
-    """
-
-    def parts(record: Column) -> Column:
-        meta, types = (
-            F.coalesce(strict_json.field(record, name), F.lit("{}")) for name in ("meta", "types")
-        )
-
-        def of_entries(entries: Column) -> Column:
-            objects = F.transform(entries, lambda entry: strict_json.parse(entry, detected))
-            fits = F.forall(F.concat(F.array(meta, types), entries), strict_json.is_object)
-            sound = _parts(strict_json.parse(meta, _TEXT_MAP), objects)
-            return F.when(fits, sound).otherwise(_fault(WRONG_SHAPE))
-
-        return let(let(strict_json.parse(types, _TEXT_MAP), strict_json.last_values), of_entries)
-
-    return let(strict_json.parse(text, _RECORD_AS_TEXT), parts)
-
-
-def _parts(meta: Column, objects: Column) -> Column:
-    return F.struct(
-        F.lit(None).alias("fault"),
-        F.coalesce(F.map_keys(meta), F.array()).alias("meta_keys"),
-        F.coalesce(objects, F.array()).alias("objects"),
-    )
-
-
-def _fault(line_class: str) -> Column:
-    return F.struct(
-        F.lit(line_class).alias("fault"),
-        F.lit(None).alias("meta_keys"),
-        F.lit(None).alias("objects"),
-    )
-
-
-def _plain_values(parts: Column) -> Column:
-    return _values(parts, F.lit(GOOD), F.lit(None).cast("array<double>"))
-
-
-def _scored_values(parts: Column) -> Column:
-    def values(confidences: Column) -> Column:
-        record_class = F.when(F.exists(confidences, F.isnull), BAD_CONFIDENCE).otherwise(GOOD)
-        return _values(parts, record_class, confidences)
-
-    return let(F.transform(strict_json.field(parts["objects"], "confidence"), _confidence), values)
-
-
-def _values(parts: Column, record_class: Column, confidences: Column) -> Column:
-    keys = F.transform(parts["meta_keys"], strict_json.unmark)
-    types = strict_json.field(parts["objects"], "type")
-    return F.struct(
-        F.coalesce(parts["fault"], record_class).alias("line_class"),
-        F.filter(keys, _names_document).alias("_candidates"),
-        F.transform(types, _object_type).alias("object_types"),
-        confidences.alias("confidences"),
-    )
-
-
-def _names_document(key: Column) -> Column:
-    return (key != _OBJECT_COUNTER) & ~F.lower(key).isin(*_CATEGORY_COUNTERS)
-
-
-def _object_type(value: Column) -> Column:
-    return F.when(
-        strict_json.is_string(value), F.when(F.octet_length(value) > 1, strict_json.unmark(value))
-    ).when(~value.isin(*_EMPTY_VALUES), _without_quotes(value))
-
-
-def _confidence(value: Column) -> Column:
-    number = value.try_cast("double")
-    # The only spellings that match the pattern but not Spark's cast are NaN with a sign.
-    spelled_number = F.coalesce(number, strip(value).try_cast("double"), F.lit(float("nan")))
-    other_value = (
-        F.when(value.isNull() | (value == "false"), 0.0)
-        .when(value == "true", 1.0)
-        .otherwise(_without_quotes(value).try_cast("double"))
-    )
-    return F.when(
-        strict_json.is_string(value), F.when(value.rlike(_NUMERIC_STRING), spelled_number)
-    ).otherwise(F.coalesce(number, other_value))
-
-
-def _without_quotes(value: Column) -> Column:
-    """Spark prints the bare numbers NaN and Infinity in quotes."""
-    return F.when(value.startswith('"'), F.btrim(value, F.lit('"'))).otherwise(value)
+def _parse_and_reading(scored: bool) -> tuple[Column, Column]:
+    """Cached, because these expressions take longer to build than a micro-batch takes to parse."""
+    line = F.col("_line")
+    ordinary = ordinary_reading(F.col("_parsed"), line, scored)
+    return first_parse(line, scored), F.coalesce(ordinary, careful_reading(line, scored))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.functions.confidence import as_indexed, reaches
+from clipdex.functions.record_rules import BAD_CONFIDENCE, GOOD, WRONG_SHAPE
 from clipdex.operators.postings import POSTING
-from clipdex.operators.records import BAD_CONFIDENCE, GOOD, WRONG_SHAPE, parse_lines
+from clipdex.operators.records import parse_lines
 from clipdex.sources.workspace import checkpoint
 
 # The valid JSON that each kind of build cannot use. The plain build never reads confidences.

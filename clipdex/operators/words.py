@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clipdex.functions.evaluation import let
 from clipdex.functions.text import words
 from clipdex.operators.joins import Lookup, join_lookup
-from clipdex.operators.matching import ANY_TERM, clause_terms, match
+from clipdex.operators.matching import ANY_TERM, asked_for, clause_terms, match
 from clipdex.operators.ordering import join_pieces, top_per_group
 from clipdex.sources.workspace import checkpoint
 
@@ -116,7 +116,7 @@ def boolean_search(queries: DataFrame, texts: DataFrame, text: str, text_id: str
         text_id, F.explode(F.when(F.size(held) > 0, F.array_append(held, ANY_TERM))).alias("term")
     )
     matched = F.col("matched")
-    return match(terms, holdings, ["query_id", "wanted_count", text_id]).select(
+    return match(terms, asked_for(holdings, terms), ["query_id", "wanted_count", text_id]).select(
         "query_id",
         text_id,
         matched.cast("int").alias("matched_words"),
@@ -132,7 +132,8 @@ def all_words_search(queries: DataFrame, texts: DataFrame, text: str, *by: str)
         .where(F.col("needed") > 0)
     )
     holdings = word_postings(texts, text, *by).withColumnRenamed("word", "term")
-    return match(Lookup(clause_terms(clauses)), holdings, ["query_id", *by]).drop("matched")
+    terms = Lookup(clause_terms(clauses))
+    return match(terms, asked_for(holdings, terms), ["query_id", *by]).drop("matched")
 
 
 def phrase_search(queries: DataFrame, positions: DataFrame, text_id: str) -> DataFrame:

@@ -42,10 +42,15 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Commit the rows that :meth:`prepare` emitted for one micro-batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at intervals such as ``"1 minute"``, or until the input is used up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume: at intervals such as ``"1 minute"``, or until the input is used up.
+
+        The first start fixes the number of ``partitions`` for good; it defaults to the session's.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(stream.sparkSession):
+        with _stream_settings(stream.sparkSession, partitions):
             return (
                 self.prepare(stream)
                 .writeStream.outputMode("update")
@@ -112,13 +117,19 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need not stay changed."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    wanted = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

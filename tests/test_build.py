@@ -6,8 +6,8 @@ import pytest
 
 from clipdex.cli import main
 from clipdex.jobs.build import BuildError, build, build_table, open_index, read_index_with_stats
-from clipdex.sources.text_files import read_lines
-from tests.support import assert_rows, record, settings, text_lines
+from clipdex.sources.text_files import read_lines, write_index
+from tests.support import assert_rows, frame, record, settings, text_lines
 
 BAD_CONFIDENCE = record("d4", ("cat", "high"))
 
@@ -117,6 +117,12 @@ def test_unsafe_values_never_damage_the_safe_postings_around_them(spark, tmp_pat
     assert_rows(spark.read.parquet(f"{output}_unsafe").select("object_type", "document_id"), unsafe)
 
 
+def test_a_type_that_starts_with_a_byte_order_mark_survives_as_a_first_line(spark, output):
+    posting = ("\N{BYTE ORDER MARK}door", "d1")
+    write_index(frame(spark, "object_type string, documents string", [posting]), output)
+    assert_rows(open_index(spark, output).postings().drop("index_file"), [posting])
+
+
 def test_line_ids_rise_through_a_file_that_is_read_in_splits(spark, tmp_path):
     for name, length in (("long", 3000), ("short", 700)):
         (tmp_path / name).write_text("\n".join(map(str, range(length))))

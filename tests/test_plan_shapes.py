@@ -30,7 +30,7 @@ def plan_of(spark, capsys):
 def test_json_lines_are_scanned_and_parsed_once_inside_the_jvm(plan_of, query):
     plan = plan_of(query)
     assert plan.count("FileScan") == 1
-    assert plan.count("StructField(end,BooleanType") == 1
+    assert plan.count('concat({"values":[, _line') == 1
     assert "Python" not in plan
 
 
@@ -51,6 +51,14 @@ def test_a_search_of_stored_postings_filters_in_the_scan_and_shuffles_once(plan_
     assert plan_of(lines.search_stored_postings).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "query", [search.batch_search, search.watch_search, detections.threshold_search]
+)
+def test_rows_are_not_shuffled_once_the_queries_have_multiplied_them(plan_of, query):
+    after_the_join, join, _ = plan_of(query).partition("BroadcastHashJoin [term")
+    assert join and "Exchange" not in after_the_join
+
+
 def test_word_lookup_reaches_the_parquet_scan(plan_of):
     assert "EqualTo(word,spark)" in plan_of(words.word_lookup, "formatted")
 

@@ -5,7 +5,10 @@ import math
 from random import Random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from clipdex.functions.record_rules import careful_reading, first_parse, ordinary_reading
 from clipdex.functions.text import WHITE_SPACE
 from clipdex.operators.records import object_pairs, parse_lines, scored_pairs
 from tests.support import assert_rows, frame
@@ -45,6 +48,10 @@ def test_line_classes(spark):
             "{}]}",
             '{},{"end":true}]}',
             '1],"values":[{}',
+            '{}],"values":[{}',
+            '{}],"v\\u0061lues":[{}',
+            "{},null]}",
+            '{},""]}',
         ],
         "wrong_shape": [
             "null",
@@ -141,6 +148,27 @@ def test_mutated_lines_are_read_as_the_json_module_reads_them(spark):
     assert classes >= {"malformed", "wrong_shape", "bad_confidence", "good"}
 
 
+@pytest.mark.parametrize("scored", [True, False])
+def test_the_quick_reading_agrees_with_the_careful_one_wherever_it_answers(spark, scored):
+    random = Random(9)
+    bare = ["0", "-0", "0.0", "5", "1e2", "-.5", "true", "false", "NaN", "-Infinity", "[]", "{}"]
+    values = [*bare, *map(json.dumps, [*bare, "", "0.5f", "0x1p3", "1,5", '"NaN"']), '["a"]']
+    lines = [with_object(f'"type": {a}, "confidence": {b}') for a in values for b in values]
+    lines += [_mutated(random, _random_record(random)).strip() for _ in range(3000)]
+    line = F.col("raw_line")
+    readings = (
+        frame(spark, "raw_line string", zip(lines))
+        .withColumn("parsed", first_parse(line, scored))
+        .select(
+            line, ordinary_reading(F.col("parsed"), line, scored), careful_reading(line, scored)
+        )
+    )
+    answered = [row for row in readings.collect() if row[1] is not None]
+    assert len(answered) > 500
+    for text, quick, careful in answered:
+        assert quick == careful, text
+
+
 def test_skipping_confidences_changes_only_the_class_bad_confidence(spark):
     random = Random(8)
     lines = [(_mutated(random, _random_record(random)),) for _ in range(2000)]

@@ -118,6 +118,17 @@ def test_late_detections_correct_their_hour_and_copies_do_not(spark, inboxes):
     )
 
 
+def test_state_is_kept_in_rocksdb_in_the_partitions_asked_for(spark, inboxes):
+    before = spark.conf.getAll
+    job = HourlyTypeStream(spark, inboxes.output)
+    query = job.start(inboxes.deliver("detections", detection(1, "d", "car")), partitions=2)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.getAll == before
+
+
 def test_a_late_detection_bridges_two_intervals(spark, inboxes):
     job = PresenceStream(spark, inboxes.output)
     early = [detection(n, "d", "car", seen) for n, seen in enumerate([0, 0, 600, 900.000001])]
