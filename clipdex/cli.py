@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from clipdex.jobs.build import BuildError, build, build_table, open_index
+from clipdex.jobs.build import BuildError, build, build_table
+from clipdex.jobs.load import open_index
 from clipdex.operators import calls, search
 from clipdex.operators.archive import document_frequency
 from clipdex.plans.catalog import named_queries, purpose
@@ -42,6 +44,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (UsageError, BuildError, AnalysisException) as error:
         print(f"clipdex: {error}", file=sys.stderr)
         return 1
+    except BrokenPipeError:
+        # The reader, such as head, has seen enough. What is still buffered must not fail at exit.
+        os.dup2(os.open(os.devnull, os.O_WRONLY), sys.stdout.fileno())
     return 0
 
 

@@ -37,7 +37,8 @@ def _encode_gap(gap: Column) -> Column:
         return F.lpad(F.hex(F.when(rest < _BASE, rest).otherwise(rest % _BASE + _BASE)), 2, "0")
 
     shifts = F.sequence(F.lit(0), F.length(F.bin(gap)) - 1, F.lit(_DIGIT_BITS))
-    return F.array_join(F.transform(shifts, byte), "")
+    all_bytes = F.array_join(F.transform(shifts, byte), "")
+    return F.when(gap < _BASE, byte(F.lit(0))).otherwise(all_bytes)
 
 
 def _decode_gap(gap_hex: Column) -> Column:

@@ -10,18 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipdex.operators.archive import Archive, sorted_lists
 from clipdex.operators.line_reports import type_distribution
 from clipdex.operators.postings import (
     POSTING,
     document_lists,
+    list_bytes,
     lists_with_stats,
     preview,
     safe_postings,
     unsafe_postings,
 )
-from clipdex.operators.stats_files import load_stats, reconcile
-from clipdex.operators.tally import SCORED_REJECTS, Tally
+from clipdex.operators.tally import Tally
 from clipdex.sources.filesystem import exists, full_path, reaches_into
 from clipdex.sources.tables import clustered, spread, store
 from clipdex.sources.text_files import read_lines, write_index, write_quoted_index, write_stats
@@ -32,6 +31,9 @@ STATS_SUFFIX = "_with_stats"
 QUARANTINE_SUFFIX = "_quarantine"
 UNSAFE_SUFFIX = "_unsafe"
 
+# Spark cannot hold a row of 2 GiB or more.
+MAX_LIST_BYTES = 2_000_000_000
+
 _PREVIEW_WIDTH = 80
 
 _log = logging.getLogger(__name__)
@@ -79,6 +81,7 @@ def build(
     *,
     strict: bool = False,
     safe_only: bool = False,
+    max_list_bytes: int = MAX_LIST_BYTES,
     progress: Callable[[str], None] = _log.info,
 ) -> Build:
     """Index the JSON lines of a file, folder or glob, replacing any earlier output.
@@ -90,6 +93,9 @@ def build(
     ``strict``, abort the build before it writes anything. ``safe_only`` sets aside the postings
     that a text index cannot carry. ``progress`` is told of each finished step.
 
+    If some type's list would be longer than ``max_list_bytes``, nothing is written. Such an input
+    needs :func:`build_table`.
+
     Every folder is rebuilt from the input alone, so a stopped build is simply started again.
     """
     threshold = _as_threshold(min_confidence)
@@ -99,10 +105,12 @@ def build(
         _log.warning("the confidence threshold applies only to the build with statistics")
 
     tally = _tally_files(spark, input_path, threshold if with_stats else None)
+    postings = tally.scored_postings() if with_stats else tally.postings()
+    if tally.all_list_bytes > max_list_bytes:
+        _check_list_lengths(postings, max_list_bytes)
     quarantine = _set_aside(tally, output_path, strict)
     progress("wrote the quarantine")
 
-    postings = tally.scored_postings() if with_stats else tally.postings()
     if safe_only:
         store(unsafe_postings(postings), output_path + UNSAFE_SUFFIX)
         postings = safe_postings(postings)
@@ -153,37 +161,6 @@ def build_table(
     return store(clustered(postings, POSTING), output_path)
 
 
-def open_index(spark: SparkSession, path: str) -> Archive:
-    """Load an index file, or all part files of an index folder, as one index named ``path``."""
-    return Archive.load(_lines_of_one(spark, path, path))
-
-
-def open_archive(spark: SparkSession, path: str) -> Archive:
-    """Load every file of a folder or glob as an index of its own, named by the file's URI."""
-    return Archive.load(read_lines(spark, path, file_column="index_file"))
-
-
-def read_index_with_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Each type's line from both folders of a build with statistics, provided that they agree."""
-    path = full_path(spark, path)
-    index = open_index(spark, path).stored()
-    stats = load_stats(_lines_of_one(spark, path + STATS_SUFFIX, path)).stored()
-    differing = reconcile(stats, index).count()
-    if differing:
-        raise BuildError(f"{path} and its statistics disagree on {differing} types")
-    figures = stats.lists.select(
-        "object_type",
-        F.size("document_ids").cast("bigint").alias("stats_document_count"),
-        "avg_confidence",
-        "total_instances",
-    )
-    return sorted_lists(index.lists).select("object_type", "documents").join(figures, "object_type")
-
-
-def _lines_of_one(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return read_lines(spark, path).withColumn("index_file", F.lit(name))
-
-
 def _as_threshold(value: float | str) -> float:
     try:
         threshold = float(value)
@@ -202,13 +179,22 @@ def _check_paths(spark: SparkSession, input_path: str, output_path: str) -> None
             raise BuildError(f"writing {output_path}{suffix} would replace the input")
 
 
+def _check_list_lengths(postings: DataFrame, limit: int) -> None:
+    lengths = postings.groupBy("object_type").agg(list_bytes())
+    if too_long := lengths.where(F.col("list_bytes") > limit).first():
+        raise BuildError(
+            f"the list of {too_long.object_type!r} needs {too_long.list_bytes} bytes, which is too"
+            " much for one line; build a table instead"
+        )
+
+
 def _tally_files(spark: SparkSession, input_path: str, threshold: float | None) -> Tally:
     return Tally.of(spread(read_lines(spark, input_path), "line_id"), threshold).stored()
 
 
 def _set_aside(tally: Tally, output_path: str, strict: bool) -> DataFrame:
     """Write the rejected lines to the quarantine or, if ``strict``, abort on the first of them."""
-    rejected = tally.rejected(SCORED_REJECTS)
+    rejected = tally.rejected()
     if strict and (line := rejected.orderBy("line_id").first()):
         raise BuildError(f"{line.file_name} has a line of class {line.line_class}: {line.raw_line}")
     return store(rejected, output_path + QUARANTINE_SUFFIX)

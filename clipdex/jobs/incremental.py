@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clipdex.operators.joins import Lookup, join_lookup
 from clipdex.operators.postings import POSTING
 from clipdex.operators.records import UNKNOWN_DOCUMENT
-from clipdex.operators.tally import PLAIN_REJECTS, QUARANTINE_SCHEMA, SCORED_REJECTS, Tally
+from clipdex.operators.tally import QUARANTINE_SCHEMA, Tally
 from clipdex.sources.batch_table import BatchTable, by_key, latest
 
 _log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ class IncrementalIndex:
                 F.max("landed_at").alias("last_landed_at"),
             )
         )
-        self.quarantine.commit(last + 1, tally.rejected(SCORED_REJECTS))
+        self.quarantine.commit(last + 1, tally.rejected())
         self.merged_files.commit(last + 1, new_files.rows)
         progress("recorded the files")
         self.postings.commit(last + 1, additions)
@@ -129,7 +129,7 @@ class LatestRunIndex:
                 F.max("detector_run").alias("detector_run"),
             )
         )
-        self.quarantine.commit(batch, tally.rejected(PLAIN_REJECTS))
+        self.quarantine.commit(batch, tally.rejected())
         self.runs.commit(batch, delivered.rows)
         self.postings.commit(batch, upserts_and_deletes)
         return True

@@ -56,7 +56,8 @@ def widen_queries(queries: DataFrame, vectors: DataFrame, limit: int = 5) -> Dat
     query_words = word_postings(queries, "query_text", "query_id")
     asked = join_lookup(vectors, query_words.select("word").distinct(), ["word"], "semi")
     cosine = F.round(F.sum(F.col("weight") * F.col("related_weight")), _SIMILARITY_DECIMALS)
-    others = vectors.toDF("related_word", "neighbour", "related_weight")
+    # With each word's vector in one task, its products are summed where they are made.
+    others = vectors.toDF("related_word", "neighbour", "related_weight").repartition("related_word")
     similar = (
         join_lookup(others, asked, ["neighbour"])
         .where(F.col("word") != F.col("related_word"))

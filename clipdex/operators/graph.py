@@ -127,6 +127,8 @@ def _routes(edges: DataFrame, source: str, target: str) -> DataFrame:
     """The edges in one direction, cached by source, with those of a busy source salted."""
     spark = edges.sparkSession
     salts = F.ceil(F.col(f"{source}_degree") / rows_per_salt(spark))
+    # Spark does not merge the partitions of a cached table, and every move runs a task for each.
+    useful_tasks = spark.sparkContext.defaultParallelism + edges.count() // rows_per_salt(spark)
     return (
         edges.select(
             F.col(source).alias("source"),
@@ -134,7 +136,7 @@ def _routes(edges: DataFrame, source: str, target: str) -> DataFrame:
             F.col(target).alias("node"),
             F.col(f"{target}_degree").alias("degree"),
         )
-        .repartition(shuffle_partitions(spark), "source", "salt")
+        .repartition(min(useful_tasks, shuffle_partitions(spark)), "source", "salt")
         .persist()
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.functions.formats import is_unsafe_id, is_unsafe_type
@@ -26,6 +26,11 @@ def document_lists(
     )
 
 
+def list_bytes() -> Column:
+    """An aggregate: the bytes that a group's document ids take in a list, with one comma each."""
+    return F.zeroifnull(F.sum(F.octet_length("document_id") + 1)).alias("list_bytes")
+
+
 def lists_with_stats(postings: DataFrame, keys: Sequence[str] = ("object_type",)) -> DataFrame:
     """:func:`document_lists` plus ``avg_confidence`` and ``total_instances``.
 

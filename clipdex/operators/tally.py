@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clipdex.functions.confidence import as_indexed, reaches
 from clipdex.functions.record_rules import BAD_CONFIDENCE, GOOD, WRONG_SHAPE
-from clipdex.operators.postings import POSTING
+from clipdex.operators.postings import POSTING, list_bytes
 from clipdex.operators.records import parse_lines
 from clipdex.sources.workspace import checkpoint
 
@@ -28,10 +29,13 @@ class Tally:
 
     Parsing dominates the cost of a build, and the tally is far smaller than the lines. A job with
     several outputs therefore stores the tally and derives all of them from it.
+
+    ``all_list_bytes`` is an upper bound on the length of all document lists together.
     """
 
     rows: DataFrame
     by: tuple[str, ...]
+    all_list_bytes: float = math.inf
 
     @classmethod
     def of(
@@ -71,8 +75,10 @@ class Tally:
         return cls(rows, tuple(by))
 
     def stored(self) -> Tally:
-        """The same tally, computed now."""
-        return replace(self, rows=checkpoint(self.rows))
+        """The same tally, computed now, with ``all_list_bytes`` measured on the way."""
+        size = Observation()
+        rows = checkpoint(self.rows.observe(size, list_bytes()))
+        return replace(self, rows=rows, all_list_bytes=size.get["list_bytes"])
 
     def postings(self) -> DataFrame:
         """Every posting with its ``instances``, ``scored_instances`` and ``confidence_sum``."""
@@ -84,8 +90,8 @@ class Tally:
             *self.by, *POSTING, F.col("scored_instances").alias("instances"), "confidence_sum"
         )
 
-    def rejected(self, classes: Sequence[str], *keep: str) -> DataFrame:
-        """The lines of these classes, as a quarantine holds them."""
+    def rejected(self, classes: Sequence[str] = SCORED_REJECTS, *keep: str) -> DataFrame:
+        """The rejected lines, or only those of some classes, as a quarantine holds them."""
         return self.rows.where(F.col("rejected.line_class").isin(*classes)).select(
             *keep, "rejected.*"
         )

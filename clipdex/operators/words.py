@@ -16,9 +16,6 @@ from clipdex.operators.matching import ANY_TERM, asked_for, clause_terms, match
 from clipdex.operators.ordering import join_pieces, top_per_group
 from clipdex.sources.workspace import checkpoint
 
-# A block of the stored word index spans 2**20 consecutive text ids, so it takes at most 8 MB.
-_BLOCK_BITS = 20
-
 
 def word_counts(texts: DataFrame, text: str, *keep: str) -> DataFrame:
     """One row per text and distinct ``word``, with its ``occurrences``.
@@ -63,12 +60,14 @@ def word_postings(texts: DataFrame, text: str, *keep: str) -> DataFrame:
 def word_blocks(texts: DataFrame, text: str, text_id: str) -> DataFrame:
     """The word index as rows of ``word``, ``block`` and the ascending ``ids`` of its texts.
 
-    ``text_id`` must be a unique integer. A block is a fixed range of ids, which spreads a stop
-    word over many bounded rows and lets each task gather its ids before the shuffle.
+    A block is one shuffle partition's range of the unique ``text_id``, however sparse the ids are.
+    That spreads a stop word over many rows, and each is gathered where its texts are split into
+    words, so single postings are never shuffled.
     """
+    in_blocks = texts.repartitionByRange(text_id).withColumn("block", F.spark_partition_id())
     return (
-        word_postings(texts, text, text_id)
-        .groupBy("word", F.shiftright(text_id, _BLOCK_BITS).alias("block"))
+        word_postings(in_blocks, text, text_id, "block")
+        .groupBy("word", "block")
         .agg(F.sort_array(F.collect_list(text_id)).alias("ids"))
     )
 

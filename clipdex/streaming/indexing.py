@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipdex.operators.postings import POSTING
 from clipdex.operators.records import parse_lines, scored_pairs
-from clipdex.operators.tally import PLAIN_REJECTS, QUARANTINE_SCHEMA, Tally
+from clipdex.operators.tally import QUARANTINE_SCHEMA, Tally
 from clipdex.operators.words import word_counts
 from clipdex.sources.batch_table import BatchTable, by_key, latest
 from clipdex.streaming.base import StreamJob, cached, is_new_group, stamped
@@ -33,7 +33,7 @@ class PostingStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         tally = Tally.of(rows, by=["landed_at"]).stored()
         additions = tally.postings().withColumnRenamed("landed_at", "first_landed_at")
-        self.quarantine.commit(batch, tally.rejected(PLAIN_REJECTS))
+        self.quarantine.commit(batch, tally.rejected())
         self.postings.commit(batch, self.postings.merge(additions))
 
 

@@ -5,7 +5,8 @@ import gzip
 import pytest
 
 from clipdex.cli import main
-from clipdex.jobs.build import BuildError, build, build_table, open_index, read_index_with_stats
+from clipdex.jobs.build import BuildError, build, build_table
+from clipdex.jobs.load import open_index, read_index_with_stats
 from clipdex.sources.text_files import read_lines, write_index
 from tests.support import assert_rows, frame, record, settings, text_lines
 
@@ -31,7 +32,7 @@ def output(tmp_path):
 
 def test_plain_build_ignores_confidences_and_reports_its_figures(spark, source, output):
     steps = []
-    built = build(spark, source, output, 0.9, progress=steps.append)
+    built = build(spark, source, output, 0.9, max_list_bytes=6, progress=steps.append)
     assert text_lines(output) == ["car\td1,d2", "cat\td4", "dog\td3", "door\td2"]
     assert_rows(built.quarantine.select("line_class", "raw_line"), [("wrong_shape", "[1]")])
     totals = ("input_lines: 7", "total_pairs: 6", "unique_documents: 4")
@@ -71,6 +72,7 @@ def test_refused_builds_write_nothing(spark, tmp_path, source, output):
         "no input": lambda: build(spark, f"{source}/*.missing", output),
         "must be a number, not 'high'": lambda: build(spark, source, output, "high"),
         "must be a number, not 'nan'": lambda: build(spark, source, output, "nan"),
+        "'car' needs 6 bytes": lambda: build(spark, source, output, max_list_bytes=5),
         "would replace the input": lambda: build(spark, source, str(tmp_path)),
         r"a\.jsonl has a line of class wrong_shape": lambda: build(
             spark, source, output, strict=True

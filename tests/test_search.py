@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from clipdex.jobs.build import open_archive
+from clipdex.jobs.load import open_archive
 from clipdex.operators import search
 from clipdex.operators.archive import Archive, sorted_lists
 from clipdex.operators.calls import answer_calls

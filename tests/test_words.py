@@ -8,7 +8,7 @@ from clipdex.learning.related_words import word_vectors
 from clipdex.operators.words import word_blocks, word_counts, word_lists, word_positions
 from tests.support import assert_rows, frame, rows_of
 
-# Words that begin or end alike, letters of several bytes, and ids in different blocks.
+# Words that begin or end alike, letters of several bytes, and ids far apart.
 TEXTS = {
     -(2**40): "a",
     -1: "a aa a aaa aa ab b ba a",
@@ -46,17 +46,26 @@ def test_positions_count_from_one_in_reading_order(texts):
     assert_rows(word_positions(texts, "text", "text_id"), rows)
 
 
-def test_lists_ascend_as_numbers_across_blocks(texts):
+def test_lists_ascend_as_numbers_across_blocks(as_if_large, texts):
     holders = defaultdict(list)
     for text_id in sorted(WORDS):
         for word in set(WORDS[text_id]):
             holders[word].append(str(text_id))
     blocks = word_blocks(texts, "text", "text_id")
-    assert blocks.where("word = 'a'").count() == 5
+    assert blocks.where("word = 'a'").count() >= 5
     expected = [(word, len(ids), ",".join(ids)) for word, ids in holders.items()]
     assert_rows(word_lists(blocks), expected)
 
 
+@pytest.mark.parametrize("step", [1, 2**40])
+def test_a_stop_word_fills_one_block_per_partition_for_dense_and_sparse_ids(
+    spark, as_if_large, step
+):
+    texts = frame(spark, "text_id bigint, text string", [(n * step, "the") for n in range(400)])
+    sizes = [len(row.ids) for row in word_blocks(texts, "text", "text_id").collect()]
+    assert sizes == [50] * 8
+
+
 def test_a_vector_holds_the_neighbours_met_often_and_well_above_chance(spark):
     bodies = ["a b c d e", "x x y", "e a", "solo"] * 3 + ["a y"]
     meetings = Counter(

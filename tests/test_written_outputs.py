@@ -1,5 +1,6 @@
 """What the jobs leave on disk, beyond the rows that they return."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from clipdex.jobs import maintenance
 from clipdex.jobs.strict_feeds import build_feeds
 from clipdex.operators.archive import Archive
 from clipdex.plans import lines
-from clipdex.sources.workspace import shared_folder
+from clipdex.sources.workspace import checkpoint, save_step, shared_folder
 from tests.support import assert_rows, at, frame, record, rows_of, text_lines
 
 POSTINGS = "object_type string, document_id string"
@@ -102,6 +103,16 @@ def test_quarantine_holds_each_rejected_line_with_its_text(spark, awkward_dir, t
     assert_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("save", [checkpoint, save_step])
+def test_intermediate_results_go_to_the_configured_shared_folder(spark, save):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    assert shared.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert save(spark.range(5)).count() == 5
+    (written,) = set(shared.iterdir()) - before
+    assert list(written.glob("part-*"))
+
+
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
