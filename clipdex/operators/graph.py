@@ -44,17 +44,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Rows of (``node``, ``root``) that map nodes to the smallest node of their component.
 
     ``edges`` has two columns and no direction; the roots themselves get no row. In each pass every
-    node attaches to its smallest neighbour and the resulting trees shrink to their roots, so the
-    number of passes is logarithmic in the size of a component, whatever its diameter.
+    node takes its smallest neighbour as parent. The edge to that parent moves on to the
+    grandparent, and every other edge to the parents of its ends, until only stars are left. Paths
+    halve in each pass (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
+    Components", 2019).
     """
-    edges = save_step(_downward(edges))
-    roots = edges.limit(0).toDF("node", "root")
-    while not edges.isEmpty():
-        attached = edges.groupBy("high").agg(F.min("low"))
-        merged = Lookup(follow_chains(attached).select("node", "target"))
-        roots = save_step(_relabel(roots, "root", merged).union(merged.rows))
-        edges = save_step(_downward(_relabel(_relabel(edges, "high", merged), "low", merged)))
-    return roots
+    edges = save_step(_downward(edges).distinct())
+    while True:
+        # With a plain table on both sides, Spark splits the join of a hub by itself.
+        parents = save_step(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        is_tree_edge = F.col("low") == F.col("parent")
+        moved = (
+            edges.join(parents, "high")
+            .join(parents.toDF("low", "low_parent"), "low", "left")
+            .select(
+                F.when(is_tree_edge, F.col("high")).otherwise(F.col("parent")).alias("one"),
+                F.coalesce("low_parent", "low").alias("other"),
+                (~is_tree_edge | F.col("low_parent").isNotNull()).alias("has_moved"),
+            )
+        )
+        merged = _downward(moved).groupBy("high", "low").agg(F.bool_or("has_moved").alias("is_new"))
+        step = Lookup(merged, save_step, new_edges=F.count_if("is_new"))
+        edges = step.rows.drop("is_new")
+        if not step.figures["new_edges"]:
+            return edges.toDF("node", "root")
 
 
 def walk_from_type(
@@ -98,21 +111,10 @@ def walk_from_type(
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    """Distinct edges from the ``high`` node to the ``low`` one, without loops."""
-    ends = edges.columns
-    return (
-        edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-        .where(F.col("high") != F.col("low"))
-        .distinct()
-    )
-
-
-def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
-    return (
-        labels.join_to(rows, [column], "left", names=[column, "_label"])
-        .withColumn(column, F.coalesce("_label", column))
-        .select(*rows.columns)
-    )
+    """Turn the first two columns into a ``high`` node and a ``low`` one, and drop the loops."""
+    ends, others = edges.columns[:2], edges.columns[2:]
+    ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), *others)
+    return ordered.where(F.col("high") != F.col("low"))
 
 
 def _with_degrees(postings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Look-ups on whichever file system a path names, through the session's Hadoop client."""
+"""Calls to whichever file system a path names, through the session's Hadoop client."""
 
 from __future__ import annotations
 
@@ -31,6 +31,12 @@ def full_path(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and those above it, as far as they are missing."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
