@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from clipdex.functions import strict_json
 from clipdex.functions.evaluation import let
+from clipdex.functions.oversized_json import full_key, within_limits
 from clipdex.functions.text import DECIMAL_PATTERN, WHITE_SPACE, strip
 
 BLANK = "blank"
@@ -62,22 +63,29 @@ def ordinary_reading(parsed: Column, line: Column, scored: bool) -> Column:
 def careful_reading(line: Column, scored: bool) -> Column:
     """The reading of any stripped line."""
 
-    def of_marked(marked: Column) -> Column:
+    def of_marked(marked: Column, long_keys: Column) -> Column:
         record = strict_json.fields(marked, "meta", "types")
         return (
             F.when(marked.isNull(), _fault(MALFORMED))
             .when(~strict_json.is_object(marked), _fault(WRONG_SHAPE))
-            .otherwise(let(record, lambda parsed: _of_record(parsed, scored)))
+            .otherwise(let(record, lambda parsed: _of_record(parsed, long_keys, scored)))
         )
 
-    return F.when(line != "", let(strict_json.mark(line), of_marked)).otherwise(_fault(BLANK))
+    def of_readable(readable: Column) -> Column:
+        marked = strict_json.mark(readable["text"])
+        return let(marked, lambda text: of_marked(text, readable["long_keys"]))
 
+    return F.when(line != "", let(within_limits(line), of_readable)).otherwise(_fault(BLANK))
 
-def _of_record(record: Column, scored: bool) -> Column:
+
+def _of_record(record: Column, long_keys: Column, scored: bool) -> Column:
     meta, types = (
         F.coalesce(strict_json.field(record, name), F.lit("{}")) for name in ("meta", "types")
     )
-    meta_keys = F.transform(F.map_keys(strict_json.entries(meta)), strict_json.unmark)
+    meta_keys = F.transform(
+        F.map_keys(strict_json.entries(meta)),
+        lambda key: full_key(strict_json.unmark(key), long_keys),
+    )
 
     def of_objects(objects: Column) -> Column:
         object_types = F.transform(strict_json.field(objects, "type"), _object_type)

@@ -22,7 +22,9 @@ from clipdex.functions.evaluation import let
 
 _MARK = " "
 _STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+_NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+
+OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error", **_NO_LIMITS}
 
 
 def parse_enclosed(text: Column, schema: DataType) -> Column:
@@ -32,7 +34,7 @@ def parse_enclosed(text: Column, schema: DataType) -> Column:
     """
     enclosed = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
     envelope = StructType().add("values", ArrayType(schema)).add("error", StringType())
-    return F.from_json(enclosed, envelope, _OPTIONS)
+    return F.from_json(enclosed, envelope, OPTIONS)
 
 
 def sole_object(parsed: Column, text: Column) -> tuple[Column, Column]:
@@ -43,6 +45,13 @@ def sole_object(parsed: Column, text: Column) -> tuple[Column, Column]:
     return F.get(parsed["values"], 0), _holds_one_value(parsed) & ~is_doubtful
 
 
+def is_well_formed(text: Column) -> Column:
+    """Whether the text's first value is valid. The parser only skips it, and so at any depth."""
+    enclosed = F.concat(F.lit('{"skipped":'), text, F.lit("}"))
+    parsed = F.from_json(enclosed, "error string", OPTIONS)
+    return parsed["error"].isNull() & ~_has_loose_infinity(text)
+
+
 def mark(text: Column) -> Column:
     """Mark a text; null unless it is exactly one JSON value. NaN and Infinity are numbers."""
     without_nulls = F.regexp_replace(text, rf'"{_STRING_CONTENT}"|null(?!\s*:)', '"$1"')
@@ -59,7 +68,7 @@ def mark(text: Column) -> Column:
 def fields(marked: Column, *names: str) -> Column:
     """The named fields of a marked object, each as marked text. Read them with :func:`field`."""
     schema = StructType([StructField(_MARK + name, StringType()) for name in names])
-    return F.from_json(marked, schema, _OPTIONS)
+    return F.from_json(marked, schema, OPTIONS)
 
 
 def field(parsed: Column, name: str) -> Column:
@@ -69,7 +78,7 @@ def field(parsed: Column, name: str) -> Column:
 
 def entries(marked: Column) -> Column:
     """All entries of a marked object in written order, repeated keys included."""
-    return F.from_json(marked, MapType(StringType(), StringType()), _OPTIONS)
+    return F.from_json(marked, MapType(StringType(), StringType()), OPTIONS)
 
 
 def is_string(value: Column) -> Column:

@@ -178,6 +178,33 @@ def test_skipping_confidences_changes_only_the_class_bad_confidence(spark):
     assert_rows(plain.drop("confidences"), scored.drop("confidences").collect())
 
 
+@pytest.mark.parametrize("scored", [False, True])
+def test_oversized_records_are_read_like_any_other(spark, scored):
+    def line(key="d", value="1", confidence="1"):
+        return '{"meta": {"%s": %s}, "types": {"o": {"type": "car", "confidence": %s}}}' % (
+            key, value, confidence
+        )
+
+    long_key, deep = "k" * 60_000, '[{"a": ' * 1100 + "%s" + "}]" * 1100
+    expected = {
+        line(value=f'"{"x" * 21_000_000}"'): "d",
+        line(confidence="0." + "7" * 1200): "d",
+        line(confidence="7" * 1200): "d",
+        line(key=rf"\u00e9{long_key}"): f"é{long_key}",
+        line(value=f'{{"{long_key}" : null}}'): "d",
+        line(value=deep % '[1, "]", null]'): "d",
+        line(key=rf"\q{long_key}"): None,
+        line(value=deep % "[1,]"): None,
+        line(value=deep % '"raw\ttab"'): None,
+        line(value=deep % "1") + ', "x": 1': None,
+    }
+    rows = parse_lines(frame(spark, "raw_line string", zip(expected)), scored=scored)
+    assert rows.select("line_class", "document_id", "object_types").collect() == [
+        ("good", document, ["car"]) if document else ("malformed", None, None)
+        for document in expected.values()
+    ]
+
+
 def _random_record(random):
     values = ['"a"', '"a\\"b"', '"\\\\"', '"null"', '"{}"', '"1e3"']
     values += ["0.5", "0", "NaN", "null", "true"]
