@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clipdex.learning.labels import is_before, labels, split_labels
 from clipdex.learning.logistic import fit_probability
 from clipdex.operators.detections import once, rated
-from clipdex.operators.joins import Lookup, join_lookup
+from clipdex.operators.joins import Lookup
 from clipdex.operators.postings import POSTING
 from clipdex.sources.workspace import checkpoint
 
@@ -83,7 +83,7 @@ def _surroundings(detections: DataFrame) -> DataFrame:
         summary = places.groupBy(*keys).agg(
             size.alias(f"{name}_size"), (F.sum("confidence_sum") / size).alias(f"{name}_confidence")
         )
-        described = join_lookup(described, summary, keys)
+        described = Lookup(summary).join_to(described, keys, keyed_like=places)
     return described
 
 

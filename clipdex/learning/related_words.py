@@ -19,29 +19,31 @@ from clipdex.operators.ordering import top_per_group
 from clipdex.operators.words import word_postings
 from clipdex.sources.workspace import checkpoint
 
-# A neighbour describes a word if they met this often, and twice as often as chance would have it.
-_MIN_MEETINGS = 3
-_MIN_INFORMATION = math.log(2)
-
 # Added to every squared length, so that a word with very few neighbours resembles nothing closely.
 _DOUBT = 10.0
 
 _SIMILARITY_DECIMALS = 9
 
 
-def word_vectors(texts: DataFrame, text: str, window: int = 4) -> DataFrame:
-    """Rows of (``word``, ``neighbour``, ``weight``); no word's vector is longer than 1."""
+def word_vectors(
+    texts: DataFrame, text: str, window: int = 4, min_meetings: int = 3, min_lift: float = 2.0
+) -> DataFrame:
+    """Rows of (``word``, ``neighbour``, ``weight``); no word's vector is longer than 1.
+
+    All meetings are counted. A neighbour then describes a word if they met ``min_meetings`` times,
+    and ``min_lift`` times as often as chance would have it.
+    """
     sequences = texts.select(pinned(words(text)).alias("sequence"))
     totals = Lookup(_neighbour_totals(sequences, window), everything=F.sum("total"))
-    pairs = checkpoint(_meetings(sequences, window).where(F.col("meetings") >= _MIN_MEETINGS))
+    pairs = met = checkpoint(_meetings(sequences, window).where(F.col("meetings") >= min_meetings))
     for role in ("word", "neighbour"):
-        pairs = totals.join_to(pairs, [role], names=[role, f"{role}_total"])
+        pairs = totals.join_to(pairs, [role], names=[role, f"{role}_total"], keyed_like=met)
 
     by_chance = F.col("word_total") / totals.figures["everything"] * F.col("neighbour_total")
     informative = checkpoint(
         pairs.select(
             "word", "neighbour", F.log(F.col("meetings") / by_chance).alias("information")
-        ).where(F.col("information") >= _MIN_INFORMATION)
+        ).where(F.col("information") >= math.log(min_lift))
     )
     lengths = informative.groupBy("word").agg(
         F.sqrt(F.sum(F.col("information") ** 2) + _DOUBT).alias("length")

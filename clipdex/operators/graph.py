@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipdex.operators.joins import Lookup, join_lookup, rows_per_salt, shuffle_partitions
+from clipdex.operators.joins import Lookup, rows_per_salt, shuffle_partitions
 from clipdex.sources.workspace import checkpoint, save_step
 
 # A walk's plan is cut after this many moves, which keeps planning time and recovery short.
@@ -121,7 +121,7 @@ def _with_degrees(postings: DataFrame) -> DataFrame:
     edges = postings
     for side in postings.columns:
         degrees = postings.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        edges = join_lookup(edges, degrees, [side])
+        edges = Lookup(degrees).join_to(edges, [side], keyed_like=postings)
     return checkpoint(edges)
 
 

@@ -23,6 +23,9 @@ _DEFAULT_ROWS_PER_SALT = 1_000_000
 # Key sizes are estimated from as many rows as let a key that fills one salt show up this often.
 _SIGHTINGS_PER_SALT = 10_000
 
+# Every salt repeats a key's lookup rows, and more than a few per partition balance no better.
+_SALTS_PER_PARTITION = 8
+
 _FIELD_BYTES = 8
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -58,11 +61,13 @@ class Lookup:
         keys: Sequence[str],
         how: str = "inner",
         names: Sequence[str] = (),
+        keyed_like: DataFrame | None = None,
     ) -> DataFrame:
         """``facts.join(lookup, keys, how)`` for inner, left, semi and anti joins.
 
-        ``names`` renames the lookup's columns for this join. A stream of facts cannot be counted
-        in advance, so it is never salted.
+        ``names`` renames the lookup's columns for this join. Where the facts come out of other
+        joins, ``keyed_like`` names stored rows with the same keys, to find the heavy ones in. A
+        stream of facts cannot be counted in advance, so it is never salted.
         """
         keys = list(keys)
         # A checkpoint's columns pass for those of its source until they are named anew.
@@ -71,7 +76,8 @@ class Lookup:
             return facts.join(F.broadcast(rows), keys, how)
         if facts.isStreaming:
             return _shuffled_join(facts, rows, keys, how)
-        return _salted_join(facts, rows, keys, how)
+        heavy = _heavy_keys(facts if keyed_like is None else keyed_like, rows, keys)
+        return _salted_join(facts, rows, heavy, keys, how)
 
 
 def join_lookup(
@@ -96,9 +102,10 @@ def _shuffled_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: st
     return facts.join(lookup.hint("merge"), keys, how)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, heavy: DataFrame, keys: list[str], how: str
+) -> DataFrame:
     """Spread the facts of each heavy key over several salts and repeat its lookup rows for each."""
-    heavy = _heavy_keys(facts, lookup, keys)
     if heavy.isEmpty():
         return _shuffled_join(facts, lookup, keys, how)
 
@@ -122,6 +129,7 @@ def _heavy_keys(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFra
     nothing that matters: a key further down yields less than a partition's fair share.
     """
     spark = facts.sparkSession
+    partitions = shuffle_partitions(spark)
     share = min(1.0, _SIGHTINGS_PER_SALT / rows_per_salt(spark))
 
     def sightings(rows: DataFrame, is_fact: bool) -> DataFrame:
@@ -139,7 +147,8 @@ def _heavy_keys(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFra
         .agg(salts.alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
-        .limit(shuffle_partitions(spark))
+        .limit(partitions)
+        .withColumn("_salts", F.least("_salts", F.lit(_SALTS_PER_PARTITION * partitions)))
     )
 
 

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clipdex.sources.filesystem import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -26,22 +35,42 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_passing_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, into the shared folder."""
+    if _passing_folder.get():
+        return save_step(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def save_step(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, for the state of a loop.
+    """Like :func:`checkpoint`, but as a Parquet table, whose readers prune columns and rows.
 
-    A checkpoint inherits its plan's size estimate, which a self-join squares on every pass until
-    planning stalls. A written table starts again from its real size.
+    A checkpoint inherits its plan's size estimate, which a self-join squares on every pass of a
+    loop until planning stalls. A written table starts again from its real size.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what this thread saves during the block in a new folder, which goes when it ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(token)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at once, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

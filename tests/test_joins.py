@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clipdex.operators.joins import ROWS_PER_SALT_SETTING, Lookup, join_lookup
+from clipdex.operators.joins import ROWS_PER_SALT_SETTING, Lookup, join_lookup, shuffle_partitions
 from clipdex.sources.workspace import checkpoint
-from tests.support import assert_rows, frame, largest_task_share, rows_of, settings
+from tests.support import assert_rows, frame, largest_task_share, rows_of, rows_shuffled, settings
 
 
 @pytest.fixture
@@ -41,6 +41,12 @@ def test_a_key_with_few_facts_but_many_partners_is_salted(spark, as_if_large, fa
         assert largest_task_share(join_lookup(facts, partners, ["key"])) < 1 / 3
 
 
+def test_the_copies_of_a_keys_lookup_rows_are_bounded_by_the_partitions(spark, as_if_large):
+    side = spark.range(3000).select(F.lit("hot").alias("key"), "id")
+    moved = rows_shuffled(spark, lambda: join_lookup(side, side, ["key"], "semi").collect())
+    assert moved < 3000 * 10 * shuffle_partitions(spark)
+
+
 def test_a_hot_key_is_found_from_estimated_sizes_and_no_row_is_lost(spark, as_if_large, lookup):
     key = F.when(F.col("id") >= 1000, "hot").otherwise("a").alias("key")
     with settings(spark, {ROWS_PER_SALT_SETTING: "20000"}):
