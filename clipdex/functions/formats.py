@@ -15,6 +15,7 @@ STATS_COLUMNS = ("object_type", "documents", "avg_confidence", "total_instances"
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _CSV_FIELD = rf'(?:{_QUOTED}|[^,"]++)*+'
 _STAND_IN = "\N{REPLACEMENT CHARACTER}"
+_CLOSING_FIELD = "\t-"
 
 
 def split_ids(documents: Column) -> Column:
@@ -32,18 +33,44 @@ def is_unsafe_id(value: Column) -> Column:
     return is_unsafe_type(value) | value.contains(",")
 
 
-def index_line(*fields: Column) -> Column:
-    """The fields joined by TABs.
+def plain_spelling(value: Column) -> Column:
+    """Types or ids as an unquoted file holds them: TABs and line breaks become U+FFFD.
 
-    The format has no escapes. Characters that would damage other postings become U+FFFD: TABs
-    and line breaks, and leading white space, without which ' door' would overwrite 'door'.
+    The format has no escapes, and these characters would damage the postings around them.
+    """
+    return F.regexp_replace(value, "[\t\r\n]", _STAND_IN)
+
+
+def quoted_spelling(value: Column) -> Column:
+    """:func:`plain_spelling` for CSV writers, which one quote would make enclose a whole list."""
+    return F.regexp_replace(value, '[\t\r\n"]', _STAND_IN)
+
+
+def first_field(object_type: Column) -> Column:
+    """A type made fit to start a line, which loading strips.
 
-    Readers drop a byte order mark that starts a file. A space, which loading strips, shields it.
+    Leading white space becomes U+FFFD, lest ' door' overwrite 'door'. Readers drop a byte order
+    mark that starts a file, so a space shields it.
     """
-    line = F.concat_ws("\t", *(F.regexp_replace(field, "[\t\r\n]", _STAND_IN) for field in fields))
-    line = F.regexp_replace(line, rf"\A[{WHITE_SPACE}]", _STAND_IN)
-    shield = F.when(fields[0].startswith("\N{BYTE ORDER MARK}"), " ").otherwise("")
-    return F.concat(shield, line).alias("line")
+    shield = F.when(object_type.startswith("\N{BYTE ORDER MARK}"), " ").otherwise("")
+    return F.concat(shield, F.regexp_replace(object_type, rf"\A[{WHITE_SPACE}]", _STAND_IN))
+
+
+def index_line(object_type: Column, *fields: Column) -> Column:
+    """A type and further fields, joined by TABs. The last is a list in :func:`plain_spelling`.
+
+    Loading strips a line, so a list that is null or ends in white space is followed by a field
+    that loading ignores. The list of just the empty id is written as a comma.
+    """
+    *middle, documents = fields
+    ending = (
+        F.when(documents == "", ",")
+        .when(documents.isNull() | (strip(F.substring(documents, -1, 1)) == ""), _CLOSING_FIELD)
+        .otherwise("")
+    )
+    start = F.concat_ws("\t", first_field(plain_spelling(object_type)), *middle, F.lit(""))
+    line = F.concat_ws("", start, documents, ending)
+    return F.when(object_type.isNotNull(), line).otherwise("").alias("line")
 
 
 def csv_fields(line: Column) -> Column:

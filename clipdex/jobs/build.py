@@ -4,37 +4,46 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipdex.functions.formats import STATS_COLUMNS, plain_spelling, quoted_spelling
+from clipdex.jobs.stored_index import CHUNKS_SUFFIX, POSTINGS_SUFFIX, StoredIndex
 from clipdex.operators.line_reports import type_distribution
 from clipdex.operators.postings import (
     POSTING,
+    SCORE_SUMS,
     document_lists,
-    list_bytes,
-    lists_with_stats,
     preview,
     safe_postings,
+    statistics,
     unsafe_postings,
 )
 from clipdex.operators.tally import Tally
 from clipdex.sources.filesystem import exists, full_path, reaches_into
 from clipdex.sources.tables import clustered, spread, store
 from clipdex.sources.text_files import read_lines, write_index, write_quoted_index, write_stats
-from clipdex.sources.workspace import checkpoint
+from clipdex.sources.workspace import side_by_side
 
 # The folders written beside an index are named by appending these to its path.
 STATS_SUFFIX = "_with_stats"
 QUARANTINE_SUFFIX = "_quarantine"
 UNSAFE_SUFFIX = "_unsafe"
-
-# Spark cannot hold a row of 2 GiB or more.
-MAX_LIST_BYTES = 2_000_000_000
-
-_PREVIEW_WIDTH = 80
+REPORT_SUFFIX = "_report"
+PREVIEW_SUFFIX = "_preview"
+_SUFFIXES = (
+    "",
+    STATS_SUFFIX,
+    QUARANTINE_SUFFIX,
+    UNSAFE_SUFFIX,
+    REPORT_SUFFIX,
+    PREVIEW_SUFFIX,
+    POSTINGS_SUFFIX,
+    CHUNKS_SUFFIX,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -45,29 +54,28 @@ class BuildError(Exception):
 
 @dataclass(frozen=True)
 class Build:
-    """A finished build: the ``index`` as written, the lines set aside, and the input's tally."""
+    """A finished build.
+
+    ``index`` has a row per type, rendered on demand from what is ``stored``, and ``preview`` is its
+    first 20 rows, uncut. ``report`` is one row with the input's totals and its ``commonest_types``.
+    """
 
     index: DataFrame
+    preview: DataFrame
+    stored: StoredIndex
+    report: DataFrame
     quarantine: DataFrame
-    tally: Tally
 
     def summary(self) -> str:
-        """A preview of the index, the input's totals and its commonest types, as text."""
-        beginning = F.left("documents", F.lit(_PREVIEW_WIDTH))
-        shown = preview(self.index.withColumn("documents", beginning))
-        totals = self.tally.report().first().asDict()
-        commonest = type_distribution(self.tally.postings())
+        """The report as text."""
+        totals = self.report.first().asDict()
+        commonest = totals.pop("commonest_types")
         return "\n".join(
             [
-                "First index rows:",
-                *(
-                    f"  {row.object_type} ({row.document_count}): {row.documents}"
-                    for row in shown.collect()
-                ),
                 "Totals:",
                 *(f"  {name}: {value}" for name, value in totals.items()),
                 "Most frequent types:",
-                *(f"  {row.object_type}: {row.pair_count}" for row in commonest.collect()),
+                *(f"  {row.object_type}: {row.pair_count}" for row in commonest),
             ]
         )
 
@@ -81,54 +89,52 @@ def build(
     *,
     strict: bool = False,
     safe_only: bool = False,
-    max_list_bytes: int = MAX_LIST_BYTES,
     progress: Callable[[str], None] = _log.info,
 ) -> Build:
     """Index the JSON lines of a file, folder or glob, replacing any earlier output.
 
-    The plain build indexes every typed object and reports a :meth:`Build.summary`. ``with_stats``
-    indexes only objects that reach ``min_confidence``, and first writes a statistics folder.
+    The plain build indexes every typed object. ``with_stats`` indexes only objects that reach
+    ``min_confidence``, and also writes a statistics folder.
+
+    The quarantine, a :class:`StoredIndex` and the report come first, and hold at any size. The text
+    folders with one line per type come last, because Spark cannot write a line of 2 GB. If that
+    fails, the stored postings can be searched all the same.
 
     Blank and malformed lines are skipped. Other unusable lines go to a quarantine folder or, if
     ``strict``, abort the build before it writes anything. ``safe_only`` sets aside the postings
     that a text index cannot carry. ``progress`` is told of each finished step.
 
-    If some type's list would be longer than ``max_list_bytes``, nothing is written. Such an input
-    needs :func:`build_table`.
-
     Every folder is rebuilt from the input alone, so a stopped build is simply started again.
     """
     threshold = _as_threshold(min_confidence)
     output_path = full_path(spark, output_path)
-    _check_paths(spark, input_path, output_path)
+    check_paths(spark, input_path, (output_path + suffix for suffix in _SUFFIXES))
     if threshold and not with_stats:
         _log.warning("the confidence threshold applies only to the build with statistics")
 
-    tally = _tally_files(spark, input_path, threshold if with_stats else None)
-    postings = tally.scored_postings() if with_stats else tally.postings()
-    if tally.all_list_bytes > max_list_bytes:
-        _check_list_lengths(postings, max_list_bytes)
-    quarantine = _set_aside(tally, output_path, strict)
-    progress("wrote the quarantine")
-
+    tally = _tally_files(spark, input_path, threshold if with_stats else None, strict)
+    postings = _indexed(tally, with_stats)
     if safe_only:
         store(unsafe_postings(postings), output_path + UNSAFE_SUFFIX)
         postings = safe_postings(postings)
+    stored, report, quarantine = side_by_side(
+        spark,
+        lambda: StoredIndex.write(postings, output_path, SCORE_SUMS if with_stats else ()),
+        lambda: store(_report(tally), output_path + REPORT_SUFFIX),
+        lambda: store(tally.rejected(), output_path + QUARANTINE_SUFFIX),
+    )
+    progress("stored the postings, the report and the quarantine")
 
     if with_stats:
-        index = checkpoint(lists_with_stats(postings))
-        write_stats(index, output_path + STATS_SUFFIX)
+        lists = statistics(stored.lists(quoted_spelling))
+        write_stats(lists, output_path + STATS_SUFFIX)
         progress("wrote the statistics")
-        write_quoted_index(index, output_path)
+        write_quoted_index(lists, output_path)
     else:
-        index = checkpoint(document_lists(postings))
-        write_index(index, output_path)
+        write_index(stored.lists(plain_spelling), output_path)
     progress("wrote the index")
-
-    finished = Build(index, quarantine, tally)
-    if not with_stats:
-        progress(finished.summary())
-    return finished
+    index = _index_rows(stored.lists())
+    return Build(index, preview_table(stored.postings), stored, report, quarantine)
 
 
 def build_table(
@@ -150,15 +156,31 @@ def build_table(
     """
     threshold = None if min_confidence is None else _as_threshold(min_confidence)
     output_path = full_path(spark, output_path)
-    _check_paths(spark, input_path, output_path)
+    check_paths(spark, input_path, [output_path, output_path + QUARANTINE_SUFFIX])
+
+    tally = _tally_files(spark, input_path, threshold, strict)
+    store(tally.rejected(), output_path + QUARANTINE_SUFFIX)
+    return store(clustered(_indexed(tally, threshold is not None), POSTING), output_path)
 
-    tally = _tally_files(spark, input_path, threshold)
-    _set_aside(tally, output_path, strict)
-    if threshold is None:
-        postings = tally.postings().select(*POSTING, "instances")
-    else:
-        postings = tally.scored_postings()
-    return store(clustered(postings, POSTING), output_path)
+
+def preview_table(postings: DataFrame, rows: int = 20) -> DataFrame:
+    """The first index rows of a posting table, uncut, with statistics if it has confidences.
+
+    Nothing is computed until the rows are used, and then no list but theirs.
+    """
+    first_types = preview(postings.select("object_type").distinct(), rows)
+    shown = postings.where(F.col("object_type") <= first_types.agg(F.max("object_type")).scalar())
+    sums = SCORE_SUMS if "confidence_sum" in postings.columns else ()
+    return preview(_index_rows(document_lists(shown, sums=sums)), rows)
+
+
+def check_paths(spark: SparkSession, input_path: str, outputs: Iterable[str]) -> None:
+    """Refuse a build whose input is missing, or lies in one of the folders that it replaces."""
+    if not exists(spark, input_path):
+        raise BuildError(f"no input at {input_path}")
+    for output in outputs:
+        if reaches_into(spark, input_path, output):
+            raise BuildError(f"writing {output} would replace the input")
 
 
 def _as_threshold(value: float | str) -> float:
@@ -171,30 +193,24 @@ def _as_threshold(value: float | str) -> float:
     return threshold
 
 
-def _check_paths(spark: SparkSession, input_path: str, output_path: str) -> None:
-    if not exists(spark, input_path):
-        raise BuildError(f"no input at {input_path}")
-    for suffix in ("", STATS_SUFFIX, QUARANTINE_SUFFIX, UNSAFE_SUFFIX):
-        if reaches_into(spark, input_path, output_path + suffix):
-            raise BuildError(f"writing {output_path}{suffix} would replace the input")
+def _tally_files(spark: SparkSession, path: str, threshold: float | None, strict: bool) -> Tally:
+    tally = Tally.of(spread(read_lines(spark, path), "line_id"), threshold).stored()
+    if strict and (line := tally.rejected().orderBy("line_id").first()):
+        raise BuildError(f"{line.file_name} has a line of class {line.line_class}: {line.raw_line}")
+    return tally
 
 
-def _check_list_lengths(postings: DataFrame, limit: int) -> None:
-    lengths = postings.groupBy("object_type").agg(list_bytes())
-    if too_long := lengths.where(F.col("list_bytes") > limit).first():
-        raise BuildError(
-            f"the list of {too_long.object_type!r} needs {too_long.list_bytes} bytes, which is too"
-            " much for one line; build a table instead"
-        )
+def _indexed(tally: Tally, scored: bool) -> DataFrame:
+    return tally.scored_postings() if scored else tally.postings().select(*POSTING, "instances")
 
 
-def _tally_files(spark: SparkSession, input_path: str, threshold: float | None) -> Tally:
-    return Tally.of(spread(read_lines(spark, input_path), "line_id"), threshold).stored()
+def _index_rows(lists: DataFrame) -> DataFrame:
+    if "confidence_sum" in lists.columns:
+        return statistics(lists).select(*STATS_COLUMNS)
+    return lists.select("object_type", "documents")
 
 
-def _set_aside(tally: Tally, output_path: str, strict: bool) -> DataFrame:
-    """Write the rejected lines to the quarantine or, if ``strict``, abort on the first of them."""
-    rejected = tally.rejected()
-    if strict and (line := rejected.orderBy("line_id").first()):
-        raise BuildError(f"{line.file_name} has a line of class {line.line_class}: {line.raw_line}")
-    return store(rejected, output_path + QUARANTINE_SUFFIX)
+def _report(tally: Tally) -> DataFrame:
+    entry = F.struct(-F.col("pair_count"), F.struct("object_type", "pair_count").alias("type"))
+    commonest = type_distribution(tally.postings()).agg(F.sort_array(F.collect_list(entry))["type"])
+    return tally.report().withColumn("commonest_types", commonest.scalar())

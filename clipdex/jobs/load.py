@@ -17,9 +17,9 @@ def open_index(spark: SparkSession, path: str) -> Archive:
     return Archive.load(_lines_of_one(spark, path, path))
 
 
-def open_archive(spark: SparkSession, path: str) -> Archive:
+def open_archive(spark: SparkSession, path: str, line_end: str | None = None) -> Archive:
     """Load every file of a folder or glob as an index of its own, named by the file's URI."""
-    return Archive.load(read_lines(spark, path, file_column="index_file"))
+    return Archive.load(read_lines(spark, path, "index_file", line_end))
 
 
 def read_index_with_stats(spark: SparkSession, path: str) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clipdex.functions.formats import plain_spelling
+from clipdex.jobs.stored_index import StoredIndex
 from clipdex.operators.archive import Archive
 from clipdex.operators.changes import renamed_postings, resolve_renames, without_removed
 from clipdex.operators.packing import number_documents, pack
-from clipdex.operators.postings import POSTING, chunked_lists, extend_lists
+from clipdex.operators.postings import POSTING, chunked_lists, merge_postings
+from clipdex.sources.filesystem import full_path
 from clipdex.sources.tables import clustered, store
 from clipdex.sources.text_files import write_index, write_index_chunks
 from clipdex.sources.workspace import checkpoint
@@ -33,7 +36,7 @@ def publish_table(postings: DataFrame, name: str, path: str) -> DataFrame:
 def export_chunks(postings: DataFrame, path: str, chunk_size: int = 500) -> DataFrame:
     """Write distinct postings as text lines of bounded length, and return the chunks."""
     chunks = checkpoint(chunked_lists(postings, chunk_size))
-    write_index_chunks(chunks, path)
+    write_index_chunks(_respelled(chunks), path)
     return chunks
 
 
@@ -46,10 +49,26 @@ def export_packed(archive: Archive, output_dir: str) -> tuple[DataFrame, DataFra
 
 
 def extend_archive(archive: Archive, new_postings: DataFrame, path: str) -> DataFrame:
-    """Write one index that holds the whole archive and the new postings, and return its rows."""
-    index = checkpoint(extend_lists(archive.entries(), new_postings))
-    write_index(index, path)
-    return index
+    """Write one index that holds the whole archive and the new postings.
+
+    As in a build, a :class:`StoredIndex` comes first and the lines last. Returns for each type its
+    ``old_count``, ``added_count`` and ``documents``. A type without documents keeps its line.
+    """
+    path = full_path(new_postings.sparkSession, path)
+    merged = checkpoint(merge_postings(archive.entries(), new_postings))
+    has_document = F.col("document_id").isNotNull()
+    stored = StoredIndex.write(merged.where(has_document), path, ["added_count"])
+    bare_types = (
+        merged.where(~has_document).select("object_type").join(stored.chunks, "object_type", "anti")
+    )
+
+    def with_bare_types(lists: DataFrame) -> DataFrame:
+        return lists.unionByName(bare_types, allowMissingColumns=True)
+
+    write_index(with_bare_types(stored.lists(plain_spelling)), path)
+    old_count = (F.col("document_count") - F.col("added_count")).alias("old_count")
+    lists = stored.lists().select("object_type", old_count, "added_count", "documents")
+    return with_bare_types(lists).fillna({"old_count": 0, "added_count": 0, "documents": ""})
 
 
 def remove_documents(archive: Archive, changes: DataFrame, output_dir: str) -> DataFrame:
@@ -64,7 +83,7 @@ def remove_documents(archive: Archive, changes: DataFrame, output_dir: str) -> D
         .where(F.col("types_left") == 0)
     )
     content = lists.dropna(subset="documents").unionByName(emptied, allowMissingColumns=True)
-    write_index(content.hint("rebalance", "index_file"), output_dir, ["index_file"])
+    write_index(_respelled(content).hint("rebalance", "index_file"), output_dir, ["index_file"])
     return lists
 
 
@@ -75,3 +94,7 @@ def apply_renames(archive: Archive, changes: DataFrame, path: str) -> DataFrame:
     store(renamed_postings(postings, renames).sortWithinPartitions(*POSTING), path)
     type_counts = postings.groupBy("document_id").agg(F.count("*").alias("type_count"))
     return renames.join(type_counts, "document_id", "left").fillna({"type_count": 0})
+
+
+def _respelled(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("documents", plain_spelling(F.col("documents")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipdex.functions.formats import plain_spelling, quoted_spelling
 from clipdex.operators.joins import join_lookup
 from clipdex.operators.postings import lists_with_stats
 from clipdex.operators.tally import PLAIN_REJECTS, SCORED_REJECTS, Tally
@@ -51,8 +52,10 @@ def build_feeds(lines: DataFrame, output_dir: str) -> DataFrame:
         .unionByName(sizes.where(F.col("postings") == 0).select(*_BUILD), allowMissingColumns=True)
         .hint("rebalance", *_BUILD)
     )
-    write_stats(published.where(F.col("build_mode") == "stats"), f"{output_dir}/stats", ["feed"])
-    write_index(published, f"{output_dir}/index", _BUILD)
+    quoted = published.withColumn("documents", quoted_spelling(F.col("documents")))
+    plain = published.withColumn("documents", plain_spelling(F.col("documents")))
+    write_stats(quoted.where(F.col("build_mode") == "stats"), f"{output_dir}/stats", ["feed"])
+    write_index(plain, f"{output_dir}/index", _BUILD)
 
     return (
         sizes.withColumn("status", F.lit("completed"))

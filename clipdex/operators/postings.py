@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.functions.formats import is_unsafe_id, is_unsafe_type
 from clipdex.operators.joins import join_lookup
-from clipdex.operators.ordering import cut_into_chunks, join_sorted
+from clipdex.operators.ordering import cut_into_chunks, join_pieces, join_sorted
 
 POSTING = ("object_type", "document_id")
+SCORE_SUMS = ("instances", "confidence_sum")
+
+CHUNK_IDS = 10_000
 
 
 def document_lists(
@@ -26,25 +29,55 @@ def document_lists(
     )
 
 
-def list_bytes() -> Column:
-    """An aggregate: the bytes that a group's document ids take in a list, with one comma each."""
-    return F.zeroifnull(F.sum(F.octet_length("document_id") + 1)).alias("list_bytes")
+def list_chunks(postings: DataFrame, sums: Sequence[str] = (), size: int = CHUNK_IDS) -> DataFrame:
+    """Each type's sorted list in pieces of at most ``size`` ids, from a single range sort.
 
+    Returns ``object_type``, the ``first_document``, by which a type's chunks follow each other,
+    ``document_count``, ``documents`` and the chunk's total of each column in ``sums``.
+    """
+    chunk = F.call_function("div", F.monotonically_increasing_id(), F.lit(size))
+    return (
+        postings.select(*POSTING, *sums)
+        .repartitionByRange(*POSTING)
+        .sortWithinPartitions(*POSTING)
+        .withColumn("_chunk", chunk)
+        .groupBy("object_type", "_chunk")
+        .agg(
+            F.sort_array(F.collect_list("document_id")).alias("_ids"),
+            *(F.sum(column).alias(column) for column in sums),
+        )
+        .select(
+            "object_type",
+            F.col("_ids")[0].alias("first_document"),
+            F.size("_ids").alias("document_count"),
+            F.array_join("_ids", ",").alias("documents"),
+            *sums,
+        )
+    )
 
-def lists_with_stats(postings: DataFrame, keys: Sequence[str] = ("object_type",)) -> DataFrame:
-    """:func:`document_lists` plus ``avg_confidence`` and ``total_instances``.
 
-    The postings carry ``instances`` and ``confidence_sum``, so the mean is over objects.
-    """
-    return document_lists(postings, keys, ["instances", "confidence_sum"]).select(
-        *keys,
-        "document_count",
-        "documents",
-        F.try_divide("confidence_sum", "instances").alias("avg_confidence"),
-        F.col("instances").alias("total_instances"),
+def join_chunks(chunks: DataFrame) -> DataFrame:
+    """The :func:`document_lists` that some :func:`list_chunks` add up to."""
+    sums = chunks.drop("object_type", "first_document", "document_count", "documents").columns
+    return chunks.groupBy("object_type").agg(
+        F.sum("document_count").alias("document_count"),
+        join_pieces(F.col("first_document"), F.col("documents"), ",").alias("documents"),
+        *(F.sum(column).alias(column) for column in sums),
     )
 
 
+def lists_with_stats(postings: DataFrame, keys: Sequence[str] = ("object_type",)) -> DataFrame:
+    """:func:`document_lists` with :func:`statistics`, of postings that have the ``SCORE_SUMS``."""
+    return statistics(document_lists(postings, keys, SCORE_SUMS))
+
+
+def statistics(lists: DataFrame) -> DataFrame:
+    """Replace the ``SCORE_SUMS`` by the objects' ``avg_confidence`` and ``total_instances``."""
+    mean = F.try_divide("confidence_sum", "instances")
+    figures = {"avg_confidence": mean, "total_instances": F.col("instances")}
+    return lists.withColumns(figures).drop(*SCORE_SUMS)
+
+
 def chunked_lists(postings: DataFrame, size: int) -> DataFrame:
     """Each type's sorted documents in rows of at most ``size`` ids."""
     return cut_into_chunks(postings, ["object_type"], "document_id", size).select(
@@ -62,11 +95,10 @@ def preview(index: DataFrame, rows: int = 20) -> DataFrame:
     return index.orderBy("object_type").limit(rows)
 
 
-def first_lists(postings: DataFrame, rows: int = 20) -> DataFrame:
-    """The :func:`preview` of an index that has not been built: only its own lists are made."""
-    first_types = preview(postings.select("object_type").distinct(), rows)
-    shown = join_lookup(postings, first_types, ["object_type"], "semi")
-    return document_lists(shown).orderBy("object_type")
+def first_lists(postings: DataFrame, types: int = 20) -> DataFrame:
+    """The whole lists of an index's first types as :func:`chunked_lists`, without building it."""
+    first_types = preview(postings.select("object_type").distinct(), types)
+    return chunked_lists(join_lookup(postings, first_types, ["object_type"], "semi"), CHUNK_IDS)
 
 
 def unsafe_postings(postings: DataFrame) -> DataFrame:
@@ -89,20 +121,11 @@ def safe_postings(postings: DataFrame) -> DataFrame:
     )
 
 
-def extend_lists(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge new postings into old ones: per type, ``old_count``, ``added_count``, ``documents``.
-
-    Both sides may repeat postings. A null document keeps a type that has none.
-    """
-    merged = (
+def merge_postings(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct postings of both sides, with an ``added_count`` of 1 if only the new has it."""
+    return (
         old.select(*POSTING, F.lit(False).alias("is_new"))
         .union(new.select(*POSTING, F.lit(True)))
         .groupBy(*POSTING)
         .agg(F.every("is_new").cast("int").alias("added_count"))
     )
-    return document_lists(merged, sums=["added_count"]).select(
-        "object_type",
-        (F.col("document_count") - F.col("added_count")).alias("old_count"),
-        "added_count",
-        "documents",
-    )

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clipdex.functions.formats import STATS_COLUMNS
+from clipdex.jobs.stored_index import StoredIndex
 from clipdex.operators import associations, detections, graph, ranking, similarity, spelling
-from clipdex.operators.postings import POSTING, lists_with_stats
+from clipdex.operators.postings import POSTING, SCORE_SUMS, statistics
 from clipdex.sources.tables import read_table
+from clipdex.sources.workspace import checkpoint, new_folder
 
 
-def index_from_rows(spark: SparkSession, data_dir: str, min_confidence: float = 0.5) -> DataFrame:
-    """The index with statistics, built from rows instead of JSON lines."""
-    postings = detections.scored_postings(_detections(spark, data_dir), min_confidence)
-    return lists_with_stats(postings).select(*STATS_COLUMNS)
+def index_from_rows(
+    spark: SparkSession, data_dir: str, min_confidence: float = 0.5, output_dir: str | None = None
+) -> DataFrame:
+    """Store the index with statistics, built from rows instead of JSON lines, and list it."""
+    postings = checkpoint(detections.scored_postings(_detections(spark, data_dir), min_confidence))
+    path = f"{output_dir or new_folder(spark, 'rows')}/index"
+    return statistics(StoredIndex.write(postings, path, SCORE_SUMS).lists()).select(*STATS_COLUMNS)
 
 
 def threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:

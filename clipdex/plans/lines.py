@@ -55,10 +55,10 @@ def type_distribution(spark: SparkSession, data_dir: str, limit: int = 20) -> Da
     return line_reports.type_distribution(objects, limit)
 
 
-def index_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """The first rows of the plain index, in full, without writing it."""
-    index = postings.first_lists(checkpoint(_distinct_postings(spark, data_dir)), rows)
-    return index.select("object_type", "documents")
+def index_preview(spark: SparkSession, data_dir: str, types: int = 20) -> DataFrame:
+    """The first types of the plain index in full, at 10,000 ids a row, without writing it."""
+    index = postings.first_lists(checkpoint(_distinct_postings(spark, data_dir)), types)
+    return index.select("object_type", "chunk_no", "documents")
 
 
 def build_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

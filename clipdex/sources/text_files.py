@@ -1,30 +1,66 @@
-"""Text files in and out: JSON lines, tab-separated index files and statistics CSV files."""
+"""Text files in and out: JSON lines, tab-separated index files and statistics CSV files.
+
+The writers take ``documents`` as already in ``plain_spelling`` or, for CSV, ``quoted_spelling``,
+because a long list is better respelled in pieces before it is joined.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipdex.functions.formats import STATS_COLUMNS, index_line
+from clipdex.functions.formats import STATS_COLUMNS, first_field, index_line, quoted_spelling
+from clipdex.operators.joins import join_lookup
 
 # The CSV writer trims values unless told not to, which would merge ' door' into 'door'.
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_lines(spark: SparkSession, path: str, file_column: str = "file_name") -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, file_column: str = "file_name", line_end: str | None = None
+) -> DataFrame:
     """The lines of a file, folder or glob, plain or compressed.
 
     Returns ``line_id``, which is unique and rises through each file, the file, and ``raw_line``.
+    Lines end in LF, CR or both, unless a ``line_end`` is given.
     """
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep=line_end).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias(file_column),
         F.col("value").alias("raw_line"),
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw_line`` with its ``file_name``, without folder, and its ``line_no`` from 1.
+
+    A first pass counts the lines of every split, so that large files are read in parallel and no
+    text is shuffled to be numbered.
+    """
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("serial"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.col("value").alias("raw_line"),
+    )
+    split = ["file_path", "file_block_start"]
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select(
+            *split,
+            F.url_decode(encoded_name).alias("file_name"),
+            (lines_so_far - F.col("last_serial")).alias("shift"),
+        )
+    )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return join_lookup(lines, splits, split).select("file_name", line_no, "raw_line")
+
+
 def write_index(index: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write ``object_type``, TAB, ``documents`` without header or quoting.
 
@@ -43,15 +79,20 @@ def write_index_chunks(chunks: DataFrame, path: str) -> None:
 
 def write_quoted_index(index: DataFrame, path: str) -> None:
     """Write ``object_type``, TAB, ``documents`` without header, quoted where CSV needs it."""
-    _replacing(index.select("object_type", "documents")).csv(path, sep="\t", **_UNTRIMMED)
+    rows = _with_quotable_types(index).select("object_type", "documents")
+    _replacing(rows).csv(path, sep="\t", emptyValue=",", **_UNTRIMMED)
 
 
 def write_stats(index: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write the four statistics columns as CSV with a header."""
-    rows = index.select(*folders, *STATS_COLUMNS)
+    rows = _with_quotable_types(index).select(*folders, *STATS_COLUMNS)
     _replacing(rows, folders).csv(path, header=True, **_UNTRIMMED)
 
 
+def _with_quotable_types(index: DataFrame) -> DataFrame:
+    return index.withColumn("object_type", first_field(quoted_spelling(F.col("object_type"))))
+
+
 def _replacing(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrameWriter:
     writer = rows.write.mode("overwrite")
     if folders:

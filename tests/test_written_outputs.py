@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from clipdex.jobs import maintenance
+from clipdex.jobs.load import open_archive
 from clipdex.jobs.strict_feeds import build_feeds
 from clipdex.operators.archive import Archive
 from clipdex.plans import lines
@@ -67,6 +68,17 @@ def test_removal_rewrites_only_affected_files_and_empties_those_left_bare(spark,
     assert subfolders(tmp_path) == {"a": ["car\td2"], "b": [""]}
 
 
+def test_removal_finds_nothing_in_its_own_output_and_loses_no_other_id(spark, tmp_path):
+    old = [(0, "a", "car\td1 ,a,d1"), (1, "a", "dog\t,d1"), (2, "a", 'cat\t"",d1')]
+    requests = changes(spark, ("d1", "remove", None))
+    archive = Archive.load(frame(spark, "index_lines", old))
+    maintenance.remove_documents(archive, requests, str(tmp_path / "first"))
+    reloaded = open_archive(spark, str(tmp_path / "first/*"))
+    survivors = [("car", "a"), ("car", "d1 "), ("dog", ""), ("cat", '""')]
+    assert_rows(reloaded.postings().drop("index_file"), survivors)
+    assert_rows(maintenance.remove_documents(reloaded, requests, str(tmp_path / "second")), [])
+
+
 def test_renamed_postings_are_merged(spark, archive, tmp_path):
     requests = changes(spark, ("d1", "rename", "x"), ("x", "rename", "d2"))
     maintenance.apply_renames(archive, requests, str(tmp_path))
@@ -75,8 +87,9 @@ def test_renamed_postings_are_merged(spark, archive, tmp_path):
 
 def test_extended_index_has_one_line_per_type(spark, archive, tmp_path):
     new = frame(spark, POSTINGS, [("car", "d0"), ("car", "d0"), ("car", "d1"), ("cow", "d5")])
-    maintenance.extend_archive(archive, new, str(tmp_path))
-    assert text_lines(tmp_path) == ["car\td0,d1,d2", "cat\td3", "cow\td5", "dog\td1"]
+    maintenance.extend_archive(archive, new, str(tmp_path / "index"))
+    assert text_lines(tmp_path / "index") == ["car\td0,d1,d2", "cat\td3", "cow\td5", "dog\td1"]
+    assert spark.read.parquet(str(tmp_path / "index_postings")).count() == 6
 
 
 def test_chunked_export_replaces_earlier_output(spark, tmp_path):
