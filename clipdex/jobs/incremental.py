@@ -13,6 +13,8 @@ from clipdex.operators.postings import POSTING
 from clipdex.operators.records import UNKNOWN_DOCUMENT
 from clipdex.operators.tally import QUARANTINE_SCHEMA, Tally
 from clipdex.sources.batch_table import BatchTable, by_key, latest
+from clipdex.sources.buckets import key_hashes
+from clipdex.sources.workspace import passing_scratch
 
 _log = logging.getLogger(__name__)
 
@@ -47,6 +49,10 @@ class IncrementalIndex:
 
         ``progress`` is told of each finished step.
         """
+        with passing_scratch(lines.sparkSession):
+            return self._merge(lines, progress)
+
+    def _merge(self, lines: DataFrame, progress: Callable[[str], None]) -> bool:
         last = self.postings.last_batch()
         offered = lines.select("file_name").distinct()
         new_files = Lookup(
@@ -80,42 +86,57 @@ class LatestRunIndex:
 
     ``runs`` remembers each document's highest run, even one that found nothing, so that lines of
     an older run change nothing when they land late. The id ``unknown`` stands for many clips and
-    is never replaced.
+    is never replaced. Both tables are bucketed by document, and a batch opens only the buckets of
+    the documents that it describes. ``applied`` records the numbers of the batches taken in.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.applied = BatchTable(spark, f"{folder}/applied", "number bigint")
         self.runs = BatchTable(
             spark,
             f"{folder}/runs",
             "document_id string, current_run int",
             by_key(["document_id"], current_run=F.max),
+            bucketed_by="document_id",
         )
         self.postings = BatchTable(
             spark,
             f"{folder}/postings",
             "object_type string, document_id string, instances bigint, detector_run int",
-            by_key(POSTING, deleted_at_zero="instances", instances=latest, detector_run=latest),
+            by_key(POSTING, instances=latest, detector_run=latest),
+            deleted_at_zero="instances",
+            bucketed_by="document_id",
         )
 
     def apply(self, batch: int, lines: DataFrame) -> bool:
         """Insert, update and delete the postings of the documents that the lines describe.
 
-        Batches are numbered upwards. One that was applied before is skipped, returning False.
+        Batches may come in any order. A number that was applied before is skipped, returning False.
         """
-        last = self.postings.last_batch()
-        if batch <= last:
+        spark, last = lines.sparkSession, self.postings.last_batch()
+        if not self.applied.read(last).where(F.col("number") == batch).isEmpty():
             return False
+        # As in IncrementalIndex, this counts only once the postings have been committed.
+        self.applied.commit(last + 1, spark.range(batch, batch + 1, 1, 1).toDF("number"))
+        with passing_scratch(spark):
+            self._upsert(last, lines)
+        return True
 
+    def _upsert(self, last: int, lines: DataFrame) -> None:
         tally = Tally.of(lines, by=["detector_run"]).stored()
         delivered = Lookup(
             tally.rows.where(F.col("document_id").isNotNull())
             .groupBy("document_id")
-            .agg(F.max("detector_run").alias("current_run"))
+            .agg(F.max("detector_run").alias("current_run")),
+            hashes=key_hashes("document_id"),
+        )
+        hashes = delivered.figures["hashes"]
+        known_runs, stored = (
+            delivered.join_to(table.read(last, hashes), ["document_id"], "semi")
+            for table in (self.runs, self.postings)
         )
-        known_runs = delivered.join_to(self.runs.read(last), ["document_id"], "semi")
         current_runs = self.runs.merge(delivered.rows.unionByName(known_runs))
-        stored = delivered.join_to(self.postings.read(last), ["document_id"], "semi")
 
         is_current = (F.col("detector_run") == F.col("current_run")) | (
             F.col("document_id") == UNKNOWN_DOCUMENT
@@ -129,7 +150,6 @@ class LatestRunIndex:
                 F.max("detector_run").alias("detector_run"),
             )
         )
-        self.quarantine.commit(batch, tally.rejected())
-        self.runs.commit(batch, delivered.rows)
-        self.postings.commit(batch, upserts_and_deletes)
-        return True
+        self.quarantine.commit(last + 1, tally.rejected())
+        self.runs.commit(last + 1, delivered.rows)
+        self.postings.commit(last + 1, upserts_and_deletes)

@@ -1,12 +1,12 @@
 """A Parquet table that is changed batch by batch, without rewriting what it already holds.
 
 Each batch's changes go to a folder of their own, which counts once Spark has marked it complete.
-Readers merge the folders, and every few batches the merged rows are saved as a snapshot so that
-older folders need not be read again::
+Readers merge the folders. To keep them few, every 16 batches are merged into one folder, every 16
+of those again, and so on, so a row is rewritten once per sixteenfold growth of the history::
 
-    table/snapshot-0000000015/    all changes up to batch 15, merged
-    table/changes-0000000016/
-    table/changes-0000000017/
+    table/merged-0000000255/     batches 0 to 255
+    table/merged-0000000271/     batches 256 to 271
+    table/changes-0000000272/
 
 Writing a batch again replaces its folder, so a retry never doubles anything. A table has one
 writer at a time.
@@ -14,20 +14,21 @@ writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clipdex.sources.buckets import bucket_folders, bucketed_writer
 from clipdex.sources.filesystem import glob
 
 NO_BATCH = -1
 
 _BATCH = "_batch"
 _CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_MERGED = "merged"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -37,86 +38,97 @@ def latest(column: str) -> Column:
     return F.max_by(column, _BATCH)
 
 
-def by_key(
-    keys: Sequence[str], deleted_at_zero: str | None = None, **combine: Callable[[str], Column]
-) -> Merge:
-    """A merge that keeps one row per key and combines each other column with an aggregate.
-
-    A row whose column ``deleted_at_zero`` comes to 0 is deleted.
-    """
+def by_key(keys: Sequence[str], **combine: Callable[[str], Column]) -> Merge:
+    """A merge that keeps one row per key and combines each other column with an aggregate."""
 
     def merge(changes: DataFrame) -> DataFrame:
-        rows = changes.groupBy(*keys).agg(*(how(name).alias(name) for name, how in combine.items()))
-        return rows.where(F.col(deleted_at_zero) != 0) if deleted_at_zero else rows
+        return changes.groupBy(*keys).agg(*(how(name).alias(name) for name, how in combine.items()))
 
     return merge
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """The table at ``path``. Without a ``merge``, batches are simply appended."""
+    """The table at ``path``. Without a ``merge``, batches are simply appended.
+
+    A row whose column ``deleted_at_zero`` comes to 0 is deleted. A table that is ``bucketed_by`` a
+    column can be read for just some values of it.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge | None = None
-    batches_per_snapshot: int = 16
+    deleted_at_zero: str | None = None
+    bucketed_by: str | None = None
+    folders_per_merge: int = 16
 
     def last_batch(self) -> int:
         """The highest batch that was written completely, or :data:`NO_BATCH`."""
-        return max(self._batches("*"), default=NO_BATCH)
+        return max((batch for batch, _ in self._complete()), default=NO_BATCH)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were after batch ``as_of``."""
-        folders = self._live_folders(as_of)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        changes = self.spark.read.schema(f"{self.schema}, {_BATCH} bigint").parquet(*folders)
-        return self._conform(self.merge(changes) if self.merge else changes)
+    def read(self, as_of: int | None = None, hashes: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were after batch ``as_of``.
+
+        Given the ``key_hashes`` of some keys, a bucketed table opens only their buckets.
+        """
+        return self._without_deleted(self._merged(self._live_folders(as_of), hashes))
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Apply the changes of the next batch, or of the last one again."""
-        if self.merge and len(self._live_folders(batch - 1)) >= self.batches_per_snapshot:
-            self.snapshot(batch - 1)
+        first = self._first_merged(batch - 1)
+        if first < batch - 1 and (batch - 1, _MERGED) not in self._complete():
+            rows = self._merged(self._live_folders(batch - 1, first))
+            # A deletion has to be remembered for as long as there are older rows.
+            self._write(rows if first else self._without_deleted(rows), _MERGED, batch - 1)
         self._write(changes, _CHANGES, batch)
 
-    def snapshot(self, batch: int) -> None:
-        """Save the merged rows up to a batch that will not be written again."""
-        if batch not in self._batches(_SNAPSHOT):
-            self._write(self.read(batch), _SNAPSHOT, batch)
-
     def superseded_folders(self) -> list[str]:
-        """Folders that a snapshot has replaced. Delete them once no running reader needs them."""
-        live = set(self._live_folders(None))
-        kinds = (_SNAPSHOT, _CHANGES)
-        every = (self._folder(kind, batch) for kind in kinds for batch in self._batches(kind))
+        """Folders that a merge has replaced. Delete them once no running reader needs them."""
+        live = self._live_folders(None)
+        every = (self._folder(kind, batch) for batch, kind in self._complete())
         return [folder for folder in every if folder not in live]
 
-    def _live_folders(self, as_of: int | None) -> list[str]:
-        snapshots = self._batches(_SNAPSHOT, as_of)[-1:]
-        base = max(snapshots, default=NO_BATCH)
-        later = [batch for batch in self._batches(_CHANGES, as_of) if batch > base]
-        return [
-            *(self._folder(_SNAPSHOT, batch) for batch in snapshots),
-            *(self._folder(_CHANGES, batch) for batch in later),
-        ]
-
-    def _batches(self, kind: str, as_of: int | None = None) -> list[int]:
-        markers = glob(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        batches = (int(marker.split("/")[-2].rpartition("-")[2]) for marker in markers)
-        return sorted(batch for batch in batches if as_of is None or batch <= as_of)
+    def _first_merged(self, last: int) -> int:
+        """The first batch of the merged folder that ends with ``last``."""
+        length = 1
+        while last > 0 and (last + 1) % (length * self.folders_per_merge) == 0:
+            length *= self.folders_per_merge
+        return last + 1 - length
+
+    def _live_folders(self, last: int | None, first: int = 0) -> list[str]:
+        folders = []
+        for batch, kind in sorted(self._complete(), reverse=True):
+            if batch >= first and (last is None or batch <= last):
+                folders.append(self._folder(kind, batch))
+                last = (self._first_merged(batch) if kind == _MERGED else batch) - 1
+        return folders
+
+    def _complete(self) -> list[tuple[int, str]]:
+        markers = glob(self.spark, f"{self.path}/{{{_CHANGES},{_MERGED}}}-*/_SUCCESS")
+        names = (marker.split("/")[-2].split("-") for marker in markers)
+        return [(int(batch), kind) for kind, batch in names]
 
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}-{batch:010d}"
 
+    def _merged(self, folders: list[str], hashes: Collection[int] | None = None) -> DataFrame:
+        if self.bucketed_by:
+            folders = [one for path in folders for one in bucket_folders(self.spark, path, hashes)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        changes = self.spark.read.schema(f"{self.schema}, {_BATCH} bigint").parquet(*folders)
+        return self._conform(self.merge(changes) if self.merge else changes)
+
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(self.deleted_at_zero) != 0) if self.deleted_at_zero else rows
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        (
-            self._conform(rows)
-            .withColumn(_BATCH, F.lit(batch).cast("bigint"))
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(self._folder(kind, batch))
+        rows = self._conform(rows).withColumn(_BATCH, F.lit(batch).cast("bigint"))
+        writer = bucketed_writer(rows, self.bucketed_by) if self.bucketed_by else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
+            self._folder(kind, batch), mode="overwrite"
         )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from clipdex.sources.tables import SCHEMAS
+from clipdex.sources.workspace import passing_scratch
 
-# No row is ever too late for these jobs, so their state only grows. Unless the session chooses
-# otherwise it is kept in RocksDB, off the executors' heaps.
+# No row is ever too late for most of these jobs, so their state only grows. Unless the session
+# chooses otherwise it is kept in RocksDB, off the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,11 +29,12 @@ class StreamJob(ABC):
     """A stream whose micro-batches are committed to batch tables under ``folder``.
 
     After a stop Spark replays the unfinished batch under the same number, and the tables replace
-    what that number wrote before, so every input row takes effect exactly once.
+    what that number wrote before, so every input row takes effect exactly once. A batch's
+    intermediate results are removed when it ends.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.progress_folder = f"{folder}/progress"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan and may keep state."""
@@ -50,16 +52,20 @@ class StreamJob(ABC):
         The first start fixes the number of ``partitions`` for good; it defaults to the session's.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _stream_settings(stream.sparkSession, partitions):
+        with stream_settings(stream.sparkSession, partitions):
             return (
                 self.prepare(stream)
                 .writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.folder}/progress")
-                .foreachBatch(self.write_batch)
+                .option("checkpointLocation", self.progress_folder)
+                .foreachBatch(self._write_and_tidy)
                 .trigger(**trigger)
                 .start()
             )
 
+    def _write_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with passing_scratch(rows.sparkSession):
+            self.write_batch(rows, batch)
+
 
 def read_arrivals(
     spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None
@@ -117,7 +123,7 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def stream_settings(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need not stay changed."""
     wanted = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
     if partitions:

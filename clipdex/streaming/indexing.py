@@ -80,7 +80,10 @@ class WordIndexStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self.postings = BatchTable(
-            spark, f"{folder}/postings", "word string, note_id bigint, occurrences bigint"
+            spark,
+            f"{folder}/postings",
+            "word string, note_id bigint, occurrences bigint",
+            bucketed_by="word",
         )
         self.vocabulary = BatchTable(
             spark,
@@ -94,5 +97,5 @@ class WordIndexStream(StreamJob):
             additions = counts.withColumns(
                 {"note_count": F.lit(1), "first_noted_at": F.col("noted_at")}
             )
-            self.postings.commit(batch, counts.sortWithinPartitions("word", "note_id"))
+            self.postings.commit(batch, counts)
             self.vocabulary.commit(batch, self.vocabulary.merge(additions))

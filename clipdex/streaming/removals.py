@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipdex.operators.detections import placed
-from clipdex.operators.joins import Lookup, join_lookup
+from clipdex.operators.joins import Lookup
 from clipdex.operators.postings import POSTING
 from clipdex.sources.batch_table import BatchTable, by_key
+from clipdex.sources.buckets import key_hash
 from clipdex.sources.workspace import checkpoint
 from clipdex.streaming.base import StreamJob, first_arrivals
 
@@ -30,7 +31,8 @@ class RemovalStream(StreamJob):
     Either side may come first, so both are remembered: ``removals`` screens the detections still
     to come, and ``sightings`` tells a new removal what to take back. Only each document's latest
     removal is kept, whereas a join of the two streams would pair every request with every
-    detection of its document.
+    detection of its document. Both tables are bucketed by document, and a batch opens only the
+    buckets of the documents that it names.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,43 +42,50 @@ class RemovalStream(StreamJob):
             f"{folder}/removals",
             "document_id string, removed_at timestamp_ntz",
             by_key(["document_id"], removed_at=F.max),
+            bucketed_by="document_id",
         )
         self.sightings = BatchTable(
             spark,
             f"{folder}/sightings",
             "object_type string, document_id string, seen_at timestamp_ntz, instances bigint",
-            by_key(_SIGHTING, deleted_at_zero="instances", instances=F.sum),
+            by_key(_SIGHTING, instances=F.sum),
+            deleted_at_zero="instances",
+            bucketed_by="document_id",
         )
         self.postings = BatchTable(
             spark,
             f"{folder}/postings",
             "object_type string, document_id string, instances bigint",
-            by_key(POSTING, deleted_at_zero="instances", instances=F.sum),
+            by_key(POSTING, instances=F.sum),
+            deleted_at_zero="instances",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        rows = checkpoint(rows)
         is_removal = F.col("removed_at").isNotNull()
         seen_at = F.col("seen_at")
         is_erased = is_removal & (seen_at.isNull() | (seen_at <= F.col("removed_at")))
-
-        requested = Lookup(self.removals.merge(rows.where(is_removal)))
-        self.removals.commit(batch, requested.rows)
-
-        arrived = rows.where(~is_removal).select(*_SIGHTING, F.lit(1).alias("instances"))
-        documents = arrived.select("document_id").distinct()
-        in_force = join_lookup(self.removals.read(batch), documents, ["document_id"], "semi")
-        added = join_lookup(arrived, in_force, ["document_id"], "left").where(~is_erased)
-
-        concerned = requested.join_to(self.sightings.read(batch - 1), ["document_id"], "semi")
-        taken_back = (
-            requested.join_to(concerned, ["document_id"])
-            .where(is_erased)
-            .withColumn("instances", -F.col("instances"))
+        news = Lookup(
+            rows,
+            removed=F.collect_set(F.when(is_removal, key_hash("document_id"))),
+            seen=F.collect_set(F.when(~is_removal, key_hash("document_id"))),
         )
-        changes = checkpoint(self.sightings.merge(added.unionByName(taken_back)))
+        requested = self.removals.merge(news.rows.where(is_removal))
+        earlier = self.removals.read(batch - 1, news.figures["seen"])
+        in_force = Lookup(
+            self.removals.merge(requested.union(earlier.join(news.rows, "document_id", "semi")))
+        )
+
+        # What a removal erases is taken back if it was stored, and left out if it has just arrived.
+        stored = self.sightings.read(batch - 1, news.figures["removed"])
+        arrived = news.rows.where(~is_removal).select(*_SIGHTING)
+        sightings = stored.unionByName(arrived, allowMissingColumns=True)
+        change = F.when(is_erased, -F.col("instances")).when(F.col("instances").isNull(), 1)
+        judged = in_force.join_to(sightings, ["document_id"], "left")
+        changed = judged.withColumn("instances", change).dropna(subset="instances")
+        changes = checkpoint(self.sightings.merge(changed))
+        self.removals.commit(batch, requested)
         self.sightings.commit(batch, changes)
         self.postings.commit(batch, self.postings.merge(changes))

@@ -11,7 +11,7 @@ from clipdex.operators.calls import MISSING_FILE, call_requests, request_hits
 from clipdex.operators.detections import placed, threshold_terms
 from clipdex.operators.joins import Lookup
 from clipdex.sources.batch_table import BatchTable
-from clipdex.sources.workspace import checkpoint
+from clipdex.sources.buckets import key_hashes, read_buckets, store_in_buckets
 from clipdex.streaming.base import StreamJob, is_new_group, stamped
 
 
@@ -68,18 +68,28 @@ class AlertStream(StreamJob):
 class CallStream(StreamJob):
     """Answers arriving search calls into ``hits``; calls for unknown files go to ``errors``.
 
-    The archive is loaded once, when the job is created.
+    The archive is loaded once, when the job is created, and stored in buckets by file. A batch
+    opens only the buckets of the files that its calls name.
     """
 
     def __init__(self, spark: SparkSession, folder: str, archive: Archive):
         super().__init__(folder)
-        self.archive = Archive(checkpoint(archive.files), checkpoint(archive.lists))
+        self._archive_folders = f"{folder}/files", f"{folder}/lists"
+        for table, path in zip((archive.files, archive.lists), self._archive_folders):
+            store_in_buckets(table, path, "index_file")
         self.errors = BatchTable(spark, f"{folder}/errors", "call_id bigint, index_file string")
         self.hits = BatchTable(
             spark, f"{folder}/hits", "call_id bigint, document_id string, call_mode string"
         )
 
+    def archive_for(self, calls: DataFrame) -> Archive:
+        """The part of the archive that can hold the files which some calls name."""
+        hashes = calls.agg(key_hashes("index_file")).first()[0]
+        spark = calls.sparkSession
+        return Archive(*(read_buckets(spark, path, hashes) for path in self._archive_folders))
+
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        requests = call_requests(rows, self.archive).withColumn("call_mode", F.col("verb"))
+        archive = self.archive_for(rows)
+        requests = call_requests(rows, archive).withColumn("call_mode", F.col("verb"))
         self.errors.commit(batch, requests.where(F.col("verb") == MISSING_FILE))
-        self.hits.commit(batch, request_hits(requests, self.archive, "call_id", "call_mode"))
+        self.hits.commit(batch, request_hits(requests, archive, "call_id", "call_mode"))

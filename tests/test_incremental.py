@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from clipdex.jobs.incremental import IncrementalIndex, LatestRunIndex
 from clipdex.sources.batch_table import NO_BATCH, BatchTable, by_key, latest
-from tests.support import assert_rows, at, frame, record
+from clipdex.sources.buckets import BUCKETS_SETTING, key_hashes
+from tests.support import assert_rows, at, buckets_read, frame, record, settings
 
 SCHEMA = "key string, amount bigint, note string"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    merge = by_key(["key"], deleted_at_zero="amount", amount=F.sum, note=latest)
-    return BatchTable(spark, str(tmp_path), SCHEMA, merge, batches_per_snapshot=2)
+    merge = by_key(["key"], amount=F.sum, note=latest)
+    return BatchTable(spark, str(tmp_path), SCHEMA, merge, "amount", "key", folders_per_merge=2)
 
 
 def lines(spark, *rows):
@@ -25,18 +26,32 @@ def lines(spark, *rows):
     return frame(spark, "detection_lines", full)
 
 
-def test_changes_merge_across_retries_and_snapshots(spark, table):
-    batches = [[("a", 1, "first"), ("b", 2, "x")], [("a", 2, "second")], [("b", -2, "x")], []]
+def test_changes_add_up_across_retries_and_merges(spark, table):
+    batches = [[("a", 1, "first"), ("b", 2, "x")], [("a", 2, "second")], [], []]
+    batches += [[("b", -2, "x"), ("a", -1, "third")], [("a", 1, "fourth")], []]
     for batch, rows in enumerate(batches):
         for _ in range(2):
             table.commit(batch, frame(spark, SCHEMA, rows))
 
-    assert_rows(table.read(), [("a", 3, "second")])
+    assert_rows(table.read(), [("a", 3, "fourth")])
     assert_rows(table.read(as_of=0), batches[0])
     assert sorted(Path(folder).name for folder in table.superseded_folders()) == [
-        *(f"changes-000000000{batch}" for batch in range(3)),
-        "snapshot-0000000001",
+        *(f"changes-000000000{batch}" for batch in range(6)),
+        "merged-0000000001",
     ]
+    last_merge = spark.read.parquet(f"{table.path}/merged-0000000005")
+    assert_rows(last_merge.select("key", "amount"), [("a", 0), ("b", -2)])
+
+
+def test_reading_for_some_keys_opens_only_their_buckets(spark, table):
+    rows = frame(spark, SCHEMA, [(f"key-{number}", 1, "x") for number in range(200)])
+    for batch, buckets in enumerate(["4", "13"]):
+        with settings(spark, {BUCKETS_SETTING: buckets}):
+            table.commit(batch, rows)
+    hashes = rows.where("key = 'key-7'").agg(key_hashes("key")).first()[0]
+    assert len(buckets_read(table.read())) == 4 + 16
+    assert len(buckets_read(table.read(hashes=hashes))) == 2
+    assert_rows(table.read(hashes=hashes).where("key = 'key-7'"), [("key-7", 2, "x")])
 
 
 def test_an_unfinished_batch_is_invisible(spark, table, tmp_path):
@@ -72,7 +87,8 @@ def test_each_file_is_merged_once_across_a_stop_and_repeated_offers(spark, tmp_p
     )
 
 
-def test_a_newer_run_replaces_a_document_and_an_older_one_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("order", [(0, 1, 2), (0, 2, 1)])
+def test_a_newer_run_replaces_a_document_and_an_older_one_changes_nothing(spark, tmp_path, order):
     def line(run, document, *kinds):
         return 0, run, record(document, *((kind, 1) for kind in kinds))
 
@@ -87,8 +103,8 @@ def test_a_newer_run_replaces_a_document_and_an_older_one_changes_nothing(spark,
         ],
     ]
     index = LatestRunIndex(spark, str(tmp_path))
-    for number, rows in enumerate(batches):
-        assert index.apply(number, lines(spark, *rows))
+    for number in order:
+        assert index.apply(number, lines(spark, *batches[number]))
     assert not index.apply(1, lines(spark, *batches[1]))
     never_replaced = [("car", "unknown", 1, 1), ("dog", "unknown", 2, 3)]
     assert_rows(index.postings.read(), [("car", "d", 2, 2), ("cat", "d", 1, 2), *never_replaced])
