@@ -7,26 +7,29 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from clipdex.jobs.build import BuildError, build, build_table
+from clipdex.jobs.build import PREVIEW_SUFFIX, BuildError, build, build_table
 from clipdex.jobs.load import open_index
-from clipdex.operators import calls, search
-from clipdex.operators.archive import document_frequency
+from clipdex.jobs.word_index import WordIndex, index_text_files
+from clipdex.operators import search
+from clipdex.operators.scripts import run_script
 from clipdex.plans.catalog import named_queries, purpose
 from clipdex.sources.filesystem import exists
-from clipdex.sources.text_files import read_lines
+from clipdex.sources.tables import SCHEMAS, store
 from clipdex.streaming.base import read_arriving_lines
 from clipdex.streaming.indexing import PostingStream
 
 # How to read postings from what each of the commands build, build-table and watch writes.
 _POSTING_READERS = {
-    "text": lambda spark, path: open_index(spark, path).postings(),
+    "text": lambda spark, path: open_index(spark, path).entries(),
     "table": lambda spark, path: spark.read.parquet(path),
     "watched": lambda spark, path: PostingStream(spark, path).postings.read(),
 }
+_WORDS = "words"
 
 
 class UsageError(Exception):
@@ -41,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("clipdex").config("spark.ui.enabled", False).getOrCreate()
     try:
         options.run(spark, options)
-    except (UsageError, BuildError, AnalysisException) as error:
+    except (UsageError, BuildError, AnalysisException, FileNotFoundError) as error:
         print(f"clipdex: {error}", file=sys.stderr)
         return 1
     except BrokenPipeError:
@@ -71,6 +74,10 @@ def _parser() -> argparse.ArgumentParser:
         builder.add_argument("output", help="index folder; earlier content is replaced")
         builder.add_argument("--strict", action="store_true", help="abort on an unusable record")
 
+    word_builder = command("build-words", _build_words)
+    word_builder.add_argument("input", help="file, folder or glob with one document per line")
+    word_builder.add_argument("output", help="index folder; earlier content is replaced")
+
     watcher = command("watch", _watch)
     watcher.add_argument("inbox", help="folder in which files of JSON lines arrive")
     watcher.add_argument("output", help="folder for the postings and the stream's progress")
@@ -78,14 +85,14 @@ def _parser() -> argparse.ArgumentParser:
 
     searcher = command("search", _search)
     searcher.add_argument("index", help="index file or folder")
-    searcher.add_argument("--format", choices=_POSTING_READERS, default="text")
+    searcher.add_argument("--format", choices=[*_POSTING_READERS, _WORDS], default="text")
     searcher.add_argument("--stats", action="store_true", help="rank the types by their documents")
     searcher.add_argument("-s", "--search", metavar="TYPE", help="documents with this type")
     for flag, name in (("--and", "all"), ("--or", "any"), ("--not", "none")):
         searcher.add_argument(
             flag, dest=name, nargs="+", default=[], metavar="TYPE", help=f"with {name} of these"
         )
-    searcher.add_argument("--script", help="file of commands such as 'not person,vehicle door'")
+    searcher.add_argument("--script", help="local file of commands such as 'not person door'")
 
     queries = named_queries()
     runner = command("query", _query)
@@ -101,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Index files of JSON lines as tab-separated lists."""
-    build(
+    built = build(
         spark,
         options.input,
         options.output,
@@ -110,6 +117,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         strict=options.strict,
         safe_only=options.safe_only,
     )
+    logging.getLogger(__name__).info(built.summary())
+    store(built.preview, options.output.rstrip("/") + PREVIEW_SUFFIX)
 
 
 def _build_table(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,6 +126,11 @@ def _build_table(spark: SparkSession, options: argparse.Namespace) -> None:
     build_table(spark, options.input, options.output, options.confidence, strict=options.strict)
 
 
+def _build_words(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index the words of text files, taking each line as a document."""
+    index_text_files(spark, options.input, options.output)
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the files that have arrived since the last run to a posting table."""
     arrivals = read_arriving_lines(spark, options.inbox)
@@ -127,8 +141,10 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     """Search an index. Of --stats, --search, --and, --or and --script, the first listed decides."""
     if not exists(spark, options.index):
         raise UsageError(f"the index {options.index} does not exist")
-    if options.format != "text" and (options.stats or options.script):
-        raise UsageError("--stats and --script need a text index")
+    if not (options.stats or options.script or _names_terms(options)):
+        raise UsageError("nothing to search for: name a term, or give --stats or --script")
+    if options.format == _WORDS and (options.stats or options.script):
+        raise UsageError("--stats and --script need an index of objects")
     if options.none and (options.search or options.all):
         raise UsageError("--not goes with --or, or alone")
     _deliver(_answer(spark, options), options.output)
@@ -139,17 +155,30 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(named_queries()[options.query](spark, options.data_dir), options.output)
 
 
-def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.stats:
-        return document_frequency(open_index(spark, options.index)).orderBy("place")
+def _names_terms(options: argparse.Namespace) -> bool:
+    return bool(options.search or any([*options.all, *options.any, *options.none]))
 
+
+def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     wanted = [options.search] if options.search else options.all
-    if options.script and not (wanted or options.any or options.none):
-        script = read_lines(spark, options.script).withColumnRenamed("line_id", "prompt_id")
-        answers = calls.answer_script(script, options.index, open_index(spark, options.index))
-        return answers.orderBy("prompt_id").drop("prompt_id")
+    if options.format == _WORDS:
+        query = (0, " ".join(wanted or options.any), " ".join(options.none))
+        queries = spark.createDataFrame([query], SCHEMAS["word_queries"])
+        mode = "and" if wanted else "not" if options.none else "or"
+        hits = WordIndex(spark, options.index).search(queries, [mode])
+        return hits.orderBy(hits.columns).drop("query_id", "search_mode")
+
+    entries = _POSTING_READERS[options.format](spark, options.index)
+    if options.stats:
+        ranked = run_script(entries, ["stats"]).where("place > 0").orderBy("place")
+        return ranked.select(
+            ranked.item.alias("object_type"), "document_count", "place", "total_documents"
+        )
+    if not _names_terms(options):
+        script = Path(options.script).read_text(encoding="utf-8-sig").split("\n")
+        return run_script(entries, script).orderBy("command_no", "place")
 
-    postings = _POSTING_READERS[options.format](spark, options.index)
+    postings = entries.dropna(subset="document_id")
     if wanted:
         return search.search_and(postings, wanted).orderBy("document_id")
     return search.search_not(postings, options.any, options.none).orderBy("document_id")

@@ -18,9 +18,9 @@ from clipdex.sources.workspace import checkpoint
 
 MISSING_FILE = "missing_file"
 PROMPT = "prompt"
+ANSWERED_VERBS = (*SEARCH_VERBS, "list", "stats")
 
 _REQUEST = ("index_file", "verb", "include_types", "exclude_types")
-_ANSWERED_VERBS = (*SEARCH_VERBS, "list", "stats")
 _EMPTY_LIST = "-"
 
 
@@ -153,7 +153,7 @@ def answer_requests(requests: DataFrame, archive: Archive) -> DataFrame:
         .unionByName(_list_answers(lists.where(F.col("verb") == "list")))
         .unionByName(_stats_answers(lists.where(F.col("verb") == "stats")))
     )
-    is_answered = F.col("verb").isin(*_ANSWERED_VERBS)
+    is_answered = F.col("verb").isin(*ANSWERED_VERBS)
     return (
         join_lookup(requests, answers, ["question"], "left")
         .withColumns(
@@ -189,18 +189,6 @@ def answer_sessions(calls: DataFrame, prompt_lines: DataFrame, archive: Archive)
     )
 
 
-def answer_script(script: DataFrame, index_file: str, archive: Archive) -> DataFrame:
-    """Answer rows of (``prompt_id``, ``raw_line``) as one session on one index file."""
-    call = script.sparkSession.range(1).select(
-        F.col("id").alias("call_id"),
-        F.lit(index_file).alias("index_file"),
-        F.lit(PROMPT).alias("verb"),
-    )
-    requests = session_requests(call, script.withColumn("call_id", F.lit(0)))
-    answered = answer_requests(requests, archive.stored())
-    return answered.select("prompt_id", "verb", "answer_count", "answer")
-
-
 def searched_terms(calls: DataFrame, prompt_lines: DataFrame, archive: Archive) -> DataFrame:
     """Per ``index_file`` and ``term``, the ``requests`` naming it, and if that ``is_miss``."""
     of_calls = call_requests(calls, archive)

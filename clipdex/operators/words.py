@@ -13,7 +13,7 @@ from clipdex.functions.evaluation import let
 from clipdex.functions.text import words
 from clipdex.operators.joins import Lookup, join_lookup
 from clipdex.operators.matching import ANY_TERM, asked_for, clause_terms, match
-from clipdex.operators.ordering import join_pieces, top_per_group
+from clipdex.operators.ordering import top_per_group
 from clipdex.sources.workspace import checkpoint
 
 
@@ -57,27 +57,31 @@ def word_postings(texts: DataFrame, text: str, *keep: str) -> DataFrame:
     return texts.select(F.explode(F.array_distinct(words(text))).alias("word"), *keep)
 
 
-def word_blocks(texts: DataFrame, text: str, text_id: str) -> DataFrame:
-    """The word index as rows of ``word``, ``block`` and the ascending ``ids`` of its texts.
+def word_blocks(texts: DataFrame, text: str, text_id: str, block_texts: int = 2**16) -> DataFrame:
+    """The word index as rows of a ``word`` and the ascending ``ids`` of some of its texts.
 
-    A block is one shuffle partition's range of the unique ``text_id``, however sparse the ids are.
-    That spreads a stop word over many rows, and each is gathered where its texts are split into
-    words, so single postings are never shuffled.
+    A block is a run of at most ``block_texts`` texts as one task reads them. That bounds a stop
+    word's rows at any corpus size, however sparse the unique ``text_id`` is. They are gathered
+    where the texts are split into words, so neither texts nor single postings are shuffled.
     """
-    in_blocks = texts.repartitionByRange(text_id).withColumn("block", F.spark_partition_id())
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_texts))
     return (
-        word_postings(in_blocks, text, text_id, "block")
+        word_postings(texts.withColumn("block", block), text, text_id, "block")
         .groupBy("word", "block")
         .agg(F.sort_array(F.collect_list(text_id)).alias("ids"))
+        .drop("block")
     )
 
 
 def word_lists(blocks: DataFrame) -> DataFrame:
-    """Per word, the ``document_count`` and all ids of its :func:`word_blocks`, joined by commas."""
-    pieces = blocks.withColumn("piece", F.array_join(F.col("ids").cast("array<string>"), ","))
-    return pieces.groupBy("word").agg(
+    """Per word, the ``document_count`` and all ids of its :func:`word_blocks`, joined by commas.
+
+    This is an export: a list is one value, and so at most 2 GB. Searches read the blocks.
+    """
+    ids = F.sort_array(F.flatten(F.collect_list("ids")))
+    return blocks.groupBy("word").agg(
         F.sum(F.size("ids")).alias("document_count"),
-        join_pieces(F.col("block"), F.col("piece"), ",").alias("documents"),
+        F.array_join(ids.cast("array<string>"), ",").alias("documents"),
     )
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipdex.functions import text
 from clipdex.functions.confidence import reaches
+from clipdex.jobs.word_index import WordIndex, index_texts
 from clipdex.operators import detections, ranking, words
 from clipdex.operators.joins import join_lookup
-from clipdex.sources.tables import clustered, read_table, store
+from clipdex.sources.buckets import store_in_buckets
+from clipdex.sources.tables import read_table
 from clipdex.sources.workspace import new_folder
 
 
@@ -17,9 +18,9 @@ def build_word_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the word index of ``documents`` in blocks, and list each word's documents from it."""
-    blocks = words.word_blocks(read_table(spark, data_dir, "documents"), "text", "doc_id")
     path = output_dir or new_folder(spark, "words")
-    return words.word_lists(store(blocks.sortWithinPartitions("word", "block"), path))
+    blocks = index_texts(read_table(spark, data_dir, "documents"), "text", "doc_id", path)
+    return words.word_lists(blocks)
 
 
 def word_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +33,9 @@ def word_lookup(
 ) -> DataFrame:
     """Store the notes' word index, then find one word in it without reading the notes again."""
     counts = words.word_counts(_notes(spark, data_dir), "body", "note_id")
-    postings = clustered(counts.select("word", "note_id", "occurrences"), ["word", "note_id"])
-    stored = store(postings, output_dir or new_folder(spark, "note-words"))
-    # This folds to a constant, so the comparison reaches the Parquet scan.
-    normalized = F.array_join(text.words(F.lit(word)), " ")
-    return stored.where(F.col("word") == normalized).drop("word")
+    path = output_dir or new_folder(spark, "note-words")
+    store_in_buckets(counts.select("word", "note_id", "occurrences"), path, "word")
+    return WordIndex(spark, path).lookup(word)
 
 
 def word_positions(spark: SparkSession, data_dir: str) -> DataFrame:

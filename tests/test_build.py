@@ -1,12 +1,14 @@
 """The build from files to folders, and the command line. The log text in the input is made up."""
 
 import gzip
+from unittest import mock
 
 import pytest
 
 from clipdex.cli import main
 from clipdex.jobs.build import BuildError, build, build_table
 from clipdex.jobs.load import open_index, read_index_with_stats
+from clipdex.operators.postings import CHUNK_IDS
 from clipdex.sources.text_files import read_lines, write_index
 from tests.support import assert_rows, frame, record, settings, text_lines
 
@@ -31,13 +33,38 @@ def output(tmp_path):
 
 
 def test_plain_build_ignores_confidences_and_reports_its_figures(spark, source, output):
-    steps = []
-    built = build(spark, source, output, 0.9, max_list_bytes=6, progress=steps.append)
+    built = build(spark, source, output, 0.9)
     assert text_lines(output) == ["car\td1,d2", "cat\td4", "dog\td3", "door\td2"]
     assert_rows(built.quarantine.select("line_class", "raw_line"), [("wrong_shape", "[1]")])
-    totals = ("input_lines: 7", "total_pairs: 6", "unique_documents: 4")
-    for figure in ("car (2): d1,d2", *totals, "car: 3"):
-        assert figure in steps[-1]
+    for figure in ("input_lines: 7", "total_pairs: 6", "unique_documents: 4", "types:\n  car: 3"):
+        assert figure in built.summary()
+
+
+@pytest.mark.parametrize("with_stats", [False, True])
+def test_the_preview_shows_twenty_types_in_full(spark, tmp_path, output, with_stats):
+    documents = [f"clip-{number:05}" for number in range(CHUNK_IDS + 50)]
+    kinds = [f"type-{number:02}" for number in range(25)]
+    lines = [record(document, (kinds[0], 1)) for document in documents]
+    source = tmp_path / "lines.jsonl"
+    source.write_text("\n".join([*lines, record("d", *((kind, 1) for kind in kinds[1:]))]))
+    built = build(spark, str(source), output, with_stats=with_stats)
+
+    lists = {kinds[0]: documents} | dict.fromkeys(kinds[1:20], ["d"])
+    expected = [(kind, ",".join(ids), 1.0, len(ids)) for kind, ids in lists.items()]
+    assert built.preview.collect() == [row if with_stats else row[:2] for row in expected]
+    assert text_lines(output)[0] == "\t".join(expected[0][:2])
+    assert built.stored.chunks.where(f"document_count > {CHUNK_IDS}").isEmpty()
+
+
+def test_postings_and_report_outlive_a_failed_export(spark, source, output, capsys):
+    with mock.patch("clipdex.jobs.build.write_index", side_effect=OverflowError):
+        with pytest.raises(OverflowError):
+            build(spark, source, output)
+    assert main(["search", f"{output}_postings", "--format", "table", "--search", "car"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["document_id", "d1", "d2"]
+    assert spark.read.parquet(f"{output}_report").first()[:4] == (7, 4, 6, 4)
+    assert spark.read.parquet(f"{output}_chunks").count() == 4
+    assert spark.read.parquet(f"{output}_quarantine").count() == 1
 
 
 def test_build_with_statistics_writes_both_folders(spark, source, output):
@@ -72,7 +99,6 @@ def test_refused_builds_write_nothing(spark, tmp_path, source, output):
         "no input": lambda: build(spark, f"{source}/*.missing", output),
         "must be a number, not 'high'": lambda: build(spark, source, output, "high"),
         "must be a number, not 'nan'": lambda: build(spark, source, output, "nan"),
-        "'car' needs 6 bytes": lambda: build(spark, source, output, max_list_bytes=5),
         "would replace the input": lambda: build(spark, source, str(tmp_path)),
         r"a\.jsonl has a line of class wrong_shape": lambda: build(
             spark, source, output, strict=True
@@ -101,20 +127,24 @@ def test_table_build_counts_instances_and_replaces_earlier_output(spark, source,
     assert spark.read.parquet(f"{output}_quarantine").count() == 2
 
 
-def test_unsafe_values_never_damage_the_safe_postings_around_them(spark, tmp_path, output):
+@pytest.mark.parametrize("with_stats", [False, True])
+def test_unsafe_values_never_damage_the_safe_postings_around_them(
+    spark, tmp_path, output, with_stats
+):
     safe = {("door", "d1"), ("door", "d9"), ("box, large", "\N{BICYCLE} x")}
     unsafe = {(" door", "d2"), ("door", "d\t3"), ("x\ndoor", "d4"), ("door", "a,b"), ("#7", "")}
+    unsafe |= {("door", document) for document in ("", " a", "#", 'd"5', "d\\6", "d\x007", "d\n8")}
     source = tmp_path / "lines.jsonl"
     source.write_text("\n".join(record(document, (kind, 1)) for kind, document in safe | unsafe))
 
     def loaded():
         return set(open_index(spark, output).postings().drop("index_file").collect())
 
-    build(spark, str(source), output)
+    build(spark, str(source), output, with_stats=with_stats)
     assert loaded() >= safe
     assert len(text_lines(output)) == 5
 
-    build(spark, str(source), output, safe_only=True)
+    build(spark, str(source), output, with_stats=with_stats, safe_only=True)
     assert loaded() == safe
     assert_rows(spark.read.parquet(f"{output}_unsafe").select("object_type", "document_id"), unsafe)
 
@@ -134,35 +164,39 @@ def test_line_ids_rise_through_a_file_that_is_read_in_splits(spark, tmp_path):
     assert in_order == list(range(3000))
 
 
-def test_command_line_builds_and_searches(spark, tmp_path, source, output, capsys):
+@pytest.mark.parametrize(
+    ("command", "form"), [("build", "text"), ("build-table", "table"), ("watch", "watched")]
+)
+def test_every_form_of_index_gives_the_same_answers(
+    spark, tmp_path, source, output, capsys, command, form
+):
     def printed(*arguments):
-        assert main(["search", output, *arguments]) == 0
-        return capsys.readouterr().out.splitlines()[1:]
+        assert main(["search", output, "--format", form, *arguments]) == 0
+        return [line.replace("\t", "|") for line in capsys.readouterr().out.splitlines()[1:]]
 
-    assert main(["build", source, output]) == 0
+    assert main([command, source, output]) == 0
     assert printed("--search", "car", "--or", "dog") == ["d1", "d2"]
     assert printed("--and", "car", "door") == ["d2"]
     assert printed("--or", "car", "dog", "--not", "door") == ["d1", "d3"]
-    assert printed("--stats")[0] == "car\t2\t1\t4"
+    assert printed("--stats") == ["car|2|1|4", "cat|1|2|4", "dog|1|3|4", "door|1|4|4"]
 
     script = tmp_path / "script.txt"
-    script.write_text("LIST\n\nnot - car,cat\nsearch\nquit\nsearch car\n")
-    answers = ["list\t4\tcar, cat, dog, door", "not\t1\td3", "invalid\t\t"]
-    assert printed("--script", str(script)) == answers
-
-
-@pytest.mark.parametrize(("command", "form"), [("build-table", "table"), ("watch", "watched")])
-def test_command_line_searches_posting_tables(spark, source, output, capsys, command, form):
-    assert main([command, source, output]) == 0
-    assert main(["search", output, "--format", form, "--or", "car", "dog", "--not", "door"]) == 0
-    assert capsys.readouterr().out.splitlines() == ["document_id", "d1", "d3"]
+    script.write_text("LIST\n\nnot - car,cat\nsearch\nsearch cow\nquit\nsearch car\n")
+    listed = [f"1|{n}|{kind}||4|" for n, kind in enumerate(["car", "cat", "dog", "door"], 1)]
+    assert printed("--script", str(script)) == [*listed, "3|1|d3||1|", "4|0||||", "5|0|||0|"]
 
 
 def test_command_line_refuses_options_that_it_would_have_to_ignore(spark, source, capsys):
     assert main(["search", source, "--and", "car", "--not", "door"]) == 1
     assert "--not goes with --or" in capsys.readouterr().err
-    assert main(["search", source, "--format", "table", "--stats"]) == 1
-    assert "need a text index" in capsys.readouterr().err
+    assert main(["search", source, "--format", "words", "--stats"]) == 1
+    assert "need an index of objects" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("options", [[], ["--search", ""], ["--not", ""]])
+def test_command_line_refuses_an_empty_search(spark, source, capsys, options):
+    assert main(["search", source, *options]) == 1
+    assert "nothing to search for" in capsys.readouterr().err
 
 
 def test_command_line_reports_a_missing_index(spark, output, capsys):

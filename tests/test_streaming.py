@@ -1,18 +1,23 @@
 """Streaming jobs, each restarted for every delivery and made to replay one finished batch."""
 
+from datetime import timedelta
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clipdex.jobs.word_index import WordIndex
 from clipdex.operators.archive import Archive
+from clipdex.sources.workspace import shared_folder
 from clipdex.streaming.base import read_arrivals, read_arriving_lines
 from clipdex.streaming.indexing import PostingStream, TypeStatsStream, WordIndexStream
 from clipdex.streaming.removals import RemovalStream, detections_and_removals
+from clipdex.streaming.retention import RollingIndexStream
 from clipdex.streaming.searching import AlertStream, CallStream
 from clipdex.streaming.timelines import HourlyTypeStream, PresenceStream
-from tests.support import arrow_table, assert_rows, at, frame, record
+from tests.support import arrow_table, assert_rows, at, buckets_read, frame, record
 
 
 class Inboxes:
@@ -87,6 +92,18 @@ def test_postings_from_arriving_text_files(spark, inboxes, tmp_path):
     assert job.quarantine.read().count() == 2
 
 
+def test_twenty_batches_leave_no_scratch_behind(spark, inboxes):
+    for number in range(20):
+        inboxes.deliver("detection_lines", line(number, 0, record("d", ("car", 1))))
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    job = PostingStream(spark, inboxes.output)
+    run(job, read_arrivals(spark, "detection_lines", str(inboxes.folder / "detection_lines"), 1))
+    assert job.postings.last_batch() == 19
+    assert_rows(job.postings.read(), [("car", "d", 20, at(0))])
+    assert set(scratch.iterdir()) == before
+
+
 def test_type_statistics_count_a_document_once_across_batches(spark, inboxes):
     job = TypeStatsStream(spark, inboxes.output, min_confidence=0.5)
     first = line(1, 0, record("d", ("car", 0.5), ("car", 0.25), ("dog", 1)))
@@ -104,6 +121,8 @@ def test_notes_are_indexed_once(spark, inboxes):
     run_with_crash(job, inboxes.deliver("clip_notes", (3, None, at(5), "BA")))
     assert_rows(job.postings.read(), [("ba", 1, 2), ("bo", 1, 1), ("ba", 3, 1)])
     assert_rows(job.vocabulary.read(), [("ba", 2, 3, at(5)), ("bo", 1, 1, at(9))])
+    queries = frame(spark, "word_queries", [(7, "ba", "bo")])
+    assert_rows(WordIndex(spark, inboxes.output).search(queries, ["not"]), [(7, "not", 3)])
 
 
 def test_late_detections_correct_their_hour_and_copies_do_not(spark, inboxes):
@@ -170,6 +189,8 @@ def test_calls_are_answered_once_and_missing_files_are_reported(spark, inboxes):
     run_with_crash(job, inboxes.deliver("search_calls", *later))
     assert_rows(job.hits.read(), [(1, "d2", "and"), (2, "d9", "search")])
     assert_rows(job.errors.read(), [(3, "c")])
+    one_call = frame(spark, "search_calls", later[:1])
+    assert len(buckets_read(job.archive_for(one_call).lists)) == 1
 
 
 def test_removals_erase_detections_that_come_before_or_after_them(spark, inboxes):
@@ -189,3 +210,24 @@ def test_removals_erase_detections_that_come_before_or_after_them(spark, inboxes
     late = [*early, detection(4, "e", "car", 10), detection(5, "e", "cat", 11)]
     run_with_crash(job, arriving(late, ("d", 10), ("d", 5), ("e", 1)))
     assert_rows(job.postings.read(), [("car", "d", 1), ("cat", "e", 1)])
+
+
+def test_days_expire_by_the_latest_landing_and_never_come_back(spark, inboxes):
+    def on(detection_id, seen_day, landed_day, document="d"):
+        return detection(detection_id, document, "car", seen_day * 86400, landed_day * 86400)
+
+    def holding(counts):
+        return [(at(0).date() + timedelta(day), "car", "d", n) for day, n in counts.items()]
+
+    job = RollingIndexStream(spark, inboxes.output, retention_days=3)
+    assert_rows(job.postings(), [])
+    early = [on(1, 0, 1), on(2, 1, 1), on(2, 1, 1), on(3, 90, 1), on(4, -2, 1)]
+    run(job, inboxes.deliver("detections", *early))
+    assert_rows(job.postings(), holding({0: 1, 1: 1, 90: 1}))
+
+    unusable = on(7, 3, 3, document=None)
+    run_with_crash(job, inboxes.deliver("detections", *early, on(5, 0, 2), on(6, 1, 2), unusable))
+    run(job, inboxes.deliver("detections", on(8, 0, 3)))
+    assert_rows(job.postings(), holding({1: 2, 90: 1}))
+    ids = spark.read.format("statestore").option("operatorId", 1).load(job.progress_folder)
+    assert_rows(ids.select("key.id"), [(2,), (3,), (6,)])

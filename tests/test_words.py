@@ -4,9 +4,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from clipdex.cli import main
+from clipdex.jobs.word_index import WordIndex, index_texts
 from clipdex.learning.related_words import word_vectors
 from clipdex.operators.words import word_blocks, word_counts, word_lists, word_positions
-from tests.support import assert_rows, frame, rows_of
+from clipdex.sources.text_files import read_numbered_lines
+from tests.support import assert_rows, buckets_read, frame, rows_of, settings
 
 # Words that begin or end alike, letters of several bytes, and ids far apart.
 TEXTS = {
@@ -51,19 +54,63 @@ def test_lists_ascend_as_numbers_across_blocks(as_if_large, texts):
     for text_id in sorted(WORDS):
         for word in set(WORDS[text_id]):
             holders[word].append(str(text_id))
-    blocks = word_blocks(texts, "text", "text_id")
+    blocks = word_blocks(texts, "text", "text_id", block_texts=1)
     assert blocks.where("word = 'a'").count() >= 5
     expected = [(word, len(ids), ",".join(ids)) for word, ids in holders.items()]
     assert_rows(word_lists(blocks), expected)
 
 
 @pytest.mark.parametrize("step", [1, 2**40])
-def test_a_stop_word_fills_one_block_per_partition_for_dense_and_sparse_ids(
-    spark, as_if_large, step
-):
+def test_a_stop_word_fills_bounded_blocks_for_dense_and_sparse_ids(spark, step):
     texts = frame(spark, "text_id bigint, text string", [(n * step, "the") for n in range(400)])
-    sizes = [len(row.ids) for row in word_blocks(texts, "text", "text_id").collect()]
-    assert sizes == [50] * 8
+    blocks = word_blocks(texts.coalesce(1), "text", "text_id", block_texts=50)
+    assert [len(row.ids) for row in blocks.collect()] == [50] * 8
+
+
+def test_lines_are_numbered_per_file_however_it_is_split(spark, tmp_path):
+    lines = [f"{n}" * (n % 3) for n in range(3000)]
+    files = {"a b+c%.txt": lines, "short": lines[:700]}
+    for name, content in files.items():
+        (tmp_path / name).write_text("\n".join(content) + "\n")
+    expected = [(name, *line) for name, content in files.items() for line in enumerate(content, 1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert_rows(read_numbered_lines(spark, str(tmp_path)), expected)
+
+
+def test_a_stored_index_answers_once_the_texts_are_gone(spark, tmp_path, capsys):
+    source, location = tmp_path / "notes.txt", str(tmp_path / "index")
+    source.write_text("Red fox, red hen\n\n?!\nred DOG\nfox\n" + " ".join(map(str, range(99))))
+    assert main(["build-words", str(source), location]) == 0
+    source.unlink()
+
+    index = WordIndex(spark, location)
+    assert_rows(index.lookup("RED"), [("notes.txt", 1, 2), ("notes.txt", 4, 1)])
+    assert len(buckets_read(index.lookup("RED"))) == 1
+    typed = [(1, "fox red fox", "hen"), (2, None, "red"), (3, "Fox!", None), (4, "fox cow", "fox")]
+    hits = {
+        (1, "and"): [1],
+        (1, "or"): [1, 4, 5],
+        (1, "not"): [4, 5],
+        (2, "not"): [5, 6],
+        **{(3, mode): [1, 5] for mode in ("search", "and", "or", "not")},
+        (4, "or"): [1, 5],
+    }
+    found = index.search(frame(spark, "word_queries", typed))
+    assert_rows(found, [(*key, "notes.txt", line) for key, lines in hits.items() for line in lines])
+    found.explain("formatted")
+    assert "In(word, [" in capsys.readouterr().out
+
+    assert main(["search", location, "--format", "words", "--or", "red", "--not", "hen"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["file_name\tline_no", "notes.txt\t4"]
+
+
+def test_a_stored_index_of_blocks_is_searched_and_replaced(spark, texts, tmp_path):
+    queries = frame(spark, "word_queries", [(1, "b a", None)])
+    index_texts(texts, "text", "text_id", str(tmp_path))
+    hits = WordIndex(spark, str(tmp_path)).search(queries, ["and"])
+    assert_rows(hits, [(1, "and", text_id) for text_id in (-1, 10, 2**20 - 1)])
+    index_texts(texts.limit(0), "text", "text_id", str(tmp_path))
+    assert_rows(WordIndex(spark, str(tmp_path)).search(queries), [])
 
 
 def test_a_vector_holds_the_neighbours_met_often_and_well_above_chance(spark):
