@@ -1,27 +1,28 @@
-"""Types that the detector probably missed, suggested by association rules between types."""
+"""Types that the detector probably missed, suggested from what like documents show.
+
+A document belongs to a fixed number of *circles*: its feed, and for each of several hash
+functions, the documents whose types have the same smallest hash. Two documents share such a circle
+with the probability of their Jaccard similarity. A type's score is the sum of its shares in the
+document's circles. No types or documents are paired, so the work is linear in the postings.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipdex.operators.associations import type_overlaps
 from clipdex.operators.detections import placed
-from clipdex.operators.joins import join_lookup
-from clipdex.operators.ordering import number_rows, top_per_group
+from clipdex.operators.joins import Lookup, join_lookup
+from clipdex.operators.ordering import running_totals, top_per_group
 from clipdex.operators.postings import POSTING
 from clipdex.sources.workspace import checkpoint
 
-# A rule "a suggests b" has the strength both / (documents with a + _DOUBT). It needs this much
-# evidence and strength to be told from chance.
-_MIN_SHARED = 3
-_DOUBT = 5
-_MIN_STRENGTH = 0.05
-
 _SCORE_DECIMALS = 9
 _RANKS_PER_PAGE = 1000
+# The circle of all documents. It ranks the types by popularity, but adds nothing to a score.
+_EVERYONE = 0
 
-# The two ways to suggest: by the rules, and by popularity alone for comparison.
+# The two ways to suggest: by the circles, and by popularity alone for comparison.
 MODEL = "model"
 BASELINE = "baseline"
 
@@ -29,7 +30,9 @@ BASELINE = "baseline"
 def hold_out_last_types(detections: DataFrame, min_types: int = 3) -> tuple[DataFrame, DataFrame]:
     """The postings to learn from, and for each document with enough types the one found last."""
     postings = checkpoint(
-        placed(detections).groupBy(*POSTING).agg(F.min("detection_id").alias("first_id"))
+        placed(detections)
+        .groupBy(*POSTING)
+        .agg(F.min("detection_id").alias("first_id"), F.min("feed").alias("feed"))
     )
     last_found = (
         postings.groupBy("document_id")
@@ -38,32 +41,52 @@ def hold_out_last_types(detections: DataFrame, min_types: int = 3) -> tuple[Data
     )
     marked = checkpoint(
         join_lookup(postings, last_found, ["document_id"], "left").select(
-            *POSTING, F.col("first_id").eqNullSafe(F.col("hidden_id")).alias("is_hidden")
+            *POSTING, "feed", F.col("first_id").eqNullSafe(F.col("hidden_id")).alias("is_hidden")
         )
     )
     is_hidden = F.col("is_hidden")
-    return marked.where(~is_hidden).select(*POSTING), marked.where(is_hidden).select(*POSTING)
+    return marked.where(~is_hidden).drop(is_hidden), marked.where(is_hidden).select(*POSTING)
 
 
-def candidates(postings: DataFrame, limit: int) -> DataFrame:
-    """Types that a document lacks, with the ``score`` of the rules that its own types fire.
+def candidates(postings: DataFrame, limit: int, hashes: int = 4, doubt: int = 5) -> DataFrame:
+    """Types that a document lacks, with a ``score`` and, for the commonest, a ``popularity`` rank.
 
-    Each document also gets at least the ``limit`` most widespread types that it lacks, with their
-    ``popularity`` rank, so that it has suggestions even if no rule fires.
+    Each circle offers at least its ``limit`` commonest types that the document lacks. A share is
+    taken as if the circle had ``doubt`` more documents, so that a tiny circle counts for little.
     """
-    scores = join_lookup(postings.toDF("cue", "document_id"), _rules(postings), ["cue"])
-    sizes = postings.groupBy("object_type").count()
-    ranks = number_rows(sizes, [], [F.desc("count"), "object_type"]).select(
-        "object_type", F.col("place").alias("popularity")
+    minima = (F.min(F.xxhash64(F.lit(seed), "object_type")) for seed in range(hashes))
+    documents = Lookup(
+        postings.groupBy("document_id").agg(
+            F.array(F.lit(_EVERYONE), F.xxhash64(F.min("feed")), *minima).alias("circles"),
+            F.count("*").alias("types"),
+            F.min("object_type").alias("first_type"),
+        )
+    )
+    counts = (
+        documents.join_to(postings, ["document_id"])
+        .withColumn("circle", F.explode("circles"))
+        .groupBy("circle", "object_type")
+        .agg(
+            F.count("*").alias("holders"),
+            F.count_if(F.col("object_type") == F.col("first_type")).alias("documents"),
+            F.lit(1).alias("rank"),
+        )
+    )
+    order = [F.desc("holders"), "object_type"]
+    ranked = running_totals(counts, ["circle"], order, ["rank", "documents"]).select(
+        "circle",
+        F.col("running_rank").alias("rank"),
+        "object_type",
+        (F.col("holders") / (F.col("total_documents") + doubt)).alias("share"),
     )
-    popular = join_lookup(_ranks_to_try(postings, limit), ranks, ["popularity"])
+    is_everyone = F.col("circle") == _EVERYONE
     return (
-        scores.unionByName(popular, allowMissingColumns=True)
+        join_lookup(_ranks_to_try(documents.rows, limit), ranked, ["circle", "rank"])
         .unionByName(postings.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
         .groupBy(*POSTING)
         .agg(
-            F.round(F.sum("strength"), _SCORE_DECIMALS).alias("score"),
-            F.min("popularity").alias("popularity"),
+            F.round(F.sum(F.when(~is_everyone, F.col("share"))), _SCORE_DECIMALS).alias("score"),
+            F.min(F.when(is_everyone, F.col("rank"))).alias("popularity"),
             F.count("is_held").alias("held"),
         )
         .where(F.col("held") == 0)
@@ -99,35 +122,19 @@ def recovery(suggestions: DataFrame, hidden: DataFrame) -> DataFrame:
     )
 
 
-def _ranks_to_try(postings: DataFrame, limit: int) -> DataFrame:
-    """Each ``popularity`` from 1 to k + ``limit`` for a document with k types.
+def _ranks_to_try(documents: DataFrame, limit: int) -> DataFrame:
+    """Each ``rank`` from 1 to k + ``limit`` in each ``circle`` of a document with k types.
 
     It lacks at least ``limit`` of these. The ranks of a very wide document are listed in pages,
     which go to different tasks.
     """
-    page_end = F.least(F.col("page_start") + _RANKS_PER_PAGE - 1, "last_rank")
-    page_starts = F.sequence(F.lit(1), "last_rank", F.lit(_RANKS_PER_PAGE))
+    last_rank = F.col("types") + limit
+    page_end = F.least(F.col("page_start") + _RANKS_PER_PAGE - 1, last_rank)
+    page_starts = F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_PAGE))
     return (
-        postings.groupBy("document_id")
-        .agg((F.count("*") + limit).alias("last_rank"))
-        .withColumn("page_start", F.explode(page_starts))
+        documents.withColumn("page_start", F.explode(page_starts))
         .repartition("document_id", "page_start")
-        .select("document_id", F.explode(F.sequence("page_start", page_end)).alias("popularity"))
-    )
-
-
-def _rules(postings: DataFrame) -> DataFrame:
-    """Rows of (``cue``, suggested ``object_type``, ``strength``)."""
-    directions = [
-        F.struct(
-            F.col(f"set_{cue}").alias("cue"),
-            F.col(f"set_{suggested}").alias("object_type"),
-            (F.col("shared") / (F.col(f"size_{cue}") + _DOUBT)).alias("strength"),
-        )
-        for cue, suggested in ("ab", "ba")
-    ]
-    return (
-        type_overlaps(postings, _MIN_SHARED)
-        .select(F.inline(F.array(*directions)))
-        .where(F.col("strength") >= _MIN_STRENGTH)
+        .withColumn("circle", F.explode("circles"))
+        .withColumn("rank", F.explode(F.sequence("page_start", page_end)))
+        .select("document_id", "circle", "rank")
     )

@@ -2,21 +2,26 @@
 
 MLlib's k-means sends dense centres to every task, and here a centre has an entry for every type
 of an ever growing vocabulary. So the centres are a table, one row per type, and each of Lloyd's
-steps is two joins and two aggregations. Only a few numbers per scene are ever collected.
+steps is two joins and two aggregations. Documents with equal types move as one weighted point, and
+only a few numbers per scene are ever collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.operators.joins import Lookup
-from clipdex.operators.similarity import type_set_fingerprint
+from clipdex.operators.overlap import set_fingerprint
 from clipdex.sources.workspace import checkpoint, save_step
 
 # Distances are compared at this many decimals, so that the order of a sum cannot break a tie.
 _DECIMALS = 9
 
+# A point is a distinct set of types, under the id of its first document.
+_POINT = ("type_set", "weight", "copies", "document_id")
+_RESULT = ("document_id", "scene", "squared_distance")
+
 
 def cluster_scenes(postings: DataFrame, scenes: int = 10, tolerance: float = 0.02) -> DataFrame:
     """Each document's ``scene`` and its ``squared_distance`` from that scene's mean.
@@ -27,66 +32,71 @@ def cluster_scenes(postings: DataFrame, scenes: int = 10, tolerance: float = 0.0
     postings = checkpoint(postings)
     documents = checkpoint(
         postings.groupBy("document_id").agg(
-            (1 / F.sqrt(F.count("*"))).alias("weight"), type_set_fingerprint().alias("type_set")
+            (1 / F.sqrt(F.count("*"))).alias("weight"),
+            set_fingerprint("object_type").alias("type_set"),
+        )
+    )
+    points = Lookup(
+        documents.groupBy("type_set", "weight").agg(
+            F.count("*").alias("copies"), F.min("document_id").alias("document_id")
         )
     )
-    seeds = _seed_documents(documents, scenes)
-    seed_number = F.array_position(F.lit(seeds).cast("array<string>"), F.col("document_id")) - 1
-    assigned = documents.withColumn("scene", F.nullif(seed_number, F.lit(-1)).cast("int"))
+    seeds = [row.type_set for row in points.rows.sort(F.desc("copies"), "document_id").take(scenes)]
+    seed_number = F.array_position(F.lit(seeds).cast("array<string>"), F.col("type_set")) - 1
+    scene = F.nullif(seed_number, F.lit(-1)).cast("int")
     if not seeds:
-        return assigned.select("document_id", "scene", F.lit(0.0).alias("squared_distance"))
+        return documents.select("document_id", scene, F.lit(0.0)).toDF(*_RESULT)
 
+    census = {str(number): _census(number) for number in range(len(seeds))}
     while True:
-        measured = save_step(_measure(postings, assigned, len(seeds)))
-        wants_to_move = ~F.col("nearest").eqNullSafe(F.col("scene"))
-        census = (
-            measured.groupBy("scene")
-            .agg(
-                F.count("*").alias("members"),
-                F.count_if(wants_to_move).alias("leaving"),
-                F.max("type_set").alias("keeper"),
-            )
-            .collect()
-        )
-        leaving, members = (sum(row[name] for row in census) for name in ("leaving", "members"))
-        if leaving <= tolerance * members and all(row.scene is not None for row in census):
-            return measured.select("document_id", "scene", "squared_distance")
-
+        measured = _measure(postings, points, scene, len(seeds))
+        points = Lookup(measured, save_step, documents=F.sum("copies"), **census)
+        counts, everyone = [points.figures[name] for name in census], points.figures["documents"]
+        is_complete = sum(count.members for count in counts) == everyone
+        if is_complete and sum(count.leaving for count in counts) <= tolerance * everyone:
+            scene_of_set = points.rows.drop("document_id")
+            return documents.join(scene_of_set, "type_set").select(*_RESULT)
         # A scene that everyone would leave keeps one set of types, so that none falls empty.
-        keepers = [r.keeper for r in census if r.scene is not None and r.leaving == r.members]
+        keepers = [count.keeper for count in counts if count.leaving == count.members]
         scene = F.when(F.col("type_set").isin(keepers), F.col("scene")).otherwise(F.col("nearest"))
-        assigned = measured.select(*documents.columns, scene.alias("scene"))
 
 
-def _seed_documents(documents: DataFrame, scenes: int) -> list[str]:
-    """One document for each of the commonest distinct sets of types."""
-    commonest = (
-        documents.groupBy("type_set")
-        .agg(F.count("*").alias("copies"), F.min("document_id").alias("document_id"))
-        .orderBy(F.desc("copies"), "document_id")
-        .limit(scenes)
+def _census(scene: int) -> Column:
+    is_member = F.col("scene") == scene
+    is_leaving = is_member & (F.col("nearest") != scene)
+    return F.struct(
+        F.sum(F.when(is_member, F.col("copies"))).alias("members"),
+        F.sum(F.when(is_leaving, F.col("copies")).otherwise(0)).alias("leaving"),
+        F.max(F.when(is_member, F.col("type_set"))).alias("keeper"),
     )
-    return [row.document_id for row in commonest.collect()]
 
 
-def _measure(postings: DataFrame, assigned: DataFrame, scenes: int) -> DataFrame:
-    """Add each document's ``squared_distance`` from its scene's mean, and the ``nearest`` scene."""
+def _measure(postings: DataFrame, points: Lookup, new_scene: Column, scenes: int) -> DataFrame:
+    """Each point's new ``scene``, its ``squared_distance`` from it, and the ``nearest`` scene."""
     names = [f"scene_{number}" for number in range(scenes)]
     scene, weight = F.col("scene"), F.col("weight")
-    documents = Lookup(assigned, **{name: F.count_if(scene == n) for n, name in enumerate(names)})
-    members = documents.join_to(postings, ["document_id"])
-    in_scene = [F.when(scene == number, weight).otherwise(0.0) for number in range(scenes)]
+    members = points.join_to(postings, ["document_id"]).withColumn("scene", new_scene)
+
+    def total(number: int, value: Column) -> Column:
+        return F.sum(F.when(scene == number, F.col("copies") * value).otherwise(0.0))
+
+    # A document's squared weights add up to 1, so the same pass also counts each scene's documents.
     sums = Lookup(
         members.where(scene.isNotNull())
         .groupBy("object_type")
-        .agg(*(F.sum(value).alias(name) for name, value in zip(names, in_scene))),
-        **{name: F.sum(F.col(name) ** 2) for name in names},
+        .agg(
+            *(total(number, weight).alias(name) for number, name in enumerate(names)),
+            F.array(*(total(number, weight**2) for number in range(scenes))).alias("documents"),
+        ),
+        save_step,
+        sizes=F.array(*(F.round(F.sum(F.col("documents")[number])) for number in range(scenes))),
+        squared_lengths=F.array(*(F.sum(F.col(name) ** 2) for name in names)),
     )
-    sizes, squared_lengths = documents.figures, sums.figures
+    sizes, squared_lengths = sums.figures["sizes"], sums.figures["squared_lengths"]
 
     # For a unit vector x and mean = sum / n: |x - mean|^2 = 1 - 2 x.sum / n + |sum|^2 / n^2.
-    offsets = F.lit([1 + squared_lengths[name] / sizes[name] ** 2 for name in names])
-    slopes = F.lit([2 / sizes[name] for name in names])
+    offsets = F.lit([1 + length / size**2 for length, size in zip(squared_lengths, sizes)])
+    slopes = F.lit([2 / size for size in sizes])
     distances = F.transform(
         F.array(*(F.zeroifnull(name) for name in names)),
         lambda overlap, n: F.abs(F.round(offsets[n] - slopes[n] * weight * overlap, _DECIMALS)),
@@ -94,11 +104,10 @@ def _measure(postings: DataFrame, assigned: DataFrame, scenes: int) -> DataFrame
     own, least = F.get("distances", scene), F.array_min("distances")
     nearest = F.when(own == least, scene).otherwise(F.array_position("distances", least) - 1)
     return (
-        sums.join_to(members, ["object_type"], "left")
-        .groupBy(*assigned.columns)
+        sums.join_to(members, ["object_type"], "left", keyed_like=postings)
+        .groupBy(*_POINT, "scene")
         .agg(*(F.sum(name).alias(name) for name in names))
         .withColumn("distances", distances)
-        .select(
-            *assigned.columns, own.alias("squared_distance"), nearest.cast("int").alias("nearest")
-        )
+        .withColumns({"squared_distance": own, "nearest": nearest.cast("int")})
+        .drop("distances", *names)
     )

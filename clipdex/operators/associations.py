@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from clipdex.operators.graph import connected_components
 from clipdex.operators.joins import join_lookup
-from clipdex.operators.overlap import overlapping_sets
-from clipdex.sources.workspace import checkpoint
+from clipdex.operators.overlap import overlapping_sets, set_fingerprint
+from clipdex.sources.workspace import checkpoint, save_step
 
 
-def type_overlaps(postings: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> DataFrame:
-    """:func:`overlapping_sets` of types, each taken as the set of its documents."""
-    members = postings.select(
-        F.col("object_type").alias("set"), F.col("document_id").alias("element")
+def type_overlaps(
+    postings: DataFrame, sizes: DataFrame, min_shared: int, min_jaccard: float = 0.0
+) -> DataFrame:
+    """:func:`overlapping_sets` of the types whose ``size`` is given, as sets of their documents."""
+    members = join_lookup(postings, sizes, ["object_type"]).select(
+        F.col("object_type").alias("set"),
+        F.col("document_id").alias("element"),
+        "size",
+        F.lit(True).alias("is_asked"),
     )
     return overlapping_sets(members, min_shared, min_jaccard)
 
@@ -28,7 +33,8 @@ def cooccurrence(postings: DataFrame, min_documents: int = 5) -> DataFrame:
     postings = checkpoint(postings)
     documents = postings.agg(F.count_distinct("document_id")).scalar()
     expected = F.col("size_a").cast("double") * F.col("size_b")
-    return type_overlaps(postings, min_documents).select(
+    sizes = postings.groupBy("object_type").agg(F.count("*").alias("size"))
+    return type_overlaps(postings, sizes, min_documents).select(
         F.least("set_a", "set_b").alias("type_a"),
         F.greatest("set_a", "set_b").alias("type_b"),
         F.col("shared").alias("both_count"),
@@ -38,17 +44,35 @@ def cooccurrence(postings: DataFrame, min_documents: int = 5) -> DataFrame:
 
 
 def type_groups(postings: DataFrame, min_documents: int = 2, min_jaccard: float = 0.1) -> DataFrame:
-    """Group types that overlap, directly or through others, under the first type of the group."""
+    """Group types that overlap, directly or through others, under the first type of the group.
+
+    Types with exactly the same documents overlap alike, so only the first of them is compared.
+    Wide clips that share thousands of types therefore do not have them all paired up.
+    """
     postings = checkpoint(postings)
-    links = type_overlaps(postings, min_documents, min_jaccard).select("set_a", "set_b")
-    named = checkpoint(
-        postings.select("object_type")
-        .distinct()
-        .join(connected_components(links).toDF("object_type", "root"), "object_type", "left")
-        .select("object_type", F.coalesce("root", "object_type").alias("group_name"))
+    types = save_step(
+        postings.groupBy("object_type").agg(
+            F.count("*").alias("size"), set_fingerprint("document_id").alias("documents")
+        )
+    )
+    twins = save_step(
+        types.where(F.col("size") >= min_documents)
+        .groupBy("documents", "size")
+        .agg(F.min("object_type").alias("node"), F.count("*").alias("types"))
+    )
+    compared = twins.select(F.col("node").alias("object_type"), "size")
+    links = type_overlaps(postings, compared, min_documents, min_jaccard).select("set_a", "set_b")
+    named = save_step(
+        twins.join(connected_components(links), "node", "left").select(
+            "documents", "types", F.coalesce("root", "node").alias("group_name")
+        )
+    )
+    sizes = save_step(named.groupBy("group_name").agg(F.sum("types").alias("group_size")))
+    return types.join(named.join(sizes, "group_name"), "documents", "left").select(
+        "object_type",
+        F.coalesce("group_name", "object_type").alias("group_name"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
-    sizes = named.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return join_lookup(named, sizes, ["group_name"]).select(*named.columns, "group_size")
 
 
 def frequent_type_sets(

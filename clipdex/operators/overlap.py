@@ -24,19 +24,27 @@ _MAX_DEFERRED = 256
 _SLACK = 1 - 1e-12
 
 
+def set_fingerprint(element: str) -> Column:
+    """An aggregate of 128 bits that identifies a group's distinct values without gathering them."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), element))) for seed in "ab")
+    return F.concat_ws(":", *halves)
+
+
 def overlapping_sets(
-    members: DataFrame, min_shared: int = 1, min_jaccard: float = 0.0, min_larger_size: int = 1
+    members: DataFrame, min_shared: int = 1, min_jaccard: float = 0.0
 ) -> DataFrame:
-    """The pairs of sets that overlap enough, given distinct rows of (``set``, ``element``).
+    """The pairs of sets that overlap enough and of which at least one is asked about.
 
-    Returns ``set_a``, ``size_a``, ``set_b``, ``size_b``, ``shared`` and ``jaccard``. Each pair
-    appears once, with the larger set, which has at least ``min_larger_size`` elements, as ``a``.
-    ``members`` is read more than once, so it should be stored or cheap.
+    ``members`` has distinct rows of ``set`` and ``element``, with the set's ``size`` and whether it
+    ``is_asked``. Returns ``set_a``, ``size_a``, ``set_b``, ``size_b``, ``shared`` and ``jaccard``.
+    Each pair appears once, with an asked set as ``a``, and the first of two.
     """
-    sizes = members.groupBy("set").agg(F.count("*").alias("size"))
-    sized = join_lookup(members, sizes.where(F.col("size") >= min_shared), ["set"])
-    holders = sized.groupBy("element").agg(F.count("*").alias("holders"))
-    sharable = checkpoint(join_lookup(sized, holders.where(F.col("holders") > 1), ["element"]))
+    sized = checkpoint(members.where(F.col("size") >= min_shared))
+    holders = sized.groupBy("element").agg(
+        F.count("*").alias("holders"), F.bool_or("is_asked").alias("is_sought")
+    )
+    in_demand = holders.where((F.col("holders") > 1) & F.col("is_sought")).drop("is_sought")
+    sharable = checkpoint(join_lookup(sized, in_demand, ["element"]))
 
     crowded = sharable.where(F.col("holders") > _CROWD)
     required = F.greatest(F.lit(min_shared), F.col("size") * min_jaccard * _SLACK)
@@ -51,8 +59,8 @@ def overlapping_sets(
         return (shared >= min_shared) & (_jaccard(shared) >= min_jaccard)
 
     # Both sets defer in the same order, so one's deferred elements cover all that were missed.
-    at_most = F.least(F.col("met") + F.greatest("skipped_a", "skipped_b"), F.col("size_b"))
-    candidates = _meet(sharable, deferred, min_jaccard, min_larger_size).where(is_enough(at_most))
+    at_most = F.least(F.col("met") + F.greatest("skipped_a", "skipped_b"), "size_a", "size_b")
+    candidates = _meet(sharable, deferred, min_jaccard).where(is_enough(at_most))
     return (
         _count_deferred(checkpoint(candidates), deferred, crowded)
         .where(is_enough(F.col("shared")))
@@ -60,35 +68,31 @@ def overlapping_sets(
     )
 
 
-def _meet(
-    sharable: DataFrame, deferred: Lookup, min_jaccard: float, min_larger_size: int
-) -> DataFrame:
+def _meet(sharable: DataFrame, deferred: Lookup, min_jaccard: float) -> DataFrame:
     """Pairs of sets with the number of elements, deferred by neither, on which they ``met``."""
     skipped = F.coalesce("deferred", F.array())
     probes = Lookup(
         deferred.join_to(sharable, ["set"], "left")
         .where(~F.array_contains(skipped, F.col("element")))
-        .select("element", "set", "size", F.size(skipped).alias("skipped"))
+        .select("element", "set", "size", F.size(skipped).alias("skipped"), "is_asked")
     )
     side_a, side_b = ([f"{name}_{side}" for name in ("set", "size", "skipped")] for side in "ab")
-    larger = probes.rows.toDF("element", *side_a).where(F.col("size_a") >= min_larger_size)
+    asked = probes.rows.where("is_asked").drop("is_asked").toDF("element", *side_a)
     return (
-        probes.join_to(larger, ["element"], names=["element", *side_b])
-        .where(
-            (F.col("size_a") > F.col("size_b"))
-            | ((F.col("size_a") == F.col("size_b")) & (F.col("set_a") < F.col("set_b")))
-        )
-        .where(F.col("size_b") / F.col("size_a") >= min_jaccard)
+        probes.join_to(asked, ["element"], names=["element", *side_b, "is_also_asked"])
+        .where(~F.col("is_also_asked") | (F.col("set_a") < F.col("set_b")))
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
         .groupBy(*side_a, *side_b)
         .agg(F.count("*").alias("met"))
     )
 
 
-def _count_deferred(candidates: DataFrame, deferred: Lookup, crowded: DataFrame) -> DataFrame:
+def _count_deferred(pairs: DataFrame, deferred: Lookup, crowded: DataFrame) -> DataFrame:
     """Complete ``met`` to ``shared`` by asking each set about the elements its partner deferred."""
+    candidates = pairs
     for side in "ab":
         names = [f"set_{side}", f"deferred_{side}"]
-        candidates = deferred.join_to(candidates, names[:1], "left", names)
+        candidates = deferred.join_to(candidates, names[:1], "left", names, keyed_like=pairs)
     of_a, of_b = (F.coalesce(f"deferred_{side}", F.array()) for side in "ab")
 
     def ask(holder: str, elements: Column) -> Column:
@@ -102,8 +106,10 @@ def _count_deferred(candidates: DataFrame, deferred: Lookup, crowded: DataFrame)
         "met",
         F.inline_outer(F.concat(ask("set_b", of_a), ask("set_a", F.array_except(of_b, of_a)))),
     )
+    # Neither side is an aggregate, so Spark splits the join of a much asked element by itself.
+    answers = crowded.select("set", "element", "holders").hint("merge")
     return (
-        join_lookup(questions, crowded.drop("size"), ["set", "element"], "left")
+        questions.join(answers, ["set", "element"], "left")
         .groupBy(*pair)
         .agg((F.max("met") + F.count("holders")).alias("shared"))
     )

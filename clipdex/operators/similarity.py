@@ -1,33 +1,34 @@
 """Exact nearest neighbours among the documents of a feed, by Jaccard similarity of their types.
 
 Most clips show a few common types, so within a large feed nearly all of them are similar to each
-other. Listing the similar pairs is therefore out of the question, and three cases are told apart:
-
-* Of documents with equal types, only the first few can be anyone's neighbour.
-* Narrow documents meet through the subsets of their types, each of which keeps its best holders.
-* Pairs with a wide document go through the set-overlap join.
+other. Listing the similar pairs is therefore out of the question. The search goes from high
+similarity downwards, and a document retires once its neighbours are certain:
+
+1. Of documents with equal types, only the first few can be anyone's neighbour.
+2. Documents meet through their largest subsets, each of which keeps only its best holders. A
+   narrow document lists all its subsets, a wider one those that leave out a few types.
+3. A document that some partner unseen so far could still improve on goes to the set-overlap join.
+   The more crowded a feed, the fewer do.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate, takewhile
+from math import comb
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.operators.joins import Lookup, join_lookup
 from clipdex.operators.ordering import top_per_group
-from clipdex.operators.overlap import overlapping_sets
+from clipdex.operators.overlap import overlapping_sets, set_fingerprint
 from clipdex.sources.workspace import checkpoint
 
-# The most types for which listing subsets is cheap. It picks the method, not the result.
-_NARROW = 8
+# The most subsets that a document lists. It divides the work between steps, not the result.
+_SUBSETS = 256
 
 _DOCUMENT = ("feed", "document_id")
-
-
-def type_set_fingerprint() -> Column:
-    """An aggregate of 128 bits that identifies a group's distinct types without gathering them."""
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "object_type"))) for seed in "ab")
-    return F.concat_ws(":", *halves)
+_SUBSET = ("subset_a", "subset_b")
 
 
 def similar_documents(
@@ -40,7 +41,7 @@ def similar_documents(
     postings = checkpoint(postings)
     documents = checkpoint(
         postings.groupBy(*_DOCUMENT).agg(
-            F.count("*").alias("size"), type_set_fingerprint().alias("type_set")
+            F.count("*").alias("size"), set_fingerprint("object_type").alias("type_set")
         )
     )
     equal_set = ["feed", "size", "type_set"]
@@ -50,10 +51,18 @@ def similar_documents(
     ).select(*_DOCUMENT, "similar_id", F.lit(1.0).alias("similarity"))
 
     members = checkpoint(leaders.join_to(postings, _DOCUMENT).drop("type_set"))
+    near = equals.union(_subset_neighbours(members, min_similarity, limit))
+    found = checkpoint(_best(near, limit))
+    unsettled = Lookup(_unsettled(leaders.rows, found, min_similarity, limit), count=F.count("*"))
+    if not unsettled.figures["count"]:
+        return found
+    further = _remaining_neighbours(members, unsettled, min_similarity)
+    return _best(found.drop("place").union(further), limit)
+
+
+def _best(candidates: DataFrame, limit: int) -> DataFrame:
     neighbours = (
-        equals.union(_narrow_neighbours(members, min_similarity, limit))
-        .union(_wide_neighbours(members, min_similarity))
-        .where(F.col("document_id") != F.col("similar_id"))
+        candidates.where(F.col("document_id") != F.col("similar_id"))
         .groupBy(*_DOCUMENT, "similar_id")
         .agg(F.max("similarity").alias("similarity"))
     )
@@ -62,41 +71,59 @@ def similar_documents(
     )
 
 
-def _narrow_neighbours(members: DataFrame, min_similarity: float, limit: int) -> DataFrame:
-    """Candidates that include every narrow document's best narrow neighbours.
+def _smallest_subset(size: Column) -> Column:
+    """How many types the smallest subsets have that a document of this size can afford."""
+
+    def smallest(types: int) -> int:
+        counts = accumulate(comb(types, left_out) for left_out in range(types + 1))
+        return types + 1 - len(list(takewhile(lambda count: count <= _SUBSETS, counts)))
+
+    table = F.from_json(F.lit(str([smallest(types) for types in range(_SUBSETS)])), "array<int>")
+    return F.coalesce(F.get(table, size), size)
+
+
+def _subset_neighbours(members: DataFrame, min_similarity: float, limit: int) -> DataFrame:
+    """Candidates that include the best of all partners whose overlap both sides list.
 
     Among the documents that share exactly some subset with a given one, the smallest are the most
     similar. A holder met through less than the whole overlap is underrated there, but if it is
     among the best it is also met through the whole overlap.
     """
     size = F.col("size")
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), size).cast("int") - 1)
-    subset = F.filter("types", lambda _, place: F.getbit("mask", place) == 1)
+
+    def subset(shared: Column, *halves: Column) -> Column:
+        return F.struct(shared.alias("shared"), *(h.alias(n) for h, n in zip(halves, _SUBSET)))
+
+    # A subset's key is the XOR of its types' hashes, so leaving a type out is one more XOR.
+    def also_without(subsets: Column, hashes: Column) -> Column:
+        def reduced(known: Column) -> Column:
+            return subset(known["shared"] - 1, *(known[n].bitwiseXOR(hashes[n]) for n in _SUBSET))
+
+        def can_shrink(known: Column) -> Column:
+            left = known["shared"] - 1
+            return (left >= F.col("smallest")) & (left / size >= min_similarity)
+
+        return F.concat(subsets, F.transform(F.filter(subsets, can_shrink), reduced))
+
     subsets = checkpoint(
-        members.where(size <= _NARROW)
-        .groupBy(*_DOCUMENT, "size")
-        .agg(F.sort_array(F.collect_list("object_type")).alias("types"))
-        .withColumn("mask", F.explode(masks))
-        .withColumn("shared", F.bit_count("mask"))
-        .where(F.col("shared") / size >= min_similarity)
-        .withColumn("subset", subset)
-        .select(
-            *_DOCUMENT,
-            "size",
-            "shared",
-            *(F.xxhash64(F.lit(seed), "feed", "subset").alias(f"subset_{seed}") for seed in "ab"),
+        members.where(size < _SUBSETS)
+        .withColumns({name: F.xxhash64(F.lit(name), "feed", "object_type") for name in _SUBSET})
+        .groupBy(*_DOCUMENT, "size", _smallest_subset(size).alias("smallest"))
+        .agg(
+            F.collect_list(F.struct(*_SUBSET)).alias("types"),
+            subset(F.count("*"), *map(F.bit_xor, _SUBSET)).alias("whole"),
         )
+        .select(*_DOCUMENT, "size", F.inline(F.aggregate("types", F.array("whole"), also_without)))
     )
-    keys = ["subset_a", "subset_b"]
     best_holders = (
-        top_per_group(subsets, keys, ["size", "document_id"], limit + 1)
-        .groupBy(*keys)
+        top_per_group(subsets, _SUBSET, ["size", "document_id"], limit + 1)
+        .groupBy(*_SUBSET)
         .agg(F.collect_list(F.struct("document_id", "size")).alias("holders"))
         .where(F.size("holders") > 1)
     )
     similarity = F.col("shared") / (size + F.col("holder.size") - F.col("shared"))
     return (
-        join_lookup(subsets, best_holders, keys)
+        join_lookup(subsets, best_holders, _SUBSET)
         .withColumn("holder", F.explode("holders"))
         .select(
             *_DOCUMENT,
@@ -107,18 +134,51 @@ def _narrow_neighbours(members: DataFrame, min_similarity: float, limit: int) ->
     )
 
 
-def _wide_neighbours(members: DataFrame, min_similarity: float) -> DataFrame:
-    """All similar pairs of which at least one is wide, in both directions."""
-    large_enough = members.where(F.col("size") / (_NARROW + 1) >= min_similarity).select(
-        F.struct(*_DOCUMENT).alias("set"), F.struct("feed", "object_type").alias("element")
+def _unsettled(
+    leaders: DataFrame, found: DataFrame, min_similarity: float, limit: int
+) -> DataFrame:
+    """The documents whose last neighbour so far an unseen partner could still equal or beat.
+
+    A partner is unseen only if the overlap is smaller than the subsets of either side. That limits
+    its similarity, given the sizes that occur in the feed; n postings have fewer than sqrt(2n).
+    """
+    size = F.col("size")
+
+    def at_most(partner_size: Column) -> Column:
+        unlisted = F.greatest(_smallest_subset(size), _smallest_subset(partner_size)) - 1
+        shared = F.least(unlisted, size, partner_size)
+        return shared / (size + partner_size - shared)
+
+    ceilings = (
+        leaders.groupBy("feed")
+        .agg(F.collect_set("size").alias("sizes"))
+        .withColumn("size", F.explode("sizes"))
+        .select("feed", "size", F.array_max(F.transform("sizes", at_most)).alias("ceiling"))
+    )
+    return (
+        join_lookup(leaders, ceilings.where(F.col("ceiling") >= min_similarity), ["feed", "size"])
+        .join(found.where(F.col("place") == limit), list(_DOCUMENT), "left")
+        .where(F.col("ceiling") >= F.zeroifnull("similarity"))
+        .select(*_DOCUMENT, "ceiling")
+    )
+
+
+def _remaining_neighbours(
+    members: DataFrame, unsettled: Lookup, min_similarity: float
+) -> DataFrame:
+    """All similar pairs of which at least one is unsettled, in both directions."""
+    sets = unsettled.join_to(members, _DOCUMENT, "left").select(
+        F.struct(*_DOCUMENT).alias("set"),
+        F.struct("feed", "object_type").alias("element"),
+        "size",
+        F.col("ceiling").isNotNull().alias("is_asked"),
     )
-    pairs = overlapping_sets(large_enough, min_jaccard=min_similarity, min_larger_size=_NARROW + 1)
     directions = [
         F.struct(
             F.col(f"set_{one}.document_id"), F.col(f"set_{other}.document_id").alias("similar_id")
         )
         for one, other in ("ab", "ba")
     ]
-    return pairs.select(
+    return overlapping_sets(sets, min_jaccard=min_similarity).select(
         "set_a.feed", F.inline(F.array(*directions)), F.col("jaccard").alias("similarity")
     )

@@ -14,24 +14,25 @@ EDGES = "one int, other int"
 
 
 @pytest.mark.parametrize(
-    ("min_shared", "min_jaccard", "min_larger_size"), [(3, 0.0, 1), (2, 0.1, 1), (1, 0.5, 6)]
+    ("min_shared", "min_jaccard", "asked"), [(3, 0.0, 90), (2, 0.1, 90), (1, 0.5, 40)]
 )
 def test_overlaps_are_exact_although_common_elements_are_deferred(
-    spark, min_shared, min_jaccard, min_larger_size
+    spark, min_shared, min_jaccard, asked
 ):
     random = Random(4)
     popularity = [1 / (rank + 1) for rank in range(60)]
     sets = [set(random.choices(range(60), popularity, k=random.randint(1, 25))) for _ in range(90)]
     expected = []
-    for a, b in combinations(sorted(range(90), key=lambda n: (-len(sets[n]), n)), 2):
+    for a, b in combinations(range(90), 2):
         shared = len(sets[a] & sets[b])
         jaccard = shared / len(sets[a] | sets[b])
-        if shared >= min_shared and jaccard >= min_jaccard and len(sets[a]) >= min_larger_size:
+        if shared >= min_shared and jaccard >= min_jaccard and a < asked:
             expected.append((a, len(sets[a]), b, len(sets[b]), shared, jaccard))
 
-    members = frame(spark, "set int, element int", [(n, e) for n, s in enumerate(sets) for e in s])
+    rows = [(n, element, len(s), n < asked) for n, s in enumerate(sets) for element in s]
+    members = frame(spark, "set int, element int, size int, is_asked boolean", rows)
     assert expected
-    assert_rows(overlapping_sets(members, min_shared, min_jaccard, min_larger_size), expected)
+    assert_rows(overlapping_sets(members, min_shared, min_jaccard), expected)
 
 
 def test_long_chains_end_and_paths_into_cycles_do_not(spark):
@@ -49,6 +50,17 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert_rows(roots, [(n, 0) for n in range(1, 30)] + [(n, 100) for n in range(101, 151)])
 
 
+def test_components_of_a_sparse_random_graph(spark):
+    random = Random(7)
+    edges = [(random.randrange(400), random.randrange(400)) for _ in range(260)]
+    roots = list(range(400))
+    for one, other in edges:
+        low, high = sorted((roots[one], roots[other]))
+        roots = [low if root == high else root for root in roots]
+    expected = [(node, root) for node, root in enumerate(roots) if node != root]
+    assert_rows(connected_components(frame(spark, EDGES, edges)), expected)
+
+
 @pytest.mark.parametrize("moves", [1, 2, 5])
 def test_walk_equals_moving_all_masses_at_once(spark, as_if_large, moves):
     # 'b' names both a type and a document, which are different nodes.

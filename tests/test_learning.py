@@ -158,6 +158,31 @@ def test_words_used_in_the_same_places_are_related(spark):
     )
 
 
+def test_related_words_of_the_sample_notes_are_the_nearest_by_cosine(spark):
+    data_dir = sample_folder("sf0.01")
+    vectors = defaultdict(dict)
+    notes = read_table(spark, data_dir, "clip_notes")
+    for word, neighbour, weight in word_vectors(notes, "body").collect():
+        vectors[word][neighbour] = weight
+
+    def nearest(word):
+        def cosine(other):
+            return round(sum(w * vectors[other].get(n, 0) for n, w in vectors[word].items()), 9)
+
+        ranked = sorted((-cosine(other), other) for other in vectors if other != word)[:5]
+        return [(other, -negated) for negated, other in ranked if negated]
+
+    sql = "-- uses: query_words\nSELECT DISTINCT query_id, unnest(wanted) FROM query_words"
+    expected = [
+        (query_id, word, place, *related)
+        for query_id, word in run_sql(data_dir, expand(sql))[1]
+        if word in vectors
+        for place, related in enumerate(nearest(word), 1)
+    ]
+    assert len(expected) > 100
+    assert_rows(learning.related_words(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [
