@@ -37,7 +37,7 @@ _SMOOTHING = 0.01
 
 # These keep the first one to four bytes of a little-endian word.
 _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
-_ASCII_LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
+_ASCII_LETTERS_ONLY = bytes(n if n > 127 or chr(n).isalpha() else ord(" ") for n in range(256))
 
 _PREDICTION = "lang_pred string, score double, ambiguous boolean"
 
@@ -150,7 +150,7 @@ def make_codewords(languages: int) -> np.ndarray:
 def _gram_buckets(text: str) -> Iterator[np.ndarray]:
     """The buckets of all n-grams of one to four bytes, a window of the text at a time."""
     words = text.lower().encode().translate(_ASCII_LETTERS_ONLY).split()
-    data = b" %b \0\0" % b" ".join(words)
+    data = b"   %b   " % b" ".join(words)
     four_bytes = np.ndarray(len(data) - 3, "<u4", data, strides=1)
     for start in range(0, len(four_bytes), _WINDOW_BYTES):
         grams = four_bytes[start : start + _WINDOW_BYTES].copy() & _GRAM_MASKS

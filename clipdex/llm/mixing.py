@@ -79,16 +79,12 @@ class Mix:
         self.budget = budget_share * self._sources.figures["total"]
         self.schedule = save_step(self._queue(seed))
 
-    def rows(self, offset_column: str | None = None) -> DataFrame:
-        """The drawn documents with all their columns, once per copy.
-
-        They come in no particular order. Name an ``offset_column`` to get one to sort them by.
-        """
-        offset = [F.col("offset").alias(offset_column)] if offset_column else []
-        return attach_rows(self.schedule, self._docs).select("row.*", *offset)
+    def rows(self) -> DataFrame:
+        """The drawn documents with all their columns, once per copy, in the order of the queue."""
+        return attach_rows(self.schedule, self._docs).orderBy("offset").select("row.*")
 
     def report(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and the size ``taken``."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``."""
         taken = self.schedule.groupBy("serial").agg(F.sum("size").alias("taken"))
         return (
             join_lookup(self._items, self._targets(), ["stratum"], "left")

@@ -172,7 +172,7 @@ def _around_largest_components(suspects: DataFrame) -> DataFrame:
 
 
 def _without_loners(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Leave out nodes that share less than ``min_percent`` of their set with all others together."""
+    """Leave out nodes that share under ``min_percent`` of their set with all others together."""
     size = F.col("n_shingles")
     loners = (
         sets.join(members.select("node").distinct(), "node", "left_semi")

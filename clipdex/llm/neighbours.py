@@ -147,7 +147,8 @@ def _pack(rows: pa.Table) -> pa.Table:
     vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     packed = io.BytesIO()
     np.savez(packed, **quantise(rows["id"].to_numpy(), vectors)._asdict())
-    return rows.select(["length", "number"]).slice(0, 1).append_column("block", [[packed.getvalue()]])
+    key = rows.select(["length", "number"]).slice(0, 1)
+    return key.append_column("block", [[packed.getvalue()]])
 
 
 def _search_blocks(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:

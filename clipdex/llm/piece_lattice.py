@@ -66,7 +66,8 @@ class Lattice:
         is_bound[self._text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        occurrences = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        words = occurrences.dictionary_encode()
         self._word_starts = bounds[:-1]
         first_nodes, levels = self._add_edges(words.dictionary, vocabulary)
         self._word_nodes = first_nodes[words.indices.to_numpy()]

@@ -106,7 +106,7 @@ class PieceVocabulary:
 
 
 def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The steps ``state << 8 | byte``, of which the n-th leads to state n, and each state's piece."""
+    """The steps ``state << 8 | byte``, the n-th leading to state n, and each state's piece."""
     states: dict[int, int] = {}
     ends = {}
     for surface, piece in pieces.items():

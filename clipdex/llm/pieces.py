@@ -55,7 +55,7 @@ def sample_segmentations(
 
 
 def decode_pieces(ids: Column, vocabulary: PieceVocabulary) -> Column:
-    """The text that an array of piece ids stands for, as :meth:`PieceVocabulary.decode` gives it."""
+    """The text of an array of piece ids, as :meth:`PieceVocabulary.decode` gives it."""
 
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:

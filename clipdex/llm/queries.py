@@ -35,7 +35,8 @@ MAX_EPOCHS = 2
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product, for each vector whose id 20 divides."""
     vectors = read_corpus(spark, sf_dir, "embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(queries, vectors, NEIGHBOURS)
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, cache: str | None = None) -> DataFrame:

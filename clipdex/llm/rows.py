@@ -50,4 +50,4 @@ def split_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFra
     slots = save_step(listed.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits")))
     tested = rows.join(F.broadcast(slots), slot == F.col("_slot"), "left")
     may_occur = F.zeroifnull("_bits").bitwiseAND(mask) == mask
-    return tested.where(may_occur).select(rows.columns), tested.where(~may_occur).select(rows.columns)
+    return tuple(tested.where(side).select(rows.columns) for side in (may_occur, ~may_occur))

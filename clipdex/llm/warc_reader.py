@@ -75,21 +75,22 @@ def read_warc(
         .mapInArrow(partial(_find_candidates, length=split_bytes), from_arrow_schema(_CANDIDATES))
     )
     start = F.col("entry") - F.col("entry") % split_bytes
+    read = partial(_read_records, with_payloads=with_payloads)
     return (
         _true_entries(splits, most)
         .withColumn("start", start)
         .join(splits.drop("exits"), ["file", "start"])
         .repartition(tasks)
-        .mapInArrow(partial(_read_records, with_payloads=with_payloads), from_arrow_schema(_RECORDS))
+        .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The pages behind the responses and revisits of :func:`read_warc`, each with its full payload.
 
-    Returns ``page_id``, ``url``, ``record_type``, ``payload``, ``payload_bytes``, ``payload_digest``
-    and, for a revisit, the ``page_id`` of its response as ``refers_to``. The last four are null for
-    a revisit whose response is not among the records.
+    Returns ``page_id``, ``url``, ``record_type``, ``payload``, ``payload_bytes``,
+    ``payload_digest`` and, for a revisit, the ``page_id`` of its response as ``refers_to``. The
+    last four are null for a revisit whose response is not among the records.
     """
     fields, kind = F.col("fields"), F.col("record_type")
     content = ["payload", "payload_bytes", "payload_digest"]
@@ -117,8 +118,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _true_entries(splits: DataFrame, most_splits: int) -> DataFrame:
     """Per ``file``, each ``entry`` at which the chain from offset 0 enters a split or breaks off.
 
-    Every round doubles how far a ``jump`` goes and marks where the marked entries land, so a file
-    of n splits is done after log2(n) rounds.
+    Every pass doubles how far a ``jump`` goes and marks where the marked entries land, so a file
+    of n splits is done after log2(n) passes.
     """
     hops = splits.select("file", "size", F.inline(F.arrays_zip("offsets", "exits"))).select(
         "file",

@@ -78,7 +78,7 @@ def read_plain(file: BinaryIO, offset: int, size: int, with_block: bool = True)
 
 
 def read_gzipped(file: BinaryIO, offset: int, size: int, with_block: bool = True) -> Record | None:
-    """The record at an offset, if a gzip member with exactly one well-formed record stands there."""
+    """The record at an offset, if a gzip member of exactly one sound record stands there."""
     file.seek(offset)
     inflater, content = zlib.decompressobj(_GZIP_FORMAT), io.BytesIO()
     try:

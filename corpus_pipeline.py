@@ -32,7 +32,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their target weights.
+    """Interleave the sources by their target weights, leaving out and repeating documents.
 
     A document that is drawn twice gives two rows. One without words is never drawn, and a null
     source is the last source.
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row two different sampled encodings; a null or empty text gets one, without ids."""
+    """Give every row two different sampled encodings; a null or empty text gets an empty one."""
     return segmentations(docs)
 
 
