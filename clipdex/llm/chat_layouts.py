@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
-from clipdex.functions.evaluation import let
-
 _EACH = "[]"
 _PARAGRAPH = "\n\n"
 

@@ -78,7 +78,8 @@ def sketch_documents(
 ) -> DataFrame:
     """Replace ``text`` by its ``sketch``, row by row and without a shuffle.
 
-    Other columns pass through, except an earlier ``sketch``.
+    Every row gives one row, repeated or not, and a null text gets the empty sketch. Other columns
+    pass through, except an earlier ``sketch``.
     """
     return docs.withColumn("sketch", sketch(F.col("text"), shingle_words, scale)).drop("text")
 

@@ -125,13 +125,16 @@ def language_of(text: Column, model: LanguageModel, min_odds: float = 2.0) -> Co
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_odds: float = 2.0) -> DataFrame:
-    """For every row, repeated or not, ``doc_id`` and the fields of :func:`language_of`."""
+    """For every row, repeated or not, ``doc_id`` and the fields of :func:`language_of`.
+
+    Only ``text`` enters a prediction, and all of it does. Other columns are ignored.
+    """
     prediction = language_of(F.col("text"), model, min_odds).alias("prediction")
     return docs.select("doc_id", prediction).select("doc_id", "prediction.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_odds: float = 2.0) -> DataFrame:
-    """The rows, unchanged, whose ``text`` has a letter and is not ambiguous."""
+    """The rows, with all columns and repeats, whose ``text`` has a letter and is not ambiguous."""
     return docs.where(~language_of(F.col("text"), model, min_odds)["ambiguous"])
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -29,17 +30,21 @@ def library():
     return SentencePieceProcessor(tokenizer_file(MODEL))
 
 
-def all_segmentations(text, library, vocabulary):
-    """Every sequence of ids that spells the text, with its probability."""
+def spellings(rest, library):
+    """Every sequence of ids that spells a normalised text, with bytes for unknown characters."""
+    if not rest:
+        yield ()
+    for end in range(1, len(rest) + 1):
+        head = [library.piece_to_id(rest[:end])]
+        if head == [library.unk_id()] and end == 1:
+            head = [library.piece_to_id(f"<0x{byte:02X}>") for byte in rest[0].encode()]
+        if head != [library.unk_id()]:
+            yield from ((*head, *tail) for tail in spellings(rest[end:], library))
 
-    def spellings(rest):
-        if not rest:
-            yield ()
-        for end in range(1, len(rest) + 1):
-            if piece := library.piece_to_id(rest[:end]):
-                yield from ((piece, *tail) for tail in spellings(rest[end:]))
 
-    paths = spellings(library.normalize(text))
+def all_segmentations(text, library, vocabulary):
+    """The :func:`spellings` of a text, with their probabilities."""
+    paths = spellings(library.normalize(text), library)
     weights = {ids: math.exp(vocabulary.log_weights[list(ids)].sum()) for ids in paths}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
@@ -84,8 +89,9 @@ def test_every_sample_decodes_to_its_text(spark, library, vocabulary):
         assert row.decoded == library.decode(row.ids) == (texts[row.doc_id] or "")
         assert -math.inf < min(row.log_prob, row.log_inclusion) <= 0
     distinct = Counter(doc_id for doc_id, _ in {(row.doc_id, tuple(row.ids)) for row in rows})
-    fewer = {None: 1, "": 1, " \t\r\n\x0b\x0c": 2, "12 345 !?": 2}
-    assert [distinct[n] for n in range(len(texts))] == [fewer.get(text, 3) for text in texts]
+    for number, text in enumerate(texts):
+        ways_to_begin = spellings(library.normalize(text or "")[:100], library)
+        assert distinct[number] == len(list(islice(ways_to_begin, 3)))
 
 
 def test_samples_depend_on_key_and_seed_but_not_on_neighbouring_rows(spark, vocabulary):
