@@ -13,22 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clipdex.jobs.build import PREVIEW_SUFFIX, BuildError, build, build_table
-from clipdex.jobs.load import open_index
+from clipdex.jobs.load import INDEX_FORMS, open_postings, run_session
 from clipdex.jobs.word_index import WordIndex, index_text_files
 from clipdex.operators import search
-from clipdex.operators.scripts import run_script
 from clipdex.plans.catalog import named_queries, purpose
 from clipdex.sources.filesystem import exists
 from clipdex.sources.tables import SCHEMAS, store
 from clipdex.streaming.base import read_arriving_lines
 from clipdex.streaming.indexing import PostingStream
 
-# How to read postings from what each of the commands build, build-table and watch writes.
-_POSTING_READERS = {
-    "text": lambda spark, path: open_index(spark, path).entries(),
-    "table": lambda spark, path: spark.read.parquet(path),
-    "watched": lambda spark, path: PostingStream(spark, path).postings.read(),
-}
 _WORDS = "words"
 
 
@@ -85,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
     searcher = command("search", _search)
     searcher.add_argument("index", help="index file or folder")
-    searcher.add_argument("--format", choices=[*_POSTING_READERS, _WORDS], default="text")
+    searcher.add_argument("--format", choices=[*INDEX_FORMS, _WORDS], default="text")
     searcher.add_argument("--stats", action="store_true", help="rank the types by their documents")
     searcher.add_argument("-s", "--search", metavar="TYPE", help="documents with this type")
     for flag, name in (("--and", "all"), ("--or", "any"), ("--not", "none")):
@@ -168,17 +161,17 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         hits = WordIndex(spark, options.index).search(queries, [mode])
         return hits.orderBy(hits.columns).drop("query_id", "search_mode")
 
-    entries = _POSTING_READERS[options.format](spark, options.index)
+    index = (spark, options.index, options.format)
     if options.stats:
-        ranked = run_script(entries, ["stats"]).where("place > 0").orderBy("place")
+        ranked = run_session(*index, ["stats"]).where("place > 0").orderBy("place")
         return ranked.select(
             ranked.item.alias("object_type"), "document_count", "place", "total_documents"
         )
     if not _names_terms(options):
         script = Path(options.script).read_text(encoding="utf-8-sig").split("\n")
-        return run_script(entries, script).orderBy("command_no", "place")
+        return run_session(*index, script).orderBy("command_no", "place")
 
-    postings = entries.dropna(subset="document_id")
+    postings = open_postings(*index)
     if wanted:
         return search.search_and(postings, wanted).orderBy("document_id")
     return search.search_not(postings, options.any, options.none).orderBy("document_id")

@@ -1,4 +1,4 @@
-"""Opening the text files that a build has written."""
+"""Opening the indexes that the builds and the posting stream have written."""
 
 from __future__ import annotations
 
@@ -7,9 +7,29 @@ from pyspark.sql import functions as F
 
 from clipdex.jobs.build import STATS_SUFFIX, BuildError
 from clipdex.operators.archive import Archive, sorted_lists
+from clipdex.operators.scripts import run_script
 from clipdex.operators.stats_files import load_stats, reconcile
 from clipdex.sources.filesystem import full_path
 from clipdex.sources.text_files import read_lines
+from clipdex.streaming.indexing import PostingStream
+
+# How to read what each of build, build_table and PostingStream writes.
+_READERS = {
+    "text": lambda spark, path: open_index(spark, path).entries(),
+    "table": lambda spark, path: spark.read.parquet(path),
+    "watched": lambda spark, path: PostingStream(spark, path).postings.read(),
+}
+INDEX_FORMS = tuple(_READERS)
+
+
+def open_postings(spark: SparkSession, path: str, form: str) -> DataFrame:
+    """The postings of an index in one of the :data:`INDEX_FORMS`."""
+    return _READERS[form](spark, path).dropna(subset="document_id")
+
+
+def run_session(spark: SparkSession, path: str, form: str, script: list[str]) -> DataFrame:
+    """:func:`run_script` on a stored index in one of the :data:`INDEX_FORMS`."""
+    return run_script(_READERS[form](spark, path), script)
 
 
 def open_index(spark: SparkSession, path: str) -> Archive:

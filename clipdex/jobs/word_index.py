@@ -54,11 +54,20 @@ class WordIndex:
         stream = WordIndexStream(spark, path)
         self._streamed = stream.postings if exists(spark, stream.progress_folder) else None
 
+    def postings(self, hashes: Collection[int] | None = None) -> DataFrame:
+        """One row per ``word`` and document; given ``key_hashes``, from their buckets alone."""
+        if self._streamed:
+            return self._streamed.read(hashes=hashes)
+        rows = read_buckets(self._spark, self._path, hashes)
+        if "ids" in rows.columns:
+            return rows.select("word", F.explode("ids").alias("text_id"))
+        return rows
+
     def lookup(self, word: str) -> DataFrame:
         """The documents that hold a word, with its ``occurrences`` if the index keeps them."""
         typed = self._spark.range(1).select(F.array_join(words(F.lit(word)), " ").alias("word"))
         hashes, normalised = typed.agg(key_hashes("word"), F.first("word")).first()
-        return self._postings(hashes).where(F.col("word") == normalised).drop("word")
+        return self.postings(hashes).where(F.col("word") == normalised).drop("word")
 
     def search(self, queries: DataFrame, modes: Sequence[str] = SEARCH_VERBS) -> DataFrame:
         """The documents that match each ``query_id`` in each ``search_mode``.
@@ -90,12 +99,4 @@ class WordIndex:
         return match(terms, holdings, [*by, *holdings.drop("term").columns]).drop("matched")
 
     def _holdings(self, hashes: Collection[int] | None) -> DataFrame:
-        return self._postings(hashes).drop("occurrences").withColumnRenamed("word", "term")
-
-    def _postings(self, hashes: Collection[int] | None) -> DataFrame:
-        if self._streamed:
-            return self._streamed.read(hashes=hashes)
-        rows = read_buckets(self._spark, self._path, hashes)
-        if "ids" in rows.columns:
-            return rows.select("word", F.explode("ids").alias("text_id"))
-        return rows
+        return self.postings(hashes).drop("occurrences").withColumnRenamed("word", "term")

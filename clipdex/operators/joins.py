@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, which is
-not so for the commonest join here: rows against an aggregate of themselves. This module is also
-the only place where the library asks for a broadcast.
+not so for the commonest join here: rows against an aggregate of themselves. A side is broadcast
+only once its size has been measured.
 """
 
 from __future__ import annotations

@@ -74,9 +74,8 @@ class RemovalStream(StreamJob):
         )
         requested = self.removals.merge(news.rows.where(is_removal))
         earlier = self.removals.read(batch - 1, news.figures["seen"])
-        in_force = Lookup(
-            self.removals.merge(requested.union(earlier.join(news.rows, "document_id", "semi")))
-        )
+        named = earlier.join(news.rows.select("document_id").distinct(), "document_id", "semi")
+        in_force = Lookup(self.removals.merge(requested.union(named)))
 
         # What a removal erases is taken back if it was stored, and left out if it has just arrived.
         stored = self.sightings.read(batch - 1, news.figures["removed"])

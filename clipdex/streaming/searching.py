@@ -68,15 +68,16 @@ class AlertStream(StreamJob):
 class CallStream(StreamJob):
     """Answers arriving search calls into ``hits``; calls for unknown files go to ``errors``.
 
-    The archive is loaded once, when the job is created, and stored in buckets by file. A batch
-    opens only the buckets of the files that its calls name.
+    The archive is stored once, in buckets by file, and a batch opens only the buckets of the files
+    that its calls name. Leave ``archive`` out to resume with the one that is stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, archive: Archive):
+    def __init__(self, spark: SparkSession, folder: str, archive: Archive | None = None):
         super().__init__(folder)
         self._archive_folders = f"{folder}/files", f"{folder}/lists"
-        for table, path in zip((archive.files, archive.lists), self._archive_folders):
-            store_in_buckets(table, path, "index_file")
+        if archive:
+            for table, path in zip((archive.files, archive.lists), self._archive_folders):
+                store_in_buckets(table, path, "index_file")
         self.errors = BatchTable(spark, f"{folder}/errors", "call_id bigint, index_file string")
         self.hits = BatchTable(
             spark, f"{folder}/hits", "call_id bigint, document_id string, call_mode string"

@@ -186,7 +186,7 @@ def test_calls_are_answered_once_and_missing_files_are_reported(spark, inboxes):
         (call_id, file, at(0), stats, "car", None, None)
         for call_id, file, stats in ((2, "b", False), (3, "c", False), (4, "a", True))
     ]
-    run_with_crash(job, inboxes.deliver("search_calls", *later))
+    run_with_crash(CallStream(spark, inboxes.output), inboxes.deliver("search_calls", *later))
     assert_rows(job.hits.read(), [(1, "d2", "and"), (2, "d9", "search")])
     assert_rows(job.errors.read(), [(3, "c")])
     one_call = frame(spark, "search_calls", later[:1])
