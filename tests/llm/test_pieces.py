@@ -18,6 +18,8 @@ from tests.support import assert_rows, frame, rows_of
 
 MODEL = "piece_bpe_32k.model"
 DRAWS = 20_000
+# Pieces spell a space as U+2581, so no piece stands for that character itself.
+AS_IN_PIECES = str.maketrans(" ▁", "▁ ")
 
 
 @pytest.fixture(scope="module")
@@ -31,11 +33,11 @@ def library():
 
 
 def spellings(rest, library):
-    """Every sequence of ids that spells a normalised text, with bytes for unknown characters."""
+    """Every sequence of ids that spells a text, with bytes for unknown characters."""
     if not rest:
         yield ()
     for end in range(1, len(rest) + 1):
-        head = [library.piece_to_id(rest[:end])]
+        head = [library.piece_to_id(rest[:end].translate(AS_IN_PIECES))]
         if head == [library.unk_id()] and end == 1:
             head = [library.piece_to_id(f"<0x{byte:02X}>") for byte in rest[0].encode()]
         if head != [library.unk_id()]:
@@ -44,7 +46,7 @@ def spellings(rest, library):
 
 def all_segmentations(text, library, vocabulary):
     """The :func:`spellings` of a text, with their probabilities."""
-    paths = spellings(library.normalize(text), library)
+    paths = spellings(f" {text}", library)
     weights = {ids: math.exp(vocabulary.log_weights[list(ids)].sum()) for ids in paths}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
@@ -90,7 +92,7 @@ def test_every_sample_decodes_to_its_text(spark, library, vocabulary):
         assert -math.inf < min(row.log_prob, row.log_inclusion) <= 0
     distinct = Counter(doc_id for doc_id, _ in {(row.doc_id, tuple(row.ids)) for row in rows})
     for number, text in enumerate(texts):
-        ways_to_begin = spellings(library.normalize(text or "")[:100], library)
+        ways_to_begin = spellings(f" {text[:100]}" if text else "", library)
         assert distinct[number] == len(list(islice(ways_to_begin, 3)))
 
 
