@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +38,9 @@ def fit_probability(
     if positive in (0, total):
         return fallback
 
-    model = LogisticRegression(regParam=_PRIOR_EXAMPLES / total, tol=1e-5).fit(examples)
+    # With so few features, Newton's method needs far fewer passes than a gradient method.
+    penalty = _PRIOR_EXAMPLES / total
+    model = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(examples)
     log_odds = F.lit(round(model.intercept, _WEIGHT_DECIMALS))
     for weight, feature in zip(model.coefficients.toArray().tolist(), features):
         log_odds += round(weight, _WEIGHT_DECIMALS) * feature.cast("double")
