@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipdex.llm.rows import readable
 from clipdex.sources.workspace import save_step
 
 UNDETERMINED = "und"
@@ -70,9 +71,9 @@ class LanguageModel:
         closeness = np.exp(distances.min() - distances)
         return closeness / closeness.sum()
 
-    def predict(self, text: str | None, min_odds: float) -> tuple[str, float, bool]:
+    def predict(self, text: str, min_odds: float) -> tuple[str, float, bool]:
         """The nearest language, its probability, and whether the next one is too close."""
-        if not self.languages or not any(map(str.isalpha, text or "")):
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         chances = self.decode(self.margins(text))
         *_, second, best = sorted([0.0, *chances.tolist()])
@@ -99,7 +100,8 @@ def fit_language_model(labelled: DataFrame, *, rows_per_language: int = 5000) ->
     label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
     share = F.lit([rows_per_language / size for size in sizes.values()])[label]
     is_drawn = F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), 2**40) < share * 2**40)
-    sample = save_step(labelled.where(is_drawn).select(label.alias("label"), "text").distinct())
+    drawn = labelled.where(is_drawn).select(label, readable("text")).toDF("label", "text")
+    sample = save_step(drawn.distinct())
 
     counts = _sum_by_label(sample, _add_grams, (len(sizes), _BUCKETS))
     model = replace(model, classifiers=_bit_classifiers(counts, codewords))
@@ -121,7 +123,7 @@ def language_of(text: Column, model: LanguageModel, min_odds: float = 2.0) -> Co
         kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
         return pa.array([model.predict(text.as_py(), min_odds) for text in texts], kind)
 
-    return predict(text.cast("string"))
+    return predict(readable(text))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_odds: float = 2.0) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clipdex.llm.batches import by_text_bytes, to_lists
 from clipdex.llm.piece_lattice import Lattice
 from clipdex.llm.piece_vocabulary import PieceVocabulary
+from clipdex.llm.rows import readable
 
 # A lattice takes up to some 150 bytes of memory per byte of text.
 _LATTICE_BYTES = 2**20
@@ -45,7 +46,7 @@ def sample_segmentations(
         raise ValueError("samples must be at least 1")
     keyed = docs.select(
         "doc_id",
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        readable("text").alias("text"),
         F.xxhash64(F.lit(seed), "doc_id").alias("seed"),
     )
     return keyed.mapInArrow(

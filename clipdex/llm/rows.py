@@ -14,6 +14,11 @@ _SLOT_BITS = 20
 _BITS_PER_KEY = 3
 
 
+def readable(text: Column | str) -> Column:
+    """A text that any tokenizer accepts: null is empty, and bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def whole_row() -> Column:
     """All columns as one struct named ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")

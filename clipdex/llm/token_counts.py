@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipdex.llm.batches import by_text_bytes, index_words
+from clipdex.llm.rows import readable
 from clipdex.sources.filesystem import exists
 from clipdex.sources.workspace import save_step
 
@@ -60,7 +61,7 @@ class TokenCounter:
 
     def normalise(self, text: Column) -> Column:
         """The text without the differences that this tokenizer cannot see; null is empty."""
-        text = F.coalesce(text, F.lit(""))
+        text = readable(text)
         return F.trim(F.regexp_replace(text, r"\s+", " ")) if self.ignores_spacing else text
 
     def count(self, texts: pa.Array) -> np.ndarray:

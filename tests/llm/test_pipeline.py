@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -46,3 +47,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_corpus(tmp_path)), [])
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
+    docs = documents(spark, map(clean_document, range(6)))
+    docs = docs.withColumn("text", F.concat("text", F.lit(b"\xff").cast("string")))
+    assert corpus_pipeline.filter_languages(spark, docs, "").count() == 6
+    assert corpus_pipeline.encode(spark, docs, "").where("NOT round_trips").count() == 0
