@@ -23,7 +23,8 @@ def type_overlaps(
         F.col("object_type").alias("set"),
         F.col("document_id").alias("element"),
         "size",
-        F.lit(True).alias("is_asked"),
+        F.lit(0).alias("kind"),
+        F.lit([0]).alias("seeks"),
     )
     return overlapping_sets(members, min_shared, min_jaccard)
 

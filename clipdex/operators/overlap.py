@@ -33,15 +33,15 @@ def set_fingerprint(element: str) -> Column:
 def overlapping_sets(
     members: DataFrame, min_shared: int = 1, min_jaccard: float = 0.0
 ) -> DataFrame:
-    """The pairs of sets that overlap enough and of which at least one is asked about.
+    """The pairs of sets that overlap enough and of which one seeks the other's kind.
 
-    ``members`` has distinct rows of ``set`` and ``element``, with the set's ``size`` and whether it
-    ``is_asked``. Returns ``set_a``, ``size_a``, ``set_b``, ``size_b``, ``shared`` and ``jaccard``.
-    Each pair appears once, with an asked set as ``a``, and the first of two.
+    ``members`` has distinct rows of ``set`` and ``element``, with the set's ``size``, its ``kind``
+    and the array of kinds that it ``seeks``. Returns ``set_a``, ``size_a``, ``set_b``, ``size_b``,
+    ``shared`` and ``jaccard``. Each pair appears once: ``a`` is the seeker, or the first of two.
     """
     sized = checkpoint(members.where(F.col("size") >= min_shared))
     holders = sized.groupBy("element").agg(
-        F.count("*").alias("holders"), F.bool_or("is_asked").alias("is_sought")
+        F.count("*").alias("holders"), F.bool_or(F.size("seeks") > 0).alias("is_sought")
     )
     in_demand = holders.where((F.col("holders") > 1) & F.col("is_sought")).drop("is_sought")
     sharable = checkpoint(join_lookup(sized, in_demand, ["element"]))
@@ -74,13 +74,17 @@ def _meet(sharable: DataFrame, deferred: Lookup, min_jaccard: float) -> DataFram
     probes = Lookup(
         deferred.join_to(sharable, ["set"], "left")
         .where(~F.array_contains(skipped, F.col("element")))
-        .select("element", "set", "size", F.size(skipped).alias("skipped"), "is_asked")
+        .select("element", "set", "size", F.size(skipped).alias("skipped"), "kind", "seeks")
     )
     side_a, side_b = ([f"{name}_{side}" for name in ("set", "size", "skipped")] for side in "ab")
-    asked = probes.rows.where("is_asked").drop("is_asked").toDF("element", *side_a)
+    seekers = probes.rows.withColumn("seeks", F.explode("seeks"))
     return (
-        probes.join_to(asked, ["element"], names=["element", *side_b, "is_also_asked"])
-        .where(~F.col("is_also_asked") | (F.col("set_a") < F.col("set_b")))
+        probes.join_to(
+            seekers.toDF("element", *side_a, "kind_a", "kind_b"),
+            ["element", "kind_b"],
+            names=["element", *side_b, "kind_b", "seeks_b"],
+        )
+        .where(~F.array_contains("seeks_b", F.col("kind_a")) | (F.col("set_a") < F.col("set_b")))
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
         .groupBy(*side_a, *side_b)
         .agg(F.count("*").alias("met"))

@@ -53,10 +53,12 @@ def similar_documents(
     members = checkpoint(leaders.join_to(postings, _DOCUMENT).drop("type_set"))
     near = equals.union(_subset_neighbours(members, min_similarity, limit))
     found = checkpoint(_best(near, limit))
-    unsettled = Lookup(_unsettled(leaders.rows, found, min_similarity, limit), count=F.count("*"))
-    if not unsettled.figures["count"]:
+    within_reach = Lookup(
+        _within_reach(leaders.rows, found, min_similarity, limit), open=F.count_if("is_open")
+    )
+    if not within_reach.figures["open"]:
         return found
-    further = _remaining_neighbours(members, unsettled, min_similarity)
+    further = _remaining_neighbours(within_reach.join_to(members, _DOCUMENT), min_similarity)
     return _best(found.drop("place").union(further), limit)
 
 
@@ -134,10 +136,10 @@ def _subset_neighbours(members: DataFrame, min_similarity: float, limit: int) ->
     )
 
 
-def _unsettled(
+def _within_reach(
     leaders: DataFrame, found: DataFrame, min_similarity: float, limit: int
 ) -> DataFrame:
-    """The documents whose last neighbour so far an unseen partner could still equal or beat.
+    """The documents that may have an unseen partner. One ``is_open`` if that could win a place.
 
     A partner is unseen only if the overlap is smaller than the subsets of either side. That limits
     its similarity, given the sizes that occur in the feed; n postings have fewer than sqrt(2n).
@@ -158,20 +160,20 @@ def _unsettled(
     return (
         join_lookup(leaders, ceilings.where(F.col("ceiling") >= min_similarity), ["feed", "size"])
         .join(found.where(F.col("place") == limit), list(_DOCUMENT), "left")
-        .where(F.col("ceiling") >= F.zeroifnull("similarity"))
-        .select(*_DOCUMENT, "ceiling")
+        .select(*_DOCUMENT, (F.col("ceiling") >= F.zeroifnull("similarity")).alias("is_open"))
     )
 
 
-def _remaining_neighbours(
-    members: DataFrame, unsettled: Lookup, min_similarity: float
-) -> DataFrame:
-    """All similar pairs of which at least one is unsettled, in both directions."""
-    sets = unsettled.join_to(members, _DOCUMENT, "left").select(
+def _remaining_neighbours(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The similar pairs with an open and a wide document, in both directions."""
+    is_wide = F.col("size") >= _SUBSETS.bit_length()
+    unseen_kinds = F.when(is_wide, F.lit([False, True])).otherwise(F.lit([True]))
+    sets = members.select(
         F.struct(*_DOCUMENT).alias("set"),
         F.struct("feed", "object_type").alias("element"),
         "size",
-        F.col("ceiling").isNotNull().alias("is_asked"),
+        is_wide.alias("kind"),
+        F.when(F.col("is_open"), unseen_kinds).otherwise(F.array()).alias("seeks"),
     )
     directions = [
         F.struct(

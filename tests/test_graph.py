@@ -14,11 +14,13 @@ EDGES = "one int, other int"
 
 
 @pytest.mark.parametrize(
-    ("min_shared", "min_jaccard", "asked"), [(3, 0.0, 90), (2, 0.1, 90), (1, 0.5, 40)]
+    ("min_shared", "min_jaccard", "seeks"),
+    [(3, 0.0, [[0]]), (2, 0.1, [[0]]), (1, 0.5, [[0, 1], [0, 2], []])],
 )
 def test_overlaps_are_exact_although_common_elements_are_deferred(
-    spark, min_shared, min_jaccard, asked
+    spark, min_shared, min_jaccard, seeks
 ):
+    kinds = [n % len(seeks) for n in range(90)]
     random = Random(4)
     popularity = [1 / (rank + 1) for rank in range(60)]
     sets = [set(random.choices(range(60), popularity, k=random.randint(1, 25))) for _ in range(90)]
@@ -26,11 +28,12 @@ def test_overlaps_are_exact_although_common_elements_are_deferred(
     for a, b in combinations(range(90), 2):
         shared = len(sets[a] & sets[b])
         jaccard = shared / len(sets[a] | sets[b])
-        if shared >= min_shared and jaccard >= min_jaccard and a < asked:
-            expected.append((a, len(sets[a]), b, len(sets[b]), shared, jaccard))
+        if shared >= min_shared and jaccard >= min_jaccard:
+            sought = [(x, y) for x, y in ((a, b), (b, a)) if kinds[y] in seeks[kinds[x]]]
+            expected += [(x, len(sets[x]), y, len(sets[y]), shared, jaccard) for x, y in sought[:1]]
 
-    rows = [(n, element, len(s), n < asked) for n, s in enumerate(sets) for element in s]
-    members = frame(spark, "set int, element int, size int, is_asked boolean", rows)
+    rows = [(n, e, len(s), kinds[n], seeks[kinds[n]]) for n, s in enumerate(sets) for e in s]
+    members = frame(spark, "set int, element int, size int, kind int, seeks array<int>", rows)
     assert expected
     assert_rows(overlapping_sets(members, min_shared, min_jaccard), expected)
 
