@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clipdex.operators.graph import connected_components
 from clipdex.operators.joins import join_lookup
-from clipdex.operators.overlap import overlapping_sets, set_fingerprint
+from clipdex.operators.overlap import of_one_kind, overlapping_sets, set_fingerprint
 from clipdex.sources.workspace import checkpoint, save_step
 
 
@@ -20,13 +20,9 @@ def type_overlaps(
 ) -> DataFrame:
     """:func:`overlapping_sets` of the types whose ``size`` is given, as sets of their documents."""
     members = join_lookup(postings, sizes, ["object_type"]).select(
-        F.col("object_type").alias("set"),
-        F.col("document_id").alias("element"),
-        "size",
-        F.lit(0).alias("kind"),
-        F.lit([0]).alias("seeks"),
+        F.col("object_type").alias("set"), F.col("document_id").alias("element"), "size"
     )
-    return overlapping_sets(members, min_shared, min_jaccard)
+    return overlapping_sets(of_one_kind(members), min_shared, min_jaccard)
 
 
 def cooccurrence(postings: DataFrame, min_documents: int = 5) -> DataFrame:

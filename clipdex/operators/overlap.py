@@ -30,6 +30,11 @@ def set_fingerprint(element: str) -> Column:
     return F.concat_ws(":", *halves)
 
 
+def of_one_kind(members: DataFrame) -> DataFrame:
+    """Members for :func:`overlapping_sets` of which every set seeks every other."""
+    return members.withColumns({"kind": F.lit(0), "seeks": F.lit([0])})
+
+
 def overlapping_sets(
     members: DataFrame, min_shared: int = 1, min_jaccard: float = 0.0
 ) -> DataFrame:

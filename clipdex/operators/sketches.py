@@ -12,7 +12,7 @@ from clipdex.operators.detections import once, placed, rated
 from clipdex.operators.joins import Lookup
 from clipdex.operators.matching import ANY_TERM, clause_terms
 from clipdex.operators.ordering import top_per_group
-from clipdex.operators.overlap import overlapping_sets
+from clipdex.operators.overlap import of_one_kind, overlapping_sets
 from clipdex.operators.search import type_clauses
 from clipdex.sources.workspace import checkpoint
 
@@ -130,7 +130,7 @@ def related_types(
     """
     cut = 0.75 * min_similarity
     hashed = postings.select(F.col("object_type").alias("set"), _document_hash().alias("element"))
-    sampled = checkpoint(top_per_group(hashed, ["set"], ["element"], samples).drop("place"))
+    sampled = top_per_group(hashed, ["set"], ["element"], samples)
     sketches = Lookup(
         sampled.groupBy("set")
         .agg(F.collect_list("element").alias("sketch"))
@@ -139,7 +139,10 @@ def related_types(
     # What two lists of the smallest size must share, and how two sketches with this estimate
     # overlap at the very least.
     min_shared = math.ceil(2 * min_documents * min_similarity / (1 + min_similarity))
-    pairs = overlapping_sets(sketches.join_to(sampled, ["set"], "semi"), min_shared, cut / 2)
+    members = sketches.rows.select(
+        "set", F.size("sketch").alias("size"), F.explode("sketch").alias("element")
+    )
+    pairs = overlapping_sets(of_one_kind(members), min_shared, cut / 2)
     for side in "ab":
         pairs = sketches.join_to(pairs, [f"set_{side}"], names=[f"set_{side}", f"sketch_{side}"])
 
