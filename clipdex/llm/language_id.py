@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.llm.rows import readable
-from clipdex.sources.workspace import save_step
+from clipdex.sources.workspace import passing_scratch, save_step
 
 UNDETERMINED = "und"
 
@@ -101,13 +101,8 @@ def fit_language_model(labelled: DataFrame, *, rows_per_language: int = 5000) ->
     share = F.lit([rows_per_language / size for size in sizes.values()])[label]
     is_drawn = F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), 2**40) < share * 2**40)
     drawn = labelled.where(is_drawn).select(label, readable("text")).toDF("label", "text")
-    sample = save_step(drawn.distinct())
-
-    counts = _sum_by_label(sample, _add_grams, (len(sizes), _BUCKETS))
-    model = replace(model, classifiers=_bit_classifiers(counts, codewords))
-    shape = (len(sizes), codewords.shape[1] + 1)
-    tally = _sum_by_label(sample, partial(_add_right_bits, model), shape)
-    return replace(model, reliability=(tally[:, 1:] + 1) / (tally[:, :1] + 2))
+    with passing_scratch(labelled.sparkSession):
+        return _train(model, save_step(drawn.distinct()))
 
 
 def language_of(text: Column, model: LanguageModel, min_odds: float = 2.0) -> Column:
@@ -152,6 +147,15 @@ def make_codewords(languages: int) -> np.ndarray:
     return min(drafts, key=lambda draft: np.triu(draft @ draft.T + bits, 1).max())
 
 
+def _train(model: LanguageModel, sample: DataFrame) -> LanguageModel:
+    """Fit the classifiers in one pass over the sample, and measure their reliability in another."""
+    languages, bits = model.codewords.shape
+    counts = _sum_by_label(sample, _add_grams, (languages, _BUCKETS))
+    model = replace(model, classifiers=_bit_classifiers(counts, model.codewords))
+    tally = _sum_by_label(sample, partial(_add_right_bits, model), (languages, 1 + bits))
+    return replace(model, reliability=(tally[:, 1:] + 1) / (tally[:, :1] + 2))
+
+
 def _gram_buckets(text: str) -> Iterator[np.ndarray]:
     """The buckets of all n-grams of one to four bytes, a window of the text at a time."""
     words = text.lower().encode().translate(_ASCII_LETTERS_ONLY).split()

@@ -29,7 +29,8 @@ from clipdex.llm.batches import by_text_bytes, from_lists, to_lists
 from clipdex.llm.min_max_hash import MinMaxHash
 from clipdex.llm.rows import split_by_keys, whole_row
 from clipdex.operators.graph import connected_components
-from clipdex.sources.workspace import save_step
+from clipdex.sources.tables import store
+from clipdex.sources.workspace import new_folder, passing_scratch, save_step
 
 _HASHED_BYTES = 2**22
 _LINKS_PER_BATCH = 10_000
@@ -54,8 +55,41 @@ def near_duplicate_groups(
     Null and wordless texts are linked with nothing, nor are rows without an id; all are kept. Rows
     that share an id are one document, linked through any of its texts. No rows give no rows.
     """
-    hashing = hashing or MinMaxHash()
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    path = new_folder(docs.sparkSession, "groups")
+    with passing_scratch(docs.sparkSession):
+        return store(_groups(texts, hashing or MinMaxHash(), min_percent, block_shingles), path)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, hashing: MinMaxHash | None = None, *, min_percent: int = 80
+) -> DataFrame:
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
+
+    Of kept rows that share an id, the one with the greatest text stays.
+    """
+    verdicts = save_step(
+        near_duplicate_groups(docs, hashing, min_percent=min_percent)
+        .where(F.col("doc_id").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+        .where(~F.col("kept") | (F.col("rows") > 1))
+    )
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_row())
+    has_id = F.col("doc_id").isNotNull()
+    concerned, untouched = split_by_keys(rows, verdicts, "doc_id")
+    survivors = (
+        concerned.where(has_id)
+        .groupBy("doc_id")
+        .agg(F.max_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+        .join(verdicts.where(~F.col("kept")), "doc_id", "left_anti")
+    )
+    return untouched.union(survivors).union(concerned.where(~has_id)).select("row.*")
+
+
+def _groups(
+    texts: DataFrame, hashing: MinMaxHash, min_percent: int, block_shingles: int
+) -> DataFrame:
     signed = save_step(
         texts.mapInArrow(
             partial(_sign, hashing=hashing),
@@ -88,32 +122,6 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, hashing: MinMaxHash | None = None, *, min_percent: int = 80
-) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
-
-    Of kept rows that share an id, the one with the greatest text stays.
-    """
-    verdicts = save_step(
-        near_duplicate_groups(docs, hashing, min_percent=min_percent)
-        .where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
-        .where(~F.col("kept") | (F.col("rows") > 1))
-    )
-    rows = docs.select(F.col("doc_id").cast("bigint"), whole_row())
-    has_id = F.col("doc_id").isNotNull()
-    concerned, untouched = split_by_keys(rows, verdicts, "doc_id")
-    survivors = (
-        concerned.where(has_id)
-        .groupBy("doc_id")
-        .agg(F.max_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
-        .join(verdicts.where(~F.col("kept")), "doc_id", "left_anti")
-    )
-    return untouched.union(survivors).union(concerned.where(~has_id)).select("row.*")
-
-
 def _suspects(nodes: DataFrame) -> DataFrame:
     """The members of all buckets with two nodes or more, and each bucket's ``first_node``."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
