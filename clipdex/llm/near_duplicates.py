@@ -32,7 +32,7 @@ from clipdex.operators.graph import connected_components
 from clipdex.sources.tables import store
 from clipdex.sources.workspace import new_folder, passing_scratch, save_step
 
-_HASHED_BYTES = 2**22
+_HASHED_BYTES = 2**20
 _LINKS_PER_BATCH = 10_000
 # A node counts as this many shingles more than it has, which also bounds the nodes in a block.
 _NODE_LOAD = 500

@@ -194,7 +194,7 @@ class Lattice:
     def _redraw_word(self, walk: np.ndarray, branch: _Branch, random: np.random.Generator) -> None:
         offset, edges = branch.offset, self._other_edges(branch.taken)
         while True:
-            edge = edges[np.argmax(random.gumbel(self.log_chance[edges]))]
+            edge = max(edges, key=lambda choice: self.log_chance[choice] + random.gumbel())
             walk[offset : offset + self.length[edge]] = _NO_EDGE
             walk[offset] = edge
             offset, node = offset + self.length[edge], self.target[edge]

@@ -21,7 +21,7 @@ from clipdex.llm.piece_vocabulary import PieceVocabulary
 from clipdex.llm.rows import readable
 
 # A lattice takes up to some 150 bytes of memory per byte of text.
-_LATTICE_BYTES = 2**20
+_LATTICE_BYTES = 2**19
 
 _SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trips boolean"
 
