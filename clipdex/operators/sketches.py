@@ -14,7 +14,6 @@ from clipdex.operators.matching import ANY_TERM, clause_terms
 from clipdex.operators.ordering import top_per_group
 from clipdex.operators.overlap import of_one_kind, overlapping_sets
 from clipdex.operators.search import type_clauses
-from clipdex.sources.workspace import checkpoint
 
 # Both kinds of document sketch have 2**14 slots, for a standard error of 0.8%.
 _LOG_SLOTS = 14
