@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +17,9 @@ from clipdex.sources.workspace import checkpoint, save_step
 # A walk's plan is cut after this many moves, which keeps planning time and recovery short.
 _MOVES_PER_CHECKPOINT = 4
 
+# A task contracts so many Arrow batches of edges at a time: by default half a million edges.
+_CONTRACTED_BATCHES = 50
+
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
     """Follow rows of (node, next node), one per node, to the nodes that point nowhere.
@@ -47,27 +56,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node takes its smallest neighbour as parent. The edge to that parent moves on to the
     grandparent, and every other edge to the parents of its ends, until only stars are left. Paths
     halve in each pass (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
-    Components", 2019).
+    Components", 2019). Between passes, each task also contracts the edges that it holds.
     """
-    edges = save_step(_downward(edges).distinct())
     while True:
-        # With a plain table on both sides, Spark splits the join of a hub by itself.
-        parents = save_step(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        edges = save_step(_contracted(_downward(edges).distinct()))
+        children = Lookup(_children(edges), save_step, unsettled=F.count_if(~F.col("is_leaf")))
+        parents = children.rows.select("high", "parent")
+        if not children.figures["unsettled"]:
+            return parents.toDF("node", "root")
         is_tree_edge = F.col("low") == F.col("parent")
-        moved = (
+        # With a plain table on both sides, Spark splits the join of a hub by itself.
+        edges = (
             edges.join(parents, "high")
             .join(parents.toDF("low", "low_parent"), "low", "left")
             .select(
                 F.when(is_tree_edge, F.col("high")).otherwise(F.col("parent")).alias("one"),
                 F.coalesce("low_parent", "low").alias("other"),
-                (~is_tree_edge | F.col("low_parent").isNotNull()).alias("has_moved"),
             )
         )
-        merged = _downward(moved).groupBy("high", "low").agg(F.bool_or("has_moved").alias("is_new"))
-        step = Lookup(merged, save_step, new_edges=F.count_if("is_new"))
-        edges = step.rows.drop("is_new")
-        if not step.figures["new_edges"]:
-            return edges.toDF("node", "root")
 
 
 def walk_from_type(
@@ -111,12 +117,47 @@ def walk_from_type(
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    """Turn the first two columns into a ``high`` node and a ``low`` one, and drop the loops."""
-    ends, others = edges.columns[:2], edges.columns[2:]
-    ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), *others)
+    """Turn the two columns into a ``high`` node and a ``low`` one, and drop the loops."""
+    ends = edges.columns
+    ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     return ordered.where(F.col("high") != F.col("low"))
 
 
+def _children(edges: DataFrame) -> DataFrame:
+    """Each ``high`` node with its ``parent``. It ``is_leaf`` if it has no other neighbour."""
+    return (
+        edges.union(edges.select("low", F.lit(None)))
+        .groupBy("high")
+        .agg(F.min("low").alias("parent"), (F.count("*") == 1).alias("is_leaf"))
+        .where(F.col("parent").isNotNull())
+    )
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replace each bounded run of a task's edges by stars that connect the same nodes."""
+
+    # These travel with the task, so executors need no copy of this module.
+    def smallest_reachable(ends: np.ndarray, count: int) -> np.ndarray:
+        roots = np.arange(count)
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        return roots
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while run := list(islice(batches, _CONTRACTED_BATCHES)):
+            ends = pa.chunked_array([batch[side] for side in ("high", "low") for batch in run])
+            nodes = ends.unique().sort()
+            numbered = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            roots = smallest_reachable(numbered, len(nodes))
+            leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+            yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(roots[leaves])})
+
+    return edges.mapInArrow(stars, ", ".join(map(" ".join, edges.dtypes)))
+
+
 def _with_degrees(postings: DataFrame) -> DataFrame:
     edges = postings
     for side in postings.columns:

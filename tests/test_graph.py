@@ -8,9 +8,10 @@ import pytest
 
 from clipdex.operators.graph import connected_components, follow_chains, walk_from_type
 from clipdex.operators.overlap import overlapping_sets
-from tests.support import assert_rows, frame
+from tests.support import AS_IF_LARGE, assert_rows, frame, settings
 
 EDGES = "one int, other int"
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @pytest.mark.parametrize(
@@ -46,14 +47,15 @@ def test_long_chains_end_and_paths_into_cycles_do_not(spark):
     assert followed.where("NOT has_ended").count() == len(cycles)
 
 
-def test_components_of_a_shuffled_path_and_a_star(spark):
+def test_components_of_a_shuffled_path_and_a_star(spark, as_if_large):
     path = Random(5).sample(range(30), 30)
     star = [(150, leaf) for leaf in range(100, 150)]
     roots = connected_components(frame(spark, EDGES, [*pairwise(path), *star, (7, 7), *star]))
     assert_rows(roots, [(n, 0) for n in range(1, 30)] + [(n, 100) for n in range(101, 151)])
 
 
-def test_components_of_a_sparse_random_graph(spark):
+@pytest.mark.parametrize("layout", [{}, AS_IF_LARGE, {ARROW_BATCH_ROWS: "1"}])
+def test_components_of_a_sparse_random_graph_however_its_edges_are_dealt(spark, layout):
     random = Random(7)
     edges = [(random.randrange(400), random.randrange(400)) for _ in range(260)]
     roots = list(range(400))
@@ -61,7 +63,15 @@ def test_components_of_a_sparse_random_graph(spark):
         low, high = sorted((roots[one], roots[other]))
         roots = [low if root == high else root for root in roots]
     expected = [(node, root) for node, root in enumerate(roots) if node != root]
-    assert_rows(connected_components(frame(spark, EDGES, edges)), expected)
+    with settings(spark, layout):
+        assert_rows(connected_components(frame(spark, EDGES, edges)), expected)
+
+
+def test_the_root_of_named_nodes_is_the_first_by_code_point(spark):
+    wide, astral = "\N{FULLWIDTH TILDE}", "\N{BICYCLE}"
+    edges = [("é", "z"), ("z", "a"), ("a", "Z"), (astral, wide), ("alone", None)]
+    roots = connected_components(frame(spark, "one string, other string", edges))
+    assert_rows(roots, [("é", "Z"), ("z", "Z"), ("a", "Z"), (astral, wide)])
 
 
 @pytest.mark.parametrize("moves", [1, 2, 5])
