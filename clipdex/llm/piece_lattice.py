@@ -22,7 +22,6 @@ import pyarrow as pa
 from clipdex.llm.batches import scramble
 from clipdex.llm.piece_vocabulary import PieceVocabulary
 
-_SPACE = ord(" ")
 # The node that follows a word's last piece. As an index it finds a spare last entry.
 _WORD_END = -1
 _NO_EDGE = -1
@@ -51,18 +50,18 @@ class _Branch(NamedTuple):
 class Lattice:
     """Every way of cutting normalised texts into pieces.
 
-    No piece reaches across words, so a text's lattice is a chain of word lattices, and each
-    distinct word has its own built once. A node is a byte of such a word. Its edges are numbered
-    from ``first_edge[node]``, and each has a ``piece``, a ``length`` in bytes, a ``target`` node
-    and the ``log_chance`` that a path through the node takes it.
+    A *word* here ends wherever no piece can reach across, so scripts without spaces have short
+    words too. A text's lattice is a chain of word lattices, and each distinct word has its own
+    built once. A node is a byte of such a word. Its edges are numbered from ``first_edge[node]``,
+    and each has a ``piece``, a ``length`` in bytes, a ``target`` node and the ``log_chance`` that a
+    path through the node takes it.
     """
 
     def __init__(self, texts: Sequence[bytes], vocabulary: PieceVocabulary):
         self._text_bounds = np.cumsum([0, *map(len, texts)])
         data = b"".join(texts)
-        is_space = np.frombuffer(data, np.uint8) == _SPACE
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_bound[1:-1] = vocabulary.breaks(np.frombuffer(data, np.uint8))
         is_bound[self._text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,8 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 _SPACE_MARK = "▁"
 _UNKNOWN_SURFACE = " ⁇ "
 
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+
 NO_PIECE = -1
 
 
@@ -41,13 +44,12 @@ class PieceVocabulary:
             elif not (model.is_control(piece) or model.is_unused(piece)):
                 surfaces[piece] = spelling.replace(_SPACE_MARK, " ").encode()
                 ordinary.append(piece)
-        if any(b" " in surfaces[piece].lstrip(b" ") for piece in ordinary):
-            raise ValueError(f"{path} has pieces that reach across words")
 
         self._unknown = model.unk_id()
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._adds_space = self.normaliser().normalize("a").startswith(" ")
         self._steps, self._piece_at = _trie({surfaces[piece]: piece for piece in ordinary})
+        self._can_join = _joined_pairs(surfaces[piece] for piece in ordinary)
 
         self.is_one_character = np.zeros(len(surfaces), bool)
         self.is_one_character[ordinary] = [len(surfaces[piece].decode()) == 1 for piece in ordinary]
@@ -68,6 +70,10 @@ class PieceVocabulary:
         """The model's own, except that spaces stay spaces, so a literal U+2581 survives."""
         return SentencePieceNormalizer(model_proto=self._model, escape_whitespaces=False)
 
+    def breaks(self, data: np.ndarray) -> np.ndarray:
+        """For every two neighbouring bytes, whether all segmentations have to cut between them."""
+        return ~self._can_join.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def matches(
         self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -105,6 +111,16 @@ class PieceVocabulary:
         return pc.if_else(sequences.is_valid(), pa.array(texts, pa.string()), None)
 
 
+def _joined_pairs(surfaces: Iterable[bytes]) -> np.ndarray:
+    """By ``first << 8 | second``, whether two bytes can be neighbours in a piece or a character."""
+    joined = np.zeros((256, 256), bool)
+    joined[:, _CONTINUATION_BYTES] = True
+    for surface in surfaces:
+        for pair in pairwise(surface):
+            joined[pair] = True
+    return joined.ravel()
+
+
 def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """The steps ``state << 8 | byte``, the n-th leading to state n, and each state's piece."""
     states: dict[int, int] = {}

@@ -56,9 +56,10 @@ def draws(text, vocabulary, count, repeats):
     return Lattice([f" {text}".encode()] * repeats, vocabulary).sample(seeds, count)
 
 
-def test_asking_for_more_than_there_are_lists_each_segmentation_once(library, vocabulary):
-    expected = all_segmentations("the  né", library, vocabulary)
-    (samples,) = draws("the  né", vocabulary, len(expected) + 3, repeats=1)
+@pytest.mark.parametrize("text", ["the  né", "an),映像\U0001fae8the7in"])
+def test_asking_for_more_than_there_are_lists_each_segmentation_once(library, vocabulary, text):
+    expected = all_segmentations(text, library, vocabulary)
+    (samples,) = draws(text, vocabulary, len(expected) + 3, repeats=1)
     assert len(samples) == len(expected) > 20
     assert {tuple(s.ids): math.exp(s.log_prob) for s in samples} == pytest.approx(expected)
     assert [s.log_inclusion for s in samples] == [0.0] * len(samples)
@@ -81,6 +82,11 @@ def test_samples_follow_the_law_of_drawing_without_replacement(library, vocabula
         assert weight[ids] == pytest.approx(own, abs=0.004)
 
 
+def test_the_lattice_of_a_script_without_spaces_does_not_grow_with_the_text(vocabulary):
+    short, long = (Lattice(["映像を見る。".encode() * times], vocabulary) for times in (2, 5000))
+    assert len(long.piece) == len(short.piece)
+
+
 def test_every_sample_decodes_to_its_text(spark, library, vocabulary):
     texts = [*ODD_TEXTS, prose(0, 200_000), " " * 300]
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
