@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.llm.rows import attach_rows, row_key, stratum
-from clipdex.operators.joins import Lookup, join_lookup
+from clipdex.operators.joins import Lookup, join_lookup, shuffle_partitions
 from clipdex.operators.ordering import number_rows, running_totals
 from clipdex.sources.workspace import save_step
 
@@ -80,8 +80,15 @@ class Mix:
         self.schedule = save_step(self._queue(seed))
 
     def rows(self) -> DataFrame:
-        """The drawn documents with all their columns, once per copy, in the order of the queue."""
-        return attach_rows(self.schedule, self._docs).orderBy("offset").select("row.*")
+        """The drawn documents with all their columns, once per copy, in the order of the queue.
+
+        Offsets lie below the budget, so equal stretches of it are the partitions. They hold about
+        equal sizes, and unlike a sort's sampled ranges they cost no extra pass over the texts.
+        """
+        parts = shuffle_partitions(self._docs.sparkSession)
+        stretch = F.floor(F.col("offset") / max(self.budget / parts, 1)).cast("int")
+        drawn = attach_rows(self.schedule, self._docs)
+        return drawn.repartitionById(parts, stretch).sortWithinPartitions("offset").select("row.*")
 
     def report(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``."""
