@@ -24,9 +24,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def digest_key(hex_digest: Column) -> Column:
+    """A digest as bytes that Spark knows not to be null.
+
+    A join otherwise pushes a null test into the scan, and with it a second copy of the hashing.
+    """
+    return F.coalesce(F.unhex(hex_digest), F.lit(b""))
+
+
 def row_key() -> Column:
     """A 128-bit digest of all columns, named ``row_key``. Only identical rows share one."""
-    return F.unhex(F.md5(F.to_json(F.struct("*")))).alias("row_key")
+    return digest_key(F.md5(F.to_json(F.struct("*")))).alias("row_key")
 
 
 def stratum(column: str) -> Column:

@@ -1,8 +1,8 @@
 """Token counts through a cache keyed by digests of the content and of the tokenizer.
 
 The cache is a Parquet table partitioned by tokenizer version. A run joins its content digests to
-it, encodes each missing content once, and appends those counts. Counting a corpus again, or one
-that overlaps it, costs a scan and a join of digests.
+it, encodes each missing content once, and appends those counts. Counting a corpus again costs a
+scan and a join of digests, and when a few texts are new, hardly any others are shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipdex.llm.batches import by_text_bytes, index_words
-from clipdex.llm.rows import readable
+from clipdex.llm.rows import digest_key, readable, split_by_keys
 from clipdex.sources.filesystem import exists
 from clipdex.sources.workspace import save_step
 
@@ -32,6 +32,9 @@ _RULES_VERSION = "1"
 _SPLIT_BYTES = 2**24
 _ENCODED_BYTES = 2**18
 
+# Any run of ASCII white space but a single space, which is by far the commonest and can stay.
+_ODD_SPACING = r"\s(?:\s+|(?<! ))"
+
 # Every kind of ASCII white space, between letters, digits, punctuation and combining marks.
 _SPACING_PROBE = " It 's  12\t34\n\n. ,\r\ne ́\x0b日\x0c本 Σ aΣ end "
 
@@ -62,7 +65,7 @@ class TokenCounter:
     def normalise(self, text: Column) -> Column:
         """The text without the differences that this tokenizer cannot see; null is empty."""
         text = readable(text)
-        return F.trim(F.regexp_replace(text, r"\s+", " ")) if self.ignores_spacing else text
+        return F.trim(F.regexp_replace(text, _ODD_SPACING, " ")) if self.ignores_spacing else text
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The tokens of each text. Where spacing only separates words, each is encoded once."""
@@ -99,17 +102,18 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache: str) -> DataFram
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
         counter.normalise(F.col("text")).alias("text"),
-    ).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    ).withColumn("digest", digest_key(F.sha2("text", 256)))
     keyed = save_step(contents.drop("text"))
     wanted = keyed.select("digest").distinct()
 
     misses = save_step(wanted.join(_stored(spark, folder), "digest", "left_anti"))
     if not misses.isEmpty():
+        texts = contents.select("digest", "text")
+        if exists(spark, folder):
+            texts, _ = split_by_keys(texts, misses, "digest")
         # Copies are dropped before the shuffle too, so no task gets a large group of them.
-        texts = contents.select("digest", "text").dropDuplicates(["digest"])
-        counts = texts.join(misses, "digest", "left_semi").mapInArrow(
-            partial(_count_batches, counter=counter), _COUNTS
-        )
+        missing = texts.dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
+        counts = missing.mapInArrow(partial(_count_batches, counter=counter), _COUNTS)
         counts.write.mode("append").parquet(folder)
 
     found = _stored(spark, folder).dropDuplicates(["digest"]).join(wanted, "digest", "left_semi")

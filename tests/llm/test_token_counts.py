@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from clipdex.llm.inputs import tokenizer_file
 from clipdex.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_shuffled
 
 
 def library_counts(name, texts):
@@ -47,3 +47,16 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     unable_to_encode = TokenCounter(words)
     unable_to_encode.count = None
     assert stored_after(unable_to_encode, "d e  f", "a b") == ([3, 2], 4)
+
+
+def test_texts_with_a_stored_count_are_not_shuffled(spark, as_if_large, tmp_path):
+    counter = TokenCounter(tokenizer_file("piece_bpe_32k.model"))
+    known = [prose(seed, 5) for seed in range(1000)]
+
+    def shuffled(texts):
+        docs = documents(spark, enumerate(texts))
+        return rows_shuffled(spark, lambda: count_tokens(docs, counter, str(tmp_path)))
+
+    shuffled(known)
+    without_a_miss = shuffled(known)
+    assert shuffled([*known, "a new text"]) - without_a_miss < 50
