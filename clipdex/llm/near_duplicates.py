@@ -36,6 +36,8 @@ _HASHED_BYTES = 2**20
 _LINKS_PER_BATCH = 10_000
 # A node counts as this many shingles more than it has, which also bounds the nodes in a block.
 _NODE_LOAD = 500
+# A block is at most so many times the load of its probes, whose copies then add 3% to the shuffle.
+_LOAD_PER_PROBE = 32
 
 
 def near_duplicate_groups(
@@ -108,9 +110,10 @@ def _groups(
 
     roots = connected_components(confirm(_around_first_nodes(suspects)))
     unsettled = _around_largest_components(_with_components(suspects, roots))
-    late_links = save_step(confirm(_without_loners(unsettled, sets, min_percent)))
-    if not late_links.isEmpty():
-        roots = connected_components(roots.union(late_links))
+    if not unsettled.isEmpty():
+        late_links = save_step(confirm(_without_loners(unsettled, sets, min_percent)))
+        if not late_links.isEmpty():
+            roots = connected_components(roots.union(late_links))
 
     components = save_step(_with_components(nodes, roots).select("digest", "component"))
     component = F.when(takes_part, F.col("component")).otherwise(F.col("doc_id"))
@@ -202,16 +205,18 @@ def _confirm(
     """Enough links between components to connect all that a probe's full set matches.
 
     A neighbourhood's probes and its other nodes are dealt into blocks, the probes' first. A tile is
-    a block of probes with one further block, so most neighbourhoods are a single tile.
+    a block of probes with one further block, so most neighbourhoods are a single tile. Few probes
+    are cheap to repeat, so the crowd around them is cut finely and spreads over many tasks.
     """
     is_probe, probe_blocks, other_blocks = map(F.col, ("is_probe", "probe_blocks", "other_blocks"))
 
-    def blocks_for(is_counted: Column) -> Column:
-        load = F.sum(F.when(is_counted, F.col("n_shingles") + _NODE_LOAD))
-        return F.coalesce(F.ceil(load / block_shingles), F.lit(1))
+    def load(is_counted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(is_counted, F.col("n_shingles") + _NODE_LOAD)), F.lit(1))
 
+    other_block_load = F.least(F.lit(block_shingles), _LOAD_PER_PROBE * load(is_probe))
     sizes = members.groupBy("anchor").agg(
-        blocks_for(is_probe).alias("probe_blocks"), blocks_for(~is_probe).alias("other_blocks")
+        F.ceil(load(is_probe) / block_shingles).alias("probe_blocks"),
+        F.ceil(load(~is_probe) / other_block_load).alias("other_blocks"),
     )
     block = F.when(is_probe, F.pmod(F.xxhash64("node"), probe_blocks)).otherwise(
         probe_blocks + F.pmod(F.xxhash64("node"), other_blocks)
