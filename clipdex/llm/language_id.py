@@ -81,14 +81,17 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, *, rows_per_language: int = 5000) -> LanguageModel:
-    """Learn from ``text`` and ``lang``; rows where either is null, and other columns, are ignored.
+    """Learn from the rows with a ``lang`` and a letter in ``text``; other columns are ignored.
 
-    A language with more rows than ``rows_per_language`` is sampled down to about that many, by a
-    hash of the text. Equal texts count once. Spark does the counting, and only the totals per
-    language and bucket are collected. Without any row, the model answers ``und`` to everything.
+    Equal texts count once, so a large group of copies takes no room from the rest of its language.
+    A language with more texts than ``rows_per_language`` is sampled down to about that many, by a
+    hash of the text. Spark does the counting, and only the totals per language and bucket are
+    collected. Without any such row, the model answers ``und`` to everything.
     """
-    labelled = labelled.select(F.col("lang").cast("string"), "text").dropna(subset=["lang"])
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    labelled = labelled.select(F.col("lang").cast("string"), "text").where(is_usable)
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     codewords = make_codewords(len(sizes))
@@ -98,8 +101,8 @@ def fit_language_model(labelled: DataFrame, *, rows_per_language: int = 5000) ->
         return model
 
     label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-    share = F.lit([rows_per_language / size for size in sizes.values()])[label]
-    is_drawn = F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), 2**40) < share * 2**40)
+    share = F.get(F.lit([rows_per_language / size for size in sizes.values()]), label)
+    is_drawn = F.pmod(F.xxhash64("text", "lang"), 2**40) < share * 2**40
     drawn = labelled.where(is_drawn).select(label, readable("text")).toDF("label", "text")
     with passing_scratch(labelled.sparkSession):
         return _train(model, save_step(drawn.distinct()))

@@ -85,3 +85,17 @@ def test_fewer_than_two_languages(spark, lang, expected):
     docs = documents(spark, [(1, "some words", lang)])
     found = identify_languages(docs, fit_language_model(docs))
     assert_rows(found.select("lang_pred", "score"), [expected])
+
+
+def test_copies_do_not_crowd_a_language_out_of_its_sample(spark):
+    rows = [(n, prose(n, 60, LETTERS[lang]), lang) for lang in ("l00", "l01") for n in range(10)]
+    plain, crowded = (
+        fit_language_model(documents(spark, rows + rows[:1] * copies), rows_per_language=20)
+        for copies in (0, 5000)
+    )
+    assert np.array_equal(crowded.classifiers, plain.classifiers)
+
+
+def test_a_language_without_a_single_letter_is_not_learned(spark):
+    rows = [(0, "aaa", "a"), (1, "bbb", "b"), (2, None, "c"), (3, "", "d"), (4, "12 !", "e")]
+    assert fit_language_model(documents(spark, rows)).languages == ("a", "b")
