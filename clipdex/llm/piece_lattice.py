@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,6 +25,9 @@ from clipdex.llm.piece_vocabulary import PieceVocabulary
 # The node that follows a word's last piece. As an index it finds a spare last entry.
 _WORD_END = -1
 _NO_EDGE = -1
+# Words advance together, one array operation per step. Few words have more bytes than this, so
+# those, such as a long run of one letter, are faster on their own.
+_LONG_WORD = 256
 
 
 class Sample(NamedTuple):
@@ -67,9 +70,9 @@ class Lattice:
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         occurrences = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         words = occurrences.dictionary_encode()
-        self._word_starts = bounds[:-1]
-        first_nodes, levels = self._add_edges(words.dictionary, vocabulary)
-        self._word_nodes = first_nodes[words.indices.to_numpy()]
+        self._word_starts, self._word_lengths = bounds[:-1], np.diff(bounds).astype(np.int32)
+        first_places, levels = self._add_edges(words.dictionary, vocabulary)
+        self._word_places = first_places[words.indices.to_numpy()]
         self._weigh_edges(vocabulary.log_weights[self.piece], levels)
 
     def sample(self, seeds: np.ndarray, count: int) -> list[list[Sample]]:
@@ -85,7 +88,7 @@ class Lattice:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Number the nodes by distance to their word's end, and give them edges, longest first.
 
-        Returns each word's first node, and the first node at each distance.
+        Returns where each word starts in ``_node_at``, and the first node at each distance.
         """
         bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1).astype(np.int32)
         data = np.frombuffer(words.buffers()[2], np.uint8, bounds[-1])
@@ -95,7 +98,7 @@ class Lattice:
         room = distances[places]
         node_at = np.empty(len(data) + 1, np.int32)
         node_at[places] = np.arange(len(data))
-        first_nodes = node_at[bounds[:-1]]
+        self._node_at = node_at[:-1].copy()
         node_at[bounds] = _WORD_END
 
         edges = list(vocabulary.matches(data, places, room))[::-1]
@@ -115,42 +118,72 @@ class Lattice:
             free[nodes] = slots + 1
             self.piece[slots], self.length[slots] = pieces, length
             self.target[slots] = node_at[places[nodes] + length]
-        return first_nodes, np.searchsorted(room, np.arange(1, longest + 2))
+        return bounds[:-1], np.searchsorted(room, np.arange(1, longest + 2))
 
     def _weigh_edges(self, log_weights: np.ndarray, levels: np.ndarray) -> None:
         """Sum the weight of all paths from each node, from the words' ends backwards."""
         log_totals = np.zeros(len(self.first_edge))
+        levels = levels[: _LONG_WORD + 1]
         for low, high in pairwise(levels):
             firsts = self.first_edge[low:high]
             edges = slice(firsts[0], self.first_edge[high])
             log_weights[edges] += log_totals[self.target[edges]]
             log_totals[low:high] = np.logaddexp.reduceat(log_weights[edges], firsts - firsts[0])
+        self._weigh_singly(levels[-1], log_weights, log_totals)
         log_weights -= np.repeat(log_totals[:-1], np.diff(self.first_edge))
         self.log_chance = log_weights
         self._chance = np.exp(log_weights)
         # A node's last edge takes whatever rounding leaves over.
         self._chance[self.first_edge[1:] - 1] = np.inf
 
+    def _weigh_singly(self, first: int, log_weights: np.ndarray, log_totals: np.ndarray) -> None:
+        """Carry the sums on from node ``first``, beyond which only long words have nodes."""
+        weights, totals, targets = map(memoryview, (log_weights, log_totals, self.target))
+        for node, (low, high) in enumerate(pairwise(memoryview(self.first_edge[first:])), first):
+            paths = [weights[edge] + totals[targets[edge]] for edge in range(low, high)]
+            best = max(paths)
+            totals[node] = best + math.log(sum([math.exp(path - best) for path in paths]))
+        edges = slice(self.first_edge[first], None)
+        log_weights[edges] += log_totals[self.target[edges]]
+
     def _walk(self, seeds: np.ndarray) -> np.ndarray:
         """A plain draw for all texts at once: at every byte, the edge that starts there, if any."""
         walk = np.full(self._text_bounds[-1], _NO_EDGE, np.int32)
         words_per_text = np.diff(np.searchsorted(self._word_starts, self._text_bounds))
         keys = np.repeat(seeds - self._text_bounds[:-1].view(np.uint64), words_per_text)
-        nodes, offsets = self._word_nodes, self._word_starts
+        for word in np.flatnonzero(self._word_lengths > _LONG_WORD):
+            self._walk_long_word(walk, word, keys[word])
+        short = self._word_lengths <= _LONG_WORD
+        nodes = self._node_at[self._word_places[short]]
+        offsets, keys = self._word_starts[short], keys[short]
         while len(nodes):
-            edges = self.first_edge[nodes]
-            rest = (scramble(keys + offsets.view(np.uint64)) >> 11) * 2.0**-53 - self._chance[edges]
-            undecided = np.flatnonzero(rest >= 0)
-            while len(undecided):
-                edges[undecided] += 1
-                rest[undecided] -= self._chance[edges[undecided]]
-                undecided = undecided[rest[undecided] >= 0]
+            edges = self._choose_edges(nodes, keys + offsets.view(np.uint64))
             walk[offsets] = edges
             going = np.flatnonzero(self.target[edges] != _WORD_END)
             edges, keys = edges[going], keys[going]
             nodes, offsets = self.target[edges], offsets[going] + self.length[edges]
         return walk
 
+    def _walk_long_word(self, walk: np.ndarray, word: int, key: np.uint64) -> None:
+        """Choose an edge at every byte of the word at once, and keep those that its path meets."""
+        steps = np.arange(self._word_lengths[word], dtype=np.int64)
+        nodes = self._node_at[self._word_places[word] + steps]
+        offsets = self._word_starts[word] + steps
+        edges = self._choose_edges(nodes, key + offsets.view(np.uint64))
+        path = np.fromiter(_hops(self.length[edges].tolist()), np.int64)
+        walk[offsets[path]] = edges[path]
+
+    def _choose_edges(self, nodes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """An edge from each node, drawn with the random number that its key stands for."""
+        edges = self.first_edge[nodes]
+        rest = (scramble(keys) >> 11) * 2.0**-53 - self._chance[edges]
+        undecided = np.flatnonzero(rest >= 0)
+        while len(undecided):
+            edges[undecided] += 1
+            rest[undecided] -= self._chance[edges[undecided]]
+            undecided = undecided[rest[undecided] >= 0]
+        return edges
+
     def _search(self, walks: list[np.ndarray], random: np.random.Generator) -> list[Sample]:
         """Take the best branch, complete it with a plain draw, and split off what it leaves."""
         agenda = [_Branch(-random.gumbel(), parent=0, offset=0, taken=())]
@@ -191,17 +224,26 @@ class Lattice:
         return [edge for edge in siblings if edge not in taken]
 
     def _redraw_word(self, walk: np.ndarray, branch: _Branch, random: np.random.Generator) -> None:
+        """Leave by another edge, and draw on until the word ends or the plain draw is met again."""
         offset, edges = branch.offset, self._other_edges(branch.taken)
         while True:
             edge = max(edges, key=lambda choice: self.log_chance[choice] + random.gumbel())
             walk[offset : offset + self.length[edge]] = _NO_EDGE
             walk[offset] = edge
             offset, node = offset + self.length[edge], self.target[edge]
-            if node == _WORD_END:
+            if node == _WORD_END or walk[offset] != _NO_EDGE:
                 return
             edges = range(*self.first_edge[node : node + 2])
 
 
+def _hops(lengths: Sequence[int]) -> Iterator[int]:
+    """The places reached from the first, when each says how far on the next one lies."""
+    place = 0
+    while place < len(lengths):
+        yield place
+        place += lengths[place]
+
+
 def _log_inclusion(gap: float) -> float:
     """The log-probability that a Gumbel located ``gap`` above a threshold exceeds it."""
     if gap < -30:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from clipdex.llm import piece_lattice
 from clipdex.llm.inputs import tokenizer_file
 from clipdex.llm.piece_lattice import Lattice
 from clipdex.llm.piece_vocabulary import PieceVocabulary
@@ -65,10 +66,11 @@ def test_asking_for_more_than_there_are_lists_each_segmentation_once(library, vo
     assert [s.log_inclusion for s in samples] == [0.0] * len(samples)
 
 
-def test_samples_follow_the_law_of_drawing_without_replacement(library, vocabulary):
-    chance = all_segmentations("an to", library, vocabulary)
+@pytest.mark.parametrize("text", ["an to", "aaaaaa"])
+def test_samples_follow_the_law_of_drawing_without_replacement(library, vocabulary, text):
+    chance = all_segmentations(text, library, vocabulary)
     first, second, weight = Counter(), Counter(), Counter()
-    for samples in draws("an to", vocabulary, 3, DRAWS):
+    for samples in draws(text, vocabulary, 3, DRAWS):
         paths = [tuple(sample.ids) for sample in samples]
         assert len(set(paths)) == 3
         first[paths[0]] += 1 / DRAWS
@@ -87,8 +89,20 @@ def test_the_lattice_of_a_script_without_spaces_does_not_grow_with_the_text(voca
     assert len(long.piece) == len(short.piece)
 
 
+def test_long_words_get_the_samples_that_they_would_as_short_ones(vocabulary, monkeypatch):
+    text = f"{'a' * 700} the {'=' * 300}映像{' ' * 400}{'a' * 700}"
+    results = []
+    for limit in (1, 256, 10_000):
+        monkeypatch.setattr(piece_lattice, "_LONG_WORD", limit)
+        results.append([sample for row in draws(text, vocabulary, 3, repeats=4) for sample in row])
+    for expected, *others in zip(*results, strict=True):
+        for sample in others:
+            assert sample.ids.tolist() == expected.ids.tolist()
+            assert sample[1:] == pytest.approx(expected[1:])
+
+
 def test_every_sample_decodes_to_its_text(spark, library, vocabulary):
-    texts = [*ODD_TEXTS, prose(0, 200_000), " " * 300]
+    texts = [*ODD_TEXTS, prose(0, 200_000), " " * 300, "a" * 300_000]
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
     sampled = sample_segmentations(docs, vocabulary, 3)
     rows = sampled.withColumn("decoded", decode_pieces(F.col("ids"), vocabulary)).collect()
