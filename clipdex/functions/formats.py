@@ -14,6 +14,7 @@ STATS_COLUMNS = ("object_type", "documents", "avg_confidence", "total_instances"
 
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _CSV_FIELD = rf'(?:{_QUOTED}|[^,"]++)*+'
+_SAFE_VALUE = rf'\A(?![#{WHITE_SPACE}])[^"\\\x00-\x1f]+\z(?<![{WHITE_SPACE}])'
 _STAND_IN = "\N{REPLACEMENT CHARACTER}"
 _CLOSING_FIELD = "\t-"
 
@@ -25,7 +26,7 @@ def split_ids(documents: Column) -> Column:
 
 def is_unsafe_type(value: Column) -> Column:
     """Whether writing a type to a text index and loading it again might change it."""
-    return (value == "") | (value != strip(value)) | value.rlike(r'\A#|["\\\x00-\x1f]')
+    return ~value.rlike(_SAFE_VALUE)
 
 
 def is_unsafe_id(value: Column) -> Column:

@@ -24,8 +24,8 @@ GOOD = "good"
 
 # Keys of ``meta`` that hold counters instead of naming the document: the first as written here,
 # the others in any case.
-_OBJECT_COUNTER = "types"
-_CATEGORY_COUNTERS = ("other", "person", "vehicle")
+OBJECT_COUNTER = "types"
+CATEGORY_COUNTERS = ("other", "person", "vehicle")
 
 # How Spark prints the JSON values that name no object type, and the numbers that it quotes.
 _EMPTY_VALUES = ["", "false", "0", "0.0", "-0.0", "[]", "{}"]
@@ -124,7 +124,7 @@ def _no_confidences() -> Column:
 
 
 def _names_document(key: Column) -> Column:
-    return (key != _OBJECT_COUNTER) & ~F.lower(key).isin(*_CATEGORY_COUNTERS)
+    return (key != OBJECT_COUNTER) & ~F.lower(key).isin(*CATEGORY_COUNTERS)
 
 
 def _needs_its_kind(object_type: Column) -> Column:

@@ -194,7 +194,8 @@ def _as_threshold(value: float | str) -> float:
 
 
 def _tally_files(spark: SparkSession, path: str, threshold: float | None, strict: bool) -> Tally:
-    tally = Tally.of(spread(read_lines(spark, path), "line_id"), threshold).stored()
+    lines = spread(read_lines(spark, path), "line_id")
+    tally = Tally.of(lines, threshold, bulk=True).stored()
     if strict and (line := tally.rejected().orderBy("line_id").first()):
         raise BuildError(f"{line.file_name} has a line of class {line.line_class}: {line.raw_line}")
     return tally

@@ -15,14 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.functions.confidence import reaches
+from clipdex.functions.decoded_records import decoded_reading
 from clipdex.functions.record_rules import GOOD, careful_reading, first_parse, ordinary_reading
 from clipdex.functions.text import strip
 
 UNKNOWN_DOCUMENT = "unknown"
 
 
-def parse_lines(lines: DataFrame, column: str = "raw_line", scored: bool = True) -> DataFrame:
-    """Classify every line and add what its record says, without a shuffle or a Python worker.
+def parse_lines(
+    lines: DataFrame, column: str = "raw_line", scored: bool = True, *, bulk: bool = False
+) -> DataFrame:
+    """Classify every line and add what its record says, without a shuffle.
 
     ``line_class`` is the first that applies: ``blank``; ``malformed`` (not exactly one JSON
     value); ``wrong_shape`` (the record, ``meta``, ``types`` or an entry of ``types`` is no
@@ -33,8 +36,11 @@ def parse_lines(lines: DataFrame, column: str = "raw_line", scored: bool = True)
     are null where the value is unusable. For other lines these columns are null.
 
     Unless ``scored``, confidences are not read, which is faster, and every record is ``good``.
+
+    ``bulk`` gives the same rows through Python workers, which take a moment to start but repay it
+    on a large input. Without it, all work stays inside the JVM.
     """
-    parsed, reading = _parse_and_reading(scored)
+    parsed, reading = _decoding_and_reading(scored) if bulk else _parse_and_reading(scored)
     candidates = F.col("candidates")
     document_id = F.coalesce(F.get(candidates, 0), F.lit(UNKNOWN_DOCUMENT))
     return (
@@ -85,9 +91,19 @@ def _stripped(line: Column) -> Column:
     return F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip(line))
 
 
+def _decoding_and_reading(scored: bool) -> tuple[Column, Column]:
+    """Not cached, because a Python function belongs to the Spark context that it was made in."""
+    return decoded_reading(F.col("_line"), scored), F.coalesce("_parsed", _careful_reading(scored))
+
+
 @cache
 def _parse_and_reading(scored: bool) -> tuple[Column, Column]:
     """Cached, because these expressions take longer to build than a micro-batch takes to parse."""
     line = F.col("_line")
     ordinary = ordinary_reading(F.col("_parsed"), line, scored)
-    return first_parse(line, scored), F.coalesce(ordinary, careful_reading(line, scored))
+    return first_parse(line, scored), F.coalesce(ordinary, _careful_reading(scored))
+
+
+@cache
+def _careful_reading(scored: bool) -> Column:
+    return careful_reading(F.col("_line"), scored)

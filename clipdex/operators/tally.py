@@ -35,11 +35,17 @@ class Tally:
 
     @classmethod
     def of(
-        cls, lines: DataFrame, min_confidence: float | None = None, by: Sequence[str] = ()
+        cls,
+        lines: DataFrame,
+        min_confidence: float | None = None,
+        by: Sequence[str] = (),
+        *,
+        bulk: bool = False,
     ) -> Tally:
         """Tally ``raw_line``, with ``file_name`` and ``line_id``, apart for each value of ``by``.
 
         Without a ``min_confidence``, confidences are not read and no object counts as scored.
+        ``bulk`` is passed on to :func:`parse_lines`.
         """
         is_rejected = F.col("line_class").isin(*SCORED_REJECTS)
         # A line is counted on its first row. A rejected line gets a first row without an object,
@@ -54,7 +60,7 @@ class Tally:
             & reaches(confidence, F.lit(min_confidence))
         )
         rows = (
-            parse_lines(lines, scored=min_confidence is not None)
+            parse_lines(lines, scored=min_confidence is not None, bulk=bulk)
             .select("*", F.posexplode_outer(entries).alias("_place", "object_type"))
             .groupBy(
                 *by,

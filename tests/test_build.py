@@ -9,6 +9,7 @@ from clipdex.cli import main
 from clipdex.jobs.build import BuildError, build, build_table
 from clipdex.jobs.load import open_index, read_index_with_stats
 from clipdex.operators.postings import CHUNK_IDS
+from clipdex.operators.tally import Tally
 from clipdex.sources.text_files import read_lines, write_index
 from tests.support import assert_rows, frame, record, settings, text_lines
 
@@ -94,6 +95,17 @@ def test_a_build_stopped_between_its_writes_is_detected_and_repaired(spark, sour
     assert_rows(read_index_with_stats(spark, output), expected)
 
 
+@pytest.mark.parametrize("with_stats", [False, True])
+def test_a_build_decodes_its_lines_once_in_batches(spark, source, output, capsys, with_stats):
+    with mock.patch.object(Tally, "stored", autospec=True, side_effect=Tally.stored) as stored:
+        build(spark, source, output, with_stats=with_stats, safe_only=True)
+    (call,) = stored.call_args_list
+    call.args[0].rows.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("ArrowEvalPython") == plan.count("read_records(") == 1
+    assert 'concat({"values":[, _line' not in plan
+
+
 def test_refused_builds_write_nothing(spark, tmp_path, source, output):
     refusals = {
         "no input": lambda: build(spark, f"{source}/*.missing", output),

@@ -205,6 +205,34 @@ def test_oversized_records_are_read_like_any_other(spark, scored):
     ]
 
 
+@pytest.mark.parametrize("scored", [True, False])
+def test_bulk_reading_gives_the_rows_of_the_jvm(spark, scored):
+    # Made up for the test: odd values, damaged records and broken Unicode.
+    random = Random(10)
+    bare = ["0", "-0", "-0.0", "5", "1e2", "1e999", "-.5", "true", "false", "null", "NaN", "[]"]
+    bare += ["-Infinity", "+Infinity", "{}", '["a"]', "7" * 400, "7" * 5000]
+    quoted = [*bare, "", " 0.7 ", "1_0", "\N{ARABIC-INDIC DIGIT ONE}", "\ud83d", "\N{BICYCLE}"]
+    values = [*bare, *map(json.dumps, quoted)]
+    keys = ["types", "Types", "PERSON", "veh\u0130cle", "", "a\tb", "\udc00", "k" * 60_000]
+    lines = [with_object(f'"type": {a}, "confidence": {b}') for a in values for b in values]
+    lines += [json.dumps({"meta": {one: 1, other: 2}}) for one in keys for other in keys]
+    lines += ['{"meta": %s, "types": {"o": %s}}' % (a, b) for a in bare for b in bare]
+    lines += [_mutated(random, _random_record(random)) for _ in range(3000)]
+    lines += [*values, "", " \u3000", "\u3000{}\x1c", "\ufeff{}", "{}{}", "[" * 30_000]
+    data = [None, b'{"meta": {"\xff": 1}}', *(line.encode() for line in lines)]
+    rows = frame(spark, "number int, raw_line binary", enumerate(data))
+    rows = rows.withColumn("raw_line", F.col("raw_line").cast("string"))
+
+    def read(bulk):
+        parsed = parse_lines(rows, scored=scored, bulk=bulk)
+        objects = F.arrays_zip("object_types", "confidences") if scored else F.col("object_types")
+        document = F.col("document_id").cast("binary")
+        figures = "line_class", document, "candidate_count", F.isnull("confidences")
+        return parsed.select("number", *figures, F.sort_array(objects).cast("string"))
+
+    assert_rows(read(bulk=True), read(bulk=False).collect())
+
+
 def _random_record(random):
     values = ['"a"', '"a\\"b"', '"\\\\"', '"null"', '"{}"', '"1e3"']
     values += ["0.5", "0", "NaN", "null", "true"]
