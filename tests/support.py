@@ -8,7 +8,7 @@ import os
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -131,9 +132,15 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    written = []
+    for stage in stages:
+        with suppress(Py4JJavaError):
+            written.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+    # A long session forgets its skipped stages first. They wrote nothing; no other may be missing.
+    assert len(stages) - len(written) <= sum(store.job(job).numSkippedStages() for job in jobs)
+    return sum(written)
 
 
 def buckets_read(rows: DataFrame) -> set[str]:

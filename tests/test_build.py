@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from clipdex.cli import main
+from clipdex.functions.decoded_records import decoded_reading
 from clipdex.jobs.build import BuildError, build, build_table
 from clipdex.jobs.load import open_index, read_index_with_stats
 from clipdex.operators.postings import CHUNK_IDS
@@ -106,6 +107,17 @@ def test_a_build_decodes_its_lines_once_in_batches(spark, source, output, capsys
     assert 'concat({"values":[, _line' not in plan
 
 
+def test_every_choice_of_build_decodes_in_batches_only_what_it_needs(spark, source, output):
+    with mock.patch("clipdex.operators.records.decoded_reading", wraps=decoded_reading) as decoded:
+        build(spark, source, f"{output}1")
+        build(spark, f"{source}/*.jsonl*", f"{output}2", "0.5")
+        build(spark, source, f"{output}3", 0.5, with_stats=True)
+    assert [call.args[1] for call in decoded.call_args_list] == [False, False, True]
+    plain = ["car\td1,d2", "cat\td4", "dog\td3", "door\td2"]
+    assert text_lines(f"{output}1") == text_lines(f"{output}2") == plain
+    assert text_lines(f"{output}3") == ["car\td1,d2", "door\td2"]
+
+
 def test_refused_builds_write_nothing(spark, tmp_path, source, output):
     refusals = {
         "no input": lambda: build(spark, f"{source}/*.missing", output),
