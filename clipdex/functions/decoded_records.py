@@ -7,7 +7,6 @@ searches with interpreted lambdas; Python's decoder does the same work several t
 from __future__ import annotations
 
 import json
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from clipdex.functions.record_rules import (
+    BAD_CONFIDENCE,
+    BLANK,
     CATEGORY_COUNTERS,
     GOOD,
     MALFORMED,
@@ -27,7 +28,6 @@ _READING = (
     "line_class string, candidates array<string>, object_types array<string>,"
     " confidences array<double>"
 )
-_DECIMAL = re.compile(r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?")
 
 # How many lines are held as Python objects at once; few, so that their memory is used again.
 _SLICE_LINES = 256
@@ -36,52 +36,70 @@ _SLICE_LINES = 256
 def decoded_reading(line: Column, scored: bool) -> Column:
     """The reading of a stripped line; null where only the careful reading can tell.
 
-    That is so for blank lines, broken Unicode, nesting or integers beyond the decoder's limits,
-    types that Spark has to spell, and confidences that are no plain number.
+    That is so for broken Unicode, nesting or integers beyond the decoder's limits, types that are
+    fractions, lists or objects, and confidences in strings that are not printable ASCII.
     """
     schema = StructType.fromDDL(_READING)
     arrow_type = to_arrow_type(schema)
+    counters = frozenset(CATEGORY_COUNTERS)
 
     # These functions are nested so that they travel with the job, and workers need no installation.
-    def number(value: object) -> float:
-        if type(value) is str and not _DECIMAL.fullmatch(value):
-            raise ValueError(value)
-        return float(value)
-
-    def of_record(record: dict, has_escapes: bool) -> tuple:
-        keys, objects = record.get("meta", {}).keys(), record.get("types", {}).values()
-        ids = [k for k in keys if k != OBJECT_COUNTER and k.lower() not in CATEGORY_COUNTERS]
-        types = [found.get("type") or None for found in objects]
-        # Joining refuses a type that is no string, and encoding refuses half a surrogate pair.
-        names = "".join(filter(None, types))
-        if has_escapes:
-            "".join([names, *ids]).encode()
-        if not scored:
-            return GOOD, ids, types, None
-        written = [found.get("confidence", 0.0) for found in objects]
-        return GOOD, ids, types, [c if type(c) is float else number(c) for c in written]
+    def type_name(value: object) -> str | None:
+        if not value:
+            return None
+        if not isinstance(value, int):
+            raise ValueError("Spark has to spell this type")
+        return str(value).lower()
+
+    def number(value: object) -> float | None:
+        if type(value) is str and ("_" in value or not (value.isascii() and value.isprintable())):
+            raise ValueError("Python and Spark may read this confidence differently")
+        try:
+            return float(value)
+        except (TypeError, ValueError):
+            return None
 
     @F.arrow_udf(schema)
     def read_records(lines: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder().raw_decode
+        scan = json.JSONDecoder().scan_once
+        absent = {}
 
-        def of_line(data: bytes) -> tuple | None:
+        # A Python call costs as much as decoding a field, so an ordinary record makes no other.
+        def of_line(data: bytes | None) -> tuple | None:
+            if not data:
+                return BLANK, None, None, None
             try:
                 text = data.decode()
-                record, end = decode(text)
+                record, end = scan(text, 0)
                 if end < len(text):
                     return MALFORMED, None, None, None
-                return of_record(record, "\\" in text)
-            except json.JSONDecodeError:
+                keys = record.get("meta", absent).keys()
+                objects = record.get("types", absent).values()
+                ids = [k for k in keys if k != OBJECT_COUNTER and k.lower() not in counters]
+                types = [
+                    name if type(name := found.get("type")) is str and name else type_name(name)
+                    for found in objects
+                ]
+                if "\\" in text:
+                    # Encoding refuses half a surrogate pair.
+                    "".join(filter(None, types + ids)).encode()
+                if not scored:
+                    return GOOD, ids, types, None
+                confidences = [
+                    c if type(c := found.get("confidence", 0.0)) is float else number(c)
+                    for found in objects
+                ]
+                return BAD_CONFIDENCE if None in confidences else GOOD, ids, types, confidences
+            except (json.JSONDecodeError, StopIteration):
                 return MALFORMED, None, None, None
             except AttributeError:
                 return WRONG_SHAPE, None, None, None
-            except (ValueError, TypeError, OverflowError, RecursionError):
+            except (ValueError, OverflowError, RecursionError):
                 return None
 
         def of_slice(start: int) -> pa.Array:
             some = lines.slice(start, _SLICE_LINES).to_numpy(zero_copy_only=False)
-            return pa.array([of_line(data) if data else None for data in some], arrow_type)
+            return pa.array([of_line(data) for data in some.tolist()], arrow_type)
 
         return pa.concat_arrays([*map(of_slice, range(0, len(lines) + 1, _SLICE_LINES))])
 

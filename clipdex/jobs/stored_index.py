@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipdex.operators.postings import POSTING, join_chunks, list_chunks
-from clipdex.sources.tables import clustered, store
-from clipdex.sources.workspace import side_by_side
+from clipdex.operators.postings import join_chunks, list_chunks, sorted_postings
+from clipdex.sources.tables import store
 
 # The two tables are named by appending these to the index's path.
 POSTINGS_SUFFIX = "_postings"
@@ -33,13 +32,8 @@ class StoredIndex:
 
         The distinct ``postings`` are read more than once, so they should be stored or cheap.
         """
-        return cls(
-            *side_by_side(
-                postings.sparkSession,
-                lambda: store(clustered(postings, POSTING), path + POSTINGS_SUFFIX),
-                lambda: store(list_chunks(postings, sums), path + CHUNKS_SUFFIX),
-            )
-        )
+        table = store(sorted_postings(postings), path + POSTINGS_SUFFIX)
+        return cls(table, store(list_chunks(table, sums), path + CHUNKS_SUFFIX))
 
     def lists(self, spelling: Callable[[Column], Column] = lambda ids: ids) -> DataFrame:
         """One row per type with its whole list, which Spark cannot make longer than 2 GB.

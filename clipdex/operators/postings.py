@@ -29,19 +29,23 @@ def document_lists(
     )
 
 
-def list_chunks(postings: DataFrame, sums: Sequence[str] = (), size: int = CHUNK_IDS) -> DataFrame:
-    """Each type's sorted list in pieces of at most ``size`` ids, from a single range sort.
+def sorted_postings(postings: DataFrame) -> DataFrame:
+    """The postings by type and document, in ranges that share a dominant type among tasks."""
+    return postings.repartitionByRange(*POSTING).sortWithinPartitions(*POSTING)
+
+
+def list_chunks(table: DataFrame, sums: Sequence[str] = (), size: int = CHUNK_IDS) -> DataFrame:
+    """Each type's sorted list in pieces of at most ``size`` ids.
+
+    ``table`` reads the Parquet files of :func:`sorted_postings`. Neighbouring rows of such a file
+    are neighbours in the index too, so single postings need no further shuffle.
 
     Returns ``object_type``, the ``first_document``, by which a type's chunks follow each other,
     ``document_count``, ``documents`` and the chunk's total of each column in ``sums``.
     """
-    chunk = F.call_function("div", F.monotonically_increasing_id(), F.lit(size))
+    chunk = F.call_function("div", F.col("_metadata.row_index"), F.lit(size))
     return (
-        postings.select(*POSTING, *sums)
-        .repartitionByRange(*POSTING)
-        .sortWithinPartitions(*POSTING)
-        .withColumn("_chunk", chunk)
-        .groupBy("object_type", "_chunk")
+        table.groupBy("object_type", chunk.alias("_chunk"), "_metadata.file_name")
         .agg(
             F.sort_array(F.collect_list("document_id")).alias("_ids"),
             *(F.sum(column).alias(column) for column in sums),

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipdex.functions.confidence import as_indexed, reaches
-from clipdex.functions.record_rules import BAD_CONFIDENCE, GOOD, WRONG_SHAPE
+from clipdex.functions.record_rules import BAD_CONFIDENCE, WRONG_SHAPE
 from clipdex.operators.postings import POSTING
 from clipdex.operators.records import parse_lines
-from clipdex.sources.workspace import checkpoint
+from clipdex.sources.workspace import save_step
 
 # The valid JSON that each kind of build cannot use. The plain build never reads confidences.
 PLAIN_REJECTS = (WRONG_SHAPE,)
@@ -55,18 +55,15 @@ class Tally:
         is_first = F.zeroifnull("_place") == 0
         confidence = F.get("confidences", F.col("_place"))
         is_scored = (
-            (F.col("line_class") == GOOD)
+            F.col("_rejected").isNull()
             & F.col("object_type").isNotNull()
             & reaches(confidence, F.lit(min_confidence))
         )
         rows = (
             parse_lines(lines, scored=min_confidence is not None, bulk=bulk)
+            .withColumn("_rejected", F.when(is_rejected, F.struct(*QUARANTINE_COLUMNS)))
             .select("*", F.posexplode_outer(entries).alias("_place", "object_type"))
-            .groupBy(
-                *by,
-                *POSTING,
-                F.when(is_first & is_rejected, F.struct(*QUARANTINE_COLUMNS)).alias("rejected"),
-            )
+            .groupBy(*by, *POSTING, F.when(is_first, F.col("_rejected")).alias("rejected"))
             .agg(
                 F.count_if(is_first).alias("lines"),
                 F.count("object_type").alias("instances"),
@@ -77,8 +74,8 @@ class Tally:
         return cls(rows, tuple(by))
 
     def stored(self) -> Tally:
-        """The same tally, computed now."""
-        return replace(self, rows=checkpoint(self.rows))
+        """The same tally, computed now into a table of which each output reads only its part."""
+        return replace(self, rows=save_step(self.rows))
 
     def postings(self) -> DataFrame:
         """Every posting with its ``instances``, ``scored_instances`` and ``confidence_sum``."""

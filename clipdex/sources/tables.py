@@ -47,9 +47,14 @@ _COSTLY_ROWS = {
 }
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, in its own splits and order."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """:func:`scan_table`, with rows that are costly to parse :func:`spread` over all cores."""
+    rows = scan_table(spark, data_dir, name)
     if name not in _COSTLY_ROWS:
         return rows
     # Spark cuts a small table into one split per core, but a split without a row group is empty.

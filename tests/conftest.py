@@ -7,7 +7,8 @@ from tests import awkward_tables, support
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    return support.start_session(tmp_path_factory.mktemp("spark"))
+    """Each test folder that imports this fixture sets it up again, for the same session."""
+    return support.start_session(tmp_path_factory.getbasetemp() / "spark")
 
 
 @pytest.fixture

@@ -9,10 +9,11 @@ from clipdex.cli import main
 from clipdex.functions.decoded_records import decoded_reading
 from clipdex.jobs.build import BuildError, build, build_table
 from clipdex.jobs.load import open_index, read_index_with_stats
+from clipdex.jobs.stored_index import StoredIndex
 from clipdex.operators.postings import CHUNK_IDS
 from clipdex.operators.tally import Tally
 from clipdex.sources.text_files import read_lines, write_index
-from tests.support import assert_rows, frame, record, settings, text_lines
+from tests.support import assert_rows, frame, record, rows_shuffled, settings, text_lines
 
 BAD_CONFIDENCE = record("d4", ("cat", "high"))
 
@@ -118,6 +119,32 @@ def test_every_choice_of_build_decodes_in_batches_only_what_it_needs(spark, sour
     assert text_lines(f"{output}3") == ["car\td1,d2", "door\td2"]
 
 
+def test_storing_an_index_shuffles_each_posting_once(spark, output):
+    postings = spark.range(30_000).selectExpr("string(id % 3) object_type", "hex(id) document_id")
+    assert rows_shuffled(spark, lambda: StoredIndex.write(postings, output)) < 31_000
+
+
+def test_lists_stay_sorted_across_files_and_splits_of_the_postings(spark, as_if_large, output):
+    expected = {"car": sorted(map(str, range(100_000))), "door": ["7"]}
+    rows = [(kind, document, 2) for kind, ids in expected.items() for document in reversed(ids)]
+    postings = frame(spark, "object_type string, document_id string, instances long", rows)
+    small_parts = {
+        "spark.sql.files.maxRecordsPerFile": "11000",
+        "spark.sql.files.maxPartitionBytes": "30000",
+        "spark.sql.files.openCostInBytes": "0",
+        "parquet.block.size": "8000",
+    }
+    with settings(spark, small_parts):
+        lists = StoredIndex.write(postings, output, ["instances"]).lists()
+    assert_rows(lists, [(k, len(ids), ",".join(ids), 2 * len(ids)) for k, ids in expected.items()])
+
+
+def test_the_outputs_of_a_stored_tally_read_only_their_columns(spark, source, capsys):
+    tally = Tally.of(read_lines(spark, source)).stored()
+    tally.postings().select("object_type").explain("formatted")
+    assert "ReadSchema: struct<object_type:string>" in capsys.readouterr().out
+
+
 def test_refused_builds_write_nothing(spark, tmp_path, source, output):
     refusals = {
         "no input": lambda: build(spark, f"{source}/*.missing", output),

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clipdex.functions.decoded_records import decoded_reading
 from clipdex.functions.record_rules import careful_reading, first_parse, ordinary_reading
 from clipdex.functions.text import WHITE_SPACE
 from clipdex.operators.records import object_pairs, parse_lines, scored_pairs
@@ -233,6 +234,24 @@ def test_bulk_reading_gives_the_rows_of_the_jvm(spark, scored):
     assert_rows(read(bulk=True), read(bulk=False).collect())
 
 
+@pytest.mark.parametrize("scored", [True, False])
+def test_loosely_typed_values_are_settled_without_a_second_reading(spark, scored):
+    # Made up for the test: class numbers as types, and confidences in many spellings.
+    random = Random(11)
+    pieces = [*"0179.+-eE %,xfd", "inf", "INITY", "Infinity", "NaN", "999"]
+    spellings = ["".join(random.choices(pieces, k=random.randint(0, 5))) for _ in range(4000)]
+    confidences = [None, True, 3, [0.4], {"p": 0.6}, "high", " 0.7 ", "-nan", "+inf", *spellings]
+    kinds = [12, -1, 10**30, True, False, None, "", "car"]
+    objects = [{"type": random.choice(kinds), "confidence": value} for value in confidences]
+    lines = [None, "", *(json.dumps({"types": {"o": found}}) for found in objects)]
+    line = F.col("raw_line")
+    readings = frame(spark, "raw_line string", zip(lines)).select(
+        line, F.to_json(decoded_reading(line, scored)), F.to_json(careful_reading(line, scored))
+    )
+    for text, decoded, careful in readings.collect():
+        assert decoded == careful, text
+
+
 def _random_record(random):
     values = ['"a"', '"a\\"b"', '"\\\\"', '"null"', '"{}"', '"1e3"']
     values += ["0.5", "0", "NaN", "null", "true"]
